@@ -1,0 +1,54 @@
+"""Sparse feature vectors of text, for linear classifiers. Making them shuffles nothing."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gristline.functions.text import ngrams, terms
+from gristline.operators.models.training import FEATURES
+from gristline.operators.terms import fit_idf, term_counts
+
+HASHED_FEATURES = 2**18
+
+
+def with_hashed_counts(
+    rows: DataFrame, text: str, longest: int = 1, width: int = HASHED_FEATURES
+) -> DataFrame:
+    """Add the counts of all word n-grams of up to ``longest`` words.
+
+    The n-grams are hashed, so all of them count while the model's size stays fixed.
+    """
+    found = terms(F.col(text)) if longest == 1 else ngrams(terms(F.col(text)), longest)
+    hashing = HashingTF(inputCol="_terms", outputCol=FEATURES, numFeatures=width)
+    return hashing.transform(rows.withColumn("_terms", found)).drop("_terms")
+
+
+def fit_tfidf(
+    train: DataFrame, key: str, text: str, max_terms: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn the commonest terms, and return what adds their length-normalised TF-IDF weights."""
+    counts = term_counts(train.select(key, text), text)
+    vocabulary = sorted(fit_idf(counts, train.count(), max_terms).select("term", "idf").collect())
+    # MLlib needs at least one feature, and no term is empty.
+    words, weights = zip(*(vocabulary or [("", 1.0)]))
+    stages = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(list(words), "_terms", "_counts"),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(weights), inputCol="_counts", outputCol="_weights"
+            ),
+            Normalizer(inputCol="_weights", outputCol=FEATURES),
+        ]
+    )
+
+    def with_weights(rows: DataFrame) -> DataFrame:
+        weighted = stages.transform(rows.withColumn("_terms", terms(F.col(text))))
+        return weighted.drop("_terms", "_counts", "_weights")
+
+    return with_weights
