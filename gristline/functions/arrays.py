@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gristline.functions.columns import is_finite
+from gristline.functions.columns import constant, is_finite
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,6 +30,12 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def dot(values: Column, weights: Sequence[float]) -> Column:
+    """The weighted sum of the elements. Those beyond the last weight don't count."""
+    weighted = F.slice(values.cast("array<double>"), 1, len(weights))
+    return total(F.zip_with(weighted, constant(weights, "array<double>"), lambda x, w: x * w))
+
+
 def is_finite_vector(values: Column, width: int) -> Column:
     """Whether the list holds exactly ``width`` finite numbers. Never null."""
     fits = (F.array_size(values) == width) & F.forall(values, is_finite)

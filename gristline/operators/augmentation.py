@@ -106,9 +106,9 @@ class TextEditor:
 
         # Draw among all names but the last, which stands in if the draw hits the present name.
         name_id = uniform_integer(max(self.n_names - 1, 1), self.seed, F.col("first.draw"))
-        names = self.names.withColumnRenamed("word", "name")
-        named = balanced_join(chosen.withColumn("id", name_id), names, ["id"], "left")
-        other_name = F.coalesce(F.nullif("name", "first.word"), F.lit(self.last_name))
+        names = self.names.toDF("_name", "_name_id")
+        named = balanced_join(chosen.withColumn("_name_id", name_id), names, ["_name_id"], "left")
+        other_name = F.coalesce(F.nullif("_name", "first.word"), F.lit(self.last_name))
         replacement = F.when(F.col("edit") == CHANGE_PERSON, F.initcap(other_name))
         return named.select(
             *keys,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, field, replace
 from typing import Any
@@ -88,7 +89,8 @@ class Contract:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the editable ``contract.json``, with the domains' tables beside it."""
         tables = [name for name, domain in self.domains.items() if domain.table is not None]
-        places = {name: f"domains/{name}" for name in tables}
+        # New places, because a contract that was loaded from this folder still reads the old ones.
+        places = {name: f"domains/{uuid.uuid4().hex}" for name in tables}
         map_concurrently(
             spark, lambda name: store(self.domains[name].table, f"{folder}/{places[name]}"), tables
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -9,22 +10,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristline.functions.columns import sigmoid
+from gristline.functions.columns import column, sigmoid
 from gristline.operators.cleaning import null_missing, to_long
 from gristline.operators.features.recipe import Step
 from gristline.operators.ordering import exact_quantiles, values_at_ranks
-from gristline.operators.statistics import deviation
 
 
 def _number(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def _mean(value: Column) -> Column:
-    """The mean, kept between the extremes: that of equal values mustn't be off by rounding."""
-    return F.greatest(F.min(value), F.least(F.avg(value), F.max(value)))
-
-
 def _quantiles(train: DataFrame, columns: Sequence[str], level: float) -> dict[str, float | None]:
     found = exact_quantiles(to_long(train, columns), "value", {"q": level}, ["feature"])
     return dict.fromkeys(columns) | dict(found.select("feature", "q").collect())
@@ -52,8 +47,7 @@ class NullMissing(Step):
 class FillMean(Step):
     """Fill nulls with the training mean."""
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
-        return {"mean": _mean(value)}
+    uses_moments = True
 
     def expression(self, value: Column, fitted: Any) -> Column:
         return F.coalesce(value, _number(fitted["mean"]))
@@ -87,14 +81,16 @@ class CapAbove(Step):
 class Standardize(Step):
     """Subtract the mean and divide by the population or sample deviation; 0 if constant."""
 
-    sample: bool = False
+    uses_moments = True
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
-        return {"mean": _mean(value), "std": deviation(value, self.sample)}
+    sample: bool = False
 
     def expression(self, value: Column, fitted: Any) -> Column:
         centred = value - _number(fitted["mean"])
-        return centred / fitted["std"] if fitted["std"] else _zero_if_present(centred)
+        if not fitted["std"]:
+            return _zero_if_present(centred)
+        correction = math.sqrt(fitted["n"] / (fitted["n"] - 1)) if self.sample else 1.0
+        return centred / (fitted["std"] * correction)
 
 
 @dataclass
@@ -108,8 +104,7 @@ class MinMaxScale(Step):
     if_constant: str = "sigmoid"
     if_absent: str = "sigmoid"
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
-        return {"min": F.min(value), "max": F.max(value)}
+    uses_moments = True
 
     def expression(self, value: Column, fitted: Any) -> Column:
         low, high = fitted["min"], fitted["max"]
@@ -123,8 +118,7 @@ class MinMaxScale(Step):
 class AboveMean(Step):
     """1 if strictly above the training mean, else 0."""
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
-        return {"mean": _mean(value)}
+    uses_moments = True
 
     def expression(self, value: Column, fitted: Any) -> Column:
         return (value > _number(fitted["mean"])).cast("int")
@@ -144,12 +138,12 @@ class QuantileBuckets(Step):
         values = to_long(train, self.columns).dropna()
         found = values_at_ranks(values, "value", ranks, ["feature"]).collect()
         return {
-            name: {"boundaries": sorted(row.value for row in found if row.feature == name)}
+            name: sorted(row.value for row in found if row.feature == name)
             for name in self.columns
         }
 
     def expression(self, value: Column, fitted: Any) -> Column:
-        return _count_boundaries(value, fitted["boundaries"])
+        return _count_boundaries(value, fitted)
 
 
 @dataclass
@@ -159,9 +153,11 @@ class ApproximateBuckets(Step):
     n_buckets: int = 4
     accuracy: int = 1_000
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
+    def learn(self, train: DataFrame) -> dict[str, Any]:
         levels = [k / self.n_buckets for k in range(1, self.n_buckets)]
-        return {"boundaries": F.percentile_approx(value, levels, self.accuracy)}
+        values = [column(name).cast("double") for name in self.columns]
+        found = train.agg(*[F.percentile_approx(value, levels, self.accuracy) for value in values])
+        return dict(zip(self.columns, found.collect()[0]))
 
     def expression(self, value: Column, fitted: Any) -> Column:
-        return _count_boundaries(value, fitted["boundaries"])
+        return _count_boundaries(value, fitted)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, asdict, dataclass, replace
+from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import column
+from gristline.operators.statistics import moments
 from gristline.session import run_concurrently
 from gristline.sources.storage import read_document, write_document
 
@@ -18,10 +20,12 @@ from gristline.sources.storage import read_document, write_document
 class Step:
     """One transform of some columns. It writes ``<column><suffix>``, so in place by default.
 
-    ``fitted`` holds what was learned about each column, as plain JSON values.
+    ``fitted`` holds what was learned about each column, as plain JSON values. For a step that
+    ``uses_moments`` these are ``statistics.moments``, which a stage gathers in one shared pass.
     """
 
     kinds: ClassVar[dict[str, type[Step]]] = {}
+    uses_moments: ClassVar[bool] = False
 
     columns: Sequence[str]
     _: KW_ONLY
@@ -36,12 +40,8 @@ class Step:
         """The names of the columns that the step writes."""
         return [name + self.suffix for name in self.columns]
 
-    def aggregates(self, value: Column) -> dict[str, Column]:
-        """What the step needs to know about a column. A stage computes all these in one pass."""
-        return {}
-
     def learn(self, train: DataFrame) -> dict[str, Any]:
-        """What a step without ``aggregates`` learns about each column, in passes of its own."""
+        """What the step learns about each column, in passes of its own."""
         return dict.fromkeys(self.columns)
 
     def expression(self, value: Column, fitted: Any) -> Column:
@@ -123,22 +123,13 @@ class Recipe:
 
 
 def _fit_stage(stage: Sequence[Step], train: DataFrame) -> list[Step]:
-    shared = {}
-    for at, step in enumerate(stage):
-        for name in step.columns:
-            wanted = step.aggregates(column(name).cast("double"))
-            if wanted:
-                shared[at, name] = F.struct(*[each.alias(key) for key, each in wanted.items()])
-
-    def learn_shared() -> dict[int, dict[str, Any]]:
-        learned = {at: {} for at, _ in shared}
-        if shared:
-            results = train.agg(*[each.alias(f"c{n}") for n, each in enumerate(shared.values())])
-            for (at, name), result in zip(shared, results.collect()[0]):
-                learned[at][name] = result.asDict()
-        return learned
-
-    by_step, *own = run_concurrently(
-        train.sparkSession, learn_shared, *[lambda step=step: step.learn(train) for step in stage]
+    measured = {name for step in stage if step.uses_moments for name in step.columns}
+    shared, *own = run_concurrently(
+        train.sparkSession,
+        lambda: moments(train, sorted(measured)),
+        *[partial(step.learn, train) for step in stage],
     )
-    return [replace(step, fitted=by_step.get(at, own[at])) for at, step in enumerate(stage)]
+    return [
+        replace(step, fitted={n: shared[n] for n in step.columns} if step.uses_moments else learned)
+        for step, learned in zip(stage, own)
+    ]

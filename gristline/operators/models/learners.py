@@ -5,6 +5,7 @@ Penalties are given as most single-machine libraries state them and are converte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import (
@@ -16,7 +17,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.randomness import DEFAULT_SEED
@@ -25,9 +27,13 @@ from gristline.operators.models.predictors import (
     PREDICTION,
     PROBABILITY,
     Classifier,
+    LinearLogOdds,
     OneAgainstRest,
     Predictor,
     ValuePredictor,
+    log_loss,
+    newton_step,
+    newton_weight,
 )
 from gristline.operators.models.training import FEATURES, LABEL, TrainingSet
 from gristline.session import map_concurrently
@@ -37,6 +43,7 @@ Learner = Callable[[TrainingSet], Predictor]
 # MLlib grows a tree by one level per pass over the data, and a model's size doubles with each.
 FOREST_DEPTH = 8
 FOREST_LEAF_ROWS = 5
+_MAX_NEWTON_STEPS = 25
 
 REGRESSION_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
 _CLASS_COLUMNS = {**REGRESSION_COLUMNS, "probabilityCol": PROBABILITY, "rawPredictionCol": MARGIN}
@@ -49,20 +56,55 @@ def _with_classes(train: TrainingSet, n_classes: int, label: Column | None = Non
     return train.rows.select(FEATURES, label.alias(LABEL, metadata=declared))
 
 
-def logistic_regression(
-    c: float = 1.0, penalty: str = "l2", n_classes: int = 2, max_iterations: int = 100
-) -> Learner:
-    """Minimise ``c`` times the summed log loss plus the L1 norm, or half the squared L2 norm."""
+def _classifier(model: JavaModel) -> Classifier:
+    if getattr(model, "hasSummary", False):
+        # The training summary holds the session and would travel with every scoring task. Spark
+        # 4.1 can't serialise a session in which anyone has used an ``Observation``.
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return Classifier([model])
+
+
+def logistic_regression(c: float = 1.0, n_classes: int = 2, tolerance: float = 1e-4) -> Learner:
+    """Minimise ``c`` times the summed log loss, plus half the sum of the squared weights."""
 
     def learn(train: TrainingSet) -> Predictor:
         estimator = LogisticRegression(
-            **_CLASS_COLUMNS,
-            regParam=1 / (c * train.n_rows),
-            elasticNetParam={"l1": 1.0, "l2": 0.0}[penalty],
-            standardization=False,
-            maxIter=max_iterations,
+            **_CLASS_COLUMNS, regParam=1 / (c * train.n_rows), standardization=False, tol=tolerance
         )
-        return Classifier([estimator.fit(_with_classes(train, n_classes))])
+        return _classifier(estimator.fit(_with_classes(train.in_full_partitions(), n_classes)))
+
+    return learn
+
+
+def sparse_logistic_regression(c: float = 1.0, tolerance: float = 1e-6) -> Learner:
+    """Minimise ``c`` times the summed log loss, plus the sum of the absolute weights.
+
+    Each Newton step is a weighted lasso, which MLlib solves from one pass over a narrow table
+    (Friedman, Hastie and Tibshirani, 2010). Its own L1 classifier takes hundreds of passes on
+    indicator columns, because they are collinear.
+    """
+
+    def learn(train: TrainingSet) -> Predictor:
+        rows = train.in_full_partitions().rows
+        model = LinearLogOdds(intercept=0.0, weights=[])
+        previous_loss = math.inf
+        for _ in range(_MAX_NEWTON_STEPS):
+            scored = rows.withColumn(MARGIN, model.log_odds()).withColumn("weight", newton_weight())
+            total_weight, loss = scored.agg(F.sum("weight"), F.avg(log_loss())).first()
+            if abs(previous_loss - loss) < tolerance:
+                break
+            lasso = LinearRegression(
+                **REGRESSION_COLUMNS,
+                weightCol="weight",
+                regParam=1 / (c * total_weight),
+                elasticNetParam=1.0,
+                standardization=False,
+                maxIter=1_000,
+                tol=1e-12,
+            ).fit(scored.withColumn(LABEL, F.col(MARGIN) + newton_step()))
+            weights = lasso.coefficients.toArray().tolist()
+            model, previous_loss = LinearLogOdds(intercept=lasso.intercept, weights=weights), loss
+        return model
 
     return learn
 
@@ -70,7 +112,7 @@ def logistic_regression(
 def decision_tree(max_depth: int, n_classes: int = 2, seed: int = DEFAULT_SEED) -> Learner:
     """One classification tree."""
     estimator = DecisionTreeClassifier(**_CLASS_COLUMNS, maxDepth=max_depth, maxBins=128, seed=seed)
-    return lambda train: Classifier([estimator.fit(_with_classes(train, n_classes))])
+    return lambda train: _classifier(estimator.fit(_with_classes(train, n_classes)))
 
 
 def forest_classifier(
@@ -91,7 +133,7 @@ def forest_classifier(
             minInstancesPerNode=FOREST_LEAF_ROWS,
             seed=seed,
         )
-        return Classifier([estimator.fit(_with_classes(train, n_classes))])
+        return _classifier(estimator.fit(_with_classes(train, n_classes)))
 
     return learn
 
@@ -149,7 +191,7 @@ def dense_network(layers: list[int], passes: int, seed: int = DEFAULT_SEED) -> L
     estimator = MultilayerPerceptronClassifier(
         **_CLASS_COLUMNS, layers=layers, maxIter=passes, seed=seed
     )
-    return lambda train: Classifier([estimator.fit(_with_classes(train, layers[-1]))])
+    return lambda train: _classifier(estimator.fit(_with_classes(train, layers[-1])))
 
 
 def linear_regression(alpha: float = 0.0, l1_ratio: float = 0.0) -> Learner:
@@ -181,4 +223,4 @@ def k_means(k: int, max_iterations: int = 300, seed: int = DEFAULT_SEED) -> Lear
     estimator = KMeans(
         featuresCol=FEATURES, predictionCol=PREDICTION, k=k, maxIter=max_iterations, seed=seed
     )
-    return lambda train: ValuePredictor([estimator.fit(train.rows)])
+    return lambda train: ValuePredictor([estimator.fit(train.in_full_partitions().rows)])

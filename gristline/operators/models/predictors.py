@@ -10,9 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import argmax, softmax
+from gristline.functions.arrays import argmax, dot, softmax
 from gristline.functions.columns import sigmoid
-from gristline.operators.models.training import FEATURES
+from gristline.operators.models.training import FEATURES, LABEL
 from gristline.session import map_concurrently
 
 # Where the MLlib models put their results.
@@ -20,6 +20,8 @@ PREDICTION = "_prediction"
 PROBABILITY = "_probability"
 MARGIN = "_margin"
 
+_MIN_WEIGHT = 1e-6
+
 
 @dataclass
 class Predictor:
@@ -65,11 +67,28 @@ def positive_probability() -> Column:
     return F.coalesce(F.get("probabilities", 1), F.lit(0.0))
 
 
+def log_loss() -> Column:
+    """A training row's loss at its current log odds."""
+    wrong_way = (1 - 2 * F.col(LABEL)) * F.col(MARGIN)
+    return F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_way)))
+
+
+def newton_weight() -> Column:
+    """The curvature of ``log_loss``, which is ``p * (1 - p)``."""
+    chance = sigmoid(F.col(MARGIN))
+    return F.greatest(chance * (1 - chance), F.lit(_MIN_WEIGHT))
+
+
+def newton_step() -> Column:
+    """The change of log odds that Newton's method asks for in a training row."""
+    return (F.col(LABEL) - sigmoid(F.col(MARGIN))) / newton_weight()
+
+
 def _from_log_odds(rows: DataFrame, log_odds: Column) -> DataFrame:
-    chance = sigmoid(log_odds)
-    return rows.withColumns(
-        {"probabilities": F.array(1 - chance, chance), "prediction": (log_odds > 0).cast("int")}
-    )
+    margin = F.col(MARGIN)
+    chance = sigmoid(margin)
+    results = {"probabilities": F.array(1 - chance, chance), "prediction": (margin > 0).cast("int")}
+    return rows.withColumn(MARGIN, log_odds).withColumns(results).drop(MARGIN)
 
 
 @dataclass
@@ -117,9 +136,7 @@ class AdditiveLogOdds(Predictor):
         terms = [f"{MARGIN}_{at}" for at in range(len(self.members))]
         for name, member in zip(terms, self.members):
             rows = member.transform(rows).withColumnRenamed(PREDICTION, name)
-        weighted = F.array(*[step * F.col(name) for step, name in zip(self.steps, terms)])
-        log_odds = F.aggregate(weighted.cast("array<double>"), F.lit(self.intercept), lambda a, b: a + b)
-        return _from_log_odds(rows.withColumn(MARGIN, log_odds), F.col(MARGIN)).drop(MARGIN, *terms)
+        return _from_log_odds(rows, self.intercept + dot(F.array(*terms), self.steps)).drop(*terms)
 
 
 @dataclass
@@ -130,7 +147,9 @@ class LinearLogOdds(Predictor):
     intercept: float
     weights: list[float]
 
+    def log_odds(self) -> Column:
+        """The log odds of a row with a feature vector."""
+        return self.intercept + dot(vector_to_array(FEATURES), self.weights)
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_values", vector_to_array(FEATURES))
-        products = [weight * F.col("_values")[at] for at, weight in enumerate(self.weights)]
-        return _from_log_odds(rows, sum(products, F.lit(self.intercept))).drop("_values")
+        return _from_log_odds(rows, self.log_odds())

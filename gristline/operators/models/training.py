@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gristline.functions.columns import column
+from gristline.sources.storage import checkpoint
 
 FEATURES = "_features"
 LABEL = "_label"
 
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 100_000
 _SMALL_TABLE_ROWS = 5_000
 
 
@@ -33,6 +34,11 @@ class TrainingSet:
         """The same rows with only some of the features."""
         return replace(self, rows=keep_features(self.rows, positions))
 
+    def in_full_partitions(self) -> TrainingSet:
+        """The same rows in no more tasks than their number needs, for learners with cheap passes."""
+        partitions = max(2, math.ceil(self.n_rows / ROWS_PER_PARTITION))
+        return replace(self, rows=self.rows.coalesce(partitions))
+
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Join numbers and arrays of numbers into one vector. A number that is still null enters as 0."""
@@ -58,21 +64,17 @@ def training_set(
     """Cache the rows' vectors and labels for as long as the block runs.
 
     MLlib draws its random numbers by partition and position. The rows are therefore laid out by
-    their unique key alone, so that a seed gives the same model whatever the input's layout, and a
-    partition that is lost comes back the same.
+    their unique key alone, so that a seed gives the same model whatever the input's layout. They
+    are checkpointed, so a lost partition is read back as it was and no iteration carries their plan.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
     partitions = 2 if n_rows <= _SMALL_TABLE_ROWS else max(8, math.ceil(n_rows / ROWS_PER_PARTITION))
     target = F.lit(None) if label is None else column(label)
-    cached = (
-        rows.select(key, FEATURES, target.cast("double").alias(LABEL), *keep)
-        .repartition(partitions, key)
-        .sortWithinPartitions(key)
-        .drop(key)
-        .persist()
-    )
+    examples = rows.select(key, FEATURES, target.cast("double").alias(LABEL), *keep)
+    laid_out = examples.repartition(partitions, key).sortWithinPartitions(key).drop(key)
+    cached = checkpoint(laid_out).persist()
     try:
         yield TrainingSet(cached, n_rows)
     finally:

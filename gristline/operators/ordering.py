@@ -26,6 +26,8 @@ from gristline.sources.tables import freeze_bounded
 RANGE = "_range"
 MAX_RANGES = 2**16
 ROWS_PER_RANGE = 1_000_000
+# Order statistics of so few values need no ranges: one range alone may hold more.
+MAX_UNRANGED_VALUES = 250_000
 _SAMPLES_PER_RANGE = 32
 
 Order = Sequence[str | Column]
@@ -37,12 +39,12 @@ def sort_key(order: Order) -> Column:
     return F.struct(*[column(part).alias(f"k{at}") for at, part in enumerate(order)])
 
 
-def with_range(rows: DataFrame, order: Order, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def with_range(rows: DataFrame, order: Order, n_rows: int | None = None) -> DataFrame:
     """Add ``_range``, a number that never falls along the order and is equal for equal keys."""
     keyed = rows.withColumns({"_key": sort_key(order), RANGE: F.lit(0)})
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(4 * cores, n_rows / rows_per_range), n_rows / _SAMPLES_PER_RANGE, MAX_RANGES)
+    wanted = min(max(4 * cores, n_rows / ROWS_PER_RANGE), n_rows / _SAMPLES_PER_RANGE, MAX_RANGES)
     if wanted <= 1:
         return keyed.drop("_key")
 
@@ -71,17 +73,13 @@ def _sampled_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[str]:
 
 
 def with_running_totals(
-    rows: DataFrame,
-    order: Order,
-    amounts: Mapping[str, Column],
-    by: Sequence[str] = (),
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the amount's sum over all earlier rows of the row's group.
 
     The order must tell the rows of a group apart.
     """
-    ranged = with_range(rows, [*by, *order], rows_per_range)
+    ranged = with_range(rows, [*by, *order])
     totals = ranged.groupBy(*by, RANGE).agg(
         *[F.sum(amount).alias(f"_total_{name}") for name, amount in amounts.items()]
     )
@@ -104,14 +102,10 @@ def with_running_totals(
 
 
 def with_position(
-    rows: DataFrame,
-    order: Order,
-    name: str = "position",
-    by: Sequence[str] = (),
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows: DataFrame, order: Order, name: str = "position", by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps. The order must tell them apart."""
-    return with_running_totals(rows, order, {name: F.lit(1)}, by, rows_per_range)
+    return with_running_totals(rows, order, {name: F.lit(1)}, by)
 
 
 def fill_gaps(
@@ -162,6 +156,7 @@ def values_at_ranks(
     ranks: Ranks,
     by: Sequence[str] = (),
     known_range: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Find exact order statistics without shuffling the rows.
 
@@ -169,13 +164,10 @@ def values_at_ranks(
     its size ``n``, and one row per position that exists: its ``slot`` in that list and the
     ``value`` there. A first pass counts the rows of each range; a second counts single values,
     but only in the few ranges that hold a wanted position. ``known_range`` saves the sampling
-    where the values' spread is known, as it is for hashes.
+    where the values' spread is known, as it is for hashes, and ``n_rows`` saves the count.
     """
     named = [*by, column(value).alias("value")]
-    if known_range is None:
-        ranged = with_range(rows.select(*named), [*by, "value"])
-    else:
-        ranged = rows.select(*named, known_range.alias(RANGE))
+    n_rows = rows.count() if n_rows is None else n_rows
 
     def holding_a_rank(counts: DataFrame, *order: str) -> DataFrame:
         along = Window.partitionBy(*by).orderBy(*order)
@@ -189,6 +181,12 @@ def values_at_ranks(
         wanted = F.posexplode(F.array(*ranks(F.col("n")))).alias("slot", "_rank")
         return placed.select("*", wanted).where("_rank >= _end - count AND _rank < _end")
 
+    if n_rows <= MAX_UNRANGED_VALUES:
+        return holding_a_rank(rows.groupBy(*named).count(), "value").select(*by, "n", "slot", "value")
+    if known_range is None:
+        ranged = with_range(rows.select(*named), [*by, "value"], n_rows)
+    else:
+        ranged = rows.select(*named, known_range.alias(RANGE))
     holding = holding_a_rank(ranged.groupBy(*by, RANGE).count(), RANGE)
     open_ranges = holding.agg(F.collect_set(RANGE)).first()[0]
     single_value = F.when(F.col(RANGE).isin(open_ranges), F.col("value")).alias("value")

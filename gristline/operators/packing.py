@@ -20,9 +20,9 @@ PAD_ID = 0
 
 
 def token_vocabulary(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Number every ``token`` between white space from 1 by falling count; 0 is the padding."""
+    """Give every ``token`` a ``token_id`` from 1 by falling count; 0 is the padding."""
     tokens = documents.select(F.explode(space_tokens(F.col(text))).alias("token"))
-    return vocabulary_by_frequency(tokens, "token", first_id=PAD_ID + 1)
+    return vocabulary_by_frequency(tokens, "token", first_id=PAD_ID + 1).toDF("token", "token_id")
 
 
 def token_lengths(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -35,12 +35,13 @@ def _with_ids(tokens: DataFrame, vocabulary: DataFrame, unknown_id: int | None)
     if unknown_id is None:
         unknown = F.raise_error(F.concat(F.lit("The vocabulary lacks the token "), "token"))
     joined = balanced_join(tokens, vocabulary, ["token"], "left")
-    return joined.withColumn("id", F.when(F.col("token").isNotNull(), F.coalesce("id", unknown)))
+    token_id = F.when(F.col("token").isNotNull(), F.coalesce("token_id", unknown))
+    return joined.withColumn("token_id", token_id)
 
 
 def _ids_in_order(place: Column) -> Column:
     """An aggregate of a bounded group's ids. Place and id share a long, which sorts quickly."""
-    placed = F.sort_array(F.collect_list(F.shiftleft(place.cast("bigint"), 32) + F.col("id")))
+    placed = F.sort_array(F.collect_list(F.shiftleft(place.cast("bigint"), 32) + F.col("token_id")))
     return F.transform(placed, lambda both: both.bitwiseAND(2**32 - 1).cast("int"))
 
 
@@ -75,7 +76,7 @@ def placed_ids(
     vocabulary: DataFrame,
     unknown_id: int | None = None,
 ) -> DataFrame:
-    """One row per token with its ``id`` and its ``place``, counted from the document's ``offset``."""
+    """One row per token with its id and its ``place``, counted from the document's ``offset``."""
     tokens = documents.select(
         *keep, "offset", F.posexplode(space_tokens(F.col("text"))).alias("at", "token")
     ).select(*keep, F.expr("offset + at").alias("place"), "token")

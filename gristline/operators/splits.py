@@ -61,14 +61,15 @@ def _shuffled_order(key: str, seed: int) -> tuple[Order, Column]:
 def _label_parts(
     rows: DataFrame, order: Order, sizes: Sizes, known_range: Column | None = None
 ) -> Column:
-    parts = {name: size for name, size in sizes(rows.count()).items() if size > 0}
+    n_rows = rows.count()
+    parts = {name: size for name, size in sizes(n_rows).items() if size > 0}
     if len(parts) < 2:
         return F.lit(next(iter(parts), None)).cast("string")
 
     *names, last = parts
     ends = [F.lit(end - 1).cast("bigint") for end in accumulate(parts[name] for name in names)]
     key = sort_key(order)
-    found = values_at_ranks(rows, key, lambda _: ends, known_range=known_range)
+    found = values_at_ranks(rows, key, lambda _: ends, known_range=known_range, n_rows=n_rows)
     fields = found.schema["value"].dataType.fields
     as_text = F.array(*[F.col("value")[field.name].cast("string") for field in fields])
     last_keys = dict(found.select("slot", as_text).collect())
@@ -131,7 +132,7 @@ def stratified_split(
 
     order, ranges = _shuffled_order(key, seed)
     last_drawn = values_at_ranks(
-        planned, sort_key(order), lambda _: [F.col("_quota") - 1], [label, "_quota"], ranges
+        planned, sort_key(order), lambda _: [F.col("_quota") - 1], [label, "_quota"], ranges, n
     ).select(label, F.col("value").alias("_last_drawn"))
     joined = null_safe_join(planned, F.broadcast(freeze_bounded(last_drawn)), [label], "left")
     split = F.when(sort_key(order) <= F.col("_last_drawn"), "test").otherwise(rest)

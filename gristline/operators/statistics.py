@@ -16,7 +16,7 @@ from gristline.operators.cleaning import to_long
 from gristline.operators.joins import balanced_join, null_safe_join
 from gristline.operators.ordering import exact_quantiles
 from gristline.sources.storage import materialize
-from gristline.sources.tables import freeze_bounded
+from gristline.sources.tables import freeze_bounded, local_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 WHISKER_REACH = 1.5
@@ -29,6 +29,24 @@ def deviation(value: Column, sample: bool = False) -> Column:
     return F.when(spread.isNotNull() & (F.min(value) == F.max(value)), 0.0).otherwise(spread)
 
 
+def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float | None]]:
+    """Each column's ``n``, ``min``, ``max``, ``mean`` and population ``std``, from one pass."""
+    if not columns:
+        return {}
+    numbers = rows.select(*[column(name).cast("double") for name in columns])
+    numbers = numbers.toDF(*[f"c{at}" for at in range(len(columns))])
+    summary = numbers.selectExpr(
+        *[f"struct(count({c}), min({c}), max({c}), avg({c}), stddev_pop({c}))" for c in numbers.columns]
+    )
+    found = {}
+    for name, (n, low, high, mean, std) in zip(columns, summary.collect()[0]):
+        if n and low == high:
+            # Rounding mustn't make equal values differ from their own mean.
+            mean, std = low, 0.0
+        found[name] = {"n": n, "min": low, "max": high, "mean": mean, "std": std}
+    return found
+
+
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: count, mean, sample deviation, extremes and exact quartiles."""
     values, keys, value = to_long(rows, columns, by), [*by, "feature"], F.col("value")
@@ -133,6 +151,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     first = F.expr(f"array({', '.join(map(str, firsts))})[pair]")
     second = F.expr(f"array({', '.join(map(str, seconds))})[pair]")
     vectors = rows.select(F.array(*[column(name).cast("double") for name in columns]).alias("row"))
+    # One row of nulls counts nowhere, but gives every pair a result even if the table is empty.
+    vectors = vectors.union(local_table(rows.sparkSession, [(None,)], "row array<double>"))
     paired = (
         vectors.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1))))
         .select("pair", F.col("row")[first].alias("a"), F.col("row")[second].alias("b"))

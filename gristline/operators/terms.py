@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import total
 from gristline.functions.text import ascii_words, ngrams, terms
 from gristline.operators.joins import balanced_join
-from gristline.operators.ordering import top_rows
 from gristline.operators.vocabulary import vocabulary_in_order
 from gristline.sources.storage import materialize
 from gristline.sources.tables import freeze_bounded
@@ -32,28 +30,24 @@ def term_counts(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
 
 
 def ngram_counts(rows: DataFrame, text: str, longest: int, is_train: Column) -> DataFrame:
-    """``term_counts`` of the terms that occur in training rows, numbered in order in ``id``."""
+    """``term_counts`` of the terms that occur in training rows, each with its ``term_id``."""
     counts = materialize(term_counts(rows, text, longest))
-    return balanced_join(counts, vocabulary_in_order(counts.where(is_train), "term"), ["term"])
+    vocabulary = vocabulary_in_order(counts.where(is_train), "term").toDF("term", "term_id")
+    return balanced_join(counts, vocabulary, ["term"])
 
 
 def fit_idf(counts: DataFrame, n_texts: int, max_terms: int) -> DataFrame:
-    """From ``term_counts``: the commonest terms with their ``id``, ``df`` and smoothed ``idf``."""
+    """From ``term_counts``: the commonest terms with their ``df`` and smoothed ``idf``."""
     usage = counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count("*").alias("df"))
-    commonest = top_rows(usage, [F.desc("total"), F.asc("term")], max_terms)
+    commonest = usage.orderBy(F.desc("total"), "term").limit(max_terms)
     idf = F.log((1 + n_texts) / (1 + F.col("df"))) + 1
-    return freeze_bounded(
-        commonest.select("term", (F.col("place") - 1).alias("id"), "df", idf.alias("idf"))
-    )
-
-
-def tfidf_lists(counts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """Per text with a vocabulary term, its ``weights``: a list of at most one entry per term."""
-    weighted = counts.join(F.broadcast(vocabulary), "term")
-    entry = F.struct("id", "term", "tf", "df", F.expr("tf * idf").alias("weight"))
-    lists = weighted.groupBy(key).agg(F.collect_list(entry).alias("weights"))
-    length = F.sqrt(total(F.transform("weights", lambda each: each["weight"] * each["weight"])))
-    scaled = F.transform(
-        "weights", lambda each: each.withField("weight", each["weight"] / F.col("_length"))
-    )
-    return lists.withColumn("_length", length).select(key, scaled.alias("weights"))
+    return freeze_bounded(commonest.select("term", "df", idf.alias("idf")))
+
+
+def tfidf_weights(counts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """The ``weight`` of each vocabulary term in each text, scaled so that a text has length 1."""
+    weight = F.col("tf") * F.col("idf")
+    # A text has at most one row per vocabulary term, which bounds the window.
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+    weighted = balanced_join(counts, vocabulary, ["term"])
+    return weighted.select(key, "term", "tf", "df", (weight / length).alias("weight"))

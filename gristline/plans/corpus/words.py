@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.operators.terms import fit_idf, term_counts, tfidf_lists, word_counts
+from gristline.operators.terms import fit_idf, term_counts, tfidf_weights, word_counts
 from gristline.plans import job
 from gristline.sources.delimited import write_lines
 from gristline.sources.storage import materialize, output_folder
@@ -26,5 +26,4 @@ def tfidf(spark: SparkSession, data_dir: str, max_terms: int = 5_000) -> DataFra
     """Weight each document's terms by TF-IDF, over the commonest terms of the corpus."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
     counts = materialize(term_counts(spread(documents, "doc_id"), "text"))
-    weights = tfidf_lists(counts, "doc_id", fit_idf(counts, documents.count(), max_terms))
-    return weights.select("doc_id", F.inline("weights")).drop("id")
+    return tfidf_weights(counts, "doc_id", fit_idf(counts, documents.count(), max_terms))

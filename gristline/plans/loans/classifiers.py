@@ -57,11 +57,21 @@ def encoding_recipe(fill: type[Step], *later_steps: Step) -> Recipe:
     return Recipe(NullMissing(NUMBERS), [fill(NUMBERS), OneHot(CATEGORIES)], *later_steps)
 
 
+def scaling_recipe() -> Recipe:
+    """Fill the missing numbers with their means, and standardise them."""
+    return Recipe(NullMissing(NUMBERS), FillMean(NUMBERS), Standardize(NUMBERS))
+
+
 def split_outcomes(loans: DataFrame, test_share: Fraction, seed: int) -> DataFrame:
     """The loans with a known outcome, a random share of them held out."""
     return random_split(with_known_outcome(loans), KEY, holdout(test_share), seed)
 
 
+def split_grades(loans: DataFrame, seed: int) -> DataFrame:
+    """The graded loans, a random fifth of them held out."""
+    return random_split(with_known_grade(loans), KEY, holdout(Fraction(1, 5)), seed)
+
+
 def score_outcomes(model: Model, rows: DataFrame, output: str) -> DataFrame:
     """Write every loan's chance of default to ``scored``, and the test accuracy beside it."""
     scored = model.score(rows).select(
@@ -179,10 +189,19 @@ def dense_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train and save a network with eight hidden units that grades loans from their numbers."""
-    graded = with_known_grade(load_loans(spark, data_dir))
-    rows = random_split(graded, KEY, holdout(Fraction(1, 5)), seed)
-    recipe = Recipe(NullMissing(NUMBERS), FillMean(NUMBERS), Standardize(NUMBERS))
+    rows, recipe = split_grades(load_loans(spark, data_dir), seed), scaling_recipe()
     learner = learners.dense_network([len(NUMBERS), 8, len(GRADES)], passes=50, seed=seed)
     model = Model.fit(rows.where(in_split("train")), KEY, "label", recipe, NUMBERS, learner)
     model = model.saved_and_reloaded(spark, f"{output_folder(spark, output_dir)}/model")
     return model.score(rows).select(KEY, "label", "split", "probabilities", "prediction")
+
+
+@job
+def grade_error_rates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit a multinomial logistic model of the grade, and give each grade's test error rates."""
+    rows = split_grades(load_loans(spark, data_dir), seed)
+    learner = learners.logistic_regression(n_classes=len(GRADES))
+    model = Model.fit(rows.where(in_split("train")), KEY, "label", scaling_recipe(), NUMBERS, learner)
+    test = model.score(rows.where(in_split("test")))
+    rates = metrics.confusion_rates(test, "label", "prediction", len(GRADES))
+    return rates.withColumn("f1", metrics.precision_recall_f1()["f1"])

@@ -111,3 +111,13 @@ def sensor_activity_windows(
         *AXES,
         most_frequent(F.col("activity_id")).alias("activity_id"),
     )
+
+
+@job
+def sensor_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each activity's readings and users, to show how unbalanced the classes are."""
+    parsed = parse_lines(spread(load_table(spark, data_dir, "sensor_lines")))
+    counts = parsed.groupBy("activity").agg(
+        F.count("user_id").alias("n_readings"), F.count_distinct("user_id").alias("n_users")
+    )
+    return counts.where("n_readings > 0")

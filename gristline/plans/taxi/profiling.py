@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gristline.functions.columns import binarize
 from gristline.operators import profiles, statistics
-from gristline.operators.cleaning import null_missing
+from gristline.operators.cleaning import drop_incomplete, null_missing
+from gristline.operators.ordering import top_rows
 from gristline.plans import job
 from gristline.plans.taxi.examples import (
     EVAL,
@@ -82,3 +83,14 @@ def box_stats(spark: SparkSession, data_dir: str, high_fare: float = 10.0) -> Da
     examples = null_missing(load_examples(spark, data_dir), ["fare", *features])
     labelled = examples.withColumn("high_fare", binarize(F.col("fare"), high_fare))
     return statistics.box_stats(labelled, features, "high_fare")
+
+
+@job
+def top_companies(spark: SparkSession, data_dir: str, n_companies: int = 10) -> DataFrame:
+    """List the companies that took the most in fares."""
+    trips = drop_incomplete(load_examples(spark, data_dir), ["company", "fare"])
+    takings = trips.groupBy("company").agg(
+        F.count("*").alias("n_trips"), F.round(F.sum("fare"), 2).alias("total_fare")
+    )
+    ranked = top_rows(takings, [F.desc("total_fare"), F.asc("company")], n_companies)
+    return ranked.select("place", *takings.columns)

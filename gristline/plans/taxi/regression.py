@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.operators.cleaning import drop_incomplete
+from gristline.functions.randomness import DEFAULT_SEED
+from gristline.operators.cleaning import drop_incomplete, tagged_union
 from gristline.operators.features import Recipe
 from gristline.operators.metrics import regression_metrics
-from gristline.operators.models.learners import linear_regression
+from gristline.operators.models.learners import boosted_regressor, linear_regression
 from gristline.operators.models.model import Model
 from gristline.plans import job
 from gristline.plans.taxi.examples import EVAL, TRAIN, in_dataset, load_examples
+from gristline.session import map_concurrently
 from gristline.sources.storage import output_folder, write_report
 from gristline.sources.tables import local_table
 
@@ -43,3 +45,24 @@ def elastic_net_fit(
         coefficients.update(zip(FARE_FEATURES, fitted.coefficients), intercept=fitted.intercept)
     records = [(term, value, n_rows) for term, value in coefficients.items()]
     return local_table(spark, records, "term string, coefficient double, n_rows bigint")
+
+
+@job
+def fare_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit and save least squares and boosted trees for the fare, and compare their errors."""
+    output = output_folder(spark, output_dir)
+    examples = drop_incomplete(load_examples(spark, data_dir), ["fare", *FARE_FEATURES])
+    train, evaluation = examples.where(in_dataset(TRAIN)), examples.where(in_dataset(EVAL))
+    candidates = {
+        "least_squares": linear_regression(),
+        "boosted_trees": boosted_regressor(rounds=20, learning_rate=0.3, max_depth=3, seed=seed),
+    }
+
+    def evaluate(name: str) -> tuple[str, DataFrame]:
+        model = Model.fit(train, "example_id", "fare", Recipe(), FARE_FEATURES, candidates[name])
+        return name, model.saved_and_reloaded(spark, f"{output}/{name}").score(evaluation)
+
+    scored = tagged_union(dict(map_concurrently(spark, evaluate, candidates)), "model")
+    return regression_metrics(scored, "fare", by=["model"])

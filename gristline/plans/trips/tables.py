@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.times import from_epoch_seconds
 from gristline.operators.cleaning import distinct_with_copies, stack, tagged_union
 from gristline.operators.lineage import content_sums, fingerprint
 from gristline.plans import job
+from gristline.session import run_concurrently
 from gristline.sources.delimited import BAD_LINE, read_csv_with_bad_lines, write_csv
 from gristline.sources.storage import is_complete, output_folder, store, write_document
 from gristline.sources.tables import load_table, spread
@@ -36,13 +37,12 @@ def trips_csv_table_load(
     if not is_complete(spark, staged):
         write_csv(spread(load_table(spark, data_dir, "bike_trips")), staged)
 
-    counts = Observation()
-    lines = read_csv_with_bad_lines(spark, staged, TRIP_SCHEMA).observe(
-        counts, F.count("*").alias("n_lines"), F.count(BAD_LINE).alias("n_skipped")
-    )
+    lines = read_csv_with_bad_lines(spark, staged, TRIP_SCHEMA)
     trips = lines.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
     table = Warehouse(spark, f"{output}/warehouse").replace("trips", trips)
-    write_document(spark, f"{output}/load_report.json", counts.get)
+    n_lines, n_loaded = run_concurrently(spark, lines.count, table.count)
+    report = {"n_lines": n_lines, "n_skipped": n_lines - n_loaded}
+    write_document(spark, f"{output}/load_report.json", report)
     return table
 
 

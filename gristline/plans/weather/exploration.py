@@ -66,9 +66,9 @@ def bucketize_approx(
         spark,
         [
             (name, bucket, bound)
-            for name, fitted in recipe.steps[-1].fitted.items()
-            if fitted["boundaries"]
-            for bucket, bound in enumerate([None, *fitted["boundaries"]])
+            for name, boundaries in recipe.steps[-1].fitted.items()
+            if boundaries
+            for bucket, bound in enumerate([None, *boundaries])
         ],
         "feature string, bucket int, lower_bound double",
     )

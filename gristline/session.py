@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -34,12 +34,13 @@ from gristline.sources.storage import read_document
 UPLOAD_SCHEMA = "upload_id bigint, file_name string, content string"
 RECORD_KEY = ("upload_id", "record_no")
 
-# A text that no data holds. It marks the end of a record, and numbers that are kept as written.
-_MARK = "9f3c1e6ab27d48c5"
+# A text that no data holds. It marks the end of a record, and values that are kept as written.
+_MARK = "~9f3c1e6a~"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+# What lies before the next number or string that isn't a field's name; the number; the string.
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:({_NUMBER})|"({_CHARACTERS})")'
 
 
 class Layout(StrEnum):
@@ -199,17 +200,20 @@ def _typed(json: Column, data_type: DataType) -> tuple[Column, Column]:
 
 
 def _with_text_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_is_object`` and ``_fields``. Numbers are marked, or the parser would respell them."""
+    """Add ``_is_object`` and ``_fields``, with marks on all numbers and strings.
+
+    Unmarked, a number would be respelled, and a string that holds JSON would pass for that JSON.
+    """
     parts = F.from_json(_followed_by_mark("text"), "array<string>", _STRICT)
     is_object = F.col("text").rlike(r"\A[ \t\r]*\{") & (F.get(parts, 1) == _MARK)
-    marked = F.regexp_replace("text", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    marked = F.regexp_replace("text", _NEXT_SCALAR, f'$1"{_MARK}$2{_MARK}$3"')
     return lines.withColumn("_is_object", is_object).withColumn(
         "_fields", F.when(F.col("_is_object"), F.from_json(marked, schema, _STRICT))
     )
 
 
 def _texts(fields: Column, names: Sequence[str], prefix: str = "") -> list[Column]:
-    marks = rf'\A{_MARK}|"{_MARK}([^"]*)"'
+    marks = f'"{_MARK}({_NUMBER}){_MARK}"|{_MARK}'
     return [F.regexp_replace(fields[name], marks, "$1").alias(prefix + name) for name in names]
 
 

@@ -88,6 +88,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document so that readers see the old or the new one, never a part."""
     file_system, location = locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop's local checksum file would make the document unreadable after an edit by hand.
+        file_system = file_system.getRawFileSystem()
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:

@@ -65,8 +65,8 @@ class StreamPacker:
         placed = documents.join(materialize(offsets), key)
         arrived = placed_ids(placed, [key, "shard"], self.vocabulary, self.unknown_id)
         carried = self._leftover(spark, before).select(
-            "shard", "block_no", F.posexplode("input_ids").alias("at", "id")
-        ).selectExpr("shard", f"block_no * {self.block_size} + at AS place", "id")
+            "shard", "block_no", F.posexplode("input_ids").alias("at", "token_id")
+        ).selectExpr("shard", f"block_no * {self.block_size} + at AS place", "token_id")
 
         blocks = cut_blocks(stack([arrived, carried]), key, self.block_size, by=["shard"])
         fill = F.when(F.size("input_ids") == self.block_size, "full").otherwise("open")
