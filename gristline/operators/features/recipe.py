@@ -8,7 +8,6 @@ from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gristline.functions.columns import column
 from gristline.operators.statistics import moments
