@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gristline.functions.arrays import let
 
-LETTER_RUN = r"\p{L}+"
+LETTER = r"\p{L}"
+LETTER_RUN = LETTER + "+"
 WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 _ASCII_WORD = "[a-zA-Z']+"

@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import let
 from gristline.functions.columns import column
 from gristline.functions.randomness import (
     DEFAULT_SEED,
@@ -17,7 +16,7 @@ from gristline.functions.randomness import (
     uniform_integer,
     weighted_choice,
 )
-from gristline.functions.text import LETTER_RUN, letter_tokens
+from gristline.functions.text import LETTER, LETTER_RUN, letter_tokens
 from gristline.operators.joins import balanced_join
 from gristline.operators.vocabulary import vocabulary_in_order
 from gristline.session import map_concurrently
@@ -53,7 +52,7 @@ class TextEditor:
     def all_edits(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per text and ``edit`` that fits it, with ``n_candidates`` and ``edited_text``."""
         targets = self._targets(rows, [key], ["word"], F.lit(0))
-        return rows.join(targets, key).select(
+        return _with_pieces(rows.join(targets, key)).select(
             *rows.columns, "edit", "n_candidates", _rewritten().alias("edited_text")
         )
 
@@ -71,7 +70,7 @@ class TextEditor:
             drawn = copies.withColumn("edit", weighted_choice(chances, self.seed, *keys, turn))
             targets = self._targets(drawn, keys, ["word", "edit"], turn)
             applied = F.col("edit").isNotNull()
-            edited = copies.join(targets, keys, "left").withColumns(
+            edited = _with_pieces(copies.join(targets, keys, "left")).withColumns(
                 {
                     "text": F.when(applied, _rewritten()).otherwise(F.col("text")),
                     "edits": F.array_compact(F.concat("edits", F.array("edit"))),
@@ -120,25 +119,30 @@ class TextEditor:
         )
 
 
-def _rewritten() -> Column:
-    """The text with its chosen tokens changed, and everything between tokens as it was."""
-    edit, first_at, second_at = F.col("edit"), F.col("_first_at"), F.col("_second_at")
-
-    def edit_tokens(tokens: Column) -> Column:
-        def edit_token(token: Column, at: Column) -> Column:
-            return (
-                F.when((edit == SWAP_ADJECTIVES) & (at == first_at), tokens[second_at])
-                .when((edit == SWAP_ADJECTIVES) & (at == second_at), tokens[first_at])
-                .when(at == first_at, F.col("_replacement"))
-                .when((edit == CHANGE_PERSON) & (token == tokens[first_at]), F.col("_replacement"))
-                .otherwise(token)
-            )
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """Add the text's ``_tokens``, and the ``_gaps`` before, between and after them."""
+    text = F.col("text")
+    return rows.withColumns({"_tokens": letter_tokens(text), "_gaps": F.split(text, LETTER_RUN)})
 
-        return F.transform(tokens, edit_token)
 
-    gaps = F.split("text", LETTER_RUN)
-    tokens = let(letter_tokens(F.col("text")), edit_tokens)
-    return F.array_join(F.zip_with(gaps, tokens, lambda gap, word: F.concat_ws("", gap, word)), "")
+def _rewritten() -> Column:
+    """The text with its chosen tokens changed, and everything between tokens as it was."""
+    text, tokens, replacement = F.col("text"), F.col("_tokens"), F.col("_replacement")
+
+    def put(into: Column, at: Column, word: Column) -> Column:
+        before = F.concat(F.slice("_gaps", 1, at + 1), F.slice(tokens, 1, at))
+        return F.overlay(into, word, F.length(F.array_join(before, "")) + 1, F.length(tokens[at]))
+
+    chosen = F.col("_first_at")
+    left, right = F.least(chosen, "_second_at"), F.greatest(chosen, "_second_at")
+    same_spelling = F.concat(F.lit(rf"(?<!{LETTER})"), tokens[chosen], F.lit(rf"(?!{LETTER})"))
+    literally = F.regexp_replace(replacement, r"[\\$]", r"\\$0")
+    return (
+        F.when(F.col("edit") == CHANGE_PERSON, F.regexp_replace(text, same_spelling, literally))
+        # The later token is replaced first, so that the earlier one stays where it is.
+        .when(F.col("edit") == SWAP_ADJECTIVES, put(put(text, right, tokens[left]), left, tokens[right]))
+        .otherwise(put(text, chosen, replacement))
+    )
 
 
 def stepped_noise(lowest: float, n_steps: int, step: float = 1.0) -> Noise:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import column
-from gristline.sources.tables import freeze_bounded
+from gristline.sources.tables import estimated_bytes, freeze_bounded
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 8_192
@@ -22,7 +22,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The size is that of the files behind it, so materialise a derived table before asking.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def null_safe_join(

@@ -6,9 +6,8 @@ Only null counts as missing here, so pass tables through ``cleaning.null_missing
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import column
@@ -16,7 +15,7 @@ from gristline.operators.cleaning import to_long
 from gristline.operators.joins import balanced_join, null_safe_join
 from gristline.operators.ordering import exact_quantiles
 from gristline.sources.storage import materialize
-from gristline.sources.tables import freeze_bounded, local_table
+from gristline.sources.tables import freeze_bounded
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 WHISKER_REACH = 1.5
@@ -31,19 +30,19 @@ def deviation(value: Column, sample: bool = False) -> Column:
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Each column's ``n``, ``min``, ``max``, ``mean`` and population ``std``, from one pass."""
-    if not columns:
-        return {}
-    numbers = rows.select(*[column(name).cast("double") for name in columns])
-    numbers = numbers.toDF(*[f"c{at}" for at in range(len(columns))])
-    summary = numbers.selectExpr(
-        *[f"struct(count({c}), min({c}), max({c}), avg({c}), stddev_pop({c}))" for c in numbers.columns]
-    )
-    found = {}
-    for name, (n, low, high, mean, std) in zip(columns, summary.collect()[0]):
-        if n and low == high:
+    found = {name: {"n": 0, "min": None, "max": None, "mean": None, "std": None} for name in columns}
+    if columns:
+        low, high = F.min("value"), F.max("value")
+        summary = to_long(rows, columns).groupBy("feature").agg(
+            F.count("value").alias("n"),
+            low.alias("min"),
+            high.alias("max"),
             # Rounding mustn't make equal values differ from their own mean.
-            mean, std = low, 0.0
-        found[name] = {"n": n, "min": low, "max": high, "mean": mean, "std": std}
+            F.when(low == high, low).otherwise(F.avg("value")).alias("mean"),
+            deviation(F.col("value")).alias("std"),
+        )
+        for entry in map(Row.asDict, summary.collect()):
+            found[entry.pop("feature")] = entry
     return found
 
 
@@ -141,37 +140,6 @@ def box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     )
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, over the rows that have both.
-
-    It is null below two such rows, or if either column is constant on them. One pass keeps
-    running moments per pair of columns in each task; only those are shuffled.
-    """
-    firsts, seconds = zip(*combinations_with_replacement(range(len(columns)), 2))
-    first = F.expr(f"array({', '.join(map(str, firsts))})[pair]")
-    second = F.expr(f"array({', '.join(map(str, seconds))})[pair]")
-    vectors = rows.select(F.array(*[column(name).cast("double") for name in columns]).alias("row"))
-    # One row of nulls counts nowhere, but gives every pair a result even if the table is empty.
-    vectors = vectors.union(local_table(rows.sparkSession, [(None,)], "row array<double>"))
-    paired = (
-        vectors.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1))))
-        .select("pair", F.col("row")[first].alias("a"), F.col("row")[second].alias("b"))
-        .selectExpr("pair", "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    halves = paired.groupBy("pair").agg(
-        F.count("a").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation")
-    )
-
-    names = F.lit(list(columns))
-    orders = [
-        F.struct(names[left].alias("feature_a"), names[right].alias("feature_b"))
-        for left, right in [(first, second), (second, first)]
-    ]
-    return halves.select(F.inline(F.array_distinct(F.array(*orders))), "n_pairs", "correlation")
-
-
 def group_means(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, the number of rows and each column's mean as ``mean_<column>``."""
     means = [F.avg(column(name)).alias(f"mean_{name}") for name in columns]

@@ -27,6 +27,7 @@ from gristline.plans.loans.applications import (
 from gristline.session import run_concurrently
 from gristline.sources.delimited import read_csv, read_csv_by_header, write_csv
 from gristline.sources.storage import materialize, output_folder, store
+from gristline.sources.tables import spread
 
 EXPORT_FILLER = 1.0
 PREVIEW_ROWS = 5
@@ -50,7 +51,7 @@ def loan_repair_export(
     """Export the loans as CSV with gaps filled by 1, then repair that export and drop low incomes."""
     export = f"{output_folder(spark, output_dir)}/filled_loans"
     filled = load_loans(spark, data_dir).fillna(EXPORT_FILLER, subset=NUMBERS)
-    write_csv(filled, export)
+    write_csv(spread(filled, KEY), export)
 
     repairs = {name: F.when(F.col(name) > 0, F.col(name)) for name in ("person_age", "person_income")}
     home = F.nullif("person_home_ownership", F.lit(""))
@@ -143,7 +144,7 @@ def upsample_jitter(
     """Enlarge the loans to ``size`` rows, by default threefold, with noisy copies written as CSV."""
     loans = null_missing(load_loans(spark, data_dir), NUMBERS)
     size = 3 * loans.count() if size is None else size
-    copies = splits.repeat_to_size(loans, KEY, size, seed)
+    copies = splits.repeat_to_size(spread(loans, KEY), KEY, size, seed)
     copies = copies.select(KEY, "copy_no", STATUS, *NUMBERS, *CATEGORIES)
     noisy = jitter(copies, [KEY, "copy_no"], NOISE, CATEGORIES, REDRAW_CHANCE, loans, seed)
     enlarged = materialize(noisy)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from gristline.functions.times import start_of_hour
 from gristline.operators.cleaning import tagged_union
 from gristline.plans import job
 from gristline.sources.storage import output_folder
-from gristline.sources.tables import load_table, read_or_empty
+from gristline.sources.tables import load_table, read_or_empty, spread
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
 from gristline.streaming.sinks import KeyedTable, add_up, overwrite_partitions
 
@@ -79,7 +80,8 @@ def log_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull F1 scores and per-class false positive and negative rates out of log messages."""
     line = F.col("line")
     lines = load_table(spark, data_dir, "log_lines")
-    lines = lines.where(line.rlike("|".join(METRIC_MARKERS.values())))
+    marked = reduce(Column.__or__, map(line.contains, METRIC_MARKERS.values()))
+    lines = spread(lines.where(marked).select("line_id", "log_type", "line"))
     entries = F.concat(*[logged_metric(line, metric) for metric in METRIC_MARKERS])
     metrics = lines.select("line_id", "log_type", F.inline(entries))
     return metrics.select("line_id", "metric", "class_index", "log_type", "value").distinct()

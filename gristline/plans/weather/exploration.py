@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.operators.cleaning import to_long
+from gristline.operators.correlation import correlations
 from gristline.operators.features import ApproximateBuckets, NullMissing, Recipe
 from gristline.operators.selection import choose_by_correlation
-from gristline.operators.statistics import correlations, histograms
+from gristline.operators.statistics import histograms
 from gristline.plans import job
 from gristline.plans.weather.readings import MEASURES, TEMPERATURE, repaired
 from gristline.sources.storage import output_folder, store

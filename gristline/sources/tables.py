@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from gristline.sources.storage import exists
 
+_BLOCK_BYTES = 128 * 2**20
+
 
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema in either of Spark's two spellings."""
@@ -22,13 +24,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which is only close for a scan of files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan of only a few files to all cores, ahead of costly work on each row.
+    """Deal a scan of a few small files to all cores, ahead of costly work on each row.
 
-    A table with at least one file per core is parallel already and isn't shuffled.
+    A table with a file or a full block for every core is parallel already and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    if estimated_bytes(rows) < cores * _BLOCK_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def local_table(

@@ -6,12 +6,14 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gristline.operators import contracts, drift, statistics
 from gristline.operators.contracts import Contract, Domain
-from tests.support import NAN, assert_same_rows, records, values
+from gristline.operators.correlation import correlations
+from tests.support import NAN, assert_same_rows, records, settings, values
 
 SCHEMA = "age bigint, job string, zip string, tags array<string>, note string, label double"
 TRAIN = [(30, "cook", "0123", ["a"], None, 1.0), (40, "Cook", "+45", ["a", "b"], "?", 0.0)]
@@ -136,12 +138,22 @@ def test_correlation_uses_the_rows_that_have_both_values(table):
         "a double, b double, c double",
         [(1.0, 0.1, 6.0), (2.0, 0.1, 4.0), (3.0, 0.1, None), (None, 9.0, 2.0)],
     )
-    pairs = records(statistics.correlations(rows.repartition(3), rows.columns))
+    pairs = records(correlations(rows.repartition(3), rows.columns))
     matrix = {row["feature_a"] + row["feature_b"]: (row["n_pairs"], row["correlation"]) for row in pairs}
     assert len(pairs) == 9
     assert matrix["ab"] == matrix["ba"] == (3, None)
     assert matrix["ac"] == (2, pytest.approx(-1))
-    assert values(statistics.correlations(rows.limit(0), ["a"]), "n_pairs", "feature_a") == [0]
+    assert values(correlations(rows.limit(0), ["a"]), "n_pairs", "feature_a") == [0]
+
+
+def test_correlation_is_exact_far_from_zero_across_batches_and_tasks(spark, table):
+    generator = np.random.default_rng(1)
+    a = np.sort(generator.integers(100, size=500)).astype(float)
+    b = a + generator.integers(100, size=500)
+    rows = table("a double, b double", zip(a + 1e9, b - 1e9))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = correlations(rows, ["a", "b"]).where("feature_a < feature_b").first()
+    assert found.correlation == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
 
 
 def test_histograms_close_the_last_bin_and_take_constant_columns(table):
