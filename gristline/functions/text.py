@@ -57,6 +57,8 @@ def unpunctuated_words(text: Column) -> Column:
 
 def ngrams(tokens: Column, longest: int) -> Column:
     """Every run of 1 to ``longest`` consecutive tokens, joined by single spaces."""
+    if longest == 1:
+        return tokens
 
     def of_length(words: Column, n: int) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0)))

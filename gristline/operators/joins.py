@@ -47,8 +47,9 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     dealt = null_safe_join(rows, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), salts).cast("int")
+        "_salt", F.pmod(F.xxhash64(*map(column, hashable)), salts).cast("int")
     )
     copied = null_safe_join(table, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,54 +1,57 @@
-"""Sparse feature vectors of text, for linear classifiers. Making them shuffles nothing."""
+"""Sparse feature vectors of text, for linear classifiers. Applying them shuffles nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.text import ngrams, terms
 from gristline.operators.models.training import FEATURES
 from gristline.operators.terms import fit_idf, term_counts
+from gristline.sources.tables import collect_bounded
 
+MAX_NAMED_TERMS = 20_000
 HASHED_FEATURES = 2**18
 
+Vectorizer = Callable[[DataFrame], DataFrame]
 
-def with_hashed_counts(
-    rows: DataFrame, text: str, longest: int = 1, width: int = HASHED_FEATURES
-) -> DataFrame:
-    """Add the counts of all word n-grams of up to ``longest`` words.
 
-    The n-grams are hashed, so all of them count while the model's size stays fixed.
+def _vectorizer(found: Column, *stages: Transformer) -> Vectorizer:
+    """Passes the found terms through the stages, each of which takes the output of the last."""
+    names = [f"_stage_{at}" for at in range(len(stages))]
+    for stage, source, target in zip(stages, names, [*names[1:], FEATURES]):
+        stage.setInputCol(source).setOutputCol(target)
+    chain = PipelineModel(list(stages))
+    return lambda rows: chain.transform(rows.withColumn(names[0], found)).drop(*names)
+
+
+def _counter(vocabulary: Sequence[str]) -> Transformer:
+    # MLlib needs at least one feature, and no term is empty.
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol="terms")
+
+
+def fit_counts(train: DataFrame, text: str, longest: int = 1) -> Vectorizer:
+    """Return what adds the counts of word n-grams of up to ``longest`` words.
+
+    A small vocabulary gets one feature per term. A larger one is hashed, so that every term still
+    counts while the model's size stays fixed.
     """
-    found = terms(F.col(text)) if longest == 1 else ngrams(terms(F.col(text)), longest)
-    hashing = HashingTF(inputCol="_terms", outputCol=FEATURES, numFeatures=width)
-    return hashing.transform(rows.withColumn("_terms", found)).drop("_terms")
+    found = ngrams(terms(F.col(text)), longest)
+    seen = train.select(F.explode(found).alias("term"))
+    if seen.agg(F.approx_count_distinct("term")).first()[0] > MAX_NAMED_TERMS:
+        return _vectorizer(found, HashingTF(numFeatures=HASHED_FEATURES))
+    vocabulary = collect_bounded(seen.distinct(), 2 * MAX_NAMED_TERMS, "terms")
+    return _vectorizer(found, _counter(sorted(row.term for row in vocabulary)))
 
 
-def fit_tfidf(
-    train: DataFrame, key: str, text: str, max_terms: int
-) -> Callable[[DataFrame], DataFrame]:
+def fit_tfidf(train: DataFrame, key: str, text: str, max_terms: int) -> Vectorizer:
     """Learn the commonest terms, and return what adds their length-normalised TF-IDF weights."""
     counts = term_counts(train.select(key, text), text)
-    vocabulary = sorted(fit_idf(counts, train.count(), max_terms).select("term", "idf").collect())
-    # MLlib needs at least one feature, and no term is empty.
-    words, weights = zip(*(vocabulary or [("", 1.0)]))
-    stages = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(words), "_terms", "_counts"),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(weights), inputCol="_counts", outputCol="_weights"
-            ),
-            Normalizer(inputCol="_weights", outputCol=FEATURES),
-        ]
-    )
-
-    def with_weights(rows: DataFrame) -> DataFrame:
-        weighted = stages.transform(rows.withColumn("_terms", terms(F.col(text))))
-        return weighted.drop("_terms", "_counts", "_weights")
-
-    return with_weights
+    idf = dict(sorted(fit_idf(counts, train.count(), max_terms).select("term", "idf").collect()))
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values()) or [1.0]))
+    return _vectorizer(terms(F.col(text)), _counter(list(idf)), weighting, Normalizer())

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from gristline.functions.arrays import attention_mask, pad_or_cut
 from gristline.functions.text import or_empty, space_tokens
-from gristline.operators.joins import balanced_join
+from gristline.operators.joins import balanced_join, fits_broadcast
 from gristline.operators.ordering import with_position, with_running_totals
 from gristline.operators.vocabulary import vocabulary_by_frequency
 from gristline.sources.storage import materialize, read_bytes
 
 PAD_ID = 0
 
+# These two bound the part of a vocabulary that is always broadcast.
+COMMON_TOKENS = 300_000
+_MAX_COMMON_TOKEN_BYTES = 32
+
 
 def token_vocabulary(documents: DataFrame, text: str = "text") -> DataFrame:
     """Give every ``token`` a ``token_id`` from 1 by falling count; 0 is the padding."""
@@ -30,11 +34,27 @@ def token_lengths(documents: DataFrame, key: str, text: str = "text") -> DataFra
     return materialize(documents.select(key, F.size(space_tokens(F.col(text))).alias("n_tokens")))
 
 
+def _look_up(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A left join that shuffles only rare tokens, even if the vocabulary is too large to broadcast.
+
+    Ids follow frequency, so the first few hundred thousand cover nearly all of a text.
+    """
+    if fits_broadcast(vocabulary):
+        return tokens.join(F.broadcast(vocabulary), "token", "left")
+    is_short = F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES
+    is_common = (F.col("token_id") <= COMMON_TOKENS) & is_short
+    common = F.broadcast(vocabulary.where(is_common))
+    rare = materialize(tokens.join(common, "token", "left_anti"))
+    return tokens.join(common, "token").unionByName(
+        balanced_join(rare, vocabulary.where(~is_common), ["token"], "left")
+    )
+
+
 def _with_ids(tokens: DataFrame, vocabulary: DataFrame, unknown_id: int | None) -> DataFrame:
     unknown = F.lit(unknown_id)
     if unknown_id is None:
         unknown = F.raise_error(F.concat(F.lit("The vocabulary lacks the token "), "token"))
-    joined = balanced_join(tokens, vocabulary, ["token"], "left")
+    joined = _look_up(tokens, vocabulary)
     token_id = F.when(F.col("token").isNotNull(), F.coalesce("token_id", unknown))
     return joined.withColumn("token_id", token_id)
 

@@ -24,7 +24,7 @@ def term_counts(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
     The other columns, which must identify a text, are kept.
     """
     kept = [name for name in rows.columns if name != text]
-    found = terms(F.col(text)) if longest == 1 else ngrams(terms(F.col(text)), longest)
+    found = ngrams(terms(F.col(text)), longest)
     occurrences = rows.select(*kept, F.explode(found).alias("term"))
     return occurrences.groupBy(*kept, "term").agg(F.count("*").alias("tf"))
 

@@ -17,17 +17,11 @@ from gristline.operators.ordering import fill_gaps
 from gristline.operators.splits import holdout, in_split, random_split
 from gristline.operators.statistics import describe, group_means
 from gristline.plans import job
-from gristline.sources.delimited import (
-    csv_read_options,
-    read_csv,
-    read_csv_by_header,
-    source_file_name,
-    write_csv,
-)
+from gristline.sources.delimited import read_csv, read_csv_by_header, source_file_name, write_csv
 from gristline.sources.storage import materialize, output_folder, store, write_report
 from gristline.sources.tables import read_or_empty
 from gristline.sources.warehouse import Warehouse
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_paths, whole_files
 from gristline.streaming.sinks import append_batch
 
 HOUSEHOLDS = ["household_1", "household_2", "household_3"]
@@ -83,17 +77,20 @@ def profile_on_arrival(
     """Publish one JSON message of summary statistics for each new CSV file of readings."""
     output = output_folder(spark, output_dir)
 
-    def publish(readings: DataFrame, batch_id: int) -> None:
-        described = describe(materialize(readings), MEASURES, by=["file_name"])
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        paths = [path for _, path in whole_files(arrived)]
+        if not paths:
+            return
+        files = read_csv(spark, paths, READING_SCHEMA, multi_line=False)
+        readings = files.select(source_file_name().alias("file_name"), *MEASURES)
+        described = describe(materialize(null_missing(readings, MEASURES)), MEASURES, ["file_name"])
         statistics = F.sort_array(F.collect_list(F.struct(*described.columns[1:])))
         messages = described.groupBy("file_name").agg(statistics.alias("statistics"))
         messages = messages.select(F.lit("processed").alias("status"), "*")
         append_batch(messages, f"{output}/file_profiles", batch_id, "json")
 
-    options = csv_read_options(multi_line=False)
-    arriving = follow_folder(spark, landing_dir, READING_SCHEMA, files_per_batch, "csv", **options)
-    tagged = arriving.select(source_file_name().alias("file_name"), *MEASURES)
-    drain(null_missing(tagged, MEASURES), f"{output}/file_profiles_checkpoint", publish)
+    arriving = follow_paths(spark, landing_dir, files_per_batch)
+    drain(arriving, f"{output}/file_profiles_checkpoint", publish)
     messages = read_or_empty(spark, f"{output}/file_profiles", _MESSAGE_SCHEMA, "json")
     return messages.select("file_name", F.inline("statistics"))
 

@@ -29,16 +29,10 @@ from gristline.plans.loans.classifiers import (
     score_outcomes,
     split_outcomes,
 )
-from gristline.sources.delimited import source_file_name
-from gristline.sources.storage import (
-    exists,
-    materialize,
-    output_folder,
-    read_document,
-    write_document,
-)
+from gristline.session import run_concurrently
+from gristline.sources.storage import exists, output_folder, read_document, write_document
 from gristline.sources.tables import read_or_empty
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_paths, whole_files
 
 TEST_SHARE = Fraction(1, 5)
 MIN_LOANS_PER_FILE = 2
@@ -64,6 +58,33 @@ def forest_retrain_versioned(
     return scored.withColumn("model_version", F.lit(version))
 
 
+def _retrain_on_file(loans: DataFrame, file_name: str, output: str, seed: int) -> None:
+    spark, slug = loans.sparkSession, f"file-{quote(file_name, safe='')}"
+    if exists(spark, f"{output}/reports/{slug}.json"):
+        return
+    n_loans = with_known_outcome(loans).count()
+    if n_loans < MIN_LOANS_PER_FILE:
+        return
+
+    rows = split_outcomes(loans, TEST_SHARE, seed)
+    model = _train_forest(rows, seed)
+    test = model.score(rows.where(in_split("test")))
+    (n_test, share_right), _ = run_concurrently(
+        spark,
+        test.agg(F.count("*"), accuracy(STATUS)).first,
+        lambda: model.save(spark, f"{output}/models/{slug}"),
+    )
+    report = {
+        "file_name": file_name,
+        "model": f"models/{slug}",
+        "n_train": n_loans - n_test,
+        "n_test": n_test,
+        "accuracy": share_right,
+    }
+    write_document(spark, f"{output}/serving.json", report)
+    write_document(spark, f"{output}/reports/{slug}.json", report)
+
+
 def load_serving_model(spark: SparkSession, output_dir: str) -> Model:
     """The model of the last file that ``retrain_on_arrival`` trained on."""
     serving = read_document(spark, f"{output_dir}/serving.json")
@@ -85,35 +106,12 @@ def retrain_on_arrival(
     """
     output = output_folder(spark, output_dir)
 
-    def retrain(loans: DataFrame, file_name: str, n_loans: int) -> None:
-        slug = f"file-{quote(file_name, safe='')}"
-        if exists(spark, f"{output}/reports/{slug}.json"):
-            return
-        rows = split_outcomes(loans.where(F.col("file_name") == file_name), TEST_SHARE, seed)
-        model = _train_forest(rows, seed)
-        model.save(spark, f"{output}/models/{slug}")
-        test = model.score(rows.where(in_split("test")))
-        n_test, share_right = test.agg(F.count("*"), accuracy(STATUS)).first()
-        report = {
-            "file_name": file_name,
-            "model": f"models/{slug}",
-            "n_train": n_loans - n_test,
-            "n_test": n_test,
-            "accuracy": share_right,
-        }
-        write_document(spark, f"{output}/serving.json", report)
-        write_document(spark, f"{output}/reports/{slug}.json", report)
-
     def retrain_each(arrived: DataFrame, _: int) -> None:
-        loans = materialize(arrived)
-        # A micro-batch holds at most ``files_per_batch`` files.
-        for file_name, n_loans in sorted(loans.groupBy("file_name").count().collect()):
-            if n_loans >= MIN_LOANS_PER_FILE:
-                retrain(loans, file_name, n_loans)
-
-    arriving = follow_folder(spark, landing_dir, LOAN_SCHEMA, files_per_batch)
-    tagged = with_known_outcome(arriving.withColumn("file_name", source_file_name()))
-    drain(tagged, f"{output}/retraining_checkpoint", retrain_each)
+        for file_name, path in whole_files(arrived):
+            _retrain_on_file(spark.read.schema(LOAN_SCHEMA).parquet(path), file_name, output, seed)
+
+    arriving = follow_paths(spark, landing_dir, files_per_batch)
+    drain(arriving, f"{output}/retraining_checkpoint", retrain_each)
 
     options = {"multiLine": "true", "pathGlobFilter": "*.json"}
     reports = read_or_empty(spark, f"{output}/reports", _REPORT_SCHEMA, "json", **options)

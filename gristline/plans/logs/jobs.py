@@ -20,10 +20,16 @@ from gristline.functions.logs import (
 from gristline.functions.times import start_of_hour
 from gristline.operators.cleaning import tagged_union
 from gristline.plans import job
-from gristline.sources.storage import output_folder
+from gristline.sources.storage import materialize, output_folder
 from gristline.sources.tables import load_table, read_or_empty, spread
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
-from gristline.streaming.sinks import KeyedTable, add_up, overwrite_partitions
+from gristline.streaming.sinks import (
+    KeyedTable,
+    SeenIds,
+    add_up,
+    month_number,
+    overwrite_partitions,
+)
 
 ROUTED_TYPES = ("training", "drift")
 SHIPPED_SCHEMA = "line_id bigint, line string"
@@ -50,7 +56,7 @@ def follow_logs(
         name: follow_folder(spark, f"{log_dir}/{name}", SHIPPED_SCHEMA, files_per_batch)
         for name in log_types
     }
-    return tagged_union(sources, "log_type").dropDuplicates(["line_id"])
+    return tagged_union(sources, "log_type")
 
 
 def _is_drift_event() -> Column:
@@ -66,8 +72,10 @@ def log_stream_route(
 ) -> DataFrame:
     """Give new log lines a structure, and store each log type in ``events/log_type=<type>``."""
     output = output_folder(spark, output_dir)
+    seen = SeenIds(f"{output}/events_seen", "line_id")
 
-    def route(lines: DataFrame, batch_id: int) -> None:
+    def route(shipped: DataFrame, batch_id: int) -> None:
+        lines = seen.first_deliveries(shipped, batch_id)
         events = lines.withColumns({**log_fields(F.col("line")), "delivery": F.lit(batch_id)})
         overwrite_partitions(events.drop("line"), f"{output}/events", ["log_type", "delivery"])
 
@@ -117,13 +125,15 @@ def log_hourly_health(
         hours = add_up(_HOUR_KEY, list(counts))(rows)
         return hours.withColumn("mean_f1", F.try_divide("f1_sum", "f1_count"))
 
-    month = F.year("hour_start") * 12 + F.month("hour_start")
-    health = KeyedTable(f"{output}/hourly_health", _HOUR_SCHEMA, merge, locality=month)
+    health = KeyedTable(f"{output}/hourly_health", _HOUR_SCHEMA, merge, month_number("hour_start"))
+    seen = SeenIds(f"{health.folder}/seen", "line_id")
 
-    def update(lines: DataFrame, batch_id: int) -> None:
+    def update(shipped: DataFrame, batch_id: int) -> None:
+        lines = seen.first_deliveries(shipped, batch_id)
         events = lines.withColumns({**log_fields(F.col("line")), "f1_scores": f1_scores})
         hour = start_of_hour(F.col("log_timestamp"))
-        health.upsert(events.where("parsed").withColumns({"hour_start": hour, **counts}), batch_id)
+        counted = events.where("parsed").withColumns({"hour_start": hour, **counts})
+        health.upsert(materialize(merge(counted)), batch_id)
 
     drain(follow_logs(spark, log_dir, files_per_batch), f"{health.folder}/checkpoint", update)
     return health.read(spark).drop("f1_sum", "f1_count")

@@ -14,7 +14,7 @@ from gristline.plans import job
 from gristline.sources.storage import materialize, output_folder
 from gristline.sources.tables import load_table
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
-from gristline.streaming.sinks import KeyedTable
+from gristline.streaming.sinks import KeyedTable, id_block
 
 RECORD_SCHEMA = """record_id bigint, run_id bigint, experiment string, run_name string,
     state string, reported_at timestamp_ntz,
@@ -23,7 +23,6 @@ RECORD_SCHEMA = """record_id bigint, run_id bigint, experiment string, run_name
         event_type: string, artifact_id: bigint, artifact_type: string, uri: string,
         properties: array<struct<name: string, value: string>>>>"""
 RECENCY = ["reported_at", "record_id"]
-RUNS_PER_PART = 1_000_000
 
 _STATE_SCHEMA = (
     "run_id bigint, record_id bigint, experiment string, run_name string, state string, "
@@ -56,7 +55,7 @@ def run_state_upsert(
         f"{output_folder(spark, output_dir)}/run_states",
         _STATE_SCHEMA,
         merge=lambda rows: latest_per_key(rows, ["run_id"], RECENCY),
-        locality=F.expr(f"run_id DIV {RUNS_PER_PART}"),
+        locality=id_block("run_id"),
     )
     lengths = {f"n_{name}": length_or_zero(F.col(name)) for name in ("metrics", "events")}
     records = follow_folder(spark, landing_dir, RECORD_SCHEMA, files_per_batch)

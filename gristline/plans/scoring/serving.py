@@ -24,10 +24,9 @@ from gristline.plans.scoring.requests import (
 from gristline.session import run_concurrently
 from gristline.sources.storage import materialize, output_folder, store
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
-from gristline.streaming.sinks import KeyedTable, add_up
+from gristline.streaming.sinks import KeyedTable, SeenIds, add_up, id_block
 
 REQUEST_SCHEMA = f"request_id bigint, batch_id bigint, {KEY} bigint, features array<string>"
-BATCHES_PER_PART = 1_000_000
 
 _REPORT_SCHEMA = (
     "batch_id bigint, n_requests bigint, n_scored bigint, weighted_f1 double, "
@@ -93,17 +92,18 @@ def monitor_batch_f1(
         derived = {"n_scored": F.expr("tp + fp + fn + tn"), "weighted_f1": weighted_binary_f1()}
         return batches.withColumns(derived)
 
-    locality = F.expr(f"batch_id DIV {BATCHES_PER_PART}")
-    report = KeyedTable(f"{output}/batch_f1", _REPORT_SCHEMA, merge, locality)
+    report = KeyedTable(f"{output}/batch_f1", _REPORT_SCHEMA, merge, id_block("batch_id"))
+    seen = SeenIds(f"{report.folder}/seen", "request_id")
 
-    def update(requests: DataFrame, micro_batch: int) -> None:
+    def update(delivered: DataFrame, micro_batch: int) -> None:
+        requests = seen.first_deliveries(delivered, micro_batch)
         prediction = F.when(F.col("status") == "ok", F.col("prediction")).alias("prediction")
         scored = model.score(with_served_features(requests))
-        scored = materialize(scored.select("request_id", "batch_id", KEY, prediction))
+        scored = scored.select("request_id", "batch_id", KEY, prediction)
         judged = balanced_join(scored, outcomes, [KEY], "left")
         counts = [F.count("*").alias("n_requests"), *binary_counts(STATUS)]
-        report.upsert(judged.groupBy("batch_id").agg(*counts), micro_batch)
+        report.upsert(materialize(judged.groupBy("batch_id").agg(*counts)), micro_batch)
 
     arriving = follow_folder(spark, landing_dir, REQUEST_SCHEMA, files_per_batch)
-    drain(arriving.dropDuplicates(["request_id"]), f"{report.folder}/checkpoint", update)
+    drain(arriving, f"{report.folder}/checkpoint", update)
     return report.read(spark).select("batch_id", "n_requests", "n_scored", "weighted_f1")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gristline.operators.cleaning import null_missing
 from gristline.operators.drift import Baseline, Comparison, compare_datasets, drift_between_days
@@ -22,7 +21,7 @@ from gristline.plans.taxi.examples import (
 from gristline.sources.storage import output_folder
 from gristline.sources.tables import read_or_empty
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
-from gristline.streaming.sinks import KeyedTable, add_up, overwrite_partitions
+from gristline.streaming.sinks import KeyedTable, add_up, month_number, overwrite_partitions
 
 DAILY_THRESHOLD = 0.03
 MONITORED_FEATURES = ["payment_type", "company"]
@@ -85,7 +84,7 @@ def monitor_drift_stream(
         f"{output}/daily_counts",
         "span_date date, feature string, value string, n bigint",
         merge=add_up(["span_date", "feature", "value"], ["n"]),
-        locality=F.year("span_date") * 12 + F.month("span_date"),
+        locality=month_number("span_date"),
     )
 
     def update(examples: DataFrame, batch_id: int) -> None:

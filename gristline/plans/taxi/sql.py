@@ -55,9 +55,10 @@ WITH profiled AS ({FEATURE_PROFILE}), listed AS (
            unnest([missing_share, n_distinct, mean_length])
     FROM profiled WHERE n_distinct IS NOT NULL
 )
-SELECT feature, statistic, max(x) FILTER (dataset = 'train') AS train_value,
-       max(x) FILTER (dataset = 'eval') AS eval_value, eval_value - train_value AS difference
-FROM listed GROUP BY 1, 2
+SELECT feature, statistic, coalesce(max(x) FILTER (dataset = 'train'), max(if_none)) AS train_value,
+       coalesce(max(x) FILTER (dataset = 'eval'), max(if_none)) AS eval_value,
+       eval_value - train_value AS difference
+FROM (SELECT *, if(statistic = 'n_distinct', 0, NULL) AS if_none FROM listed) GROUP BY 1, 2
 """
 
 VALUE_COUNTS = f"""
@@ -195,7 +196,8 @@ def _filled(name: str, statistic: str) -> str:
 
 
 def _one_hot(name: str) -> str:
-    return f"[(known IS NOT DISTINCT FROM {name})::INT FOR known IN {name}_values] AS {name}_hot"
+    known = f"coalesce({name}_values, [])"
+    return f"[(known IS NOT DISTINCT FROM {name})::INT FOR known IN {known}] AS {name}_hot"
 
 
 IMPUTE_ONE_HOT = f"""

@@ -26,7 +26,7 @@ from gristline.sources.storage import materialize, output_folder
 from gristline.sources.tables import load_table, local_table, read_or_empty, spread
 from gristline.sources.warehouse import Warehouse
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
-from gristline.streaming.sinks import append_batch
+from gristline.streaming.sinks import SeenIds, append_batch
 
 PERSON_SCHEMA = """id bigint, first_name string, last_name string, dob date,
     addresses array<struct<
@@ -87,9 +87,10 @@ def json_ingest_on_arrival(
     output = output_folder(spark, output_dir)
     tables = _declared(spark, declaration, [Layout.JSON_LINES])
     name = F.col("file_name")
+    seen = SeenIds(f"{output}/uploads_seen", "upload_id")
 
-    def ingest(uploads: DataFrame, batch_id: int) -> None:
-        uploads = materialize(uploads) if len(tables) > 1 else uploads
+    def ingest(announced: DataFrame, batch_id: int) -> None:
+        uploads = spread(seen.first_deliveries(announced, batch_id), "upload_id")
         for table in tables:
             records = materialize(parse_records(uploads.where(table.selects(name)), table))
             append_batch(accepted(records), f"{output}/{table.name}", batch_id)
@@ -97,7 +98,7 @@ def json_ingest_on_arrival(
 
     notices = follow_folder(spark, landing_dir, UPLOAD_SCHEMA, files_per_batch)
     wanted = notices.where(F.array_contains(F.array(*[t.selects(name) for t in tables]), True))
-    drain(wanted.dropDuplicates(["upload_id"]), f"{output}/uploads_checkpoint", ingest)
+    drain(wanted, f"{output}/uploads_checkpoint", ingest)
 
     def stored(table: TableDeclaration) -> DataFrame:
         schema = accepted(parse_records(local_table(spark, [], UPLOAD_SCHEMA), table)).schema

@@ -13,6 +13,7 @@ from gristline.functions.columns import normalized_names
 from gristline.sources.tables import as_schema
 
 BAD_LINE = "bad_line"
+FILE_NAME_KEY = "file_name"
 
 # A file with line breaks inside quotes can't be split among tasks, so written files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -25,7 +26,7 @@ _DIALECT = {
 }
 
 
-def csv_read_options(multi_line: bool = True, **overrides: str) -> dict[str, str]:
+def _read_options(multi_line: bool = True, **overrides: str) -> dict[str, str]:
     """Reader options under which a bare empty field is null and a quoted one is empty text."""
     return {
         **_DIALECT,
@@ -53,7 +54,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str,
     multi_line: bool = True,
     **options: str,
@@ -63,7 +64,7 @@ def read_csv(
     Pass ``multi_line=False`` if no field holds a line break; large files are then read in
     parallel. Other options are Spark's own, such as ``sep``, ``nullValue`` or ``mode``.
     """
-    options = csv_read_options(multi_line, **{"mode": "FAILFAST", **options})
+    options = _read_options(multi_line, **{"mode": "FAILFAST", **options})
     return spark.read.schema(schema).options(**options).csv(path)
 
 
@@ -89,7 +90,7 @@ def read_csv_by_header(
     The first file's header gives the column order of all files.
     """
     schema = as_schema(schema)
-    header = spark.read.options(**csv_read_options(multi_line)).csv(path).columns
+    header = spark.read.options(**_read_options(multi_line)).csv(path).columns
     names = normalized_names(header, renames)
     absent = [name for name in schema.names if name not in names]
     if absent:
@@ -141,4 +142,4 @@ def source_file_name() -> Column:
     A large file may be delivered in parts, in a folder called ``file_name=<name>`` as Spark's
     partitioned writer makes it. All its parts then go by that name.
     """
-    return F.coalesce(_partition_value("file_name"), _path_part(1))
+    return F.coalesce(_partition_value(FILE_NAME_KEY), _path_part(1))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -25,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def data_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without the markers and hidden files that Spark doesn't read."""
+    file_system, location = locate(spark, folder)
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def literal_path(path: str) -> str:
+    """A pattern that matches exactly this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -48,9 +65,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(file_system.cancelDeleteOnExit, location)
+        scope.callback(file_system.delete, location, True)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that loops don't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder under which a job writes: the caller's choice, else a scratch folder."""
     return chosen.rstrip("/") if chosen else scratch_folder(spark, "output")

@@ -19,6 +19,9 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
+        # The catalog would look for a relative path under its own folder.
+        file_system, location = locate(spark, folder)
+        folder = file_system.makeQualified(location).toString()
         self.spark = spark
         self.folder = folder
         self.database = database or f"gristline_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
@@ -36,7 +39,8 @@ class Warehouse:
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_quoted(path)}"
+            "USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"{partitioning} LOCATION {_quoted(path)}"
         )
         return self.spark.table(self.full_name(name))
 

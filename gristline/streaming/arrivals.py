@@ -7,12 +7,19 @@ stops. Its checkpoint remembers which files it has seen, so running it again car
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gristline.sources.delimited import FILE_NAME_KEY
+from gristline.sources.storage import data_file_names, literal_path, scratch_scope
+
 FILES_PER_BATCH = 1_000
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow_folder(
     spark: SparkSession,
@@ -20,26 +27,59 @@ def follow_folder(
     schema: StructType | str,
     files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
-    **options: str,
 ) -> DataFrame:
     """The rows of all files that are in, or come to, a folder or its subfolders, oldest first."""
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(
+    return reader.options(
         maxFilesPerTrigger=files_per_batch,
         recursiveFileLookup=True,
         # By default Spark ignores files that are a week older than the newest.
         maxFileAge="36500d",
-    )
-    return reader.options(**options).load(folder)
+    ).load(folder)
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def follow_paths(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Only the ``path`` of each arriving file, for jobs that work on whole files."""
+    listing = follow_folder(spark, folder, _LISTING_SCHEMA, files_per_batch, "binaryFile")
+    return listing.select("path")
+
+
+def whole_files(paths: DataFrame) -> list[tuple[str, str]]:
+    """The name and the path of each file in a micro-batch of ``follow_paths``, in name order.
+
+    A large file may land as a complete folder ``file_name=<name>`` of parts. Only its first part
+    announces it, so it comes up once even if its parts fall into several micro-batches.
+    """
+
+    @cache
+    def first_part(folder: str) -> str:
+        return min(data_file_names(paths.sparkSession, folder))
+
+    files = []
+    for (path,) in paths.collect():
+        folder, _, name = path.rpartition("/")
+        key, _, whole_name = folder.rpartition("/")[2].partition("=")
+        if key != FILE_NAME_KEY:
+            files.append((name, literal_path(path)))
+        elif name == first_part(folder):
+            files.append((unquote(whole_name), literal_path(folder)))
+    return sorted(files)
+
+
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand each new micro-batch and its number to ``handle``, and return when none is left.
 
     After a stop the unfinished batch is handed over again, so ``handle`` must be idempotent.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+
+    def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gristline.sources.storage import exists, is_complete, locate, store
-from gristline.sources.tables import as_schema, read_or_empty
+from gristline.sources.storage import exists, is_complete, locate, materialize, store
+from gristline.sources.tables import as_schema, local_table, read_or_empty
 
 MAX_PARTS = 4_096
+IDS_PER_PART = 10_000_000
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
@@ -31,12 +32,59 @@ def add_up(keys: Sequence[str], counts: Sequence[str]) -> Callable[[DataFrame],
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
 
 
+def id_block(key: str) -> Column:
+    """A locality for integer ids, of which those that are issued together lie close together."""
+    return F.expr(f"{key} DIV {IDS_PER_PART}")
+
+
+def month_number(time: str) -> Column:
+    """A locality for dates and times."""
+    return F.year(time) * 12 + F.month(time)
+
+
+def _part(locality: Column) -> Column:
+    return F.pmod(F.zeroifnull(locality), F.lit(MAX_PARTS)).cast("int")
+
+
+def _touched_rows(table: str, schema: StructType | str, batch: DataFrame, part: Column) -> DataFrame:
+    """The stored rows of the partitions that a batch touches. No other is even listed."""
+    spark = batch.sparkSession
+    touched = batch.agg(F.collect_set(part)).collect()[0][0] if exists(spark, table) else []
+    folders = [path for at in touched if exists(spark, path := f"{table}/part={at}")]
+    if not folders:
+        return local_table(spark, [], schema)
+    stored = spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return stored.drop("part")
+
+
+@dataclass(frozen=True)
+class SeenIds:
+    """Lets each integer id through once, however late and however often its row is sent again.
+
+    No watermark may end an id's life, so Spark's own stream state would grow without bound on the
+    executors. The ids are kept in a table instead, and a batch looks only at its own id blocks.
+    """
+
+    folder: str
+    key: str
+
+    def first_deliveries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows that no earlier batch had. Rows with one id must be exact copies."""
+        part = _part(id_block(self.key))
+        seen = _touched_rows(self.folder, f"{self.key} bigint, delivery bigint", rows, part)
+        earlier = seen.where(F.col("delivery") < batch_id)
+        fresh = materialize(rows.distinct().join(earlier, self.key, "left_anti"))
+        ids = fresh.select(self.key, part.alias("part"), F.lit(batch_id).alias("delivery"))
+        overwrite_partitions(ids, self.folder, ["part", "delivery"])
+        return fresh
+
+
 @dataclass
 class KeyedTable:
     """A table with one row per key in ``<folder>/current``, into which changes are merged.
 
     ``merge`` reduces stored and new rows together to one row per key. ``locality`` maps a key to a
-    number that is alike for keys that change together, such as a week or a block of ids. It
+    number that is alike for keys that change together, such as a month or a block of ids. It
     decides the partition, and only the partitions that a batch touches are read and rewritten.
 
     The merged partitions are first written aside and only then copied into the table. A retry
@@ -52,7 +100,7 @@ class KeyedTable:
     @property
     def part(self) -> Column:
         """The partition that a row belongs in."""
-        return F.pmod(F.coalesce(self.locality, F.lit(0)), F.lit(MAX_PARTS)).cast("int")
+        return _part(self.locality)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
@@ -60,32 +108,19 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch's changes, and return all rows of the rewritten partitions."""
-        spark, staged = changes.sparkSession, f"{self.folder}/staged/{batch_id}"
-        columns = as_schema(self.schema)
-        reader = spark.read.schema(StructType(list(columns)).add("part", "integer"))
-
-        # The batch is evaluated on a retry too, or the stream's own state wouldn't move on.
-        changes = self.merge(changes).persist()
-        try:
-            touched = changes.agg(F.collect_set(self.part)).first()[0]
-            is_new = not is_complete(spark, staged)
-            if is_new:
-                merged = changes
-                if exists(spark, f"{self.folder}/current"):
-                    stored = reader.parquet(f"{self.folder}/current")
-                    stored = stored.where(F.col("part").isin(touched)).drop("part")
-                    merged = self.merge(stored.unionByName(changes))
-                rewritten = merged.to(columns).withColumn("part", self.part)
-                store(rewritten.hint("rebalance", "part"), staged)
-        finally:
-            changes.unpersist()
-
-        rewritten = reader.parquet(staged)
-        overwrite_partitions(rewritten, f"{self.folder}/current", ["part"])
-        if is_new:
+        spark = changes.sparkSession
+        current, staged = f"{self.folder}/current", f"{self.folder}/staged/{batch_id}"
+        if not is_complete(spark, staged):
+            stored = _touched_rows(current, self.schema, changes, self.part)
+            merged = self.merge(stored.unionByName(changes, allowMissingColumns=True))
+            rows = merged.to(as_schema(self.schema)).withColumn("part", self.part)
+            store(rows.hint("rebalance", "part"), staged)
             self._discard_last_staged(spark)
             self._last_staged = staged
-        return rewritten.drop("part")
+
+        rewritten = spark.read.schema(self.schema).parquet(staged)
+        overwrite_partitions(rewritten.withColumn("part", self.part), current, ["part"])
+        return rewritten
 
     def _discard_last_staged(self, spark: SparkSession) -> None:
         """Remove the copy that this run made for the batch before, which can't come again."""
