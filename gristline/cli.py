@@ -22,10 +22,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
         if parameter.default is inspect.Parameter.empty:
             parser.add_argument(option, type=kind, required=True)
         elif kind is bool:
-            parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(option, action=switch, default=parameter.default)
         else:
-            parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
-    parser.add_argument("--result", help="write the result to this new Parquet folder; don't show it")
+            parser.add_argument(
+                option, type=kind, default=parameter.default, help="default: %(default)s"
+            )
+    parser.add_argument("--result", help="write the result to this new Parquet folder")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -44,7 +44,9 @@ class TextEditor:
         }
         edits = F.array(*[F.when(condition, edit) for edit, condition in fits.items()])
         self.candidates = lexicon.select(
-            "word", F.translate("synonym", "_", " ").alias("synonym"), F.explode(edits).alias("edit")
+            "word",
+            F.translate("synonym", "_", " ").alias("synonym"),
+            F.explode(edits).alias("edit"),
         ).where("edit IS NOT NULL")
         self.names = vocabulary_in_order(lexicon.where(fits[CHANGE_PERSON]), "word")
         self.n_names, self.last_name = self.names.agg(F.count("*"), F.max("word")).first()
@@ -135,12 +137,13 @@ def _rewritten() -> Column:
 
     chosen = F.col("_first_at")
     left, right = F.least(chosen, "_second_at"), F.greatest(chosen, "_second_at")
+    # The later token is replaced first, so that the earlier one stays where it is.
+    swapped = put(put(text, right, tokens[left]), left, tokens[right])
     same_spelling = F.concat(F.lit(rf"(?<!{LETTER})"), tokens[chosen], F.lit(rf"(?!{LETTER})"))
     literally = F.regexp_replace(replacement, r"[\\$]", r"\\$0")
     return (
         F.when(F.col("edit") == CHANGE_PERSON, F.regexp_replace(text, same_spelling, literally))
-        # The later token is replaced first, so that the earlier one stays where it is.
-        .when(F.col("edit") == SWAP_ADJECTIVES, put(put(text, right, tokens[left]), left, tokens[right]))
+        .when(F.col("edit") == SWAP_ADJECTIVES, swapped)
         .otherwise(put(text, chosen, replacement))
     )
 

@@ -110,7 +110,11 @@ class MinMaxScale(Step):
         low, high = fitted["min"], fitted["max"]
         if low != high:
             return (value - low) / (high - low)
-        choices = {"sigmoid": sigmoid(value), "zero": _zero_if_present(value), "null": _number(None)}
+        choices = {
+            "sigmoid": sigmoid(value),
+            "zero": _zero_if_present(value),
+            "null": _number(None),
+        }
         return choices[self.if_absent if low is None else self.if_constant]
 
 

@@ -12,13 +12,14 @@ from gristline.functions.randomness import content_hash
 from gristline.operators.cleaning import stack
 from gristline.operators.joins import balanced_join, repeated_join
 from gristline.sources.storage import materialize
-from gristline.sources.tables import local_table
+from gristline.sources.tables import local_table, spread
 
 READ_EVENTS = ("INPUT", "DECLARED_INPUT")
 WRITE_EVENTS = ("OUTPUT", "DECLARED_OUTPUT")
 
 # Steps of the search that are planned together before the result so far is written out.
 _HOPS_PER_PASS = 4
+_MAX_SEPARATE_RESULTS = 8
 
 
 class LineageGraph:
@@ -34,7 +35,8 @@ class LineageGraph:
     def parents(self) -> DataFrame:
         """One row per artifact, run that wrote it, and ``parent_id`` that this run read."""
         inputs = self.reads.withColumnRenamed("artifact_id", "parent_id")
-        joined = balanced_join(inputs, self.writes, ["run_id"])
+        # Each input meets all outputs of its run, so a large run is dealt out finely.
+        joined = balanced_join(spread(inputs), self.writes, ["run_id"], rows_per_salt=1_000)
         return joined.select("artifact_id", "run_id", "parent_id")
 
     def descendants(self, origins: DataFrame) -> DataFrame:
@@ -51,8 +53,11 @@ class LineageGraph:
         found = [materialize(starts.withColumn("hops", F.lit(0)))]
         hops = 0
         while not (frontier := found[-1].where(F.col("hops") == hops)).isEmpty():
+            if len(found) > _MAX_SEPARATE_RESULTS:
+                found = [materialize(stack(found))]
             reached = []
-            for hops in range(hops + 1, hops + 1 + _HOPS_PER_PASS):
+            for _ in range(_HOPS_PER_PASS):
+                hops += 1
                 runs = to_readers(frontier.select(*pair)).select("origin_id", "run_id").distinct()
                 frontier = to_outputs(runs).select(*pair).distinct()
                 reached.append(frontier.withColumn("hops", F.lit(hops)))
@@ -78,7 +83,10 @@ def stage_events(
         for name in names
     ]
     schema = "run_name string, event_type string, artifact_type string, uri string"
-    ids = {"run_id": F.xxhash64(F.lit(uuid.uuid4().hex), "run_name"), "artifact_id": F.xxhash64("uri")}
+    ids = {
+        "run_id": F.xxhash64(F.lit(uuid.uuid4().hex), "run_name"),
+        "artifact_id": F.xxhash64("uri"),
+    }
     return local_table(spark, records, schema).withColumns(ids).coalesce(1)
 
 

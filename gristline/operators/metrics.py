@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gristline.functions.columns import column, constant, ratio_or_zero
 from gristline.operators.joins import balanced_join
 from gristline.operators.ordering import with_running_totals
+from gristline.operators.statistics import deviation
 from gristline.sources.storage import materialize
 
 PROBABILITY_FLOOR = 1e-15
@@ -54,7 +55,7 @@ def weighted_binary_f1() -> Column:
 def confusion_rates(
     rows: DataFrame, label: str, prediction: str, n_classes: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and ``class_index``: its row of the confusion matrix, its counts and error rates."""
+    """Per group and ``class_index``: its row of the confusion matrix, counts and error rates."""
     cell = (column(label) * n_classes + column(prediction)).cast("int").alias("cell")
     cells = rows.groupBy(*by, cell).count().where("cell IS NOT NULL")
     matrices = cells.groupBy(*by).agg(
@@ -105,7 +106,9 @@ def classification_report(
     )
     # Each class enters its own entry and both averages, with the weight that it has there.
     entries = F.expr("stack(3, entry, 1L, 'macro avg', 1L, 'weighted avg', support)")
-    weighted = per_class.select(*by, *rates, "support", "accuracy", entries.alias("entry", "weight"))
+    weighted = per_class.select(
+        *by, *rates, "support", "accuracy", entries.alias("entry", "weight")
+    )
     weight = F.col("weight")
     return weighted.groupBy(*by, "entry").agg(
         *[ratio_or_zero(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in rates],
@@ -189,7 +192,7 @@ def regression_metrics(
             mse.alias("mse"),
             F.sqrt(mse).alias("rmse"),
             F.avg(F.abs(error)).alias("mae"),
-            F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, F.var_pop(truth))).alias("r2"),
+            (1 - F.try_divide(mse, deviation(truth) ** 2)).alias("r2"),
         )
     )
 

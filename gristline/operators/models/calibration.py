@@ -20,7 +20,7 @@ from gristline.sources.storage import read_document, write_document
 
 @dataclass(frozen=True)
 class Calibration:
-    """Both calibrations of one model's scores. ``platt`` is a slope and an intercept, if any fit."""
+    """Both calibrations of one model's scores. ``platt`` is a slope and an intercept, or None."""
 
     isotonic: IsotonicRegressionModel
     platt: list[float] | None

@@ -71,7 +71,7 @@ def logistic_regression(c: float = 1.0, n_classes: int = 2, tolerance: float = 1
         estimator = LogisticRegression(
             **_CLASS_COLUMNS, regParam=1 / (c * train.n_rows), standardization=False, tol=tolerance
         )
-        return _classifier(estimator.fit(_with_classes(train.in_full_partitions(), n_classes)))
+        return _classifier(estimator.fit(_with_classes(train.for_cheap_passes(), n_classes)))
 
     return learn
 
@@ -85,7 +85,7 @@ def sparse_logistic_regression(c: float = 1.0, tolerance: float = 1e-6) -> Learn
     """
 
     def learn(train: TrainingSet) -> Predictor:
-        rows = train.in_full_partitions().rows
+        rows = train.for_cheap_passes().rows
         model = LinearLogOdds(intercept=0.0, weights=[])
         previous_loss = math.inf
         for _ in range(_MAX_NEWTON_STEPS):
@@ -171,7 +171,8 @@ def boosted_classes(
             model = estimator.fit(_with_classes(train, 2, (F.col(LABEL) == label).cast("double")))
             return model.setRawPredictionCol(MARGIN).setProbabilityCol(PROBABILITY)
 
-        return OneAgainstRest(map_concurrently(train.rows.sparkSession, fit_class, range(n_classes)))
+        spark = train.rows.sparkSession
+        return OneAgainstRest(map_concurrently(spark, fit_class, range(n_classes)))
 
     return learn
 
@@ -223,4 +224,4 @@ def k_means(k: int, max_iterations: int = 300, seed: int = DEFAULT_SEED) -> Lear
     estimator = KMeans(
         featuresCol=FEATURES, predictionCol=PREDICTION, k=k, maxIter=max_iterations, seed=seed
     )
-    return lambda train: ValuePredictor([estimator.fit(train.in_full_partitions().rows)])
+    return lambda train: ValuePredictor([estimator.fit(train.for_cheap_passes().rows)])

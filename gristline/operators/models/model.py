@@ -20,7 +20,7 @@ def _kind_of(data_type: DataType) -> str:
 
 
 def check_columns(rows: DataFrame, expected: dict[str, str]) -> None:
-    """Fail with one clear message unless each column is there and is a ``number`` or of its type."""
+    """Fail with one clear message unless each column is there and of the expected kind."""
     found = {field.name: _kind_of(field.dataType) for field in rows.schema}
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"

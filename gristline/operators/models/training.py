@@ -20,6 +20,8 @@ FEATURES = "_features"
 LABEL = "_label"
 
 ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 8
+_MAX_PARTITIONS = 100_000
 _SMALL_TABLE_ROWS = 5_000
 
 
@@ -34,14 +36,14 @@ class TrainingSet:
         """The same rows with only some of the features."""
         return replace(self, rows=keep_features(self.rows, positions))
 
-    def in_full_partitions(self) -> TrainingSet:
-        """The same rows in no more tasks than their number needs, for learners with cheap passes."""
-        partitions = max(2, math.ceil(self.n_rows / ROWS_PER_PARTITION))
-        return replace(self, rows=self.rows.coalesce(partitions))
+    def for_cheap_passes(self) -> TrainingSet:
+        """The same rows, in two tasks if they are so few that more would only add scheduling."""
+        is_small = self.n_rows <= 2 * ROWS_PER_PARTITION
+        return replace(self, rows=self.rows.coalesce(2)) if is_small else self
 
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Join numbers and arrays of numbers into one vector. A number that is still null enters as 0."""
+    """Join numbers and arrays of numbers into one vector. A null number enters as 0."""
 
     def as_array(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, ArrayType):
@@ -65,12 +67,13 @@ def training_set(
 
     MLlib draws its random numbers by partition and position. The rows are therefore laid out by
     their unique key alone, so that a seed gives the same model whatever the input's layout. They
-    are checkpointed, so a lost partition is read back as it was and no iteration carries their plan.
+    are checkpointed, so a lost partition is read back as it was.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
-    partitions = 2 if n_rows <= _SMALL_TABLE_ROWS else max(8, math.ceil(n_rows / ROWS_PER_PARTITION))
+    fewest = 2 if n_rows <= _SMALL_TABLE_ROWS else _MIN_PARTITIONS
+    partitions = min(max(fewest, math.ceil(n_rows / ROWS_PER_PARTITION)), _MAX_PARTITIONS)
     target = F.lit(None) if label is None else column(label)
     examples = rows.select(key, FEATURES, target.cast("double").alias(LABEL), *keep)
     laid_out = examples.repartition(partitions, key).sortWithinPartitions(key).drop(key)

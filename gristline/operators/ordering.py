@@ -182,7 +182,8 @@ def values_at_ranks(
         return placed.select("*", wanted).where("_rank >= _end - count AND _rank < _end")
 
     if n_rows <= MAX_UNRANGED_VALUES:
-        return holding_a_rank(rows.groupBy(*named).count(), "value").select(*by, "n", "slot", "value")
+        counts = rows.groupBy(*named).count()
+        return holding_a_rank(counts, "value").select(*by, "n", "slot", "value")
     if known_range is None:
         ranged = with_range(rows.select(*named), [*by, "value"], n_rows)
     else:

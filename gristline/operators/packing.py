@@ -114,7 +114,9 @@ def cut_blocks(ids: DataFrame, key: str, block_size: int, by: Sequence[str] = ()
     )
 
 
-def pack_blocks(documents: DataFrame, key: str, vocabulary: DataFrame, block_size: int) -> DataFrame:
+def pack_blocks(
+    documents: DataFrame, key: str, vocabulary: DataFrame, block_size: int
+) -> DataFrame:
     """Join all documents in key order into one token stream and cut it; the last block is short."""
     amounts = {"offset": F.col("n_tokens")}
     offsets = with_running_totals(token_lengths(documents, key), [key], amounts)

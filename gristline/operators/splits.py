@@ -82,7 +82,7 @@ def _label_parts(
 
 
 def ordered_split(rows: DataFrame, order: Order, sizes: Sizes) -> DataFrame:
-    """Cut the rows, in an order that tells them apart, into consecutive parts named in ``split``."""
+    """Cut the rows into consecutive parts named in ``split``. The order must tell them apart."""
     return rows.withColumn(SPLIT, _label_parts(rows, order, sizes))
 
 
@@ -174,7 +174,8 @@ def shuffle_epochs(
     """
     repeated = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     placed = with_position(repeated, [random_bits(seed, "epoch", key), key], "place", by=["epoch"])
-    return placed.withColumn("batch_no", F.expr(f"(epoch * {rows.count()}L + place) DIV {batch_size}"))
+    batch_no = F.expr(f"(epoch * {rows.count()}L + place) DIV {batch_size}")
+    return placed.withColumn("batch_no", batch_no)
 
 
 def repeat_to_size(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -30,7 +30,7 @@ def deviation(value: Column, sample: bool = False) -> Column:
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Each column's ``n``, ``min``, ``max``, ``mean`` and population ``std``, from one pass."""
-    found = {name: {"n": 0, "min": None, "max": None, "mean": None, "std": None} for name in columns}
+    found = {name: {"n": 0, **dict.fromkeys(["min", "max", "mean", "std"])} for name in columns}
     if columns:
         low, high = F.min("value"), F.max("value")
         summary = to_long(rows, columns).groupBy("feature").agg(
@@ -49,14 +49,15 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, floa
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: count, mean, sample deviation, extremes and exact quartiles."""
     values, keys, value = to_long(rows, columns, by), [*by, "feature"], F.col("value")
-    moments = values.groupBy(*keys).agg(
+    summary = values.groupBy(*keys).agg(
         F.count(value).alias("n_present"),
         F.avg(value).alias("mean"),
         deviation(value, sample=True).alias("std"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    described = null_safe_join(moments, exact_quantiles(values, "value", QUARTILES, keys), keys, "left")
+    quartiles = exact_quantiles(values, "value", QUARTILES, keys)
+    described = null_safe_join(summary, quartiles, keys, "left")
     return described.select(*keys, "n_present", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
@@ -73,7 +74,7 @@ def frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def describe_categories(counts: DataFrame) -> DataFrame:
-    """From ``frequencies``: each feature's counts and its most frequent value, the first on ties."""
+    """From ``frequencies``: each feature's counts and its commonest value, the first on ties."""
     commonest = F.min(F.struct((-F.col("n")).alias("rarity"), "value"))
     return counts.where("value IS NOT NULL").groupBy("feature").agg(
         F.sum("n").alias("n_present"),
@@ -123,7 +124,8 @@ def box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per non-null class and feature: quartiles, whiskers and the number of outliers."""
     keys = [label, "feature"]
     values = to_long(rows, columns, [label]).dropna()
-    boxes = materialize(exact_quantiles(values, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys))
+    levels = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    boxes = materialize(exact_quantiles(values, "value", levels, keys))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(
         F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE

@@ -116,7 +116,8 @@ WITH tokenised AS (
     SELECT ngram, row_number() OVER (ORDER BY ngram) - 1 AS term_id
     FROM grams WHERE is_train GROUP BY ngram
 )
-SELECT comment_id, ngram, term_id, count(*) AS n FROM grams JOIN vocabulary USING (ngram) GROUP BY ALL
+SELECT comment_id, ngram, term_id, count(*) AS n
+FROM grams JOIN vocabulary USING (ngram) GROUP BY ALL
 """
 
 HASHED_SEQUENCES = r"""

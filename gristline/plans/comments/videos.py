@@ -1,4 +1,4 @@
-"""Comments by video. Whole videos are held out, so a test set shows how a model does on new ones."""
+"""Comments by video. Whole videos are held out, to show how a model does on new ones."""
 
 from __future__ import annotations
 

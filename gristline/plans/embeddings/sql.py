@@ -2,7 +2,8 @@
 
 SELECT_K_BEST = """
 WITH elements AS (
-    SELECT label, unnest(range(len(embedding)))::INT AS feature_index, unnest(embedding)::DOUBLE AS x
+    SELECT label, unnest(range(len(embedding)))::INT AS feature_index,
+           unnest(embedding)::DOUBLE AS x
     FROM embeddings WHERE label IS NOT NULL
 ), centred AS (
     SELECT *, avg(x) OVER (PARTITION BY feature_index) AS overall,

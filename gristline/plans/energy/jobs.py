@@ -19,7 +19,7 @@ from gristline.operators.statistics import describe, group_means
 from gristline.plans import job
 from gristline.sources.delimited import read_csv, read_csv_by_header, source_file_name, write_csv
 from gristline.sources.storage import materialize, output_folder, store, write_report
-from gristline.sources.tables import read_or_empty
+from gristline.sources.tables import read_or_empty, spread
 from gristline.sources.warehouse import Warehouse
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_paths, whole_files
 from gristline.streaming.sinks import append_batch
@@ -106,7 +106,8 @@ def energy_forest_train(
     """Train and save a forest that estimates one household's use from the other measures."""
     output = output_folder(spark, output_dir)
     features = [name for name in MEASURES if name != target]
-    schema = ", ".join(["reading_id bigint", f"{target} string", *[f"{n} double" for n in features]])
+    numbers = ", ".join(f"{name} double" for name in features)
+    schema = f"reading_id bigint, {target} string, {numbers}"
     readings = materialize(read_csv_by_header(spark, cleaned_path, schema, multi_line=False))
     as_number = F.col(target).try_cast("double")
     if not readings.where(F.col(target).isNotNull() & as_number.isNull()).isEmpty():
@@ -118,7 +119,8 @@ def energy_forest_train(
     train = rows.where(in_split("train"))
     model = Model.fit(train, "reading_id", target, recipe, features, forest_regressor(seed=seed))
 
-    scored = model.saved_and_reloaded(spark, f"{output}/model").score(rows)
+    scored = model.saved_and_reloaded(spark, f"{output}/model").score(spread(rows, "reading_id"))
     scored = store(scored.select("reading_id", target, "split", "prediction"), f"{output}/scored")
-    write_report(regression_metrics(scored.where(in_split("test")), target), f"{output}/metrics.json")
+    errors = regression_metrics(scored.where(in_split("test")), target)
+    write_report(errors, f"{output}/metrics.json")
     return scored

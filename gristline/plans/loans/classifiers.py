@@ -48,6 +48,7 @@ from gristline.sources.storage import (
     store_once,
     write_report,
 )
+from gristline.sources.tables import spread
 
 ALL_FEATURES = [*NUMBERS, *CATEGORIES]
 
@@ -74,7 +75,7 @@ def split_grades(loans: DataFrame, seed: int) -> DataFrame:
 
 def score_outcomes(model: Model, rows: DataFrame, output: str) -> DataFrame:
     """Write every loan's chance of default to ``scored``, and the test accuracy beside it."""
-    scored = model.score(rows).select(
+    scored = model.score(spread(rows, KEY)).select(
         KEY, STATUS, "split", positive_probability().alias("score"), "prediction"
     )
     scored = store(scored, f"{output}/scored")
@@ -176,7 +177,8 @@ def boosted_multiclass(
     learner = learners.boosted_classes(len(GRADES), 5, learning_rate=0.1, max_depth=6, seed=seed)
     model = Model.fit(rows.where(in_split("train")), KEY, "label", recipe, NUMBERS, learner)
 
-    scored = store(model.score(rows).select(KEY, "label", "split", "prediction"), f"{output}/scored")
+    scored = model.score(spread(rows, KEY)).select(KEY, "label", "split", "prediction")
+    scored = store(scored, f"{output}/scored")
     test = scored.where(in_split("test"))
     store(metrics.confusion_rates(test, "label", "prediction", len(GRADES)), f"{output}/confusion")
     error_rate = (1 - metrics.accuracy("label")).alias("test_error_rate")
@@ -201,7 +203,8 @@ def grade_error_rates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     """Fit a multinomial logistic model of the grade, and give each grade's test error rates."""
     rows = split_grades(load_loans(spark, data_dir), seed)
     learner = learners.logistic_regression(n_classes=len(GRADES))
-    model = Model.fit(rows.where(in_split("train")), KEY, "label", scaling_recipe(), NUMBERS, learner)
+    train = rows.where(in_split("train"))
+    model = Model.fit(train, KEY, "label", scaling_recipe(), NUMBERS, learner)
     test = model.score(rows.where(in_split("test")))
     rates = metrics.confusion_rates(test, "label", "prediction", len(GRADES))
     return rates.withColumn("f1", metrics.precision_recall_f1()["f1"])

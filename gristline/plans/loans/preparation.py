@@ -48,12 +48,13 @@ NOISE = {
 def loan_repair_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_income: float = 5_000.0
 ) -> DataFrame:
-    """Export the loans as CSV with gaps filled by 1, then repair that export and drop low incomes."""
+    """Export the loans as CSV with gaps filled by 1, then repair that and drop low incomes."""
     export = f"{output_folder(spark, output_dir)}/filled_loans"
     filled = load_loans(spark, data_dir).fillna(EXPORT_FILLER, subset=NUMBERS)
     write_csv(spread(filled, KEY), export)
 
-    repairs = {name: F.when(F.col(name) > 0, F.col(name)) for name in ("person_age", "person_income")}
+    must_be_positive = ("person_age", "person_income")
+    repairs = {name: F.when(F.col(name) > 0, F.col(name)) for name in must_be_positive}
     home = F.nullif("person_home_ownership", F.lit(""))
     repairs["person_home_ownership"] = F.coalesce(home, F.lit("Unknown"))
     return (
@@ -120,7 +121,8 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the skewed credit features more normal by a fitted power transform, and standardise."""
     loans = load_loans(spark, data_dir)
-    recipe = Recipe(NullMissing(SKEWED_NUMBERS), YeoJohnson(SKEWED_NUMBERS, suffix="_xf")).fit(loans)
+    power = YeoJohnson(SKEWED_NUMBERS, suffix="_xf")
+    recipe = Recipe(NullMissing(SKEWED_NUMBERS), power).fit(loans)
     features = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -141,7 +143,7 @@ def upsample_jitter(
     size: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Enlarge the loans to ``size`` rows, by default threefold, with noisy copies written as CSV."""
+    """Enlarge the loans to ``size`` rows, by default threefold, with noisy copies saved as CSV."""
     loans = null_missing(load_loans(spark, data_dir), NUMBERS)
     size = 3 * loans.count() if size is None else size
     copies = splits.repeat_to_size(spread(loans, KEY), KEY, size, seed)

@@ -24,7 +24,8 @@ FROM (SELECT loan_id, if(isfinite(loan_amnt), loan_amnt, NULL) AS amount FROM lo
 
 ORDERED_SPLIT = """
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY loan_id) AS i, count(*) OVER () AS n FROM loan_applications
+    SELECT *, row_number() OVER (ORDER BY loan_id) AS i, count(*) OVER () AS n
+    FROM loan_applications
 )
 SELECT loan_id,
        CASE WHEN i <= 7 * n // 10 THEN 'train'

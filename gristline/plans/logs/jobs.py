@@ -110,7 +110,7 @@ def log_hourly_health(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep an hourly table of lines, errors, drift findings and mean F1, however late lines come."""
+    """Keep an hourly table of lines, errors, drift findings and mean F1, late lines included."""
     output = output_folder(spark, output_dir)
     f1_scores = logged_metric(F.col("line"), "f1_score")["value"]
     counts = {

@@ -22,7 +22,8 @@ SELECT line_id, metric, -1 AS class_index, log_type,
        regexp_extract(rest, '^{_NUMBER}')::DOUBLE AS value
 FROM rests WHERE regexp_matches(rest, '^{_NUMBER}')
 UNION ALL
-SELECT line_id, metric, unnest(range(len(numbers)))::INT, log_type, unnest(numbers)::DOUBLE FROM lists
+SELECT line_id, metric, unnest(range(len(numbers)))::INT, log_type, unnest(numbers)::DOUBLE
+FROM lists
 """
 
 LOG_DRIFT_EVENTS = f"""

@@ -50,7 +50,7 @@ def run_state_upsert(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep a table of each run's latest report. An older report that comes later changes nothing."""
+    """Keep a table of each run's latest report. An older one that comes later changes nothing."""
     states = KeyedTable(
         f"{output_folder(spark, output_dir)}/run_states",
         _STATE_SCHEMA,
@@ -74,7 +74,11 @@ def best_runs(spark: SparkSession, data_dir: str, metric: str = "auc") -> DataFr
     return (
         current.where("state = 'COMPLETED' AND value IS NOT NULL")
         .groupBy("experiment", "run_name")
-        .agg(best["run_id"].alias("run_id"), best["value"].alias(metric), F.count("*").alias("n_runs"))
+        .agg(
+            best["run_id"].alias("run_id"),
+            best["value"].alias(metric),
+            F.count("*").alias("n_runs"),
+        )
     )
 
 

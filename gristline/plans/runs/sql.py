@@ -23,7 +23,8 @@ BEST_RUNS = f"""
 WITH measured AS (
     SELECT *, [m.value FOR m IN metrics IF m.name = 'auc'][-1] AS auc FROM ({CURRENT_RECORDS})
 )
-SELECT experiment, run_name, run_id, auc, count(*) OVER (PARTITION BY experiment, run_name) AS n_runs
+SELECT experiment, run_name, run_id, auc,
+       count(*) OVER (PARTITION BY experiment, run_name) AS n_runs
 FROM measured WHERE state = 'COMPLETED' AND isfinite(auc)
 QUALIFY row_number() OVER (
     PARTITION BY experiment, run_name ORDER BY auc DESC, reported_at DESC, run_id DESC) = 1
@@ -32,7 +33,8 @@ QUALIFY row_number() OVER (
 PARENT_ARTIFACTS = f"WITH {_MENTIONS} SELECT * FROM parents"
 
 SOURCE_DATASETS = f"""
-WITH RECURSIVE {_MENTIONS}, reached(model_id, ancestor_id, hops) USING KEY (model_id, ancestor_id) AS (
+WITH RECURSIVE {_MENTIONS},
+reached(model_id, ancestor_id, hops) USING KEY (model_id, ancestor_id) AS (
     SELECT DISTINCT artifact_id, artifact_id, 0 FROM mentions WHERE artifact_type = 'Model'
     UNION ALL
     SELECT DISTINCT model_id, parent_id, hops + 1

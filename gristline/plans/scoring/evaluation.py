@@ -100,7 +100,9 @@ def calibrate_scores(
         calibration = Calibration.fit(own)
         calibration.save(spark, f"{output}/calibrated-{quote(version, safe='')}")
         return calibration.apply(
-            own.selectExpr(*BY_VERSION, "score", "positives + negatives AS n", "positives AS n_default")
+            own.selectExpr(
+                "model_version", "score", "positives + negatives AS n", "positives AS n_default"
+            )
         )
 
     found = collect_bounded(counts.select(*BY_VERSION).distinct(), MAX_MODEL_VERSIONS, "versions")
@@ -123,5 +125,6 @@ def soft_labels(
     divergence = kl_divergence(F.col("soft_targets"), softmax(student, temperature))
     targets = softened.select("request_id", "soft_targets", divergence.alias("divergence"))
     targets = store(targets, f"{output}/soft_targets")
-    write_report(targets.agg(F.avg("divergence").alias("mean_divergence")), f"{output}/metrics.json")
+    summary = targets.agg(F.avg("divergence").alias("mean_divergence"))
+    write_report(summary, f"{output}/metrics.json")
     return targets

@@ -43,7 +43,9 @@ def with_loan(requests: DataFrame, loans: DataFrame, *columns: str) -> DataFrame
 
 def with_served_features(requests: DataFrame) -> DataFrame:
     """Add the served features as numbers, and a ``status`` that says whether they are usable."""
-    numbers = {name: parse_decimal(F.get("features", at)) for at, name in enumerate(SERVED_FEATURES)}
+    numbers = {
+        name: parse_decimal(F.get("features", at)) for at, name in enumerate(SERVED_FEATURES)
+    }
     status = (
         F.when(F.col("features").isNull(), "missing")
         .when(F.size("features") != len(SERVED_FEATURES), "wrong_length")

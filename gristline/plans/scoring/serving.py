@@ -56,7 +56,8 @@ def request_batch_score(
     """Score the requests whose feature lists are valid with a saved model; quarantine the rest."""
     output = output_folder(spark, output_dir)
     model = serving_model(spark, model_dir, output)
-    checked = materialize(with_served_features(once_each(load_requests(spark, data_dir), "features")))
+    requests = once_each(load_requests(spark, data_dir), "features")
+    checked = materialize(with_served_features(requests))
     scored = model.score(checked.where("status = 'ok'")).select(
         "request_id",
         "status",

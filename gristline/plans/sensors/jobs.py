@@ -64,7 +64,8 @@ def prepare_readings(parsed: DataFrame) -> tuple[DataFrame, Recipe]:
     readings = readings.withColumn("split", F.when(trains, "train").otherwise("test"))
     recipe = Recipe([Vocabulary(["activity"], suffix="_id"), MinMaxScale(AXES)])
     fitted = recipe.fit(readings.where(in_split("train")))
-    return fitted.apply(readings).select("line_id", "user_id", "split", "activity_id", *AXES), fitted
+    examples = fitted.apply(readings).select("line_id", "user_id", "split", "activity_id", *AXES)
+    return examples, fitted
 
 
 @job
@@ -75,7 +76,9 @@ def sensor_line_ingest(
     output = output_folder(spark, output_dir)
     parsed = _parsed_lines(spark, data_dir)
     readings = parsed.where("status = 'ok'").drop("status", "rejected_line")
-    rejects = parsed.where("status != 'ok'").selectExpr("line_id", "status", "rejected_line AS line")
+    rejects = parsed.where("status != 'ok'").selectExpr(
+        "line_id", "status", "rejected_line AS line"
+    )
     run_concurrently(
         spark,
         lambda: store(readings, f"{output}/readings"),

@@ -50,7 +50,8 @@ WITH numbered AS (
     SELECT *, unnest([i // 40 - 1, i // 40]) AS window_no FROM numbered
 ), commonest AS (
     SELECT user_id, window_no, activity_id FROM members GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY user_id, window_no ORDER BY count(*) DESC, activity_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, window_no ORDER BY count(*) DESC, activity_id) = 1
 ), full_windows AS (
     SELECT user_id, window_no, split, min(line_id) AS first_line_id,
            {", ".join(f"list({axis} ORDER BY i) AS {axis}" for axis in AXES)}

@@ -90,7 +90,8 @@ def monitor_drift_stream(
     def update(examples: DataFrame, batch_id: int) -> None:
         touched = counts.upsert(_daily_counts(examples, MONITORED_FEATURES), batch_id)
         findings = baseline.findings(touched, "span_date", threshold)
-        overwrite_partitions(findings.withColumn("part", counts.part), f"{output}/findings", ["part"])
+        findings = findings.withColumn("part", counts.part)
+        overwrite_partitions(findings, f"{output}/findings", ["part"])
 
     serving = follow_folder(spark, landing_dir, EXAMPLE_SCHEMA, files_per_batch)
     watched = serving.select("trip_start_timestamp", *MONITORED_FEATURES)

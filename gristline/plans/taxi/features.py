@@ -68,7 +68,10 @@ def _check_examples(examples: DataFrame, source: str, output: str) -> None:
     statistics = store(profile(examples, FEATURES, by=["dataset"]), f"{output}/statistics")
     is_train = in_dataset(TRAIN)
     contract = contracts.infer_contract(
-        examples.where(is_train), FEATURES, f"dataset {TRAIN} in {source}", statistics.where(is_train)
+        examples.where(is_train),
+        FEATURES,
+        source=f"dataset {TRAIN} in {source}",
+        statistics=statistics.where(is_train),
     )
     contract.save(spark, f"{output}/contract")
     others = examples.where(~is_train).drop("example_id")

@@ -105,14 +105,17 @@ FROM cells WHERE dataset = 'train' GROUP BY feature
 
 VALIDATE_AGAINST_TRAIN = f"""
 WITH {CELLS}, counted AS (
-    SELECT dataset, feature, presence, count(*) AS n_rows, count(*) FILTER (is_present) AS n_present,
+    SELECT dataset, feature, presence, count(*) AS n_rows,
+           count(*) FILTER (is_present) AS n_present,
            count(*) FILTER (value_type = 'INT' AND NOT regexp_full_match(v, '{_INTEGER}')
-                         OR value_type = 'FLOAT' AND NOT regexp_full_match(v, '{_DECIMAL}')) AS n_typed,
+                         OR value_type = 'FLOAT' AND NOT regexp_full_match(v, '{_DECIMAL}'))
+                         AS n_typed,
            count(*) FILTER (NOT list_contains(allowed_values, v)) AS n_unexpected
     FROM cells JOIN ({INFER_CONTRACT}) USING (feature) GROUP BY 1, 2, 3
 ), kinds AS (
     SELECT dataset, feature, n_rows,
-           unnest(['missing_column', 'low_presence', 'new_column', 'wrong_type', 'unexpected_value'])
+           unnest(['missing_column', 'low_presence', 'new_column', 'wrong_type',
+                   'unexpected_value'])
                AS kind,
            unnest([if(presence = 'required' AND n_present = 0, n_rows, 0),
                    if(presence = 'required' AND n_present > 0, n_rows - n_present, 0),

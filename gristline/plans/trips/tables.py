@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.times import from_epoch_seconds
-from gristline.operators.cleaning import distinct_with_copies, stack, tagged_union
+from gristline.operators.cleaning import distinct_with_copies, tagged_union
 from gristline.operators.lineage import content_sums, fingerprint
 from gristline.plans import job
 from gristline.session import run_concurrently
@@ -98,7 +98,7 @@ def compare_versions(old: DataFrame, new: DataFrame, output_dir: str | None = No
     dated = versions.withColumn("ride_date", F.col("start_time").cast("date"))
     days = content_sums(dated, versions.columns[1:], ["version", "ride_date"])
     whole = days.groupBy("version").agg(*[F.sum(n).alias(n) for n in ("n_rows", "hash_sum")])
-    entries = stack([days.withColumn("scope", F.lit("day")), whole.withColumn("scope", F.lit("all"))])
+    entries = tagged_union({"day": days, "all": whole}, "scope")
     manifests = store(
         entries.withColumn("fingerprint", fingerprint(F.col("n_rows"), F.col("hash_sum"))),
         f"{output_folder(old.sparkSession, output_dir)}/manifests",

@@ -9,7 +9,8 @@ raw_values AS (
     FROM weather_readings
 ), measured AS (
     SELECT reading_id, feature,
-           if(feature IN ('wv_ms', 'max_wv_ms') AND raw = -9999, 0, if(isfinite(raw), raw, NULL)) AS x
+           CASE WHEN feature IN ('wv_ms', 'max_wv_ms') AND raw = -9999 THEN 0
+                WHEN isfinite(raw) THEN raw END AS x
     FROM raw_values
 )"""
 
@@ -75,7 +76,8 @@ WITH timed AS (
 ), unscaled AS (
     SELECT *, if(ts <= (SELECT ts FROM boundary), 'train', 'test') AS split,
            speed * cos(angle) AS wx, speed * sin(angle) AS wy,
-           sin(2 * pi() * epoch(ts) / 86400) AS day_sin, cos(2 * pi() * epoch(ts) / 86400) AS day_cos,
+           sin(2 * pi() * epoch(ts) / 86400) AS day_sin,
+           cos(2 * pi() * epoch(ts) / 86400) AS day_cos,
            sin(2 * pi() * epoch(ts) / 31556952) AS year_sin,
            cos(2 * pi() * epoch(ts) / 31556952) AS year_cos
     FROM timed

@@ -73,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes when it ends, so that loops don't pile them up."""
+    """Remove the scratch folders that a block makes when it ends, so that none pile up."""
     with ExitStack() as scope:
         scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
         yield

@@ -46,7 +46,9 @@ def _part(locality: Column) -> Column:
     return F.pmod(F.zeroifnull(locality), F.lit(MAX_PARTS)).cast("int")
 
 
-def _touched_rows(table: str, schema: StructType | str, batch: DataFrame, part: Column) -> DataFrame:
+def _touched_rows(
+    table: str, schema: StructType | str, batch: DataFrame, part: Column
+) -> DataFrame:
     """The stored rows of the partitions that a batch touches. No other is even listed."""
     spark = batch.sparkSession
     touched = batch.agg(F.collect_set(part)).collect()[0][0] if exists(spark, table) else []

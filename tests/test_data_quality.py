@@ -107,7 +107,8 @@ def test_days_without_values_are_stepped_over(table):
 def test_baseline_distance_counts_the_values_that_a_span_lacks(table, out):
     generator = random.Random(5)
     usual = Counter({"a": 30, "b": 20, "c": 20, "d": 5, "e": 1})
-    spans = {n: generator.choices([*"abcdexy", None], k=generator.randrange(1, 12)) for n in range(80)}
+    choices = [*"abcdexy", None]
+    spans = {n: generator.choices(choices, k=generator.randrange(1, 12)) for n in range(80)}
     drift.Baseline.freeze(table("x string", [(x,) for x in usual.elements()]), ["x"], out)
     rows = table("span int, x string", [(span, x) for span, xs in spans.items() for x in xs])
 
@@ -139,7 +140,7 @@ def test_correlation_uses_the_rows_that_have_both_values(table):
         [(1.0, 0.1, 6.0), (2.0, 0.1, 4.0), (3.0, 0.1, None), (None, 9.0, 2.0)],
     )
     pairs = records(correlations(rows.repartition(3), rows.columns))
-    matrix = {row["feature_a"] + row["feature_b"]: (row["n_pairs"], row["correlation"]) for row in pairs}
+    matrix = {p["feature_a"] + p["feature_b"]: (p["n_pairs"], p["correlation"]) for p in pairs}
     assert len(pairs) == 9
     assert matrix["ab"] == matrix["ba"] == (3, None)
     assert matrix["ac"] == (2, pytest.approx(-1))

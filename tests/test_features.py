@@ -1,4 +1,4 @@
-"""Fitted transforms: their values, their edge cases, and that they learn from training rows only."""
+"""Fitted transforms: their values, their edge cases, and that they learn from training only."""
 
 import math
 import random
@@ -155,7 +155,8 @@ def test_sketched_buckets_are_counted_exactly(spark, data_dir, out):
     assert spark.read.parquet(f"{out}/reading_buckets").count() == len(readings)
     assert len(result) == 14 * 4
     for name, buckets in result.groupby("feature"):
-        present, bounds = readings[name][np.isfinite(readings[name])], buckets.lower_bound.values[1:]
+        present = readings[name][np.isfinite(readings[name])]
+        bounds = buckets.lower_bound.values[1:]
         for k, bound in enumerate(bounds, start=1):
             assert_near_quantile(present, bound, k / 4)
         counts = np.bincount(np.searchsorted(bounds, present, side="right"), minlength=4)

@@ -64,7 +64,8 @@ def test_comment_files_are_numbered_and_split(spark, tmp_path):
     assert (result.held_out == (result.video == 5)).all()
     assert set(result.text) == {'two "quoted"\nlines'}
     assert result.split.value_counts().to_dict() == {"train": 200, "valid": 28, "test": 12}
-    assert result.query("split == 'test'").shown_label.value_counts().to_dict() == {0: 6, 1: 3, -1: 3}
+    test = result.query("split == 'test'")
+    assert test.shown_label.value_counts().to_dict() == {0: 6, 1: 3, -1: 3}
     assert set(result.query("split == 'train'").shown_label) == {-1}
     assert result[result.in_dev].split.tolist() == ["train"] * 7
 

@@ -44,9 +44,10 @@ def test_headers_are_normalised_and_collisions_refused(table):
 
 
 def test_only_real_day_first_times_are_parsed(check):
-    bad = ["30.02.2024 00:00:00", "1.03.2024 00:00:00", "01.03.2024 24:00:00", "01.03.2024 00:00:60"]
+    bad = ["30.02.2024 00:00:00", "01.03.2024 24:00:00", "01.03.2024 00:00:60"]
+    bad += ["1.03.2024 00:00:00", "01.03.2024 00:00:00 ", "", None]
     good = {"10.03.2024 02:30:00": datetime(2024, 3, 10, 2, 30)}
-    check(times.parse_day_first, {**good, **dict.fromkeys([*bad, "01.03.2024 00:00:00 ", "", None])})
+    check(times.parse_day_first, {**good, **dict.fromkeys(bad)})
 
 
 def test_epoch_seconds_cover_the_years_1_to_9999(check):
@@ -83,14 +84,16 @@ def test_tokenisers_differ_on_unicode(check):
 
 
 def test_word_ids_use_the_whole_digest(check):
-    cases = {w: int(hashlib.md5(w.encode()).hexdigest(), 16) % 29_999 + 1 for w in ("a", "été", "🙂")}
+    digests = {word: hashlib.md5(word.encode()).hexdigest() for word in ("a", "été", "🙂")}
+    cases = {word: int(digest, 16) % 29_999 + 1 for word, digest in digests.items()}
     check(lambda x: text.md5_word_id(x, 30_000), cases)
 
 
 def test_keywords_match_inside_words_unless_told_otherwise(check):
     check(lambda x: text.mentions(x, "my"), {"ECONOMY": True, None: False})
     check(lambda x: text.mentions(x, "my", whole_word=True), {"economy": False, "Oh my!": True})
-    cases = {"Checkout": True, "check\nout": False, "check\nand check\rout": True, "out check": False}
+    cases = dict.fromkeys(["Checkout", "check\nand check\rout"], True)
+    cases |= dict.fromkeys(["check\nout", "out check"], False)
     check(lambda x: text.mentions_in_order(x, "check", "out"), {**cases, "check " * 50_000: False})
 
 
@@ -120,7 +123,8 @@ def test_logged_metrics_come_from_the_first_marker(check):
         "F1 Score: 5e": [5],
         "F1 Score: [ 0.  -1.5 ]": [0, -1.5],
         "F1 Score: [" + "1 " * 20_000 + "]": [1] * 20_000,
-        **{f"F1 Score: {rest}": [] for rest in ("nan F1 Score: 1", "[1 2", "[1, 2]", "[1-2]", "[]")},
+        "F1 Score: nan F1 Score: 1": [],
+        **{f"F1 Score: {rest}": [] for rest in ("[1 2", "[1, 2]", "[1-2]", "[]")},
     }
     check(lambda x: logs.logged_metric(x, "f1_score")["value"], cases)
 

@@ -1,4 +1,4 @@
-"""JSON loads against Python's own parser. The people and broken records are made up for the tests."""
+"""JSON loads against Python's parser. The people and broken records are made up for the tests."""
 
 import json
 import re
@@ -11,7 +11,14 @@ from gristline.sources.json_records import UPLOAD_SCHEMA
 from tests.support import assert_same_rows, read_table, records, values, write_table
 
 PERSON = {"id": int, "first_name": str, "last_name": str, "dob": date}
-ADDRESS = {**dict.fromkeys(["status", "address", "city", "state"], str), "zip": int, "numberOfYears": int}
+ADDRESS = {
+    "status": str,
+    "address": str,
+    "city": str,
+    "state": str,
+    "zip": int,
+    "numberOfYears": int,
+}
 
 ODD_LINES = [
     "{}",
@@ -51,7 +58,8 @@ def typed(value, kind):
     """The value under its declared type. Raises ValueError if it doesn't fit."""
     if value is None or (kind is str and isinstance(value, str)):
         return value
-    if kind is int and (type(value) is int or isinstance(value, str) and re.fullmatch("[0-9]+", value)):
+    is_digits = isinstance(value, str) and re.fullmatch("[0-9]+", value)
+    if kind is int and (type(value) is int or is_digits):
         if -(2**63) <= int(value) < 2**63:
             return int(value)
     if kind is date and isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value):
@@ -81,7 +89,9 @@ def parsed(text):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
-    return str(value) if isinstance(value, date) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, date):
+        return value.isoformat()
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def files_of(uploads, number):
@@ -136,7 +146,7 @@ def test_each_layout_loads_into_its_table_once(spark, uploads, tmp_path, out):
     fields = [*PERSON, "addresses"]
     found = [(3, i, at, {"src": line}) for i, at, line in lines_of(uploads, 3)]
     found += [(n, i, at, typed_person(r)) for n in (2, 4) for i, at, r in objects_of(uploads, n)]
-    found += [(5, i, at, {name: r.get(name) for name in fields}) for i, at, r in objects_of(uploads, 5)]
+    found += [(5, i, at, dict.fromkeys(fields) | r) for i, at, r in objects_of(uploads, 5)]
     expected = [
         {"upload_id": i, "record_no": at, "target_table": f"table_{n}"}
         | {name: as_text(record.get(name)) for name in ["src", *fields]}
@@ -176,7 +186,7 @@ def test_declared_tables_and_the_spelling_of_numbers(spark, tmp_path):
     declaration = tmp_path / "tables.json"
     layouts = {"typed_goods": "object_string", "text_goods": "all_string"}
     declaration.write_text(
-        json.dumps([{"name": n, "layout": layout, "schema": schema} for n, layout in layouts.items()])
+        json.dumps([{"name": n, "layout": layouts[n], "schema": schema} for n in layouts])
     )
     loaded = jobs.json_layouts_load(spark, str(tmp_path), declaration=str(declaration))
     assert [tuple(row.values())[3:] for row in records(loaded.orderBy("upload_id"))] == [

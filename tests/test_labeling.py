@@ -24,7 +24,8 @@ def test_coverage_overlap_and_conflict(table):
     rows = table("id int, votes array<int>", list(enumerate(VOTES)))
     summary = labeling.rule_summary(rows, ["first", "second"], gold=F.lit(None).cast("int"))
     first = summary.where("rule_name = 'first'").first()
-    assert (first.coverage, first.overlap, first.conflict, first.accuracy) == (0.75, 0.5, 0.25, None)
+    assert (first.coverage, first.overlap, first.conflict) == (0.75, 0.5, 0.25)
+    assert first.accuracy is None
 
 
 def test_majority_abstains_on_ties_or_draws_among_them(table):
@@ -61,7 +62,8 @@ def test_label_model_fits_alike_when_its_patterns_stay_distributed(planted_votes
 def test_weak_labels_mostly_match_hand_labels(spark, data_dir, out):
     result = label_model(spark, data_dir, out).toPandas()
     assert (result.weak_label == np.where(result.n_votes == 0, -1, result.p_spam > 0.5)).all()
-    judged = result.merge(read_table(data_dir, "video_comments")).query("n_votes > 0 and label >= 0")
+    comments = read_table(data_dir, "video_comments")
+    judged = result.merge(comments).query("n_votes > 0 and label >= 0")
     assert (judged.weak_label == judged.label).mean() >= 0.8
     assert spark.read.parquet(f"{out}/rule_reliability").count() == 10
 
@@ -81,9 +83,10 @@ def possible_edits(text, edit, lexicon, names):
     elif edit == "swap_adjectives":
         changes = ({a: pieces[b], b: pieces[a]} for a in spots for b in spots if a < b)
     else:
-        spots = [at for at in spots if (entries[at].synonym or pieces[at]).lower() != entries[at].word]
+        spots = [at for at in spots if entries[at].synonym is not None]
+        spots = [at for at in spots if entries[at].synonym.lower() != entries[at].word]
         changes = ({at: entries[at].synonym.replace("_", " ")} for at in spots)
-    texts = ("".join(change.get(at, piece) for at, piece in enumerate(pieces)) for change in changes)
+    texts = ("".join(new.get(at, piece) for at, piece in enumerate(pieces)) for new in changes)
     return len(spots), texts
 
 

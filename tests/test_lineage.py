@@ -12,7 +12,8 @@ from tests.support import NAN, NO_BROADCASTS, assert_same_rows, settings, write_
 
 def write_runs(folder, rows):
     filled = [
-        {"record_id": at, "run_id": at, "state": "COMPLETED", "reported_at": datetime(2024, 1, 1)} | row
+        {"record_id": at, "run_id": at, "state": "COMPLETED", "reported_at": datetime(2024, 1, 1)}
+        | row
         for at, row in enumerate(rows)
     ]
     write_table(folder / "run_records.parquet", filled, jobs.RECORD_SCHEMA)
@@ -23,7 +24,8 @@ def write_runs(folder, rows):
 def test_source_datasets_match_a_plain_search(spark, tmp_path, as_large):
     generator = random.Random(2)
     runs = [([at], [at + 1]) for at in range(14)] + [([9], [3]), ([5], [5])]
-    runs += [([0, generator.randrange(20, 40)], generator.sample(range(20, 40), 2)) for _ in range(15)]
+    others = range(20, 40)
+    runs += [([0, generator.choice(others)], generator.sample(others, 2)) for _ in range(15)]
 
     def events(event_type, artifacts):
         return [
@@ -52,8 +54,9 @@ def test_only_the_last_logged_value_competes(spark, tmp_path):
     def logged(*scores):
         return {"metrics": [{"name": "auc", "value": score} for score in scores] + [None]}
 
-    folder = write_runs(tmp_path, [logged(0.9, 0.5), logged(0.9, NAN), logged(0.9, None), logged(0.5)])
-    assert [tuple(row) for row in jobs.best_runs(spark, folder).collect()] == [(None, None, 3, 0.5, 2)]
+    runs = [logged(0.9, 0.5), logged(0.9, NAN), logged(0.9, None), logged(0.5)]
+    best = jobs.best_runs(spark, write_runs(tmp_path, runs))
+    assert [tuple(row) for row in best.collect()] == [(None, None, 3, 0.5, 2)]
 
 
 def test_the_last_mention_and_the_last_property_win(spark, tmp_path):

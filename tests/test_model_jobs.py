@@ -78,7 +78,8 @@ def test_each_arriving_file_is_trained_on_once(spark, data_dir, tmp_path, out):
     assert values(result, "is_serving", "file_name") == [False, True]
     assert min(values(result, "accuracy", "file_name")) >= 0.68
     assert Path(out, "models/file-q1.parquet/model.json").stat().st_mtime_ns == trained_at
-    assert not retraining.load_serving_model(spark, out).score(load_loans(spark, data_dir)).isEmpty()
+    serving = retraining.load_serving_model(spark, out)
+    assert serving.score(load_loans(spark, data_dir)).first().prediction in (0, 1)
 
 
 def test_boosted_grades_are_tested_on_the_last_loans(spark, data_dir, out):
@@ -145,7 +146,7 @@ def test_every_forest_size_beats_the_mean(spark, data_dir):
 
 
 def test_the_best_trial_replaces_the_baseline(spark, data_dir, out):
-    baseline, best = tuning.tune_promote_score(spark, data_dir, out).orderBy("model_version").collect()
+    baseline, best = sorted(tuning.tune_promote_score(spark, data_dir, out).collect())
     assert (baseline.stage, best.stage) == ("Archived", "Production")
     assert min(baseline.test_auc, best.test_auc) >= 0.68
     trials = [read_document(spark, f"{out}/trials/{at}/trial.json") for at in range(best.n_trials)]

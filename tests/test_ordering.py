@@ -127,7 +127,7 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, table, skewed):
             joins.balanced_join(skewed[0], names, ["g"], rows_per_salt=10),
             joins.repeated_join(skewed[0], ["g"], rows_per_salt=10)(names),
         ):
-            sizes = [row["count"] for row in records(joined.groupBy(F.spark_partition_id()).count())]
+            sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
             assert max(sizes) < 0.3 * sum(sizes)
 
 

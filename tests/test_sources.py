@@ -61,7 +61,8 @@ def test_a_file_in_parts_goes_by_its_folder(spark, table, out):
 def test_other_csv_dialects(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1; ?\n2; b\nbroken; c\n")
     options = {"sep": ";", "header": "false", "nullValue": "?", "ignoreLeadingWhiteSpace": "true"}
-    rows = delimited.read_csv(spark, str(tmp_path), "id int, v string", mode="DROPMALFORMED", **options)
+    schema = "id int, v string"
+    rows = delimited.read_csv(spark, str(tmp_path), schema, mode="DROPMALFORMED", **options)
     assert values(rows, "v", "id") == [None, "b"]
 
 
@@ -95,6 +96,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(storage.shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    outside = storage.scratch_folder(spark, "outside")
+    with storage.scratch_scope():
+        inside = storage.scratch_folder(spark, "inside")
+    assert storage.exists(spark, outside) and not storage.exists(spark, inside)
+
+
 def test_documents_are_replaced_whole(spark, out):
     for document in ({"name": "é" * 1_000}, {"name": None}):
         storage.write_document(spark, f"{out}/a.json", document)
@@ -112,10 +120,12 @@ def test_fingerprints_see_content_but_not_order(spark, table, out):
     schema = "a string, b string, start_time timestamp_ntz"
     days = [datetime(2024, 1, day) for day in range(1, 6)]
     unchanged = [("p", "q", None), ("r", "s", None)]
-    old = [("ab", "c", days[0]), ("x", None, days[1]), (None, "y", days[2]), *[("m", "m", days[3])] * 2]
-    new = [("a", "bc", days[0]), (None, "x", days[1]), ("", "y", days[2]), *[("n", "n", days[3])] * 2]
+    old = [("ab", "c", days[0]), ("x", None, days[1]), (None, "y", days[2])]
+    old += [("m", "m", days[3])] * 2
+    new = [("a", "bc", days[0]), (None, "x", days[1]), ("", "y", days[2])]
+    new += [("n", "n", days[3])] * 2 + [("z", "z", days[4])]
     compared = tables.compare_versions(
-        table(schema, unchanged + old), table(schema, [*new, ("z", "z", days[4]), *unchanged[::-1]]), out
+        table(schema, unchanged + old), table(schema, new + unchanged[::-1]), out
     )
     changed = {row["ride_date"]: row["changed"] for row in records(compared)}
     assert changed == {None: False, **{day.date(): True for day in days}}

@@ -88,14 +88,15 @@ def test_an_upsert_that_stops_midway_is_finished_by_the_retry(spark, table, out,
 def test_an_older_report_never_replaces_a_newer_one(spark, landing, out):
     def deliver(name, *reported):
         rows = [
-            {"record_id": record, "run_id": run, "state": state, "reported_at": datetime(2024, 1, day)}
-            for record, run, state, day in reported
+            {"record_id": n, "run_id": run, "state": state, "reported_at": datetime(2024, 1, day)}
+            for n, run, state, day in reported
         ]
         write_table(landing / name, rows, runs.RECORD_SCHEMA)
         return runs.run_state_upsert(spark, str(landing), out)
 
     deliver("1.parquet", (1, 7, "COMPLETED", 2), (2, 8, "RUNNING", 1))
-    states = deliver("2.parquet", (3, 7, "RUNNING", 1), (4, 8, "FAILED", 1), (5, -(10**12), "RUNNING", 1))
+    later = [(3, 7, "RUNNING", 1), (4, 8, "FAILED", 1), (5, -(10**12), "RUNNING", 1)]
+    states = deliver("2.parquet", *later)
     assert values(states, "state", "run_id") == ["RUNNING", "COMPLETED", "FAILED"]
     assert values(states, "n_metrics", "run_id") == [0, 0, 0]
 
@@ -145,7 +146,18 @@ def test_each_file_is_profiled_once(spark, landing, out, crash_before_commit):
     assert profiles.count() == 10
     assert values(profiles.where("feature = 'household_1'"), "q25", "file_name") == [1.75, 7]
     assert values(profiles.where("feature = 'household_2'"), "n_present", "file_name") == [0, 0]
-    assert values(spark.read.json(f"{out}/file_profiles"), "status", "file_name") == ["processed"] * 2
+    messages = spark.read.json(f"{out}/file_profiles")
+    assert values(messages, "status", "file_name") == ["processed"] * 2
+
+
+def test_a_file_in_parts_is_profiled_whole_and_odd_names_are_read(spark, landing, out):
+    parts = landing / "file_name=grid%2Fbig [1].csv"
+    parts.mkdir(parents=True)
+    for path in (parts / "part-0.csv", parts / "part-1.csv", landing / "a b+é%41{*}.csv"):
+        path.write_text("header\n1,,1,,,,\n")
+    profiles = energy.profile_on_arrival(spark, str(landing), out, files_per_batch=1)
+    counts = profiles.where("feature = 'household_1'").select("file_name", "n_present")
+    assert sorted(counts.collect()) == [("a b+é%41{*}.csv", 1), ("grid/big [1].csv", 2)]
 
 
 def test_late_requests_update_their_own_batch(spark, tmp_path, landing, out):
@@ -154,7 +166,8 @@ def test_late_requests_update_their_own_batch(spark, tmp_path, landing, out):
 
     def deliver(name, *requests):
         rows = [
-            {"request_id": i, "batch_id": batch, "loan_id": loan, "features": ["30", "5e4", "8e3", share]}
+            {"request_id": i, "batch_id": batch, "loan_id": loan}
+            | {"features": ["30", "5e4", "8e3", share]}
             for i, batch, loan, share in requests
         ]
         write_table(landing / name, rows, serving.REQUEST_SCHEMA)
@@ -167,7 +180,8 @@ def test_late_requests_update_their_own_batch(spark, tmp_path, landing, out):
 
 def test_drift_is_measured_against_the_first_baseline(spark, tmp_path, landing, out):
     def trips(*payments):
-        return [{"dataset": "train", "trip_start_timestamp": 0, "payment_type": p} for p in payments]
+        trip = {"dataset": "train", "trip_start_timestamp": 0}
+        return [trip | {"payment_type": payment} for payment in payments]
 
     def deliver(name, train, served):
         write_table(tmp_path / "taxi_trips.parquet", train, f"{EXAMPLE_SCHEMA}, dataset string")
@@ -179,7 +193,7 @@ def test_drift_is_measured_against_the_first_baseline(spark, tmp_path, landing,
     assert deliver("2.parquet", trips("c"), trips("b", "?")) == {(2, 1, 0, 0.0, False, True)}
 
 
-def test_leftover_tokens_are_carried_across_restarts(spark, tmp_path, landing, out, crash_before_commit):
+def test_leftover_tokens_survive_restarts(spark, tmp_path, landing, out, crash_before_commit):
     words = [{"token": token, "token_id": at} for at, token in enumerate("abcde", start=1)]
     write_table(tmp_path / "vocabulary.parquet", words, "token string, token_id int")
 

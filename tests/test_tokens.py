@@ -16,7 +16,8 @@ TEXTS = {5: "c c b", 1: "a b\nc", 3: None, 4: " ", 9: "é <|end|> " + "long " *
 def corpus(tmp_path):
     documents = [{"doc_id": doc_id, "text": text} for doc_id, text in TEXTS.items()]
     write_table(tmp_path / "documents.parquet", documents, "doc_id bigint, text string")
-    write_table(tmp_path / "labels.parquet", [{"doc_id": 5, "quality": 1}], "doc_id long, quality int")
+    labels = [{"doc_id": 5, "quality": 1}]
+    write_table(tmp_path / "labels.parquet", labels, "doc_id bigint, quality int")
     return str(tmp_path)
 
 
@@ -55,6 +56,6 @@ def test_subword_ids_decode_to_the_whole_text(spark, corpus, length):
     result = subword_tokenize(spark, corpus, f"{corpus}/tokenizer.json", length).toPandas()
     for doc_id, text in TEXTS.items():
         chunks = result[result.doc_id == doc_id].sort_values("chunk_no" if length else "doc_id")
-        ids = [i for chunk in chunks.itertuples() for i in chunk.input_ids[chunk.attention_mask == 1]]
+        ids = [i for row in chunks.itertuples() for i in row.input_ids[row.attention_mask == 1]]
         assert tokenizer.decode(ids) == (text or "")
         assert set(chunks.n_tokens) == {len(ids)}
