@@ -16,7 +16,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,7 @@ from gristline.operators.models.predictors import (
     Classifier,
     LinearLogOdds,
     OneAgainstRest,
+    PositiveShare,
     Predictor,
     ValuePredictor,
     log_loss,
@@ -43,6 +49,7 @@ Learner = Callable[[TrainingSet], Predictor]
 # MLlib grows a tree by one level per pass over the data, and a model's size doubles with each.
 FOREST_DEPTH = 8
 FOREST_LEAF_ROWS = 5
+_FINE_BINS = 128
 _MAX_NEWTON_STEPS = 25
 
 REGRESSION_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
@@ -110,9 +117,15 @@ def sparse_logistic_regression(c: float = 1.0, tolerance: float = 1e-6) -> Learn
 
 
 def decision_tree(max_depth: int, n_classes: int = 2, seed: int = DEFAULT_SEED) -> Learner:
-    """One classification tree."""
-    estimator = DecisionTreeClassifier(**_CLASS_COLUMNS, maxDepth=max_depth, maxBins=128, seed=seed)
-    return lambda train: _classifier(estimator.fit(_with_classes(train, n_classes)))
+    """One classification tree, split by Gini impurity."""
+    settings = {"maxDepth": max_depth, "maxBins": _FINE_BINS, "seed": seed}
+    if n_classes == 2:
+        # MLlib's classifier merges leaves that vote alike, which loses their different shares.
+        # The variance of a 0/1 label is half its Gini impurity, so this grows the same tree whole.
+        regressor = DecisionTreeRegressor(**REGRESSION_COLUMNS, **settings)
+        return lambda train: PositiveShare([regressor.fit(train.rows)])
+    classifier = DecisionTreeClassifier(**_CLASS_COLUMNS, **settings)
+    return lambda train: _classifier(classifier.fit(_with_classes(train, n_classes)))
 
 
 def forest_classifier(
@@ -159,13 +172,13 @@ def boosted_classes(
     """Gradient-boosted trees for several classes: one model per class, fitted side by side."""
 
     def learn(train: TrainingSet) -> Predictor:
-        def fit_class(label: int):
+        def fit_class(label: int) -> JavaModel:
             estimator = GBTClassifier(
                 **REGRESSION_COLUMNS,
                 maxIter=rounds,
                 stepSize=learning_rate,
                 maxDepth=max_depth,
-                maxBins=128,
+                maxBins=_FINE_BINS,
                 seed=seed,
             )
             model = estimator.fit(_with_classes(train, 2, (F.col(LABEL) == label).cast("double")))

@@ -84,10 +84,13 @@ def newton_step() -> Column:
     return (F.col(LABEL) - sigmoid(F.col(MARGIN))) / newton_weight()
 
 
+def _binary_results(chance: Column, is_positive: Column) -> dict[str, Column]:
+    return {"probabilities": F.array(1 - chance, chance), "prediction": is_positive.cast("int")}
+
+
 def _from_log_odds(rows: DataFrame, log_odds: Column) -> DataFrame:
     margin = F.col(MARGIN)
-    chance = sigmoid(margin)
-    results = {"probabilities": F.array(1 - chance, chance), "prediction": (margin > 0).cast("int")}
+    results = _binary_results(sigmoid(margin), margin > 0)
     return rows.withColumn(MARGIN, log_odds).withColumns(results).drop(MARGIN)
 
 
@@ -110,6 +113,24 @@ class ValuePredictor(Predictor):
         return self.members[0].transform(rows).withColumnRenamed(PREDICTION, "prediction")
 
 
+@dataclass
+class PositiveShare(Predictor):
+    """One regression model of a 0/1 label, whose estimate is the probability of class 1."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        share = F.col(PREDICTION)
+        scored = self.members[0].transform(rows)
+        return scored.withColumns(_binary_results(share, share > 0.5)).drop(PREDICTION)
+
+
+@dataclass
+class SingleCluster(Predictor):
+    """Puts every row into cluster 0. MLlib's k-means needs at least two clusters."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", F.lit(0))
+
+
 @dataclass
 class OneAgainstRest(Predictor):
     """One binary model per class. The class with the widest margin wins."""

@@ -21,7 +21,7 @@ from gristline.sources.delimited import read_csv, read_csv_by_header, source_fil
 from gristline.sources.storage import materialize, output_folder, store, write_report
 from gristline.sources.tables import read_or_empty, spread
 from gristline.sources.warehouse import Warehouse
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_paths, whole_files
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_files, whole_files
 from gristline.streaming.sinks import append_batch
 
 HOUSEHOLDS = ["household_1", "household_2", "household_3"]
@@ -89,7 +89,7 @@ def profile_on_arrival(
         messages = messages.select(F.lit("processed").alias("status"), "*")
         append_batch(messages, f"{output}/file_profiles", batch_id, "json")
 
-    arriving = follow_paths(spark, landing_dir, files_per_batch)
+    arriving = follow_files(spark, landing_dir, files_per_batch).select("path")
     drain(arriving, f"{output}/file_profiles_checkpoint", publish)
     messages = read_or_empty(spark, f"{output}/file_profiles", _MESSAGE_SCHEMA, "json")
     return messages.select("file_name", F.inline("statistics"))

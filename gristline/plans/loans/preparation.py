@@ -24,7 +24,7 @@ from gristline.plans.loans.applications import (
     STATUS,
     load_loans,
 )
-from gristline.session import run_concurrently
+from gristline.session import map_concurrently
 from gristline.sources.delimited import read_csv, read_csv_by_header, write_csv
 from gristline.sources.storage import materialize, output_folder, store
 from gristline.sources.tables import spread
@@ -32,6 +32,7 @@ from gristline.sources.tables import spread
 EXPORT_FILLER = 1.0
 PREVIEW_ROWS = 5
 
+# How a copy differs from its loan: the chance that a category is redrawn, and each number's noise.
 REDRAW_CHANCE = 0.1
 NOISE = {
     "person_age": stepped_noise(-1, 2),
@@ -95,7 +96,7 @@ def loans_sorted_export(
     def export(name: str) -> None:
         exports[name].orderBy("place").write.mode("overwrite").json(f"{output}/{name}")
 
-    run_concurrently(spark, *[lambda name=name: export(name) for name in exports])
+    map_concurrently(spark, export, exports)
     return placed.select(KEY, "place", "loan_amnt")
 
 

@@ -32,7 +32,7 @@ from gristline.plans.loans.classifiers import (
 from gristline.session import run_concurrently
 from gristline.sources.storage import exists, output_folder, read_document, write_document
 from gristline.sources.tables import read_or_empty
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_paths, whole_files
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_files, whole_files
 
 TEST_SHARE = Fraction(1, 5)
 MIN_LOANS_PER_FILE = 2
@@ -110,7 +110,7 @@ def retrain_on_arrival(
         for file_name, path in whole_files(arrived):
             _retrain_on_file(spark.read.schema(LOAN_SCHEMA).parquet(path), file_name, output, seed)
 
-    arriving = follow_paths(spark, landing_dir, files_per_batch)
+    arriving = follow_files(spark, landing_dir, files_per_batch).select("path")
     drain(arriving, f"{output}/retraining_checkpoint", retrain_each)
 
     options = {"multiLine": "true", "pathGlobFilter": "*.json"}

@@ -22,7 +22,7 @@ from gristline.operators.cleaning import tagged_union
 from gristline.plans import job
 from gristline.sources.storage import materialize, output_folder
 from gristline.sources.tables import load_table, read_or_empty, spread
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_files, follow_folder
 from gristline.streaming.sinks import (
     KeyedTable,
     SeenIds,
@@ -49,14 +49,24 @@ def follow_logs(
     spark: SparkSession,
     log_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    plain_text: bool = False,
     log_types: Sequence[str] = ROUTED_TYPES,
 ) -> DataFrame:
-    """One stream of the lines shipped to ``<log_dir>/<type>``, tagged with their ``log_type``."""
-    sources = {
-        name: follow_folder(spark, f"{log_dir}/{name}", SHIPPED_SCHEMA, files_per_batch)
-        for name in log_types
-    }
-    return tagged_union(sources, "log_type")
+    """One stream of the lines that come to ``<log_dir>/<type>``, tagged with their ``log_type``.
+
+    They come as Parquet files of numbered lines, or with ``plain_text`` as rotated log files.
+    """
+
+    def follow(folder: str) -> DataFrame:
+        if not plain_text:
+            return follow_folder(spark, folder, SHIPPED_SCHEMA, files_per_batch)
+        content = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
+        lines = F.posexplode(F.split(content, r"\r?\n")).alias("at", "line")
+        files = follow_files(spark, folder, files_per_batch).where("length > 0")
+        first_id = F.shiftright(F.xxhash64("path"), 1).alias("first_id")
+        return files.select(first_id, lines).selectExpr("first_id + at AS line_id", "line")
+
+    return tagged_union({name: follow(f"{log_dir}/{name}") for name in log_types}, "log_type")
 
 
 def _is_drift_event() -> Column:
@@ -69,6 +79,7 @@ def log_stream_route(
     log_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    plain_text: bool = False,
 ) -> DataFrame:
     """Give new log lines a structure, and store each log type in ``events/log_type=<type>``."""
     output = output_folder(spark, output_dir)
@@ -79,7 +90,8 @@ def log_stream_route(
         events = lines.withColumns({**log_fields(F.col("line")), "delivery": F.lit(batch_id)})
         overwrite_partitions(events.drop("line"), f"{output}/events", ["log_type", "delivery"])
 
-    drain(follow_logs(spark, log_dir, files_per_batch), f"{output}/events_checkpoint", route)
+    arriving = follow_logs(spark, log_dir, files_per_batch, plain_text)
+    drain(arriving, f"{output}/events_checkpoint", route)
     return read_or_empty(spark, f"{output}/events", _EVENT_SCHEMA)
 
 
@@ -109,6 +121,7 @@ def log_hourly_health(
     log_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    plain_text: bool = False,
 ) -> DataFrame:
     """Keep an hourly table of lines, errors, drift findings and mean F1, late lines included."""
     output = output_folder(spark, output_dir)
@@ -135,5 +148,6 @@ def log_hourly_health(
         counted = events.where("parsed").withColumns({"hour_start": hour, **counts})
         health.upsert(materialize(merge(counted)), batch_id)
 
-    drain(follow_logs(spark, log_dir, files_per_batch), f"{health.folder}/checkpoint", update)
+    arriving = follow_logs(spark, log_dir, files_per_batch, plain_text)
+    drain(arriving, f"{health.folder}/checkpoint", update)
     return health.read(spark).drop("f1_sum", "f1_count")

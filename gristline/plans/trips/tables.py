@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.times import from_epoch_seconds
@@ -105,7 +105,7 @@ def compare_versions(old: DataFrame, new: DataFrame, output_dir: str | None = No
         partition_by=["version"],
     )
 
-    def of(version: str, name: str):
+    def of(version: str, name: str) -> Column:
         return F.max(F.when(F.col("version") == version, F.col(name)))
 
     compared = manifests.where("scope = 'day'").groupBy("ride_date").agg(

@@ -11,24 +11,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from gristline.functions.columns import parse_decimal
-from gristline.functions.times import YEAR_PATTERN
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from gristline.functions.variants import strictly_typed
 from gristline.sources.storage import read_document
 
 UPLOAD_SCHEMA = "upload_id bigint, file_name string, content string"
@@ -151,52 +139,8 @@ def _judged(records: DataFrame, is_accepted: Column, record: Column) -> DataFram
 
 
 def _typed_records(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = records.withColumn("_fields", _fields_of(F.col("json"), schema))
-    value, fits = _typed_object(F.col("_fields"), schema)
-    return _judged(fields, fits, value)
-
-
-def _fields_of(json: Column, schema: StructType) -> Column:
-    """An object's declared fields as variants; null for anything but an object."""
-    return json.try_cast(f"struct<{', '.join(f'`{name}`: variant' for name in schema.names)}>")
-
-
-def _typed_object(fields: Column, schema: StructType) -> tuple[Column, Column]:
-    typed = {field.name: _typed(fields[field.name], field.dataType) for field in schema}
-    value = F.struct(*[value.alias(name) for name, (value, _) in typed.items()])
-    # Only a JSON null, or a field that is absent, casts to a null string.
-    checks = [fits | fields[name].try_cast("string").isNull() for name, (_, fits) in typed.items()]
-    return value, reduce(Column.__and__, checks, fields.isNotNull())
-
-
-def _typed(json: Column, data_type: DataType) -> tuple[Column, Column]:
-    """A variant's value under a declared type, and whether it is a value of that type."""
-    if isinstance(data_type, StructType):
-        value, fits = _typed_object(_fields_of(json, data_type), data_type)
-        return F.when(fits, value), fits
-    if isinstance(data_type, ArrayType):
-        elements = json.try_cast("array<variant>")
-        values = F.transform(elements, lambda element: _typed(element, data_type.elementType)[0])
-        fits = F.forall(values, lambda value: value.isNotNull())
-        return F.coalesce(values, F.array().cast(data_type)), fits
-
-    kind, text = F.schema_of_variant(json), json.try_cast("string")
-    is_text = kind == "STRING"
-    if isinstance(data_type, StringType):
-        value = F.when(is_text, text)
-    elif isinstance(data_type, LongType):
-        is_integer = (kind == "BIGINT") | (is_text & text.rlike(r"\A[0-9]+\z"))
-        value = F.when(is_integer, text.try_cast("bigint"))
-    elif isinstance(data_type, DateType):
-        is_date = text.rlike(rf"\A{YEAR_PATTERN}-[0-9]{{2}}-[0-9]{{2}}\z")
-        value = F.when(is_date, text.try_cast("date"))
-    elif isinstance(data_type, DoubleType):
-        value = parse_decimal(text)
-    elif isinstance(data_type, BooleanType):
-        value = F.when(kind == "BOOLEAN", text == "true")
-    else:
-        raise ValueError(f"A JSON field can't be declared as {data_type.simpleString()}")
-    return value, value.isNotNull()
+    typed = records.withColumn("_typed", strictly_typed(F.col("json"), schema))
+    return _judged(typed, F.col("_typed").isNotNull(), F.col("_typed"))
 
 
 def _with_text_fields(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -38,16 +38,15 @@ def follow_folder(
     ).load(folder)
 
 
-def follow_paths(
+def follow_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Only the ``path`` of each arriving file, for jobs that work on whole files."""
-    listing = follow_folder(spark, folder, _LISTING_SCHEMA, files_per_batch, "binaryFile")
-    return listing.select("path")
+    """One row per arriving file. Its ``content`` is only read if the stream selects it."""
+    return follow_folder(spark, folder, _LISTING_SCHEMA, files_per_batch, "binaryFile")
 
 
 def whole_files(paths: DataFrame) -> list[tuple[str, str]]:
-    """The name and the path of each file in a micro-batch of ``follow_paths``, in name order.
+    """The name and the path of each file in a micro-batch of paths, in name order.
 
     A large file may land as a complete folder ``file_name=<name>`` of parts. Only its first part
     announces it, so it comes up once even if its parts fall into several micro-batches.

@@ -125,6 +125,15 @@ def test_log_lines_are_routed_once(spark, landing, out, crash_before_commit):
     assert values(spark.read.parquet(f"{out}/events/log_type=drift"), "line_id", "line_id") == [2]
 
 
+def test_rotated_log_files_are_routed_line_by_line(spark, landing, out):
+    contents = {"training": f"{SCORE_LINE}\r\n{SCORE_LINE}\n  continued\n", "drift": ""}
+    for log_type, content in contents.items():
+        (landing / log_type).mkdir(parents=True)
+        (landing / log_type / "worker.log.1").write_text(content)
+    events = logs.log_stream_route(spark, str(landing), out, plain_text=True)
+    assert values(events, "log_message", "line_id") == ["F1 Score: 0.5"] * 2 + ["  continued"]
+
+
 def test_late_lines_count_in_their_own_hour(spark, landing, out, crash_before_commit):
     ship(landing, "1.parquet", training={1: SCORE_LINE}, drift={2: DRIFT_LINE})
     with crash_before_commit(logs):
