@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gristline.functions.columns import constant, is_finite
+from gristline.functions.columns import is_finite
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,8 +32,7 @@ def total(values: Column) -> Column:
 
 def dot(values: Column, weights: Sequence[float]) -> Column:
     """The weighted sum of the elements. Those beyond the last weight don't count."""
-    weighted = F.slice(values.cast("array<double>"), 1, len(weights))
-    return total(F.zip_with(weighted, constant(weights, "array<double>"), lambda x, w: x * w))
+    return sum((weight * values[at] for at, weight in enumerate(weights)), F.lit(0.0))
 
 
 def is_finite_vector(values: Column, width: int) -> Column:

@@ -26,7 +26,7 @@ from gristline.sources.tables import freeze_bounded
 RANGE = "_range"
 MAX_RANGES = 2**16
 ROWS_PER_RANGE = 1_000_000
-# Order statistics of so few values need no ranges: one range alone may hold more.
+# Order statistics of so few distinct values need no ranges: one range alone may hold more.
 MAX_UNRANGED_VALUES = 250_000
 _SAMPLES_PER_RANGE = 32
 
@@ -150,6 +150,20 @@ def _with_carried(ranged: DataFrame, carried: DataFrame, by: Sequence[str]) -> D
     return null_safe_join(ranged, F.broadcast(freeze_bounded(carried)), [*by, RANGE], "left")
 
 
+def _holding_a_rank(counts: DataFrame, order: Order, ranks: Ranks, by: Sequence[str]) -> DataFrame:
+    """Of rows that each stand for ``count`` values, those in which a wanted rank falls."""
+    along = Window.partitionBy(*by).orderBy(*order)
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    placed = counts.withColumns(
+        {
+            "_end": F.sum("count").over(along.rowsBetween(start, 0)),
+            "n": F.sum("count").over(along.rowsBetween(start, end)),
+        }
+    )
+    wanted = F.posexplode(F.array(*ranks(F.col("n")))).alias("slot", "_rank")
+    return placed.select("*", wanted).where("_rank >= _end - count AND _rank < _end")
+
+
 def values_at_ranks(
     rows: DataFrame,
     value: str | Column,
@@ -162,37 +176,31 @@ def values_at_ranks(
 
     ``ranks`` turns a group's size into the wanted positions, from 0. The result has the group,
     its size ``n``, and one row per position that exists: its ``slot`` in that list and the
-    ``value`` there. A first pass counts the rows of each range; a second counts single values,
-    but only in the few ranges that hold a wanted position. ``known_range`` saves the sampling
-    where the values' spread is known, as it is for hashes, and ``n_rows`` saves the count.
+    ``value`` there.
+
+    A few distinct values are simply counted. With many, a first pass counts the rows of each
+    range, and a second counts single values only in the ranges that hold a wanted position.
+    ``known_range`` saves the sampling where the values' spread is known, as it is for hashes, and
+    ``n_rows`` saves counting values that are known to be distinct.
     """
     named = [*by, column(value).alias("value")]
-    n_rows = rows.count() if n_rows is None else n_rows
+    n_distinct = n_rows
+    if n_rows is None:
+        sizes = [F.count("*"), F.approx_count_distinct(F.xxhash64(*by, "value"), rsd=0.1)]
+        n_rows, n_distinct = rows.select(*named).agg(*sizes).first()
 
-    def holding_a_rank(counts: DataFrame, *order: str) -> DataFrame:
-        along = Window.partitionBy(*by).orderBy(*order)
-        start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        placed = counts.withColumns(
-            {
-                "_end": F.sum("count").over(along.rowsBetween(start, 0)),
-                "n": F.sum("count").over(along.rowsBetween(start, end)),
-            }
-        )
-        wanted = F.posexplode(F.array(*ranks(F.col("n")))).alias("slot", "_rank")
-        return placed.select("*", wanted).where("_rank >= _end - count AND _rank < _end")
-
-    if n_rows <= MAX_UNRANGED_VALUES:
-        counts = rows.groupBy(*named).count()
-        return holding_a_rank(counts, "value").select(*by, "n", "slot", "value")
-    if known_range is None:
-        ranged = with_range(rows.select(*named), [*by, "value"], n_rows)
+    if n_distinct <= MAX_UNRANGED_VALUES:
+        counts, order = rows.groupBy(*named).count(), ["value"]
     else:
-        ranged = rows.select(*named, known_range.alias(RANGE))
-    holding = holding_a_rank(ranged.groupBy(*by, RANGE).count(), RANGE)
-    open_ranges = holding.agg(F.collect_set(RANGE)).first()[0]
-    single_value = F.when(F.col(RANGE).isin(open_ranges), F.col("value")).alias("value")
-    counts = ranged.groupBy(*by, RANGE, single_value).count()
-    return holding_a_rank(counts, RANGE, "value").select(*by, "n", "slot", "value")
+        if known_range is None:
+            ranged = with_range(rows.select(*named), [*by, "value"], n_rows)
+        else:
+            ranged = rows.select(*named, known_range.alias(RANGE))
+        holding = _holding_a_rank(ranged.groupBy(*by, RANGE).count(), [RANGE], ranks, by)
+        is_open = F.col(RANGE).isin(holding.agg(F.collect_set(RANGE)).first()[0])
+        single_value = F.when(is_open, F.col("value")).alias("value")
+        counts, order = ranged.groupBy(*by, RANGE, single_value).count(), [RANGE, "value"]
+    return _holding_a_rank(counts, order, ranks, by).select(*by, "n", "slot", "value")
 
 
 def exact_quantiles(

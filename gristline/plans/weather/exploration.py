@@ -29,7 +29,7 @@ def feature_histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) ->
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two measures, over the readings that have both."""
-    return correlations(spread(_measures(spark, data_dir)), MEASURES)
+    return correlations(_measures(spark, data_dir), MEASURES)
 
 
 @job
@@ -42,7 +42,7 @@ def select_by_correlation(
 ) -> DataFrame:
     """Keep the measures that correlate with the target, less those that repeat an earlier one."""
     features = [name for name in MEASURES if name != target]
-    measures = spread(_measures(spark, data_dir))
+    measures = _measures(spark, data_dir)
     return local_table(
         spark,
         choose_by_correlation(measures, features, target, relevance, redundancy),
@@ -56,7 +56,7 @@ def bucketize_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = 4
 ) -> DataFrame:
     """Write each reading's quantile buckets under sketched boundaries, and count each bucket."""
-    readings = spread(load_table(spark, data_dir, "weather_readings"))
+    readings = spread(load_table(spark, data_dir, "weather_readings"), "reading_id")
     recipe = Recipe(NullMissing(MEASURES), ApproximateBuckets(MEASURES, n_buckets)).fit(readings)
     bucketed = store(
         recipe.apply(readings).select("reading_id", *MEASURES),

@@ -123,7 +123,8 @@ def _unescaped(text: Column) -> Column:
 
 
 def _path_part(from_end: int) -> Column:
-    return _unescaped(F.element_at(F.split("_metadata.file_path", "/"), -from_end))
+    tail = F.substring_index("_metadata.file_path", "/", -from_end)
+    return _unescaped(F.substring_index(tail, "/", 1))
 
 
 def _partition_value(key: str) -> Column:

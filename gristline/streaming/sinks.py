@@ -77,7 +77,7 @@ class SeenIds:
         earlier = seen.where(F.col("delivery") < batch_id)
         fresh = materialize(rows.distinct().join(earlier, self.key, "left_anti"))
         ids = fresh.select(self.key, part.alias("part"), F.lit(batch_id).alias("delivery"))
-        overwrite_partitions(ids, self.folder, ["part", "delivery"])
+        overwrite_partitions(ids.hint("rebalance", "part"), self.folder, ["part", "delivery"])
         return fresh
 
 
