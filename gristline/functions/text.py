@@ -16,7 +16,6 @@ LETTER_RUN = LETTER + "+"
 WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 _ASCII_WORD = "[a-zA-Z']+"
-_NON_SPACE_RUN = r"\P{IsWhite_Space}+"
 # Anything but spaces, tabs, line feeds and ASCII punctuation other than the apostrophe.
 _UNPUNCTUATED_RUN = r"[^ \t\n!-&(-/:-@\[-`{-~]+"
 
@@ -40,9 +39,9 @@ def letter_tokens(text: Column) -> Column:
     return _matches(text, LETTER_RUN)
 
 
-def space_tokens(text: Column) -> Column:
-    """Runs of characters other than Unicode white space, in their own case."""
-    return _matches(text, _NON_SPACE_RUN)
+def has_words(text: Column, n: int) -> Column:
+    """Whether the text has at least ``n`` runs of characters other than Unicode white space."""
+    return or_empty(text).rlike(rf"\A(?:\p{{IsWhite_Space}}*+\P{{IsWhite_Space}}++){{{n}}}")
 
 
 def terms(text: Column) -> Column:

@@ -14,6 +14,7 @@ from gristline.operators.features.numbers import (
 )
 from gristline.operators.features.power import YeoJohnson
 from gristline.operators.features.recipe import Recipe, Step
+from gristline.operators.features.text import TermCounts, TfIdf
 
 __all__ = [
     "AboveMean",
@@ -29,6 +30,8 @@ __all__ = [
     "Recipe",
     "Standardize",
     "Step",
+    "TermCounts",
+    "TfIdf",
     "Vocabulary",
     "YeoJohnson",
 ]

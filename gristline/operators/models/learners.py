@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -15,7 +16,6 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -60,7 +60,7 @@ def _with_classes(train: TrainingSet, n_classes: int, label: Column | None = Non
     """Declare the classes, which saves MLlib a pass and keeps those that have no rows."""
     declared = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     label = F.col(LABEL) if label is None else label
-    return train.rows.select(FEATURES, label.alias(LABEL, metadata=declared))
+    return train.rows.withColumn(LABEL, label).withMetadata(LABEL, declared)
 
 
 def _classifier(model: JavaModel) -> Classifier:
@@ -71,18 +71,44 @@ def _classifier(model: JavaModel) -> Classifier:
     return Classifier([model])
 
 
+def _ridge_logistic(c: float, n_rows: int, tolerance: float) -> LogisticRegression:
+    return LogisticRegression(
+        **_CLASS_COLUMNS, regParam=1 / (c * n_rows), standardization=False, tol=tolerance
+    )
+
+
 def logistic_regression(c: float = 1.0, n_classes: int = 2, tolerance: float = 1e-4) -> Learner:
     """Minimise ``c`` times the summed log loss, plus half the sum of the squared weights."""
 
     def learn(train: TrainingSet) -> Predictor:
-        estimator = LogisticRegression(
-            **_CLASS_COLUMNS, regParam=1 / (c * train.n_rows), standardization=False, tol=tolerance
-        )
+        estimator = _ridge_logistic(c, train.n_rows, tolerance)
         return _classifier(estimator.fit(_with_classes(train.for_cheap_passes(), n_classes)))
 
     return learn
 
 
+def distilled_logistic_regression(
+    teacher: str, n_classes: int, label_share: float, c: float = 1.0, tolerance: float = 1e-4
+) -> Learner:
+    """``logistic_regression`` towards a teacher's class probabilities (Hinton et al., 2015).
+
+    ``teacher`` names an array column of the training set. A row's target is its label with the
+    ``label_share``, and that array with the rest. It enters once per class, with that weight.
+    """
+
+    def learn(train: TrainingSet) -> Predictor:
+        is_label = (F.col("_class") == F.col(LABEL)).cast("double")
+        per_class = train.for_cheap_passes().rows.select(
+            FEATURES, LABEL, F.posexplode(teacher).alias("_class", "_taught")
+        )
+        weight = label_share * is_label + (1 - label_share) * F.col("_taught")
+        weighted = replace(train, rows=per_class.withColumn("weight", weight))
+        estimator = _ridge_logistic(c, train.n_rows, tolerance).setWeightCol("weight")
+        return _classifier(estimator.fit(_with_classes(weighted, n_classes, F.col("_class"))))
+
+    return learn
+
+
 def sparse_logistic_regression(c: float = 1.0, tolerance: float = 1e-6) -> Learner:
     """Minimise ``c`` times the summed log loss, plus the sum of the absolute weights.
 
@@ -230,11 +256,3 @@ def linear_regression(alpha: float = 0.0, l1_ratio: float = 0.0) -> Learner:
         return ValuePredictor([estimator.fit(train.rows)])
 
     return learn
-
-
-def k_means(k: int, max_iterations: int = 300, seed: int = DEFAULT_SEED) -> Learner:
-    """Lloyd's algorithm from a k-means|| start, for two or more clusters."""
-    estimator = KMeans(
-        featuresCol=FEATURES, predictionCol=PREDICTION, k=k, maxIter=max_iterations, seed=seed
-    )
-    return lambda train: ValuePredictor([estimator.fit(train.for_cheap_passes().rows)])

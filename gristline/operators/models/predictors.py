@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 from typing import Any, ClassVar
 
-from pyspark.ml import Transformer, classification, clustering, regression
+from pyspark.ml import Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import argmax, dot, softmax
-from gristline.functions.columns import sigmoid
+from gristline.functions.arrays import argmax, dot, softmax, total
+from gristline.functions.columns import constant, sigmoid
 from gristline.operators.models.training import FEATURES, LABEL
 from gristline.session import map_concurrently
 
@@ -55,8 +55,7 @@ class Predictor:
         kind, names = Predictor.kinds[settings.pop("kind")], settings.pop("members")
 
         def load_member(at: int) -> Transformer:
-            modules = (classification, regression, clustering)
-            home = next(module for module in modules if hasattr(module, names[at]))
+            home = classification if hasattr(classification, names[at]) else regression
             return getattr(home, names[at]).load(f"{folder}/member-{at}")
 
         return kind(map_concurrently(spark, load_member, range(len(names))), **settings)
@@ -107,7 +106,7 @@ class Classifier(Predictor):
 
 @dataclass
 class ValuePredictor(Predictor):
-    """One model that gives a number: an estimate, or a cluster."""
+    """One regression model."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.members[0].transform(rows).withColumnRenamed(PREDICTION, "prediction")
@@ -124,11 +123,19 @@ class PositiveShare(Predictor):
 
 
 @dataclass
-class SingleCluster(Predictor):
-    """Puts every row into cluster 0. MLlib's k-means needs at least two clusters."""
+class NearestCentre(Predictor):
+    """Gives the position of the nearest of some centres, the first on ties."""
+
+    _: KW_ONLY
+    centres: list[list[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", F.lit(0))
+        def closeness(centre: Column) -> Column:
+            return -total(F.zip_with(centre, "_point", lambda own, other: (own - other) ** 2))
+
+        nearest = argmax(F.transform(constant(self.centres, "array<array<double>>"), closeness))
+        points = rows.withColumn("_point", vector_to_array(FEATURES))
+        return points.withColumn("prediction", nearest).drop("_point")
 
 
 @dataclass

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -43,7 +44,12 @@ class TrainingSet:
 
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Join numbers and arrays of numbers into one vector. A null number enters as 0."""
+    """Join numbers and arrays of numbers into one vector. A null number enters as 0.
+
+    A sole feature may also be a vector already, as those of text are.
+    """
+    if len(features) == 1 and isinstance(rows.schema[features[0]].dataType, VectorUDT):
+        return rows.withColumn(FEATURES, column(features[0]))
 
     def as_array(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, ArrayType):

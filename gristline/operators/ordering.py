@@ -2,8 +2,9 @@
 
 The order is cut into ranges of about equal size at sampled keys. The cuts are frozen into the
 plan, so a row's range is a pure function of its key and is the same in every pass and every
-retry. Each range is then handled on its own, and what must cross a cut (a count, a sum, the last
-present value) comes from a summary with at most two rows per range.
+retry. Each range is then handled by one task, and what must cross a cut (a count, a sum, the last
+present value) comes from a summary with at most two rows per range. The ranges become the result's
+partitions, so writing it gives files that are in order by name, without another sort.
 
 Groups sort ahead of the order, so a large group simply spans many ranges. The operators read
 their input several times: it must be deterministic, and is best materialised if it is costly.
@@ -28,7 +29,9 @@ MAX_RANGES = 2**16
 ROWS_PER_RANGE = 1_000_000
 # Order statistics of so few distinct values need no ranges: one range alone may hold more.
 MAX_UNRANGED_VALUES = 250_000
+_MIN_RANGES = 8
 _SAMPLES_PER_RANGE = 32
+_MIN_SAMPLES = 2_000
 
 Order = Sequence[str | Column]
 Ranks = Callable[[Column], Sequence[Column]]
@@ -39,16 +42,23 @@ def sort_key(order: Order) -> Column:
     return F.struct(*[column(part).alias(f"k{at}") for at, part in enumerate(order)])
 
 
-def with_range(rows: DataFrame, order: Order, n_rows: int | None = None) -> DataFrame:
+def _range_count(rows: DataFrame, n_rows: int, per_core: int = 1) -> int:
+    """A power of two that keeps the cores busy and the ranges small."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(per_core * cores, _MIN_RANGES, n_rows / ROWS_PER_RANGE)
+    return 2 ** math.ceil(math.log2(max(1, min(wanted, n_rows / _SAMPLES_PER_RANGE, MAX_RANGES))))
+
+
+def with_range(
+    rows: DataFrame, order: Order, n_rows: int | None = None, per_core: int = 1
+) -> DataFrame:
     """Add ``_range``, a number that never falls along the order and is equal for equal keys."""
     keyed = rows.withColumns({"_key": sort_key(order), RANGE: F.lit(0)})
     n_rows = rows.count() if n_rows is None else n_rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(4 * cores, n_rows / ROWS_PER_RANGE), n_rows / _SAMPLES_PER_RANGE, MAX_RANGES)
-    if wanted <= 1:
+    n_ranges = _range_count(rows, n_rows, per_core)
+    if n_ranges == 1:
         return keyed.drop("_key")
 
-    n_ranges = 2 ** math.ceil(math.log2(wanted))
     cuts = _sampled_cuts(keyed.select("_key"), n_rows, n_ranges)
     cuts_type = ArrayType(keyed.schema["_key"].dataType)
     step = n_ranges
@@ -63,7 +73,8 @@ def with_range(rows: DataFrame, order: Order, n_rows: int | None = None) -> Data
 
 def _sampled_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[str]:
     """The key at which each range starts, as JSON. They decide balance, never a result."""
-    sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / n_rows), seed=0)
+    n_samples = max(_SAMPLES_PER_RANGE * n_ranges, _MIN_SAMPLES)
+    sample = keys.sample(min(1.0, n_samples / n_rows), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     cuts = F.transform(
         F.sequence(F.lit(0), F.lit(n_ranges - 1)),
@@ -73,13 +84,18 @@ def _sampled_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[str]:
 
 
 def with_running_totals(
-    rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    amounts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add, under each name, the amount's sum over all earlier rows of the row's group.
 
-    The order must tell the rows of a group apart.
+    The order must tell the rows of a group apart. ``n_rows``, if known, saves counting them.
     """
-    ranged = with_range(rows, [*by, *order])
+    n_rows = rows.count() if n_rows is None else n_rows
+    ranged = with_range(rows, [*by, *order], n_rows)
     totals = ranged.groupBy(*by, RANGE).agg(
         *[F.sum(amount).alias(f"_total_{name}") for name, amount in amounts.items()]
     )
@@ -97,22 +113,27 @@ def with_running_totals(
         name: F.zeroifnull(F.sum(amount).over(inside)) + F.zeroifnull(f"_carried_{name}")
         for name, amount in amounts.items()
     }
-    joined = _with_carried(ranged, carried, by)
+    joined = _in_range_partitions(ranged, n_rows, carried, by)
     return joined.withColumns(running).select(*map(column, [*rows.columns, *amounts]))
 
 
 def with_position(
-    rows: DataFrame, order: Order, name: str = "position", by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    name: str = "position",
+    by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps. The order must tell them apart."""
-    return with_running_totals(rows, order, {name: F.lit(1)}, by)
+    return with_running_totals(rows, order, {name: F.lit(1)}, by, n_rows)
 
 
 def fill_gaps(
     rows: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each null the nearest earlier value of its series, or else the nearest later one."""
-    ranged = with_range(rows, [*by, *order])
+    n_rows = rows.count()
+    ranged = with_range(rows, [*by, *order], n_rows)
     key = sort_key(order) if len(order) > 1 else column(order[0])
     along = Window.partitionBy(*by).orderBy(RANGE)
     inside = Window.partitionBy(*by, RANGE).orderBy(*map(column, order))
@@ -141,13 +162,17 @@ def fill_gaps(
 
     is_cut = (F.count("*").over(along.rowsBetween(start, end)) > 1).alias("_is_cut")
     carried = ranged.groupBy(*by, RANGE).agg(*ends).select(*by, RANGE, is_cut, *carries)
-    joined = _with_carried(ranged, carried.where("_is_cut"), by)
+    joined = _in_range_partitions(ranged, n_rows, carried.where("_is_cut"), by)
     return joined.withColumns(filled).select(*map(column, rows.columns))
 
 
-def _with_carried(ranged: DataFrame, carried: DataFrame, by: Sequence[str]) -> DataFrame:
+def _in_range_partitions(
+    ranged: DataFrame, n_rows: int, carried: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The rows with each range in a partition of its own, joined to what is carried into it."""
+    partitioned = ranged.repartitionById(_range_count(ranged, n_rows), RANGE)
     # A cut splits at most one group, so ``carried`` never exceeds 2 * MAX_RANGES rows.
-    return null_safe_join(ranged, F.broadcast(freeze_bounded(carried)), [*by, RANGE], "left")
+    return null_safe_join(partitioned, F.broadcast(freeze_bounded(carried)), [*by, RANGE], "left")
 
 
 def _holding_a_rank(counts: DataFrame, order: Order, ranks: Ranks, by: Sequence[str]) -> DataFrame:
@@ -193,7 +218,7 @@ def values_at_ranks(
         counts, order = rows.groupBy(*named).count(), ["value"]
     else:
         if known_range is None:
-            ranged = with_range(rows.select(*named), [*by, "value"], n_rows)
+            ranged = with_range(rows.select(*named), [*by, "value"], n_rows, per_core=4)
         else:
             ranged = rows.select(*named, known_range.alias(RANGE))
         holding = _holding_a_rank(ranged.groupBy(*by, RANGE).count(), [RANGE], ranks, by)

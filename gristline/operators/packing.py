@@ -1,68 +1,22 @@
-"""Turning a corpus into token ids, and the ids into fixed-length examples for language models."""
+"""Shaping encoded documents into fixed-length examples and batches for language models.
+
+Documents come as ``tokenizing`` leaves them: a key, ``input_ids`` and their number ``n_tokens``.
+Ids are only ever moved as whole arrays, never as one row per token.
+"""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import attention_mask, pad_or_cut
-from gristline.functions.text import or_empty, space_tokens
-from gristline.operators.joins import balanced_join, fits_broadcast
-from gristline.operators.ordering import with_position, with_running_totals
-from gristline.operators.vocabulary import vocabulary_by_frequency
-from gristline.sources.storage import materialize, read_bytes
-
-PAD_ID = 0
-
-# These two bound the part of a vocabulary that is always broadcast.
-COMMON_TOKENS = 300_000
-_MAX_COMMON_TOKEN_BYTES = 32
-
-
-def token_vocabulary(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Give every ``token`` a ``token_id`` from 1 by falling count; 0 is the padding."""
-    tokens = documents.select(F.explode(space_tokens(F.col(text))).alias("token"))
-    return vocabulary_by_frequency(tokens, "token", first_id=PAD_ID + 1).toDF("token", "token_id")
-
-
-def token_lengths(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Each document's ``n_tokens``, as a narrow table that is cheap to put in order."""
-    return materialize(documents.select(key, F.size(space_tokens(F.col(text))).alias("n_tokens")))
-
-
-def _look_up(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A left join that shuffles only rare tokens, even if the vocabulary is too large to broadcast.
-
-    Ids follow frequency, so the first few hundred thousand cover nearly all of a text.
-    """
-    if fits_broadcast(vocabulary):
-        return tokens.join(F.broadcast(vocabulary), "token", "left")
-    is_short = F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES
-    is_common = (F.col("token_id") <= COMMON_TOKENS) & is_short
-    common = F.broadcast(vocabulary.where(is_common))
-    rare = materialize(tokens.join(common, "token", "left_anti"))
-    return tokens.join(common, "token").unionByName(
-        balanced_join(rare, vocabulary.where(~is_common), ["token"], "left")
-    )
-
-
-def _with_ids(tokens: DataFrame, vocabulary: DataFrame, unknown_id: int | None) -> DataFrame:
-    unknown = F.lit(unknown_id)
-    if unknown_id is None:
-        unknown = F.raise_error(F.concat(F.lit("The vocabulary lacks the token "), "token"))
-    joined = _look_up(tokens, vocabulary)
-    token_id = F.when(F.col("token").isNotNull(), F.coalesce("token_id", unknown))
-    return joined.withColumn("token_id", token_id)
+from gristline.operators.ordering import MAX_RANGES, with_position, with_running_totals
+from gristline.operators.tokenizing import PAD_ID
 
-
-def _ids_in_order(place: Column) -> Column:
-    """An aggregate of a bounded group's ids. Place and id share a long, which sorts quickly."""
-    placed = F.sort_array(F.collect_list(F.shiftleft(place.cast("bigint"), 32) + F.col("token_id")))
-    return F.transform(placed, lambda both: both.bitwiseAND(2**32 - 1).cast("int"))
+TOKENS_PER_PARTITION = 2**25
 
 
 def padded(examples: DataFrame, length: int) -> DataFrame:
@@ -76,52 +30,76 @@ def padded(examples: DataFrame, length: int) -> DataFrame:
     )
 
 
-def fixed_length_examples(
-    documents: DataFrame,
-    key: str,
-    vocabulary: DataFrame,
-    length: int,
-    unknown_id: int | None = None,
-) -> DataFrame:
-    """One example per document: the ids of its first ``length`` tokens, padded."""
-    first = F.slice(space_tokens(F.col("text")), 1, length)
-    tokens = documents.select(key, F.posexplode_outer(first).alias("at", "token"))
-    examples = _with_ids(tokens, vocabulary, unknown_id).groupBy(key)
-    return padded(examples.agg(_ids_in_order(F.col("at")).alias("input_ids")), length)
-
-
-def placed_ids(
-    documents: DataFrame,
-    keep: Sequence[str],
-    vocabulary: DataFrame,
-    unknown_id: int | None = None,
-) -> DataFrame:
-    """One row per token with its id and its ``place``, counted from the document's ``offset``."""
-    tokens = documents.select(
-        *keep, "offset", F.posexplode(space_tokens(F.col("text"))).alias("at", "token")
-    ).select(*keep, F.expr("offset + at").alias("place"), "token")
-    return _with_ids(tokens, vocabulary, unknown_id).drop("token")
+def split_into_chunks(examples: DataFrame, length: int) -> DataFrame:
+    """Cut ``input_ids`` into padded chunks numbered in ``chunk_no``, so that no token is lost."""
+    last_chunk = F.expr(f"int(greatest(size(input_ids) - 1, 0) DIV {length})")
+    numbered = examples.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
+    chunk = F.slice("input_ids", F.col("chunk_no") * length + 1, length)
+    return padded(numbered.withColumn("input_ids", chunk), length)
 
 
-def cut_blocks(ids: DataFrame, key: str, block_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Gather ``placed_ids`` into blocks, with the ``first_key`` of a document in each.
+def cut_pieces(documents: DataFrame, keep: Sequence[str], block_size: int) -> DataFrame:
+    """One row per ``block_no`` that a document reaches into, given its ``offset`` in the stream."""
+    first, last = f"offset DIV {block_size}", f"(offset + size(input_ids) - 1) DIV {block_size}"
+    blocks = F.when(F.size("input_ids") > 0, F.expr(f"sequence({first}, {last})"))
 
-    Each task joins up its own tokens first, so what is shuffled is pieces of blocks.
-    """
-    return ids.groupBy(*by, F.expr(f"place DIV {block_size}").alias("block_no")).agg(
-        F.min(key).alias("first_key"),
-        _ids_in_order(F.col("place") % block_size).alias("input_ids"),
+    def piece(block_no: Column) -> Column:
+        edge = (block_no * block_size - F.col("offset")).cast("int")
+        start = F.greatest(edge, F.lit(0))
+        ids = F.slice("input_ids", start + 1, edge + block_size - start)
+        return F.struct(block_no.alias("block_no"), ids.alias("input_ids"))
+
+    return documents.select(*keep, "offset", F.inline(F.transform(blocks, piece)))
+
+
+def join_pieces(pieces: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Gather ``cut_pieces`` into blocks, with the ``first_key`` of a document in each."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "input_ids")))
+    return pieces.groupBy(*by, "block_no").agg(
+        F.min(key).alias("first_key"), F.flatten(in_order["input_ids"]).alias("input_ids")
     )
 
 
-def pack_blocks(
-    documents: DataFrame, key: str, vocabulary: DataFrame, block_size: int
+def collate(
+    examples: DataFrame, batch: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
+    """One row per batch, in which ``order`` and each column list its examples' values in order."""
+    members = F.sort_array(F.collect_list(F.struct(order, *columns)))
+    batches = examples.groupBy(*batch).agg(members.alias("members"))
+    lists = [F.col("members")[name].alias(name) for name in (order, *columns)]
+    return batches.select(*batch, *lists)
+
+
+def pack_batches(
+    documents: DataFrame, key: str, block_size: int, batch_size: int, pad_tail: bool = False
 ) -> DataFrame:
-    """Join all documents in key order into one token stream and cut it; the last block is short."""
+    """Join all documents in key order into one token stream, and cut it into batches of blocks.
+
+    A row is one ``batch_no``, with lists of its blocks' ``block_no``, ``first_key``, ``input_ids``
+    and ``attention_mask``. The stream's last, short block is dropped unless ``pad_tail`` is set.
+    Each partition holds one stretch of the stream, so written files are in order by name.
+    """
+    lengths = documents.select(key, "n_tokens")
+    n_documents, n_tokens = lengths.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     amounts = {"offset": F.col("n_tokens")}
-    offsets = with_running_totals(token_lengths(documents, key), [key], amounts)
-    ids = placed_ids(documents.join(materialize(offsets), key), [key], vocabulary)
-    return cut_blocks(ids, key, block_size)
+    offsets = with_running_totals(lengths, [key], amounts, n_rows=n_documents).drop("n_tokens")
+
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_parts = min(max(cores, math.ceil(n_tokens / TOKENS_PER_PARTITION)), MAX_RANGES)
+    batches_per_part = n_tokens // (block_size * batch_size * n_parts) + 1
+    pieces = (
+        cut_pieces(documents.join(offsets, key), [key], block_size)
+        .withColumn("batch_no", F.expr(f"block_no DIV {batch_size}"))
+        .withColumn("_part", F.expr(f"int(batch_no DIV {batches_per_part})"))
+    )
+    if not pad_tail:
+        pieces = pieces.where(F.col("block_no") < n_tokens // block_size)
+
+    # Both aggregates below group by the partition's number, so this one shuffle serves them too.
+    batch = ["_part", "batch_no"]
+    blocks = padded(join_pieces(pieces.repartitionById(n_parts, "_part"), key, batch), block_size)
+    batches = collate(blocks, batch, "block_no", ["first_key", "input_ids", "attention_mask"])
+    return batches.sortWithinPartitions("batch_no").drop("_part")
 
 
 def deal_to_shards(
@@ -134,45 +112,3 @@ def deal_to_shards(
         "batch_no": F.expr(f"{index} DIV {n_shards * batch_size}"),
     }
     return with_position(rows, [key], "_index").withColumns(dealt).drop("_index")
-
-
-def collate(
-    examples: DataFrame, batch: Sequence[str], order: str, columns: Sequence[str]
-) -> DataFrame:
-    """One row per batch, in which each column holds its examples' values; all in order."""
-    members = F.sort_array(F.collect_list(F.struct(order, *columns)))
-    batches = examples.repartitionByRange(*batch).groupBy(*batch).agg(members.alias("members"))
-    batches = batches.sortWithinPartitions(*batch)
-    return batches.select(*batch, *[F.col("members")[name].alias(name) for name in columns])
-
-
-def subword_ids(documents: DataFrame, key: str, tokenizer_file: str) -> DataFrame:
-    """Each whole text's ``input_ids`` under a tokenizer file of the ``tokenizers`` library."""
-    spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_bytes(spark, tokenizer_file))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_buffer(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A text that spells a special token mustn't be able to act as one.
-        tokenizer.encode_special_tokens = True
-        for batch in batches:
-            encoded = tokenizer.encode_batch_fast(batch["text"].to_pylist())
-            ids = pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
-            yield pa.record_batch([batch[key], ids], names=[key, "input_ids"])
-
-    texts = documents.select(key, or_empty(F.col("text")).alias("text"))
-    return texts.mapInArrow(encode, f"{texts.select(key).schema.toDDL()}, input_ids array<int>")
-
-
-def split_into_chunks(examples: DataFrame, length: int) -> DataFrame:
-    """Cut ``input_ids`` into padded chunks numbered in ``chunk_no``, so that no token is lost."""
-    last_chunk = F.expr(f"int(greatest(size(input_ids) - 1, 0) DIV {length})")
-    numbered = examples.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
-    chunk = F.slice("input_ids", F.col("chunk_no") * length + 1, length)
-    return padded(numbered.withColumn("input_ids", chunk), length)

@@ -1,15 +1,14 @@
-"""Bag-of-words features as long tables: one row per text and term."""
+"""Counts of words and word n-grams, as long tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.text import ascii_words, ngrams, terms
 from gristline.operators.joins import balanced_join
 from gristline.operators.vocabulary import vocabulary_in_order
 from gristline.sources.storage import materialize
-from gristline.sources.tables import freeze_bounded
 
 
 def word_counts(rows: DataFrame, text: str) -> DataFrame:
@@ -18,36 +17,43 @@ def word_counts(rows: DataFrame, text: str) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def term_counts(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
-    """Replace the text by one row per ``term`` of up to ``longest`` words, with its count ``tf``.
+def term_occurrences(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
+    """Replace the text by one row per occurrence of a ``term`` of up to ``longest`` words.
 
-    The other columns, which must identify a text, are kept.
+    Each word is zipped with those after it. Unlike a lambda, that runs as generated code.
     """
     kept = [name for name in rows.columns if name != text]
-    found = ngrams(terms(F.col(text)), longest)
-    occurrences = rows.select(*kept, F.explode(found).alias("term"))
-    return occurrences.groupBy(*kept, "term").agg(F.count("*").alias("tf"))
+    split = rows.select(*kept, terms(F.col(text)).alias("_words"))
+    names = [f"_word_{at}" for at in range(longest)]
+    shifted = [F.slice("_words", at + 1, F.size("_words")) for at in range(longest)]
+    runs = split.select(*kept, F.inline(F.arrays_zip(*shifted)).alias(*names))
+    joined = [F.expr(" || ' ' || ".join(names[:n])) for n in range(1, longest + 1)]
+    return runs.select(*kept, F.explode(F.array(*joined)).alias("term")).where("term IS NOT NULL")
 
 
-def ngram_counts(rows: DataFrame, text: str, longest: int, is_train: Column) -> DataFrame:
-    """``term_counts`` of the terms that occur in training rows, each with its ``term_id``."""
-    counts = materialize(term_counts(rows, text, longest))
-    vocabulary = vocabulary_in_order(counts.where(is_train), "term").toDF("term", "term_id")
-    return balanced_join(counts, vocabulary, ["term"])
+def term_usage(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
+    """Per ``term``, its ``total`` occurrences and the number ``df`` of texts that hold it.
 
+    A text lists its distinct terms after all its terms. So both are plain counts by term, which
+    each task adds up before the shuffle.
+    """
+    split = rows.select(ngrams(terms(F.col(text)), longest).alias("terms"))
+    listed = split.select(
+        F.size("terms").alias("n_terms"), F.concat("terms", F.array_distinct("terms")).alias("both")
+    )
+    entries = listed.select("n_terms", F.posexplode_outer("both").alias("at", "term"))
+    usage = entries.groupBy("term").agg(
+        F.expr("count_if(at < n_terms) AS total"), F.expr("count_if(at >= n_terms) AS df")
+    )
+    return usage.where("total > 0")
 
-def fit_idf(counts: DataFrame, n_texts: int, max_terms: int) -> DataFrame:
-    """From ``term_counts``: the commonest terms with their ``df`` and smoothed ``idf``."""
-    usage = counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count("*").alias("df"))
-    commonest = usage.orderBy(F.desc("total"), "term").limit(max_terms)
-    idf = F.log((1 + n_texts) / (1 + F.col("df"))) + 1
-    return freeze_bounded(commonest.select("term", "df", idf.alias("idf")))
 
+def ngram_counts(rows: DataFrame, text: str, longest: int, is_train: Column) -> DataFrame:
+    """Per text and ``term`` that occurs in training rows, its count ``tf`` and its ``term_id``.
 
-def tfidf_weights(counts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """The ``weight`` of each vocabulary term in each text, scaled so that a text has length 1."""
-    weight = F.col("tf") * F.col("idf")
-    # A text has at most one row per vocabulary term, which bounds the window.
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    weighted = balanced_join(counts, vocabulary, ["term"])
-    return weighted.select(key, "term", "tf", "df", (weight / length).alias("weight"))
+    The other columns, which must identify a text, are kept.
+    """
+    occurrences = term_occurrences(rows, text, longest)
+    counts = materialize(occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("tf")))
+    vocabulary = vocabulary_in_order(counts.where(is_train), "term").toDF("term", "term_id")
+    return balanced_join(counts, vocabulary, ["term"])

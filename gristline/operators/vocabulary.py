@@ -14,25 +14,32 @@ from gristline.sources.tables import freeze_bounded
 SMALL_VOCABULARY = 10_000
 
 
-def vocabulary_by_frequency(
-    rows: DataFrame, name: str, top_k: int | None = None, first_id: int = 0
-) -> DataFrame:
-    """Give a column's non-null values an ``id`` by falling count, ties in descending order."""
-    value = column(name)
-    counts = rows.where(value.isNotNull()).groupBy(value).count()
-    size = top_k
-    if size is None or size > SMALL_VOCABULARY:
-        counts = materialize(counts)
-        size = counts.count()
+def number_by_frequency(counts: DataFrame, name: str, first_id: int = 0) -> DataFrame:
+    """Give distinct values an ``id`` by their falling ``count``, ties in descending order."""
+    counts = materialize(counts)
+    size = counts.count()
     if size <= SMALL_VOCABULARY:
-        ranked = top_rows(counts, [F.desc("count"), value.desc()], size)
-        number = F.col("place") - 1 + first_id
-        return freeze_bounded(ranked.select(value, number.cast("int").alias("id")))
+        return _number_commonest(counts, name, size, first_id)
+    ranked = with_position(counts, ["count", name], n_rows=size)
+    number = first_id + size - 1 - F.col("position")
+    return ranked.select(column(name), number.cast("int").alias("id"))
+
+
+def _number_commonest(counts: DataFrame, name: str, size: int, first_id: int = 0) -> DataFrame:
+    ranked = top_rows(counts, [F.desc("count"), column(name).desc()], size)
+    number = first_id + F.col("place") - 1
+    return freeze_bounded(ranked.select(column(name), number.cast("int").alias("id")))
+
 
-    ranked = with_position(counts, ["count", value])
-    number = size - 1 - F.col("position")
-    kept = ranked.where(number < (top_k or size))
-    return materialize(kept.select(value, (number + first_id).cast("int").alias("id")))
+def vocabulary_by_frequency(rows: DataFrame, name: str, top_k: int | None = None) -> DataFrame:
+    """``number_by_frequency`` for a column's non-null values, all or the ``top_k``."""
+    counts = rows.where(column(name).isNotNull()).groupBy(column(name)).count()
+    if top_k is not None and top_k <= SMALL_VOCABULARY:
+        return _number_commonest(counts, name, top_k)
+    numbered = number_by_frequency(counts, name)
+    if numbered.isLocal():
+        return numbered
+    return materialize(numbered if top_k is None else numbered.where(F.col("id") < top_k))
 
 
 def vocabulary_in_order(rows: DataFrame, name: str) -> DataFrame:
@@ -43,4 +50,4 @@ def vocabulary_in_order(rows: DataFrame, name: str) -> DataFrame:
     if size <= SMALL_VOCABULARY:
         ranked = top_rows(values, [value], size)
         return freeze_bounded(ranked.select(value, F.expr("place - 1L").alias("id")))
-    return materialize(with_position(values, [value], "id"))
+    return materialize(with_position(values, [value], "id", n_rows=size))

@@ -22,6 +22,16 @@ EDIT_CHANCES = {
 }
 
 
+def edited_copies(
+    comments: DataFrame, lexicon: DataFrame, n_copies: int, n_edits: int, seed: int
+) -> DataFrame:
+    """Each comment and its copies. A copy is only ``kept`` if some edit has changed it."""
+    labelled = comments.select(KEY, "text", "label")
+    copies = TextEditor(lexicon, seed).augment(labelled, KEY, EDIT_CHANCES, n_copies, n_edits)
+    kept = (F.col("copy_no") == 0) | (F.size("edits") > 0)
+    return copies.select(KEY, "copy_no", "edits", "text", kept.alias("kept"), "label")
+
+
 @job
 def comment_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
@@ -44,10 +54,7 @@ def augment_comments(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write a training set enlarged by copies that a random sequence of edits has changed."""
-    comments = load_comments(spark, data_dir).select(KEY, "text", "label")
-    editor = TextEditor(load_lexicon(spark, data_dir), seed)
-    copies = editor.augment(comments, KEY, EDIT_CHANCES, n_copies, n_edits)
-    kept = (F.col("copy_no") == 0) | (F.size("edits") > 0)
-    copies = copies.select(KEY, "copy_no", "edits", "text", kept.alias("kept"), "label")
+    comments, lexicon = load_comments(spark, data_dir), load_lexicon(spark, data_dir)
+    copies = edited_copies(comments, lexicon, n_copies, n_edits, seed)
     store(copies.where("kept").drop("kept"), f"{output_folder(spark, output_dir)}/training_set")
     return copies

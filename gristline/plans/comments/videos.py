@@ -46,6 +46,11 @@ def with_videos(comments: DataFrame) -> DataFrame:
     return numbered.withColumn("held_out", F.col("video") % HELD_OUT_EVERY == 0)
 
 
+def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that have a hand label, with their videos."""
+    return with_videos(load_comments(spark, data_dir)).where(hand_label().isNotNull())
+
+
 @job
 def comment_files_load(
     spark: SparkSession,

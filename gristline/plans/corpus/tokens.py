@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.operators import packing
+from gristline.operators import packing, tokenizing
 from gristline.plans import job
 from gristline.sources.storage import materialize, output_folder, store
 from gristline.sources.tables import load_table, spread
@@ -27,10 +27,25 @@ def token_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Number every distinct token of the corpus by falling count, and save it as ``vocabulary``."""
-    vocabulary = packing.token_vocabulary(_documents(spark, data_dir))
+    vocabulary = tokenizing.token_vocabulary(_documents(spark, data_dir))
     return store(vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
 
 
+def _encoded(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    tokenizer_file: str | None,
+    length: int | None = None,
+) -> DataFrame:
+    """The corpus in subword ids, or without a tokenizer in those of its own saved vocabulary."""
+    documents = _documents(spark, data_dir)
+    if tokenizer_file:
+        return materialize(tokenizing.encode_subwords(documents, KEY, tokenizer_file))
+    encoder = tokenizing.WordEncoder(token_vocabulary(spark, data_dir, output))
+    return encoder.encode(documents, KEY, length)
+
+
 @job
 def tokenize_pad_shards(
     spark: SparkSession,
@@ -39,20 +54,20 @@ def tokenize_pad_shards(
     n_shards: int = N_SHARDS,
     batch_size: int = BATCH_SIZE,
     length: int = BLOCK_SIZE,
+    tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Make one fixed-length, labelled example per document, and deal them to ordered shards."""
+    """Make one fixed-length, labelled example per document, and deal them to ordered shards.
+
+    Tokens are words, or the subwords of a ``tokenizer.json`` file.
+    """
     output = output_folder(spark, output_dir)
-    vocabulary = token_vocabulary(spark, data_dir, output)
-    examples = packing.fixed_length_examples(_documents(spark, data_dir), KEY, vocabulary, length)
-    keys = load_table(spark, data_dir, "documents").select(KEY)
-    labels = load_table(spark, data_dir, "labels").select(KEY, F.col("quality").alias("label"))
-    dealt = packing.deal_to_shards(keys, KEY, n_shards, batch_size).join(labels, KEY, "left")
-    examples = materialize(
-        examples.join(dealt, KEY).select(
-            KEY, "shard", "batch_no", "input_ids", "attention_mask", F.col("label").cast("int")
-        )
+    encoded = _encoded(spark, data_dir, output, tokenizer_file, length)
+    labels = load_table(spark, data_dir, "labels").selectExpr(KEY, "int(quality) AS label")
+    dealt = packing.deal_to_shards(encoded.join(labels, KEY, "left"), KEY, n_shards, batch_size)
+    examples = packing.padded(dealt, length).select(
+        KEY, "shard", "batch_no", "input_ids", "attention_mask", "label"
     )
-    return store(examples.orderBy("shard", KEY), f"{output}/shards", partition_by=["shard"])
+    return store(examples.sortWithinPartitions("shard", KEY), f"{output}/shards", ["shard"])
 
 
 @job
@@ -62,23 +77,24 @@ def pack_token_batches(
     output_dir: str | None = None,
     block_size: int = BLOCK_SIZE,
     batch_size: int = BATCH_SIZE,
+    tokenizer_file: str | None = None,
+    pad_tail: bool = False,
 ) -> DataFrame:
-    """Join the corpus into one token stream, cut it into full blocks and write them in batches."""
+    """Join the corpus into one token stream, cut it into full blocks and write them in batches.
+
+    Tokens are words, or the subwords of a ``tokenizer.json`` file. With ``pad_tail`` the last,
+    short block is padded instead of dropped.
+    """
     output = output_folder(spark, output_dir)
-    vocabulary = token_vocabulary(spark, data_dir, output)
-    packed = packing.pack_blocks(_documents(spark, data_dir), KEY, vocabulary, block_size)
-    blocks = materialize(packed).where(F.size("input_ids") == block_size).select(
-        "block_no",
-        F.expr(f"block_no DIV {batch_size}").alias("batch_no"),
-        F.col("first_key").alias("first_doc_id"),
-        "input_ids",
-        # Causal language models shift their labels by themselves.
-        F.col("input_ids").alias("labels"),
+    encoded = _encoded(spark, data_dir, output, tokenizer_file)
+    batches = packing.pack_batches(encoded, KEY, block_size, batch_size, pad_tail)
+    # Causal language models shift their labels by themselves.
+    labels = F.col("input_ids").alias("labels")
+    named = batches.withColumnRenamed("first_key", "first_doc_id").select("*", labels)
+    blocks = store(named, f"{output}/batches").select(
+        "batch_no", F.inline(F.arrays_zip("block_no", "first_doc_id", "input_ids"))
     )
-    tensors = ["input_ids", "attention_mask", "labels"]
-    batches = packing.collate(packing.padded(blocks, block_size), ["batch_no"], "block_no", tensors)
-    store(batches, f"{output}/batches")
-    return blocks
+    return blocks.select("block_no", "batch_no", "first_doc_id", "input_ids", labels)
 
 
 @job
@@ -99,8 +115,8 @@ def stream_pack_tokens(
     that the vocabulary lacks is an error, unless an ``unknown_id`` is given.
     """
     folder = f"{output_folder(spark, output_dir)}/packed"
-    vocabulary = spark.read.parquet(vocabulary_path)
-    packer = StreamPacker(folder, vocabulary, KEY, n_shards, block_size, unknown_id)
+    encoder = tokenizing.WordEncoder(spark.read.parquet(vocabulary_path), unknown_id)
+    packer = StreamPacker(folder, encoder, KEY, n_shards, block_size)
     documents = follow_folder(spark, landing_dir, f"{KEY} bigint, text string", files_per_batch)
     drain(documents, f"{folder}/checkpoint", packer.pack)
     return packer.blocks(spark, ended)
@@ -114,8 +130,7 @@ def subword_tokenize(
 
     With a ``length``, each document is cut into padded chunks of that many ids.
     """
-    examples = packing.subword_ids(_documents(spark, data_dir), KEY, tokenizer_file)
-    examples = examples.withColumn("n_tokens", F.size("input_ids"))
+    examples = tokenizing.encode_subwords(_documents(spark, data_dir), KEY, tokenizer_file)
     if length:
         return packing.split_into_chunks(examples, length)
     return examples.withColumn("attention_mask", F.array_repeat(F.lit(1), F.col("n_tokens")))

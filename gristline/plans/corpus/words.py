@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.operators.terms import fit_idf, term_counts, tfidf_weights, word_counts
+from gristline.operators.features import Recipe, TfIdf
+from gristline.operators.terms import word_counts
 from gristline.plans import job
 from gristline.sources.delimited import write_lines
 from gristline.sources.storage import materialize, output_folder
@@ -24,6 +25,6 @@ def word_count(spark: SparkSession, pattern: str, output_dir: str | None = None)
 @job
 def tfidf(spark: SparkSession, data_dir: str, max_terms: int = 5_000) -> DataFrame:
     """Weight each document's terms by TF-IDF, over the commonest terms of the corpus."""
-    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    counts = materialize(term_counts(spread(documents, "doc_id"), "text"))
-    return tfidf_weights(counts, "doc_id", fit_idf(counts, documents.count(), max_terms))
+    documents = spread(load_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    (weighting,) = Recipe(TfIdf(["text"], max_terms=max_terms)).fit(documents).steps
+    return weighting.term_weights(documents, "doc_id", "text")

@@ -13,7 +13,7 @@ from gristline.operators import splits
 from gristline.operators.augmentation import jitter, normal_noise, stepped_noise
 from gristline.operators.cleaning import null_missing
 from gristline.operators.features import NullMissing, Recipe, YeoJohnson
-from gristline.operators.ordering import with_position
+from gristline.operators.ordering import top_rows, with_position
 from gristline.plans import job
 from gristline.plans.loans.applications import (
     CATEGORIES,
@@ -85,16 +85,17 @@ def loans_sorted_export(
     """Export all loans as JSON lines from the largest amount down, with the first and last five."""
     output = output_folder(spark, output_dir)
     loans, amount = null_missing(load_loans(spark, data_dir), ["loan_amnt"]), F.col("loan_amnt")
-    placed = with_position(loans, [amount.isNull(), -amount, KEY], "place")
-    placed = materialize(placed.withColumn("place", F.col("place") + 1))
+    n_loans, order, place = loans.count(), [amount.isNull(), -amount, F.col(KEY)], F.col("place")
+    placed = with_position(loans, order, "place", n_rows=n_loans).withColumn("place", place + 1)
+    from_the_end = top_rows(loans, [part.desc() for part in order], PREVIEW_ROWS)
     exports = {
         "sorted_loans": placed,
-        "first_loans": placed.where(F.col("place") <= PREVIEW_ROWS),
-        "last_loans": placed.where(F.col("place") > placed.count() - PREVIEW_ROWS),
+        "first_loans": top_rows(loans, order, PREVIEW_ROWS),
+        "last_loans": from_the_end.withColumn("place", n_loans + 1 - place.cast("bigint")),
     }
 
     def export(name: str) -> None:
-        exports[name].orderBy("place").write.mode("overwrite").json(f"{output}/{name}")
+        exports[name].sortWithinPartitions(place).write.mode("overwrite").json(f"{output}/{name}")
 
     map_concurrently(spark, export, exports)
     return placed.select(KEY, "place", "loan_amnt")

@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import argmax, is_finite_vector, kl_divergence, softmax
+from gristline.functions.arrays import argmax, is_finite_vector
 from gristline.functions.columns import constant
 from gristline.operators import metrics
 from gristline.operators.cleaning import drop_incomplete, stack
@@ -24,7 +24,7 @@ from gristline.plans.loans.applications import (
 )
 from gristline.plans.scoring.requests import load_requests, once_each, with_loan
 from gristline.session import map_concurrently
-from gristline.sources.storage import output_folder, store, write_report
+from gristline.sources.storage import output_folder
 from gristline.sources.tables import collect_bounded, local_table
 
 BY_VERSION = ["model_version"]
@@ -108,23 +108,3 @@ def calibrate_scores(
     found = collect_bounded(counts.select(*BY_VERSION).distinct(), MAX_MODEL_VERSIONS, "versions")
     calibrated = map_concurrently(spark, calibrate, [row.model_version for row in found])
     return stack([local_table(spark, [], _CALIBRATED_SCHEMA), *calibrated])
-
-
-@job
-def soft_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, temperature: float = 5.0
-) -> DataFrame:
-    """Soften the teacher's logits into training targets, and measure the student's divergence."""
-    output = output_folder(spark, output_dir)
-    teacher, student = F.col("teacher_logits"), F.col("student_logits")
-    usable = is_finite_vector(teacher, len(GRADES)) & is_finite_vector(student, len(GRADES))
-    requests = load_requests(spark, data_dir).where(usable)
-    softened = once_each(requests, "teacher_logits", "student_logits").withColumn(
-        "soft_targets", softmax(teacher, temperature)
-    )
-    divergence = kl_divergence(F.col("soft_targets"), softmax(student, temperature))
-    targets = softened.select("request_id", "soft_targets", divergence.alias("divergence"))
-    targets = store(targets, f"{output}/soft_targets")
-    summary = targets.agg(F.avg("divergence").alias("mean_divergence"))
-    write_report(summary, f"{output}/metrics.json")
-    return targets

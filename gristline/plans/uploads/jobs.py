@@ -23,7 +23,7 @@ from gristline.sources.json_records import (
     rejected,
 )
 from gristline.sources.storage import materialize, output_folder
-from gristline.sources.tables import load_table, local_table, read_or_empty, spread
+from gristline.sources.tables import load_table, local_table, read_or_empty
 from gristline.sources.warehouse import Warehouse
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
 from gristline.streaming.sinks import SeenIds, append_batch
@@ -59,8 +59,7 @@ def load_new_files(uploads: DataFrame, table: TableDeclaration, warehouse: Wareh
 
     Each of the two takes only uploads that it doesn't hold yet, so the load can be run again.
     """
-    files = uploads.where(table.selects(F.col("file_name"))).select("upload_id", "content")
-    records = materialize(parse_records(spread(files.distinct(), "upload_id"), table))
+    records = materialize(parse_records(uploads.where(table.selects(F.col("file_name"))), table))
 
     def append_new(name: str, rows: DataFrame) -> DataFrame:
         loaded = warehouse.table(name, rows.schema)
@@ -90,7 +89,7 @@ def json_ingest_on_arrival(
     seen = SeenIds(f"{output}/uploads_seen", "upload_id")
 
     def ingest(announced: DataFrame, batch_id: int) -> None:
-        uploads = spread(seen.first_deliveries(announced, batch_id), "upload_id")
+        uploads = seen.first_deliveries(announced, batch_id)
         for table in tables:
             records = materialize(parse_records(uploads.where(table.selects(name)), table))
             append_batch(accepted(records), f"{output}/{table.name}", batch_id)

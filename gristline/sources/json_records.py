@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gristline.functions.variants import strictly_typed
 from gristline.sources.storage import read_document
+from gristline.sources.tables import spread
 
 UPLOAD_SCHEMA = "upload_id bigint, file_name string, content string"
 RECORD_KEY = ("upload_id", "record_no")
@@ -69,6 +70,9 @@ def parse_records(files: DataFrame, table: TableDeclaration) -> DataFrame:
 
     ``record_no`` counts lines or array elements from 1, and is 0 for an array file that is
     rejected whole. A rejected record has its text in ``rejected_text`` and no ``record``.
+
+    Copies of a file count once. Files are cut into records before these are shuffled and parsed,
+    so that all tasks share the work on a very large one.
     """
     schema = StructType.fromDDL(table.schema)
     if table.layout is Layout.OUTER_ARRAY:
@@ -95,9 +99,10 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     lines = files.select("upload_id", F.posexplode(F.split("content", "\r?\n")).alias("at", "text"))
-    return lines.where(F.col("text").rlike(r"\P{IsWhite_Space}")).select(
+    numbered = lines.where(F.col("text").rlike(r"\P{IsWhite_Space}")).select(
         "upload_id", (F.col("at") + 1).cast("bigint").alias("record_no"), "text"
     )
+    return spread(numbered.distinct(), *RECORD_KEY)
 
 
 def _followed_by_mark(text: str) -> Column:
@@ -112,7 +117,8 @@ def _with_sole_value(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _array_elements(files: DataFrame) -> DataFrame:
-    arrays = _with_sole_value(files, "content").withColumn(
+    once_each = files.select("upload_id", "content").distinct()
+    arrays = _with_sole_value(once_each, "content").withColumn(
         "elements", F.col("json").try_cast("array<variant>")
     )
     exploded = arrays.select(
@@ -121,11 +127,9 @@ def _array_elements(files: DataFrame) -> DataFrame:
         F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("at", "json"),
     )
     record_no = F.when(F.col("bad_file").isNull(), F.col("at") + 1).otherwise(0)
-    return exploded.select(
-        "upload_id",
-        record_no.cast("bigint").alias("record_no"),
-        F.coalesce("bad_file", F.to_json("json"), F.lit("null")).alias("text"),
-        "json",
+    numbered = exploded.withColumn("record_no", record_no.cast("bigint"))
+    return spread(numbered.repartition(*RECORD_KEY), *RECORD_KEY).select(
+        *RECORD_KEY, F.coalesce("bad_file", F.to_json("json"), F.lit("null")).alias("text"), "json"
     )
 
 

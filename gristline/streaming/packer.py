@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from gristline.functions.columns import constant
 from gristline.operators.cleaning import stack
 from gristline.operators.ordering import with_running_totals
-from gristline.operators.packing import (
-    cut_blocks,
-    deal_to_shards,
-    padded,
-    placed_ids,
-    token_lengths,
-)
+from gristline.operators.packing import cut_pieces, deal_to_shards, join_pieces, padded
+from gristline.operators.tokenizing import WordEncoder
 from gristline.sources.storage import exists, materialize, read_document, store, write_document
 from gristline.sources.tables import read_or_empty
 
@@ -43,32 +38,31 @@ class StreamPacker:
     """
 
     folder: str
-    vocabulary: DataFrame
+    encoder: WordEncoder
     key: str = "doc_id"
     n_shards: int = 4
     block_size: int = 128
-    unknown_id: int | None = None
 
     def pack(self, documents: DataFrame, batch_id: int) -> None:
         """Pack one micro-batch. It starts from the batch before, so a retry writes the same."""
         spark, key = documents.sparkSession, self.key
         before = self._progress(spark, str(batch_id - 1))
-        lengths = token_lengths(documents, key)
+        encoded = self.encoder.encode(documents, key)
+        lengths = encoded.select(key, "n_tokens")
         dealt = materialize(
             deal_to_shards(lengths, key, self.n_shards, first_index=before.n_documents)
         )
         after = self._advance(before, dealt, batch_id)
 
-        offsets = with_running_totals(dealt, [key], {"offset": F.col("n_tokens")}, by=["shard"])
+        n_arrived, amounts = after.n_documents - before.n_documents, {"offset": F.col("n_tokens")}
+        offsets = with_running_totals(dealt, [key], amounts, ["shard"], n_arrived)
         earlier_tokens = constant(before.shard_tokens, "array<bigint>")[F.col("shard")]
         offsets = offsets.select(key, "shard", (F.col("offset") + earlier_tokens).alias("offset"))
-        placed = documents.join(materialize(offsets), key)
-        arrived = placed_ids(placed, [key, "shard"], self.vocabulary, self.unknown_id)
-        carried = self._leftover(spark, before).select(
-            "shard", "block_no", F.posexplode("input_ids").alias("at", "token_id")
-        ).selectExpr("shard", f"block_no * {self.block_size} + at AS place", "token_id")
-
-        blocks = cut_blocks(stack([arrived, carried]), key, self.block_size, by=["shard"])
+        carried = self._leftover(spark, before).selectExpr(
+            "shard", f"block_no * {self.block_size} AS offset", "input_ids"
+        )
+        placed = stack([encoded.join(offsets, key), carried])
+        blocks = join_pieces(cut_pieces(placed, [key, "shard"], self.block_size), key, ["shard"])
         fill = F.when(F.size("input_ids") == self.block_size, "full").otherwise("open")
         blocks = blocks.drop("first_key").withColumn("fill", fill)
         store(blocks, f"{self.folder}/blocks/delivery={batch_id}", partition_by=["fill"])

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from gristline.operators import features as steps
 from gristline.operators import vocabulary
@@ -72,6 +73,29 @@ def test_a_saved_recipe_transforms_alike(spark, table, out):
     assert_same_rows(Recipe.load(spark, out).apply(rows), fitted.apply(rows))
 
 
+def dense_vectors(recipe, rows):
+    vectors = recipe.apply(rows).withColumn("text", vector_to_array("text"))
+    return np.array(values(vectors, "text", "id"))
+
+
+def test_saved_tfidf_weights_know_only_the_commonest_training_terms(spark, table, out):
+    train = table("text string", [("aa aa AA bb cc",), ("bb zz",), (None,)])
+    others = table("id int, text string", list(enumerate(["bb aa bb cc new", "zz", None])))
+    Recipe(steps.TfIdf(["text"], max_terms=2)).fit(train).save(spark, out)
+    weights = np.array([1 * (math.log(4 / 2) + 1), 2 * (math.log(4 / 3) + 1)])
+    expected = [weights / np.linalg.norm(weights), [0, 0], [0, 0]]
+    np.testing.assert_allclose(dense_vectors(Recipe.load(spark, out), others), expected)
+
+
+def test_a_large_vocabulary_is_hashed_and_loses_no_term(table, monkeypatch):
+    rows = table("id int, text string", [(0, "aa bb aa"), (1, None)])
+    recipe = Recipe(steps.TermCounts(["text"], longest=2))
+    assert dense_vectors(recipe.fit(rows), rows).tolist() == [[2, 1, 1, 1], [0] * 4]
+    monkeypatch.setattr("gristline.operators.features.text.MAX_NAMED_TERMS", 2)
+    hashed = dense_vectors(recipe.fit(rows), rows)
+    assert hashed.shape == (2, 2**18) and hashed.sum(axis=1).tolist() == [5, 0]
+
+
 @pytest.mark.parametrize("top_k", [None, 120])
 def test_large_vocabularies_are_numbered_like_small_ones(table, monkeypatch, top_k):
     generator = random.Random(3)

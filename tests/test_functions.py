@@ -77,7 +77,8 @@ def test_tokenisers_differ_on_unicode(check):
     sample = "Ça va_2, l'Été​!"
     check(text.ascii_words, {sample: ["a", "va", "l'", "t"], None: []})
     check(text.letter_tokens, {sample: ["Ça", "va", "l", "Été"]})
-    check(text.space_tokens, {sample: ["Ça", "va_2,", "l'Été​!"], "a\x1fb\x85": ["a\x1fb"]})
+    check(lambda x: text.has_words(x, 3), {sample: True, " a\x1fb\x85c ": False, None: False})
+    check(lambda x: text.has_words(x, 4), {sample: False})
     check(text.terms, {sample: ["ça", "va_2", "été"], "\U00010428 ab": ["ab"]})
     check(text.unpunctuated_words, {sample: ["ça va", "2", "l'été​"]})
     check(lambda x: text.ngrams(text.terms(x), 3), {"aa bb": ["aa", "bb", "aa bb"], None: []})

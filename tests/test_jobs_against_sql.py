@@ -68,7 +68,7 @@ def test_job_matches_its_sql(spark, small_dir, job):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql_on_damaged_tables_as_if_large(spark, damaged_dir, job, monkeypatch):
     monkeypatch.setattr("gristline.operators.ordering.MAX_UNRANGED_VALUES", 0)
-    monkeypatch.setattr("gristline.operators.packing.COMMON_TOKENS", 500)
+    monkeypatch.setattr("gristline.operators.tokenizing.COMMON_TOKENS", 500)
     expected = sql_rows(sql_of(job), damaged_dir)
     assert expected
     with settings(spark, NO_BROADCASTS):

@@ -5,9 +5,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gristline.plans.uploads import jobs
-from gristline.sources.json_records import UPLOAD_SCHEMA
+from gristline.sources.json_records import UPLOAD_SCHEMA, Layout, accepted, parse_records
 from tests.support import assert_same_rows, read_table, records, values, write_table
 
 PERSON = {"id": int, "first_name": str, "last_name": str, "dob": date}
@@ -161,6 +162,16 @@ def test_each_layout_loads_into_its_table_once(spark, uploads, tmp_path, out):
     )
 
 
+@pytest.mark.parametrize("declared", jobs.DEFAULT_TABLES[:2], ids=lambda each: each.layout)
+def test_one_large_file_is_parsed_by_several_tasks(table, declared):
+    people = [json.dumps({"id": at}) for at in range(500)]
+    is_array = declared.layout is Layout.OUTER_ARRAY
+    content = f"[{','.join(people)}]" if is_array else "\n".join(people)
+    loaded = accepted(parse_records(table(UPLOAD_SCHEMA, [(1, "", content)] * 2), declared))
+    assert values(loaded, "id", "record_no") == list(range(500))
+    assert len(set(values(loaded.withColumn("task", F.spark_partition_id()), "task", "id"))) > 1
+
+
 def test_addresses_are_flattened_as_text(spark, uploads, tmp_path):
     expected = []
     for upload_id, line_no, record in objects_of(uploads, 6):

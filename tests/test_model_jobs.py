@@ -6,10 +6,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from gristline.operators.models.model import Model
 from gristline.plans.comments import classifiers as spam
+from gristline.plans.comments import experiments
 from gristline.plans.energy.jobs import clean_readings, energy_forest_train
 from gristline.plans.loans import classifiers, retraining, selection, tuning
 from gristline.plans.loans.applications import LOAN_SCHEMA, load_loans
+from gristline.plans.scoring.distillation import distill_student
 from gristline.plans.taxi.regression import elastic_net_fit, fare_model_comparison
 from gristline.sources.delimited import write_csv
 from gristline.sources.storage import read_document
@@ -196,8 +199,42 @@ def test_slices_are_parts_of_the_overall_counts(spark, data_dir):
     assert result.f1["overall"] >= 0.75
 
 
-def test_tfidf_classifier_fits_the_hand_labels(spark, data_dir):
-    result = spam.text_classifier_score(spark, data_dir).toPandas()
+def test_tfidf_classifier_fits_the_hand_labels_and_is_saved(spark, data_dir, out):
+    result = spam.text_classifier_score(spark, data_dir, out).toPandas().sort_values("comment_id")
     assert result.confidence.between(50, 100).all()
     judged = result.merge(read_table(data_dir, "video_comments")).query("used_for_training")
     assert (judged.prediction == judged.label).mean() >= 0.85
+    saved = Model.load(spark, f"{out}/model")
+    rescored = saved.score(load_table(spark, data_dir, "video_comments"))
+    assert values(rescored, "prediction", "comment_id") == result.prediction.tolist()
+
+
+def test_augmentation_enlarges_only_the_training_set(spark, data_dir):
+    augmented, original = sorted(experiments.augmentation_gain(spark, data_dir).collect())
+    n_labelled = read_table(data_dir, "video_comments").label.isin([0, 1]).sum()
+    assert original.n_train + original.n_test == n_labelled and augmented.n_test == original.n_test
+    assert original.n_train < augmented.n_train <= 3 * original.n_train
+    assert min(original.accuracy, augmented.accuracy) >= 0.85
+
+
+def test_slice_weights_learn_a_word_that_means_the_opposite_in_one_slice(spark, tmp_path):
+    # The comments are made up for the test.
+    labels = {"free": 1, "nice": 0, "plz free": 0, "plz nice": 1}
+    comments = [
+        {"comment_id": at, "file_name": f"video{at % 5}", "text": text, "label": labels[text]}
+        for at, text in enumerate([*labels, "free", "nice"] * 50)
+    ]
+    schema = "comment_id bigint, file_name string, text string, label int"
+    write_table(tmp_path / "video_comments.parquet", comments, schema)
+    lexicon_schema = "word string, pos string, polarity double, subjectivity double"
+    write_table(tmp_path / "word_lexicon.parquet", [], lexicon_schema)
+    scores = experiments.slice_aware_scores(spark, str(tmp_path))
+    assert values(scores.where("slice_name = 'keyword_please'"), "f1", "model") == [0, 1]
+
+
+def test_students_and_teacher_are_measured_on_the_same_loans(spark, data_dir, out):
+    result = distill_student(spark, data_dir, out).toPandas().set_index("model")
+    assert len(result) == 3 and result.n_test.nunique() == 1
+    assert result.agreement["teacher"] == 1 and result.accuracy.min() >= 0.6
+    student = Model.load(spark, f"{out}/student_distilled")
+    assert len(student.score(load_loans(spark, data_dir)).first().probabilities) == 7

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from gristline.operators import metrics
 from gristline.operators.features import Recipe, Standardize
-from gristline.operators.models import learners, search
+from gristline.operators.models import clustering, learners, search
 from gristline.operators.models.boosting import BoostedTrees
 from gristline.operators.models.calibration import Calibration
 from gristline.operators.models.model import Model
 from gristline.operators.models.predictors import positive_probability
+from gristline.operators.models.training import training_set, with_feature_vector
 from gristline.operators.models.versions import ModelVersions
 from gristline.plans.scoring.evaluation import calibrate_scores
 from gristline.plans.scoring.requests import frozen_model
@@ -54,6 +55,17 @@ def test_l1_penalty_is_scaled_as_c_says_and_zeroes_noise(planted):
     assert (pull.a, pull.b) == pytest.approx((1, -1), abs=1e-3) and abs(pull.noise) < 1
 
 
+def test_a_distilled_model_is_pulled_towards_the_blend_of_label_and_teacher(planted):
+    rows, frame = planted
+    taught = with_feature_vector(rows, NAMES).selectExpr("*", "array(1 - chance, chance) AS soft")
+    learner = learners.distilled_logistic_regression("soft", 2, 0.25, c=0.05, tolerance=1e-9)
+    with training_set(taught, "id", "y", ["soft"]) as train:
+        student = learner(train)
+    estimates = np.array(values(student.predict(taught), "probabilities", "id"))[:, 1]
+    pull = 0.05 * frame[NAMES].T @ (0.25 * frame.y + 0.75 * frame.chance - estimates)
+    np.testing.assert_allclose(pull, student.members[0].coefficients.toArray(), atol=1e-4)
+
+
 def test_elastic_net_reaches_its_stated_optimum(planted):
     rows, frame = planted
     fitted = fit(rows, "amount", learners.linear_regression(2.0, 0.75)).predictor.members[0]
@@ -115,6 +127,35 @@ def test_tied_scores_count_half(table):
     assert metrics.ranking_metrics(one_class).first().auc is None
 
 
+def cluster(table, points, max_k):
+    rows = table("id int, point array<double>", list(enumerate(points.tolist())))
+    vectors = with_feature_vector(rows, ["point"])
+    with training_set(vectors, "id", None) as train:
+        return vectors, search.cluster_trials(train, max_k)
+
+
+def test_k_means_fits_and_measures_all_points_not_only_its_sample(table, monkeypatch):
+    generator = np.random.default_rng(2)
+    blobs = generator.integers(3, size=900)
+    points = np.array([[0, 0], [9, 0], [0, 9]])[blobs] + generator.normal(size=(900, 2))
+    monkeypatch.setattr(clustering, "STARTING_POINTS", 40)
+    vectors, trials = cluster(table, points, max_k=8)
+    for k, trial in enumerate(trials, start=1):
+        distances = ((points[:, None] - trial.predictor.centres) ** 2).sum(axis=2)
+        assert distances.shape[1] == k
+        assert trial.metric == pytest.approx(distances.min(axis=1).sum())
+
+    chosen = trials[search.elbow([trial.metric for trial in trials])].predictor
+    means = [points[blobs == blob].mean(axis=0) for blob in blobs]
+    assigned = values(chosen.predict(vectors), "prediction", "id")
+    np.testing.assert_allclose(np.array(chosen.centres)[assigned], means)
+
+
+def test_k_means_takes_more_clusters_than_distinct_points(table):
+    _, trials = cluster(table, np.array([[0.0], [0.0], [3.0]]), max_k=4)
+    assert [trial.metric for trial in trials] == [6, 0, 0, 0]
+
+
 def test_elbow_of_a_curve():
     assert search.elbow([100, 40, 12, 10, 9, 8]) == 2
     assert search.elbow([3, 3, 3]) == search.elbow([3]) == 0

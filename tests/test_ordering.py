@@ -50,6 +50,14 @@ def test_ranges_follow_the_order_and_split_a_hot_group(skewed):
     assert max(Counter(ranges).values()) < 0.3 * len(ranges)
 
 
+def test_one_shuffle_leaves_the_rows_in_order_and_in_even_partitions(skewed):
+    placed = ordering.with_position(skewed[0], ["g", "id"])
+    assert physical_plan(placed).count(" Exchange ") == 1
+    rows = records(placed.withColumn("partition", F.spark_partition_id()))
+    assert [row["position"] for row in rows] == list(range(len(rows)))
+    assert max(Counter(row["partition"] for row in rows).values()) < 0.2 * len(rows)
+
+
 def test_positions_order_odd_numbers_as_spark_does(table):
     numbers = [None, -INF, -0.0, 0.0, 1e-300, INF, NAN] * 40
     rows = table("id int, x double", list(enumerate(numbers)))

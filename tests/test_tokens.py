@@ -1,13 +1,17 @@
 """Tokenising and packing lose no token and keep the order."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import regex
+from pyspark.errors import PySparkException
 from tokenizers import ByteLevelBPETokenizer, Tokenizer
 
+from gristline.operators import tokenizing
 from gristline.plans.corpus.tokens import pack_token_batches, subword_tokenize, tokenize_pad_shards
-from tests.support import values, write_table
+from tests.support import NO_BROADCASTS, physical_plan, settings, values, write_table
 
 TEXTS = {5: "c c b", 1: "a b\nc", 3: None, 4: " ", 9: "é <|end|> " + "long " * 300}
 
@@ -26,6 +30,40 @@ def in_file_order(folder, name):
     return [value for path in files for value in pq.ParquetFile(path).read()[name].to_pylist()]
 
 
+@pytest.fixture
+def tokenizer_file(tmp_path):
+    trained = ByteLevelBPETokenizer()
+    trained.train_from_iterator(["long song"] * 3, special_tokens=["<|end|>"], show_progress=False)
+    trained.enable_truncation(8)
+    trained.save(f"{tmp_path}/tokenizer.json")
+    return f"{tmp_path}/tokenizer.json"
+
+
+@pytest.mark.parametrize("length", [None, 3])
+def test_common_rare_and_long_tokens_all_get_their_ids(spark, table, monkeypatch, length):
+    every_separator = "x".join(map(chr, range(0x3100)))
+    texts = [every_separator, None, "", f"a {'long' * 9} b a\xa0c {'long' * 9}", " \t", "b c c d"]
+    tokens = [regex.findall(r"\P{White_Space}+", text or "") for text in texts]
+    counts = Counter(sum(tokens, []))
+    ranked = sorted(counts, key=lambda token: (counts[token], token), reverse=True)
+    expected = [[ranked.index(token) + 1 for token in own[:length]] for own in tokens]
+
+    monkeypatch.setattr(tokenizing, "COMMON_TOKENS", 4)
+    documents = table("id int, text string", list(enumerate(texts))).coalesce(1)
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        encoder = tokenizing.WordEncoder(tokenizing.token_vocabulary(documents))
+        encoded = encoder.encode(documents, "id", length)
+        assert values(encoded, "input_ids", "id") == expected
+    assert values(encoded, "n_tokens", "id") == list(map(len, expected))
+    assert "Join" not in physical_plan(encoded.select("id", "n_tokens"))
+
+
+def test_a_token_outside_the_vocabulary_is_an_error(table):
+    encoder = tokenizing.WordEncoder(table("token string, token_id int", []))
+    with pytest.raises(PySparkException, match="lacks the token unheard"):
+        encoder.encode(table("id int, text string", [(1, "unheard")]), "id").collect()
+
+
 def test_blocks_give_back_the_stream_without_its_tail(spark, corpus, out):
     blocks = pack_token_batches(spark, corpus, out, block_size=5, batch_size=2)
     stream = [5, 3, 2, 2, 2, 3, 4, 6] + [1] * 300
@@ -36,6 +74,17 @@ def test_blocks_give_back_the_stream_without_its_tail(spark, corpus, out):
     assert sum(sum(batches, []), []) == stream[:305]
 
 
+def test_packed_subwords_and_their_tail_decode_to_the_corpus(spark, corpus, tokenizer_file, out):
+    pack_token_batches(spark, corpus, out, 7, 3, tokenizer_file, pad_tail=True)
+    ids, mask = (
+        sum(sum(in_file_order(f"{out}/batches", name), []), [])
+        for name in ("input_ids", "attention_mask")
+    )
+    assert len(ids) % 7 == 0 and 0 < mask.count(0) < 7 and mask == sorted(mask, reverse=True)
+    whole = "".join(TEXTS[doc_id] or "" for doc_id in sorted(TEXTS))
+    assert Tokenizer.from_file(tokenizer_file).decode(ids[: sum(mask)]) == whole
+
+
 def test_documents_are_dealt_to_ordered_shards(spark, corpus, out):
     examples = tokenize_pad_shards(spark, corpus, out, n_shards=2, batch_size=2, length=4)
     assert values(examples, "input_ids", "doc_id")[:2] == [[5, 3, 2, 0], [0, 0, 0, 0]]
@@ -46,14 +95,9 @@ def test_documents_are_dealt_to_ordered_shards(spark, corpus, out):
 
 
 @pytest.mark.parametrize("length", [None, 16])
-def test_subword_ids_decode_to_the_whole_text(spark, corpus, length):
-    trained = ByteLevelBPETokenizer()
-    trained.train_from_iterator(["long song"] * 3, special_tokens=["<|end|>"], show_progress=False)
-    trained.enable_truncation(8)
-    trained.save(f"{corpus}/tokenizer.json")
-    tokenizer = Tokenizer.from_file(f"{corpus}/tokenizer.json")
-
-    result = subword_tokenize(spark, corpus, f"{corpus}/tokenizer.json", length).toPandas()
+def test_subword_ids_decode_to_the_whole_text(spark, corpus, tokenizer_file, length):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    result = subword_tokenize(spark, corpus, tokenizer_file, length).toPandas()
     for doc_id, text in TEXTS.items():
         chunks = result[result.doc_id == doc_id].sort_values("chunk_no" if length else "doc_id")
         ids = [i for row in chunks.itertuples() for i in row.input_ids[row.attention_mask == 1]]
