@@ -23,7 +23,8 @@ MAX_INFERRED_DOMAIN = 100
 
 _SPEC_SCHEMA = (
     "feature string, value_type string, presence string, max_values int, domain string, "
-    "min_domain_mass double, min_value double, max_value double, excused_in array<string>"
+    "min_domain_mass double, min_value double, max_value double, excused_in array<string>, "
+    "is_categorical boolean"
 )
 _FAULT_COUNTS = ("n_wrong_type", "n_outside_domain", "n_outside_range", "n_too_long")
 
@@ -35,6 +36,7 @@ class FeatureSpec:
     ``value_type`` is INT, FLOAT or BYTES, and ``presence`` is required, optional or absent.
     ``domain`` names the contract's set of allowed values, in which at least ``min_domain_mass`` of
     the present values must lie. In the ``excused_in`` environments the feature may be missing.
+    A number that ``is_categorical`` is a code, such as a weekday, and is profiled like a text.
     """
 
     name: str
@@ -46,6 +48,7 @@ class FeatureSpec:
     min_value: float | None = None
     max_value: float | None = None
     excused_in: list[str] = field(default_factory=list)
+    is_categorical: bool = False
 
 
 @dataclass(frozen=True)
@@ -123,6 +126,11 @@ class Contract:
             document["source"],
         )
 
+    def profile(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The statistics of the contract's features, with its coded numbers as categories."""
+        coded = [name for name, spec in self.features.items() if spec.is_categorical]
+        return profile(rows, list(self.features), by, coded)
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per feature with its type, presence and listed values."""
         records = [

@@ -42,23 +42,22 @@ def sort_key(order: Order) -> Column:
     return F.struct(*[column(part).alias(f"k{at}") for at, part in enumerate(order)])
 
 
-def _range_count(rows: DataFrame, n_rows: int, per_core: int = 1) -> int:
-    """A power of two that keeps the cores busy and the ranges small."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(per_core * cores, _MIN_RANGES, n_rows / ROWS_PER_RANGE)
-    return 2 ** math.ceil(math.log2(max(1, min(wanted, n_rows / _SAMPLES_PER_RANGE, MAX_RANGES))))
-
-
 def with_range(
     rows: DataFrame, order: Order, n_rows: int | None = None, per_core: int = 1
-) -> DataFrame:
-    """Add ``_range``, a number that never falls along the order and is equal for equal keys."""
+) -> tuple[DataFrame, int]:
+    """Add ``_range``, a number that never falls along the order and is equal for equal keys.
+
+    Also returns the number of ranges: a power of two that keeps them small and the cores busy.
+    """
     keyed = rows.withColumns({"_key": sort_key(order), RANGE: F.lit(0)})
     n_rows = rows.count() if n_rows is None else n_rows
-    n_ranges = _range_count(rows, n_rows, per_core)
-    if n_ranges == 1:
-        return keyed.drop("_key")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    enough = max(per_core * cores, _MIN_RANGES, n_rows / ROWS_PER_RANGE)
+    wanted = min(enough, n_rows / _SAMPLES_PER_RANGE, MAX_RANGES)
+    if wanted <= 1:
+        return keyed.drop("_key"), 1
 
+    n_ranges = 2 ** math.ceil(math.log2(wanted))
     cuts = _sampled_cuts(keyed.select("_key"), n_rows, n_ranges)
     cuts_type = ArrayType(keyed.schema["_key"].dataType)
     step = n_ranges
@@ -68,7 +67,7 @@ def with_range(
         upper_half = F.col("_key") >= F.get(middles, F.col(RANGE))
         keyed = keyed.withColumn(RANGE, 2 * F.col(RANGE) + F.when(upper_half, 1).otherwise(0))
         step //= 2
-    return keyed.drop("_key")
+    return keyed.drop("_key"), n_ranges
 
 
 def _sampled_cuts(keys: DataFrame, n_rows: int, n_ranges: int) -> list[str]:
@@ -94,8 +93,7 @@ def with_running_totals(
 
     The order must tell the rows of a group apart. ``n_rows``, if known, saves counting them.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    ranged = with_range(rows, [*by, *order], n_rows)
+    ranged, n_ranges = with_range(rows, [*by, *order], n_rows)
     totals = ranged.groupBy(*by, RANGE).agg(
         *[F.sum(amount).alias(f"_total_{name}") for name, amount in amounts.items()]
     )
@@ -113,7 +111,7 @@ def with_running_totals(
         name: F.zeroifnull(F.sum(amount).over(inside)) + F.zeroifnull(f"_carried_{name}")
         for name, amount in amounts.items()
     }
-    joined = _in_range_partitions(ranged, n_rows, carried, by)
+    joined = _in_range_partitions(ranged, n_ranges, carried, by)
     return joined.withColumns(running).select(*map(column, [*rows.columns, *amounts]))
 
 
@@ -132,8 +130,7 @@ def fill_gaps(
     rows: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each null the nearest earlier value of its series, or else the nearest later one."""
-    n_rows = rows.count()
-    ranged = with_range(rows, [*by, *order], n_rows)
+    ranged, n_ranges = with_range(rows, [*by, *order])
     key = sort_key(order) if len(order) > 1 else column(order[0])
     along = Window.partitionBy(*by).orderBy(RANGE)
     inside = Window.partitionBy(*by, RANGE).orderBy(*map(column, order))
@@ -162,15 +159,15 @@ def fill_gaps(
 
     is_cut = (F.count("*").over(along.rowsBetween(start, end)) > 1).alias("_is_cut")
     carried = ranged.groupBy(*by, RANGE).agg(*ends).select(*by, RANGE, is_cut, *carries)
-    joined = _in_range_partitions(ranged, n_rows, carried.where("_is_cut"), by)
+    joined = _in_range_partitions(ranged, n_ranges, carried.where("_is_cut"), by)
     return joined.withColumns(filled).select(*map(column, rows.columns))
 
 
 def _in_range_partitions(
-    ranged: DataFrame, n_rows: int, carried: DataFrame, by: Sequence[str]
+    ranged: DataFrame, n_ranges: int, carried: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     """The rows with each range in a partition of its own, joined to what is carried into it."""
-    partitioned = ranged.repartitionById(_range_count(ranged, n_rows), RANGE)
+    partitioned = ranged.repartitionById(n_ranges, RANGE)
     # A cut splits at most one group, so ``carried`` never exceeds 2 * MAX_RANGES rows.
     return null_safe_join(partitioned, F.broadcast(freeze_bounded(carried)), [*by, RANGE], "left")
 
@@ -218,7 +215,7 @@ def values_at_ranks(
         counts, order = rows.groupBy(*named).count(), ["value"]
     else:
         if known_range is None:
-            ranged = with_range(rows.select(*named), [*by, "value"], n_rows, per_core=4)
+            ranged, _ = with_range(rows.select(*named), [*by, "value"], n_rows, per_core=4)
         else:
             ranged = rows.select(*named, known_range.alias(RANGE))
         holding = _holding_a_rank(ranged.groupBy(*by, RANGE).count(), [RANGE], ranks, by)

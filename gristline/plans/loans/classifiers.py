@@ -90,15 +90,27 @@ def credit_risk_train(
     csv_path: str,
     output_dir: str | None = None,
     rounds: int = 500,
+    max_shared_step: float = BoostedTrees.max_shared_step,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Predict defaults from CSV loans: split, prepare, boost trees, score and report."""
+    """Predict defaults from CSV loans: split, prepare, boost trees, score and report.
+
+    Boosting rounds share a gradient until their steps add up to ``max_shared_step``. At 0 each has
+    its own, which takes 25 times as many passes over the loans.
+    """
     output = output_folder(spark, output_dir)
     loans = split_outcomes(materialize(read_loan_csv(spark, csv_path)), Fraction(1, 4), seed)
     rows = store(loans, f"{output}/raw", partition_by=["split"])
 
     recipe = encoding_recipe(FillMedian, YeoJohnson(SKEWED_NUMBERS))
-    learner = BoostedTrees(rounds, learning_rate=0.02, max_depth=10, min_leaf_weight=6, seed=seed)
+    learner = BoostedTrees(
+        rounds,
+        learning_rate=0.02,
+        max_depth=10,
+        min_leaf_weight=6,
+        max_shared_step=max_shared_step,
+        seed=seed,
+    )
     model = Model.fit(rows.where(in_split("train")), KEY, STATUS, recipe, ALL_FEATURES, learner)
     model = model.saved_and_reloaded(spark, f"{output}/model")
 

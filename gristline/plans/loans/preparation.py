@@ -26,7 +26,7 @@ from gristline.plans.loans.applications import (
 )
 from gristline.session import map_concurrently
 from gristline.sources.delimited import read_csv, read_csv_by_header, write_csv
-from gristline.sources.storage import materialize, output_folder, store
+from gristline.sources.storage import materialize, output_folder, replacing_writer, store
 from gristline.sources.tables import spread
 
 EXPORT_FILLER = 1.0
@@ -95,7 +95,8 @@ def loans_sorted_export(
     }
 
     def export(name: str) -> None:
-        exports[name].sortWithinPartitions(place).write.mode("overwrite").json(f"{output}/{name}")
+        path = f"{output}/{name}"
+        replacing_writer(exports[name].sortWithinPartitions(place), path).json(path)
 
     map_concurrently(spark, export, exports)
     return placed.select(KEY, "place", "loan_amnt")

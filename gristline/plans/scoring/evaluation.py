@@ -22,7 +22,7 @@ from gristline.plans.loans.applications import (
     with_known_grade,
     with_known_outcome,
 )
-from gristline.plans.scoring.requests import load_requests, once_each, with_loan
+from gristline.plans.scoring.requests import load_requests, with_loan
 from gristline.session import map_concurrently
 from gristline.sources.storage import output_folder
 from gristline.sources.tables import collect_bounded, local_table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import parse_decimal
-from gristline.operators.features import Recipe, Standardize
+from gristline.operators.features import NullMissing, Recipe, Standardize
 from gristline.operators.joins import balanced_join
 from gristline.operators.models.model import Model, Preparation
 from gristline.operators.models.predictors import LinearLogOdds
@@ -56,9 +56,11 @@ def with_served_features(requests: DataFrame) -> DataFrame:
 
 
 def frozen_model() -> Model:
-    """The default scaler and logistic model as one artifact."""
+    """The default scaler and logistic model as one artifact. A missing number counts as average."""
     scaler = {name: {"mean": mean, "std": std} for name, (mean, std, _) in FROZEN_TERMS.items()}
-    recipe = Recipe(Standardize(SERVED_FEATURES, fitted=scaler))
+    recipe = Recipe(
+        NullMissing(SERVED_FEATURES, fitted={}), Standardize(SERVED_FEATURES, fitted=scaler)
+    )
     weights = [weight for _, _, weight in FROZEN_TERMS.values()]
     return Model(
         Preparation(recipe, SERVED_FEATURES, dict.fromkeys(SERVED_FEATURES, "number")),

@@ -1,4 +1,4 @@
-"""Scoring logged requests again, and watching what is served."""
+"""Scoring tables and logged requests with saved models, and watching what is served."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from gristline.operators import drift
 from gristline.operators.cleaning import stack
 from gristline.operators.joins import balanced_join
 from gristline.operators.metrics import binary_counts, weighted_binary_f1
+from gristline.operators.models.model import Model
 from gristline.operators.models.predictors import positive_probability
 from gristline.plans import job
 from gristline.plans.loans.applications import KEY, STATUS, load_loans, with_known_outcome
@@ -23,11 +24,13 @@ from gristline.plans.scoring.requests import (
 )
 from gristline.session import run_concurrently
 from gristline.sources.storage import materialize, output_folder, store
+from gristline.sources.tables import spread
 from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
 from gristline.streaming.sinks import KeyedTable, SeenIds, add_up, id_block
 
 REQUEST_SCHEMA = f"request_id bigint, batch_id bigint, {KEY} bigint, features array<string>"
 
+_SCORE_COLUMNS = ("prediction", "probabilities")
 _REPORT_SCHEMA = (
     "batch_id bigint, n_requests bigint, n_scored bigint, weighted_f1 double, "
     "tp bigint, fp bigint, fn bigint, tn bigint"
@@ -46,6 +49,14 @@ def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_skew(compared, pairs, by=["model_version"])
 
 
+@job
+def batch_score(spark: SparkSession, table_path: str, model_dir: str, key: str = KEY) -> DataFrame:
+    """Check a Parquet table's columns against any saved model, and score its rows."""
+    model = Model.load(spark, model_dir)
+    scored = model.score(spread(spark.read.parquet(table_path), key))
+    return scored.select(key, *[name for name in _SCORE_COLUMNS if name in scored.columns])
+
+
 @job
 def request_batch_score(
     spark: SparkSession,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gristline.functions.columns import binarize
 from gristline.operators import profiles, statistics
 from gristline.operators.cleaning import drop_incomplete, null_missing
+from gristline.operators.contracts import Contract
 from gristline.operators.ordering import top_rows
 from gristline.plans import job
 from gristline.plans.taxi.examples import (
@@ -30,9 +31,21 @@ SLICES = {
 
 
 @job
-def feature_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile every feature in each data set, and save the statistics for later validation."""
-    profile = profiles.profile(load_examples(spark, data_dir), FEATURES, by=["dataset"])
+def feature_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contract_dir: str | None = None,
+) -> DataFrame:
+    """Profile every feature in each data set, and save the statistics for later validation.
+
+    A saved contract can say which features to take, and which numbers among them are codes.
+    """
+    examples = load_examples(spark, data_dir)
+    if contract_dir:
+        profile = Contract.load(spark, contract_dir).profile(examples, by=["dataset"])
+    else:
+        profile = profiles.profile(examples, FEATURES, by=["dataset"])
     saved = store(profile, f"{output_folder(spark, output_dir)}/statistics")
     return saved.select("dataset", "feature", *profiles.STATISTICS)
 

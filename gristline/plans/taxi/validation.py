@@ -35,12 +35,13 @@ def curated_contract(train: DataFrame) -> Contract:
     """What people who know the data expect of it, beyond what the training rows happen to show."""
     optional = FeatureSpec("", presence="optional", max_values=1)
     mostly_known = replace(optional, min_domain_mass=MIN_KNOWN_SHARE)
+    code = replace(optional, value_type="INT", is_categorical=True)
     specs = [
         replace(optional, name="payment_type", domain="payment_types"),
         replace(mostly_known, name="company", domain="companies"),
         replace(mostly_known, name="pickup_census_tract", domain="tracts"),
         *[
-            replace(optional, name=name, value_type="INT", min_value=low, max_value=high)
+            replace(code, name=name, min_value=low, max_value=high)
             for name, (low, high) in CALENDAR_RANGES.items()
         ],
         FeatureSpec("tips", "FLOAT", "required", 1, excused_in=[SERVING_ENVIRONMENT]),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gristline.functions.columns import normalized_names
+from gristline.sources.storage import replacing_writer
 from gristline.sources.tables import as_schema
 
 BAD_LINE = "bad_line"
@@ -42,13 +43,12 @@ def _read_options(multi_line: bool = True, **overrides: str) -> dict[str, str]:
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV files with a header, from which ``read_csv`` recovers every value exactly."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer = replacing_writer(rows, path).partitionBy(*partition_by)
     writer.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
-        partitionOverwriteMode="static",
     ).csv(path)
 
 
@@ -114,7 +114,7 @@ def read_spaced_text(
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one line of text per row, as shards under ``path``."""
-    rows.select(line).write.mode("overwrite").text(path)
+    replacing_writer(rows.select(line), path).text(path)
 
 
 def _unescaped(text: Column) -> Column:

@@ -11,7 +11,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -84,10 +84,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else scratch_folder(spark, "output")
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier Spark output at ``path``, but no other files."""
+    spark = rows.sparkSession
+    if exists(spark, path) and not is_complete(spark, path):
+        for name in data_file_names(spark, path):
+            if not name.startswith("part-") and "=" not in name:
+                raise FileExistsError(f"Won't replace {path}, as Spark didn't write its {name}")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return a reader of that table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 

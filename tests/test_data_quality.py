@@ -81,6 +81,13 @@ def test_a_saved_contract_can_be_edited_by_hand(spark, table, contract, out):
     assert anomalies_of(rows, Contract.load(spark, out)) == {("age", "unexpected_value"): 1}
 
 
+def test_a_coded_number_is_profiled_as_a_category(table, contract):
+    coded = contract.with_feature("age", is_categorical=True)
+    for each, expected in [(contract, (35, None)), (coded, (None, 2))]:
+        age = each.profile(table(SCHEMA, TRAIN)).where("feature = 'age'").first()
+        assert (age.mean, age.n_distinct) == expected
+
+
 @pytest.mark.parametrize(
     "before, after, expected",
     [

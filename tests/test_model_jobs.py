@@ -13,6 +13,7 @@ from gristline.plans.energy.jobs import clean_readings, energy_forest_train
 from gristline.plans.loans import classifiers, retraining, selection, tuning
 from gristline.plans.loans.applications import LOAN_SCHEMA, load_loans
 from gristline.plans.scoring.distillation import distill_student
+from gristline.plans.scoring.serving import batch_score
 from gristline.plans.taxi.regression import elastic_net_fit, fare_model_comparison
 from gristline.sources.delimited import write_csv
 from gristline.sources.storage import read_document
@@ -204,8 +205,8 @@ def test_tfidf_classifier_fits_the_hand_labels_and_is_saved(spark, data_dir, out
     assert result.confidence.between(50, 100).all()
     judged = result.merge(read_table(data_dir, "video_comments")).query("used_for_training")
     assert (judged.prediction == judged.label).mean() >= 0.85
-    saved = Model.load(spark, f"{out}/model")
-    rescored = saved.score(load_table(spark, data_dir, "video_comments"))
+    comments = f"{data_dir}/video_comments.parquet"
+    rescored = batch_score(spark, comments, f"{out}/model", key="comment_id")
     assert values(rescored, "prediction", "comment_id") == result.prediction.tolist()
 
 

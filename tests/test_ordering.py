@@ -44,9 +44,9 @@ def either_path(request, monkeypatch):
 
 
 def test_ranges_follow_the_order_and_split_a_hot_group(skewed):
-    ranged = ordering.with_range(skewed[0], ["g", "id"]).orderBy("g", "id")
-    ranges = [row[ordering.RANGE] for row in records(ranged)]
-    assert ranges == sorted(ranges)
+    ranged, n_ranges = ordering.with_range(skewed[0], ["g", "id"])
+    ranges = [row[ordering.RANGE] for row in records(ranged.orderBy("g", "id"))]
+    assert ranges == sorted(ranges) and set(ranges) == set(range(n_ranges))
     assert max(Counter(ranges).values()) < 0.3 * len(ranges)
 
 

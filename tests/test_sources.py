@@ -110,6 +110,15 @@ def test_documents_are_replaced_whole(spark, out):
     assert not list(Path(out).glob("*draft*"))
 
 
+def test_a_write_replaces_an_unfinished_output_but_no_other_files(spark, tmp_path):
+    write_table(tmp_path / "unfinished/part-00000.parquet", [{"id": 7}], "id bigint")
+    assert values(storage.store(spark.range(1), str(tmp_path / "unfinished")), "id", "id") == [0]
+    for write in (storage.store, delimited.write_csv):
+        with pytest.raises(FileExistsError, match="unfinished"):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "unfinished/_SUCCESS").exists()
+
+
 def test_a_summary_that_is_too_large_is_refused(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
