@@ -25,6 +25,25 @@ def count_where(values: Column, condition: Callable[[Column], Column]) -> Column
     return F.array_size(F.filter(values, condition))
 
 
+def tally(values: Column) -> Column:
+    """Each distinct ``value`` of a list without nulls, with its ``count``: its run once sorted."""
+
+    def runs(ordered: Column, edges: Column) -> Column:
+        def run(end: Column, at: Column) -> Column:
+            return F.struct(ordered[end - 1].alias("value"), (end - edges[at]).alias("count"))
+
+        return F.transform(F.slice(edges, 2, F.size(edges)), run)
+
+    def tally_sorted(ordered: Column) -> Column:
+        def changes(at: Column) -> Column:
+            return ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+
+        edges = F.filter(F.sequence(F.lit(0), F.size(ordered)), changes)
+        return let(edges, lambda found: runs(ordered, found))
+
+    return let(F.sort_array(values), tally_sorted)
+
+
 def total(values: Column) -> Column:
     """The sum of the elements, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

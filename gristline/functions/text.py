@@ -60,8 +60,11 @@ def ngrams(tokens: Column, longest: int) -> Column:
         return tokens
 
     def of_length(words: Column, n: int) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0)))
-        return F.transform(starts, lambda _, at: F.array_join(F.slice(words, at + 1, n), " "))
+        def joined(first: Column, at: Column) -> Column:
+            rest = [part for step in range(1, n) for part in (F.lit(" "), words[at + step])]
+            return F.concat(first, *rest)
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))), joined)
 
     return let(
         tokens, lambda words: F.concat(words, *[of_length(words, n) for n in range(2, longest + 1)])

@@ -131,22 +131,20 @@ def _with_counts_above(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_running_totals(counts, [-F.col("score")], amounts, by)
 
 
+def _with_class_totals(rows: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    sums = [F.zeroifnull(F.sum(name)).alias(f"all_{name}") for name in ("positives", "negatives")]
+    if not by:
+        whole = counts.agg(*sums).first().asDict()
+        return rows.withColumns({name: F.lit(total) for name, total in whole.items()})
+    # A struct is never null and compares nulls as equal, so a null group finds its totals too.
+    totals = materialize(counts.groupBy(F.struct(*by).alias("_group")).agg(*sums))
+    return balanced_join(rows.withColumn("_group", F.struct(*by)), totals, ["_group"])
+
+
 def roc_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``score_counts``: true and false positives, and their rates, at every threshold."""
-    # A struct is never null and compares nulls as equal, so it can stand for any group, or none.
-    group = F.struct(F.lit(0).alias("whole"), *by)
-    totals = counts.groupBy(group.alias("_group")).agg(
-        F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives")
-    )
-    curve = _with_counts_above(counts, by).withColumn("_group", group)
+    curve = _with_class_totals(_with_counts_above(counts, by), counts, by)
     tp, fp = F.expr("positives_above + positives"), F.expr("negatives_above + negatives")
-    if by:
-        curve = balanced_join(curve, materialize(totals), ["_group"])
-    else:
-        whole = counts.agg(F.sum("positives"), F.sum("negatives")).first()
-        curve = curve.withColumns(
-            {"all_positives": F.lit(whole[0] or 0), "all_negatives": F.lit(whole[1] or 0)}
-        )
     return curve.select(
         *by,
         F.col("score").alias("threshold"),

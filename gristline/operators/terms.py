@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristline.functions.arrays import tally
 from gristline.functions.text import ascii_words, ngrams, terms
 from gristline.operators.joins import balanced_join
 from gristline.operators.vocabulary import vocabulary_in_order
@@ -17,20 +18,6 @@ def word_counts(rows: DataFrame, text: str) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def term_occurrences(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
-    """Replace the text by one row per occurrence of a ``term`` of up to ``longest`` words.
-
-    Each word is zipped with those after it. Unlike a lambda, that runs as generated code.
-    """
-    kept = [name for name in rows.columns if name != text]
-    split = rows.select(*kept, terms(F.col(text)).alias("_words"))
-    names = [f"_word_{at}" for at in range(longest)]
-    shifted = [F.slice("_words", at + 1, F.size("_words")) for at in range(longest)]
-    runs = split.select(*kept, F.inline(F.arrays_zip(*shifted)).alias(*names))
-    joined = [F.expr(" || ' ' || ".join(names[:n])) for n in range(1, longest + 1)]
-    return runs.select(*kept, F.explode(F.array(*joined)).alias("term")).where("term IS NOT NULL")
-
-
 def term_usage(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
     """Per ``term``, its ``total`` occurrences and the number ``df`` of texts that hold it.
 
@@ -51,9 +38,10 @@ def term_usage(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
 def ngram_counts(rows: DataFrame, text: str, longest: int, is_train: Column) -> DataFrame:
     """Per text and ``term`` that occurs in training rows, its count ``tf`` and its ``term_id``.
 
-    The other columns, which must identify a text, are kept.
+    The other columns are kept. A text's terms are counted inside its row, without a shuffle.
     """
-    occurrences = term_occurrences(rows, text, longest)
-    counts = materialize(occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("tf")))
+    kept = [name for name in rows.columns if name != text]
+    entries = F.inline(tally(ngrams(terms(F.col(text)), longest))).alias("term", "tf")
+    counts = materialize(rows.select(*kept, entries))
     vocabulary = vocabulary_in_order(counts.where(is_train), "term").toDF("term", "term_id")
     return balanced_join(counts, vocabulary, ["term"])

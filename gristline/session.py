@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,8 +44,11 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to the items from several threads, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each thread needs its own copy of the caller's job properties, so wrap once per item.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread needs its own copy of the caller's job properties and context variables.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

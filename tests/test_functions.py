@@ -73,6 +73,14 @@ def test_vectors_must_be_whole_and_finite(evaluate):
     assert found == [True, False, False, False, False]
 
 
+def test_values_are_tallied_inside_their_row(evaluate):
+    tallies = evaluate(arrays.tally, [["b", "a", "b", ""], []], "array<string>")
+    assert [[tuple(entry.values()) for entry in each] for each in tallies] == [
+        [("", 1), ("a", 1), ("b", 2)],
+        [],
+    ]
+
+
 def test_tokenisers_differ_on_unicode(check):
     sample = "Ça va_2, l'Été​!"
     check(text.ascii_words, {sample: ["a", "va", "l'", "t"], None: []})

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from gristline.plans.trips import tables
+from gristline.session import run_concurrently
 from gristline.sources import delimited, storage
 from gristline.sources.tables import collect_bounded
 from gristline.sources.warehouse import Warehouse
@@ -96,11 +98,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(storage.shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_the_cluster_chooses_the_shared_folder():
+    cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    assert storage.shared_folder(cluster) == "hdfs:///shared"
+    cluster.conf = {}
+    with pytest.raises(RuntimeError, match="all executors share"):
+        storage.shared_folder(cluster)
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     outside = storage.scratch_folder(spark, "outside")
     with storage.scratch_scope():
         inside = storage.scratch_folder(spark, "inside")
+        (in_thread,) = run_concurrently(spark, lambda: storage.scratch_folder(spark, "thread"))
     assert storage.exists(spark, outside) and not storage.exists(spark, inside)
+    assert not storage.exists(spark, in_thread)
 
 
 def test_documents_are_replaced_whole(spark, out):
