@@ -14,19 +14,14 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
 )
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.randomness import DEFAULT_SEED
+from gristline.operators.models.forests import RandomForestClassifier, RandomForestRegressor
 from gristline.operators.models.predictors import (
     MARGIN,
     PREDICTION,

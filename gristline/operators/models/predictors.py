@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gristline.functions.arrays import argmax, dot, softmax, total
 from gristline.functions.columns import constant, sigmoid
+from gristline.operators.models import forests
 from gristline.operators.models.training import FEATURES, LABEL
 from gristline.session import map_concurrently
 
@@ -55,7 +56,8 @@ class Predictor:
         kind, names = Predictor.kinds[settings.pop("kind")], settings.pop("members")
 
         def load_member(at: int) -> Transformer:
-            home = classification if hasattr(classification, names[at]) else regression
+            modules = (forests, classification, regression)
+            home = next(module for module in modules if hasattr(module, names[at]))
             return getattr(home, names[at]).load(f"{folder}/member-{at}")
 
         return kind(map_concurrently(spark, load_member, range(len(names))), **settings)
