@@ -32,7 +32,7 @@ _IDS_PER_CHUNK = 8
 _CHUNKS_PER_STEP = 2**16
 _PUNCTUATION = b".,;:!?"
 # A text with the places at which a tokenizer of an unusual kind would look across chunks.
-_PROBE = "Don't stop.\n\n  Café,  no:42 1234567 　 x?!\r\n\t$5 (of the) a.b  é 中 \n"
+_PROBE = "Don't stop.\n\n  Café,  no:42 1234567 \u3000 x?!\r\n\t$5 (of the) a.b  e\u0301 中 \n"
 
 
 def read_vocabulary(spark: SparkSession, file: str) -> bytes:

@@ -26,7 +26,7 @@ IMPERSONAL_WORDS = ("order", "invoice", "isbn", "serial", "version", "checksum",
 
 _NO_CLUE = "[^0-9@+:]++"
 _BLOCK = 64
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def _digits(match: Column) -> Column:

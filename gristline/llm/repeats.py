@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gristline.functions.columns import column
 from gristline.llm.hashing import GOLDEN, bucket_of, eight_bytes, hash_ranges
 from gristline.llm.ragged import (
     binary_cells,
@@ -375,7 +376,7 @@ def _find(blocks: DataFrame, windows: Windows) -> DataFrame:
 
 def _cut(documents: DataFrame, windows: Windows, whole_characters: bool) -> DataFrame:
     """The ``text``, what is left of it, and the ``others`` of the columns in a struct."""
-    others = F.struct(*[documents[at].alias(f"c{at}") for at in _others(documents)])
+    others = F.struct(*map(column, documents.drop("text").columns))
     rows = documents.select(others.alias("others"), rank_of(documents).alias("rank"), "text")
     with releasing_shuffles(documents.sparkSession):
         packed = for_tasks(rows).mapInArrow(_Block.pack, "rows binary, size long")
@@ -390,17 +391,10 @@ def _cut(documents: DataFrame, windows: Windows, whole_characters: bool) -> Data
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(apply, schema)
 
 
-def _others(documents: DataFrame) -> list[int]:
-    return [at for at, name in enumerate(documents.columns) if name.lower() != "text"]
-
-
 def _columns(documents: DataFrame) -> list[Column]:
     """The documents' own columns, from the result of ``_cut``."""
-    others = _others(documents)
-    return [
-        F.col(f"others.c{at}" if at in others else "text").alias(name)
-        for at, name in enumerate(documents.columns)
-    ]
+    others = {name: F.col("others")[name] for name in documents.drop("text").columns}
+    return [others.get(name, F.col("text")).alias(name) for name in documents.columns]
 
 
 def find_repeats(documents: DataFrame, windows: Windows = Windows()) -> DataFrame:

@@ -2,13 +2,14 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = f"""
-    list_transform({_WORDS}, word ->
+    list_transform({_WORDS}, lambda word:
         translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))"""
 
 JACCARD_LINKS = f"""
     WITH RECURSIVE shingles AS (
-        SELECT DISTINCT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 4, 1) + 1), i -> words[i:i + 4]::VARCHAR)) AS shingle
+        SELECT DISTINCT doc_id,
+               unnest(list_zip(words, words[2:], words[3:], words[4:],
+                               words[5:] || [NULL])[:greatest(len(words) - 4, 1)])::TEXT AS shingle
         FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents)),
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
     links AS MATERIALIZED (
@@ -28,11 +29,11 @@ QUALITY_VERDICTS = rf"""
     WITH split AS (
         SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
                list_filter(string_split(coalesce(text, ''), chr(10)),
-                           line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                           lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
         FROM documents),
     windows AS (
         SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-               unnest(list_transform(range(1, len(words) - 1), i -> words[i:i + 2])) AS triple
+               unnest(list_zip(words[:-3], words[2:-2], words[3:])) AS triple
         FROM split),
     repeated AS (
         SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
@@ -51,12 +52,12 @@ QUALITY_VERDICTS = rf"""
            NOT base_failed
            AND word_chars BETWEEN 3 * n_words AND 10 * n_words
            AND 10 * n_symbols <= n_words
-           AND 5 * len(list_filter(words, word -> NOT regexp_matches(word, '\pL'))) <= n_words
+           AND 5 * len(list_filter(words, lambda word: NOT regexp_matches(word, '\pL'))) <= n_words
            AND 2 * n_dup_lines <= len(lines)
            AND 2 * len(regexp_extract_all(text, '\p{{Lu}}')) <= word_chars
-           AND 10 * len(list_filter(lines, line ->
+           AND 10 * len(list_filter(lines, lambda line:
                    regexp_matches(line, '^[\x20\x09-\x0D]*[-*•‣◦]'))) <= 9 * len(lines)
-           AND 10 * len(list_filter(lines, line ->
+           AND 10 * len(list_filter(lines, lambda line:
                    regexp_matches(line, '(\.\.\.|…)[\x20\x09-\x0D]*$'))) <= 3 * len(lines)
            AND NOT regexp_matches(text, '[Ll]orem [Ii]psum') AS kept
     FROM measured"""
@@ -71,8 +72,8 @@ UNIGRAM_SCORES = f"""
 NEAREST_NEIGHBOURS = """
     WITH usable AS MATERIALIZED (
         SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-        WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-          AND len(list_filter(embedding, x -> x <> 0)) > 0),
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+          AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
     scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector) AS score
         FROM usable q JOIN usable c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
