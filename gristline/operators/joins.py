@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import column
+from gristline.sources.storage import materialize
 from gristline.sources.tables import estimated_bytes, freeze_bounded
 
 ROWS_PER_SALT = 100_000
@@ -54,7 +56,7 @@ def _salted_join(
     copied = null_safe_join(table, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    joined = dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
@@ -67,11 +69,15 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be skewed, to ``table``.
 
-    A small table is broadcast. Otherwise a sample finds the hot keys of ``rows``. Their rows are
-    dealt to as many salts as they need, by a hash of the whole row, and the table's rows for those
-    keys are copied to each salt. The sample only decides the balance; the result is that of the
-    plain join. Exact copies share a salt, so count them up beforehand.
+    A small table is broadcast. So are the keys of a few rows, to cut a large table down to what
+    they need without shuffling it. Otherwise a sample finds the hot keys of ``rows``. Their rows
+    are dealt to as many salts as they need, by a hash of the whole row, and the table's rows for
+    those keys are copied to each salt. The sample only decides the balance; the result is that of
+    the plain join. Exact copies share a salt, so count them up beforehand.
     """
+    if not fits_broadcast(table) and fits_broadcast(rows):
+        wanted = F.broadcast(rows.select(*keys).distinct())
+        table = materialize(table.join(wanted, list(keys), "left_semi"))
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how, _hot_keys(rows, keys, rows_per_salt))
@@ -80,11 +86,20 @@ def balanced_join(
 def repeated_join(
     edges: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> Callable[[DataFrame], DataFrame]:
-    """Prepare inner joins to a skewed table that a loop joins again and again."""
-    if fits_broadcast(edges):
-        return lambda other: other.join(F.broadcast(edges), list(keys))
-    hot = _hot_keys(edges, keys, rows_per_salt)
-    return lambda other: _salted_join(edges, other, keys, "inner", hot)
+    """Prepare inner joins to a skewed table that a loop joins again and again.
+
+    Either side is broadcast if it is small, so a large table is only shuffled for a large step.
+    """
+    hot_keys = cache(lambda: _hot_keys(edges, keys, rows_per_salt))
+
+    def join(other: DataFrame) -> DataFrame:
+        if fits_broadcast(edges):
+            return other.join(F.broadcast(edges), list(keys))
+        if fits_broadcast(other := materialize(other)):
+            return edges.join(F.broadcast(other), list(keys))
+        return _salted_join(edges, other, keys, "inner", hot_keys())
+
+    return join
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,18 +13,26 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 
+from gristline.sources.storage import releasing_steps
+
 Job = Callable[..., DataFrame]
 
 _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, under its own name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a function on the command line, and have it leave no scratch table it doesn't need."""
+
+    @wraps(function)
+    def tidy(*arguments: object, **options: object) -> DataFrame:
+        return releasing_steps(partial(function, *arguments, **options))
+
+    _JOBS[function.__name__] = tidy
+    return tidy
 
 
 def all_jobs() -> dict[str, Job]:

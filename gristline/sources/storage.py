@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_STEP_FOLDERS: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -105,25 +106,63 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if is_complete(spark, path) else store(build(), path)
 
 
+def write_once(
+    spark: SparkSession, path: str, arguments: dict[str, Any], write: Callable[[str], object]
+) -> None:
+    """Have ``write`` fill the path, unless an earlier run finished that with the same arguments."""
+    record = f"{path}.arguments.json"
+    was_written = exists(spark, path) and exists(spark, record)
+    if not was_written or read_document(spark, record) != arguments:
+        write_document(spark, record, None)
+        write(path)
+        write_document(spark, record, arguments)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later steps
     column pruning and a true size for planning joins.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    folder = scratch_folder(rows.sparkSession, "step")
+    if (made := _STEP_FOLDERS.get()) is not None:
+        made.append(folder)
+    return store(rows, f"{folder}/rows")
+
+
+def releasing_steps(build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a result, and remove the tables materialised on the way that it doesn't read."""
+    made, outer = [], _STEP_FOLDERS.get()
+    token = _STEP_FOLDERS.set(made)
+    try:
+        result = build()
+    finally:
+        _STEP_FOLDERS.reset(token)
+    read = {name for path in result.inputFiles() for name in path.split("/")} if made else ()
+    for folder in made:
+        if folder.rpartition("/")[2] not in read:
+            file_system, location = locate(result.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+        elif outer is not None:
+            outer.append(folder)
+    return result
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have checkpoints go to the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeps the rows' partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document so that readers see the old or the new one, never a part."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file so that readers see the old or the new one, never a part."""
     file_system, location = locate(spark, path)
     if file_system.getUri().getScheme() == "file":
         # Hadoop's local checksum file would make the document unreadable after an edit by hand.
@@ -131,7 +170,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -141,6 +180,11 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
     context.rename(file_system.makeQualified(draft), file_system.makeQualified(location), options)
 
 
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode() + b"\n")
+
+
 def write_report(summary: DataFrame, path: str) -> None:
     """Write the one row of an aggregate as a JSON document."""
     write_document(summary.sparkSession, path, summary.first().asDict())
@@ -156,6 +200,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, which may be compressed; None if the file is empty."""
+    file_system, location = locate(spark, path)
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     return json.loads(read_bytes(spark, path))

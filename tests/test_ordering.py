@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gristline.operators import joins, ordering
 from gristline.operators.windows import forecast_windows, most_frequent, sequence_windows
+from gristline.sources.storage import materialize
 from tests.support import (
     INF,
     NAN,
@@ -147,6 +148,17 @@ def test_only_a_table_under_the_threshold_is_broadcast(spark, table, skewed):
         assert not joins.fits_broadcast(skewed[0])
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_rows(spark, table):
+    large = materialize(spark.range(50_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    few = table("k bigint", [(3,), (3,), (-1,), (None,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        joined = {how: joins.balanced_join(few, large, ["k"], how) for how in ("left", "anti")}
+        joined["inner"] = joins.repeated_join(large, ["k"])(few)
+        for how, rows in joined.items():
+            assert "Exchange hashpartitioning" not in physical_plan(rows)
+            assert_same_rows(rows, few.join(large, "k", how))
+
+
 @pytest.mark.parametrize("size, shift, stride", [(8, 4, 1), (5, 1, 3), (3, 7, 2), (1, 1, 1)])
 def test_windows_match_slicing_each_series(skewed, size, shift, stride):
     rows, plain = skewed
