@@ -62,13 +62,13 @@ class Model:
     def fit(
         cls,
         train: DataFrame,
-        key: str,
+        key: str | None,
         label: str,
         recipe: Recipe,
         features: Sequence[str],
         learner: Learner,
     ) -> Model:
-        """Fit the recipe and then the learner, both on ``train`` alone."""
+        """Fit the recipe and then the learner, both on ``train`` alone. See ``training_set``."""
         preparation = Preparation.fit(train, recipe, features)
         with training_set(preparation.vectors(train), key, label) as prepared:
             return cls(preparation, learner(prepared))

@@ -67,24 +67,29 @@ def keep_features(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, key: str, label: str | None, keep: Sequence[str] = ()
+    rows: DataFrame, key: str | None, label: str | None, keep: Sequence[str] = ()
 ) -> Iterator[TrainingSet]:
     """Cache the rows' vectors and labels for as long as the block runs.
 
     MLlib draws its random numbers by partition and position. The rows are therefore laid out by
     their unique key alone, so that a seed gives the same model whatever the input's layout. They
-    are checkpointed, so a lost partition is read back as it was.
+    are checkpointed, so a lost partition is read back as it was. A learner that draws nothing, as
+    a linear one, needs none of this: without a key the rows are cached as they lie.
     """
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("There are no rows to train on")
-    fewest = 2 if n_rows <= _SMALL_TABLE_ROWS else _MIN_PARTITIONS
-    partitions = min(max(fewest, math.ceil(n_rows / ROWS_PER_PARTITION)), _MAX_PARTITIONS)
     target = F.lit(None) if label is None else column(label)
-    examples = rows.select(key, FEATURES, target.cast("double").alias(LABEL), *keep)
-    laid_out = examples.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-    cached = checkpoint(laid_out).persist()
+    columns = [FEATURES, target.cast("double").alias(LABEL), *keep]
+    if key is None:
+        cached = rows.select(*columns).persist()
+        n_rows = cached.count()
+    else:
+        n_rows = rows.count()
+        fewest = 2 if n_rows <= _SMALL_TABLE_ROWS else _MIN_PARTITIONS
+        partitions = min(max(fewest, math.ceil(n_rows / ROWS_PER_PARTITION)), _MAX_PARTITIONS)
+        laid_out = rows.select(key, *columns).repartition(partitions, key).sortWithinPartitions(key)
+        cached = checkpoint(laid_out.drop(key)).persist()
     try:
+        if n_rows == 0:
+            raise ValueError("There are no rows to train on")
         yield TrainingSet(cached, n_rows)
     finally:
         cached.unpersist()

@@ -1,4 +1,8 @@
-"""Whether a change to the training data or to the model pays off, on videos that neither saw."""
+"""Whether a change to the training data or to the model pays off, on videos that neither saw.
+
+Each classifier has a weight for every word of its training texts. Of more than ``max_train_rows``
+training comments, a random sample of that size is used.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +12,22 @@ from pyspark.sql import functions as F
 from gristline.functions.randomness import DEFAULT_SEED
 from gristline.functions.text import WORD_CHARACTER
 from gristline.operators.cleaning import tagged_union
-from gristline.operators.features import Recipe, TfIdf
+from gristline.operators.features import Recipe, TermCounts
 from gristline.operators.metrics import accuracy, slice_scores
 from gristline.operators.models.learners import logistic_regression
 from gristline.operators.models.model import Model
 from gristline.plans import job
 from gristline.plans.comments.augmentation import edited_copies
+from gristline.plans.comments.classifiers import MAX_TRAIN_ROWS, training_comments
 from gristline.plans.comments.rules import SLICES, signals
 from gristline.plans.comments.videos import KEY, load_labelled, load_lexicon
 from gristline.session import map_concurrently
-from gristline.sources.storage import materialize
+from gristline.sources.storage import materialize, output_folder
 
 
-def _fit(train: DataFrame, key: str, text: str) -> Model:
-    vectors = TfIdf([text], suffix="_weights")
-    return Model.fit(train, key, "label", Recipe(vectors), vectors.outputs, logistic_regression())
+def _fit(train: DataFrame, text: str) -> Model:
+    vectors = TermCounts([text], suffix="_counts")
+    return Model.fit(train, None, "label", Recipe(vectors), vectors.outputs, logistic_regression())
 
 
 @job
@@ -31,18 +36,19 @@ def augmentation_gain(
     data_dir: str,
     n_copies: int = 2,
     n_edits: int = 2,
+    max_train_rows: int = MAX_TRAIN_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train one classifier on the original and on the augmented comments, and compare accuracy."""
     comments = load_labelled(spark, data_dir)
     lexicon, test = load_lexicon(spark, data_dir), comments.where("held_out")
-    copies = edited_copies(comments.where("NOT held_out"), lexicon, n_copies, n_edits, seed)
-    examples = copies.where("kept").withColumn("example", F.struct(KEY, "copy_no"))
+    originals = training_comments(comments, max_train_rows)
+    examples = edited_copies(originals, lexicon, n_copies, n_edits, seed).where("kept")
     training_sets = {"original": examples.where("copy_no = 0"), "augmented": examples}
 
     def evaluate(name: str) -> tuple[str, DataFrame]:
         train = training_sets[name]
-        return name, _fit(train, "example", "text").score(test).agg(
+        return name, _fit(train, "text").score(test).agg(
             F.lit(train.count()).cast("bigint").alias("n_train"),
             F.count("*").alias("n_test"),
             accuracy("label").alias("accuracy"),
@@ -65,15 +71,24 @@ def _with_slice_words(text: Column) -> Column:
 
 
 @job
-def slice_aware_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_aware_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
+) -> DataFrame:
     """Compare, slice by slice, a plain classifier with one that has extra weights per slice."""
+    output = output_folder(spark, output_dir)
     comments = load_labelled(spark, data_dir).select(KEY, "held_out", "label", "text")
     slices = signals(comments, load_lexicon(spark, data_dir)).select(KEY, *SLICES)
     texts = {"plain": F.col("text"), "slice_aware": _with_slice_words(F.col("text"))}
     rows = materialize(comments.join(slices, KEY)).withColumns(texts)
+    train = training_comments(rows, max_train_rows)
 
     def evaluate(name: str) -> tuple[str, DataFrame]:
-        predicted = _fit(rows.where("NOT held_out"), KEY, name).score(rows.where("held_out"))
+        model = _fit(train, name)
+        model.save(spark, f"{output}/{name}")
+        predicted = model.score(rows.where("held_out"))
         return name, slice_scores(predicted, "label", "prediction", SLICES)
 
     scores = tagged_union(dict(map_concurrently(spark, evaluate, texts)), "model")

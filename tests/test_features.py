@@ -87,13 +87,18 @@ def test_saved_tfidf_weights_know_only_the_commonest_training_terms(spark, table
     np.testing.assert_allclose(dense_vectors(Recipe.load(spark, out), others), expected)
 
 
-def test_a_large_vocabulary_is_hashed_and_loses_no_term(table, monkeypatch):
-    rows = table("id int, text string", [(0, "aa bb aa"), (1, None)])
-    recipe = Recipe(steps.TermCounts(["text"], longest=2))
-    assert dense_vectors(recipe.fit(rows), rows).tolist() == [[2, 1, 1, 1], [0] * 4]
-    monkeypatch.setattr("gristline.operators.features.text.MAX_NAMED_TERMS", 2)
-    hashed = dense_vectors(recipe.fit(rows), rows)
-    assert hashed.shape == (2, 2**18) and hashed.sum(axis=1).tolist() == [5, 0]
+def test_each_of_many_terms_has_its_own_feature_and_an_unseen_one_has_none(spark, table, out):
+    text = " ".join(f"w{at}" for at in range(15_000))
+    Recipe(steps.TermCounts(["text"], 2)).fit(table("text string", [(text,)])).save(spark, out)
+    rows = table("id int, text string", list(enumerate([text, "w1 w2 w1", "w1 w2 w1 new", None])))
+    every, some, with_unseen, none = dense_vectors(Recipe.load(spark, out), rows)
+    assert every.tolist() == [1] * 29_999 and not none.any()
+    assert sorted(some[some > 0]) == [1, 1, 2] and (some == with_unseen).all()
+
+
+def test_texts_without_terms_give_zero_vectors(table):
+    rows = table("id int, text string", [(0, "?"), (1, None)])
+    assert not dense_vectors(Recipe(steps.TermCounts(["text"])).fit(rows), rows).any()
 
 
 @pytest.mark.parametrize("top_k", [None, 120])
