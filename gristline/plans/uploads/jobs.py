@@ -91,7 +91,8 @@ def json_ingest_on_arrival(
     def ingest(announced: DataFrame, batch_id: int) -> None:
         uploads = seen.first_deliveries(announced, batch_id)
         for table in tables:
-            records = materialize(parse_records(uploads.where(table.selects(name)), table))
+            own = uploads.where(table.selects(name))
+            records = materialize(parse_records(own, table, unique=True))
             append_batch(accepted(records), f"{output}/{table.name}", batch_id)
             append_batch(rejected(records), f"{output}/{table.name}_rejected", batch_id)
 

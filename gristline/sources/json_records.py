@@ -65,26 +65,27 @@ def read_declarations(spark: SparkSession, path: str) -> list[TableDeclaration]:
     ]
 
 
-def parse_records(files: DataFrame, table: TableDeclaration) -> DataFrame:
+def parse_records(files: DataFrame, table: TableDeclaration, unique: bool = False) -> DataFrame:
     """One row per record of the files, with the table's columns in ``record``.
 
     ``record_no`` counts lines or array elements from 1, and is 0 for an array file that is
     rejected whole. A rejected record has its text in ``rejected_text`` and no ``record``.
 
-    Copies of a file count once. Files are cut into records before these are shuffled and parsed,
-    so that all tasks share the work on a very large one.
+    Copies of a file count once; saying that the files are ``unique`` saves that shuffle. Files are
+    cut into records before these are shuffled and parsed, so that all tasks share a very large one.
+    Of a key that an object repeats the last value counts, which is set for the whole session.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = StructType.fromDDL(table.schema)
-    if table.layout is Layout.OUTER_ARRAY:
-        return _typed_records(_array_elements(files), schema)
-    lines = _lines(files)
+    texts = _array_elements(files) if table.layout is Layout.OUTER_ARRAY else _lines(files)
+    lines = spread(texts if unique else texts.distinct(), *RECORD_KEY)
     if table.layout is Layout.RAW_STRING:
         return _judged(lines, F.lit(True), F.struct(F.col("text").alias(schema.names[0])))
     if table.layout is Layout.ALL_STRING:
         return _text_records(lines, schema)
     if table.layout is Layout.FLATTENED:
         return _flat_records(lines, schema)
-    return _typed_records(_with_sole_value(lines, "text"), schema)
+    return _typed_records(_with_sole_value(lines), schema)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -99,10 +100,9 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     lines = files.select("upload_id", F.posexplode(F.split("content", "\r?\n")).alias("at", "text"))
-    numbered = lines.where(F.col("text").rlike(r"\P{IsWhite_Space}")).select(
+    return lines.where(F.col("text").rlike(r"\P{IsWhite_Space}")).select(
         "upload_id", (F.col("at") + 1).cast("bigint").alias("record_no"), "text"
     )
-    return spread(numbered.distinct(), *RECORD_KEY)
 
 
 def _followed_by_mark(text: str) -> Column:
@@ -110,26 +110,48 @@ def _followed_by_mark(text: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
 
 
-def _with_sole_value(rows: DataFrame, text: str) -> DataFrame:
-    parts = F.try_parse_json(_followed_by_mark(text)).try_cast("array<variant>")
-    is_sole = F.get("_parts", 1).try_cast("string") == _MARK
-    return rows.withColumn("_parts", parts).withColumn("json", F.when(is_sole, F.get("_parts", 0)))
+def _is_sole_value(text: str, opening: str) -> Column:
+    """Whether the text is exactly one JSON value, which opens with this bracket."""
+    parts = F.from_json(_followed_by_mark(text), "array<string>", _STRICT)
+    return F.col(text).rlike(rf"\A[ \t\r\n]*\{opening}") & (F.get(parts, 1) == _MARK)
+
+
+def _marked(text: str) -> Column:
+    """JSON with marks on all numbers and strings, for Spark's reader to cut up.
+
+    Unmarked, a number would be respelled, and a string that holds JSON would pass for that JSON.
+    """
+    return F.regexp_replace(text, _NEXT_SCALAR, f'$1"{_MARK}$2{_MARK}$3"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}({_NUMBER}){_MARK}"|{_MARK}', "$1")
+
+
+def _with_sole_value(records: DataFrame) -> DataFrame:
+    parts = F.try_parse_json(_followed_by_mark("text")).try_cast("array<variant>")
+    is_sole = (F.get("_parts", 1).try_cast("string") == _MARK) & (F.col("record_no") > 0)
+    value = F.when(is_sole, F.get("_parts", 0))
+    return records.withColumn("_parts", parts).withColumn("json", value)
 
 
 def _array_elements(files: DataFrame) -> DataFrame:
-    once_each = files.select("upload_id", "content").distinct()
-    arrays = _with_sole_value(once_each, "content").withColumn(
-        "elements", F.col("json").try_cast("array<variant>")
-    )
+    """The text of each element, cut out by a streaming parser, which takes a file of any size."""
+    cut = F.from_json(_marked("content"), "array<string>", _STRICT)
+    arrays = files.withColumn("elements", F.when(_is_sole_value("content", "["), cut))
     exploded = arrays.select(
         "upload_id",
         F.when(F.col("elements").isNull(), F.col("content")).alias("bad_file"),
-        F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("at", "json"),
-    )
+        F.coalesce("elements", F.array(F.lit(None))).alias("elements"),
+    ).select("upload_id", "bad_file", F.posexplode("elements").alias("at", "element"))
+
+    text, is_string = _unmarked(F.col("element")), F.col("element").startswith(2 * _MARK)
+    as_json = F.when(is_string, F.to_json(text.cast("variant"))).otherwise(text)
     record_no = F.when(F.col("bad_file").isNull(), F.col("at") + 1).otherwise(0)
-    numbered = exploded.withColumn("record_no", record_no.cast("bigint"))
-    return spread(numbered.repartition(*RECORD_KEY), *RECORD_KEY).select(
-        *RECORD_KEY, F.coalesce("bad_file", F.to_json("json"), F.lit("null")).alias("text"), "json"
+    return exploded.select(
+        "upload_id",
+        record_no.cast("bigint").alias("record_no"),
+        F.coalesce("bad_file", as_json, F.lit("null")).alias("text"),
     )
 
 
@@ -148,21 +170,14 @@ def _typed_records(records: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _with_text_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_is_object`` and ``_fields``, with marks on all numbers and strings.
-
-    Unmarked, a number would be respelled, and a string that holds JSON would pass for that JSON.
-    """
-    parts = F.from_json(_followed_by_mark("text"), "array<string>", _STRICT)
-    is_object = F.col("text").rlike(r"\A[ \t\r]*\{") & (F.get(parts, 1) == _MARK)
-    marked = F.regexp_replace("text", _NEXT_SCALAR, f'$1"{_MARK}$2{_MARK}$3"')
-    return lines.withColumn("_is_object", is_object).withColumn(
-        "_fields", F.when(F.col("_is_object"), F.from_json(marked, schema, _STRICT))
+    """Add ``_is_object`` and ``_fields``, whose numbers and strings are still marked."""
+    return lines.withColumn("_is_object", _is_sole_value("text", "{")).withColumn(
+        "_fields", F.when(F.col("_is_object"), F.from_json(_marked("text"), schema, _STRICT))
     )
 
 
 def _texts(fields: Column, names: Sequence[str], prefix: str = "") -> list[Column]:
-    marks = f'"{_MARK}({_NUMBER}){_MARK}"|{_MARK}'
-    return [F.regexp_replace(fields[name], marks, "$1").alias(prefix + name) for name in names]
+    return [_unmarked(fields[name]).alias(prefix + name) for name in names]
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

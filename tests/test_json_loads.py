@@ -25,6 +25,7 @@ ODD_LINES = [
     "{}",
     " \t",
     '{"id": "007", "dob": "2024-02-29", "addresses": null, "extra": [1]}\r',
+    '{"id": 1, "x": 1, "x": 2}',
     '{"id": 1} trailing',
     '{"id": 1}{"id": 2}',
     '{"id": 1}]',
@@ -204,3 +205,12 @@ def test_declared_tables_and_the_spelling_of_numbers(spark, tmp_path):
         ("1.5", "true", '{"depth":100.0,"tags":["a"]}'),
         ("1.50", "true", '{"depth":1E+2,"tags":["a"]}'),
     ]
+
+
+def test_a_very_large_array_loads_whole_and_a_bad_element_rejects_only_itself(spark):
+    element = """concat('{"id": 1, "padding": "', repeat('x', 1000000), '"},')"""
+    content = f"""concat('[', repeat({element}, int(140 + id)), '{{"id": 1e999}}, "{{}}"]')"""
+    files = spark.range(1).selectExpr("id AS upload_id", f"{content} AS content")
+    loaded = parse_records(files, jobs.DEFAULT_TABLES[1]).collect()
+    rejects = {row["record_no"]: row["rejected_text"] for row in loaded if not row["record"]}
+    assert len(loaded) == 142 and rejects == {141: '{"id":1e999}', 142: '"{}"'}
