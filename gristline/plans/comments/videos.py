@@ -12,7 +12,7 @@ from gristline.operators.labeling import ABSTAIN
 from gristline.operators.splits import sample_condition, stratified_split
 from gristline.operators.vocabulary import vocabulary_in_order
 from gristline.plans import job
-from gristline.sources.delimited import read_csv_by_header, source_file_name
+from gristline.sources.delimited import read_csv_by_header
 from gristline.sources.storage import materialize
 from gristline.sources.tables import load_table, spread
 
@@ -64,8 +64,9 @@ def comment_files_load(
     Training labels are hidden, as they would be in a project that labels by rules.
     """
     renames = {"content": "text", "class": "label"}
-    files = read_csv_by_header(spark, csv_path, f"{KEY} bigint, text string, label int", renames)
-    comments = with_videos(materialize(files.withColumn("file_name", source_file_name())))
+    schema = f"{KEY} bigint, text string, label int"
+    files = read_csv_by_header(spark, csv_path, schema, renames, file_column="file_name")
+    comments = with_videos(materialize(files))
 
     train = comments.where("NOT held_out")
     train = train.withColumns(

@@ -26,7 +26,7 @@ from gristline.plans.loans.applications import (
 )
 from gristline.session import map_concurrently
 from gristline.sources.delimited import read_csv, read_csv_by_header, write_csv
-from gristline.sources.storage import materialize, output_folder, replacing_writer, store
+from gristline.sources.storage import materialize, output_folder, replacing_writer, store, write_document
 from gristline.sources.tables import spread
 
 EXPORT_FILLER = 1.0
@@ -146,15 +146,25 @@ def upsample_jitter(
     size: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Enlarge the loans to ``size`` rows, by default threefold, with noisy copies saved as CSV."""
+    """Enlarge the loans to ``size`` rows, by default threefold, with noisy copies saved as CSV.
+
+    ``distinct_rows.json`` tells how many of them differ in content. Noise can't part the copies of
+    a loan whose numbers are all missing.
+    """
+    output = output_folder(spark, output_dir)
     loans = null_missing(load_loans(spark, data_dir), NUMBERS)
     size = 3 * loans.count() if size is None else size
     copies = splits.repeat_to_size(spread(loans, KEY), KEY, size, seed)
     copies = copies.select(KEY, "copy_no", STATUS, *NUMBERS, *CATEGORIES)
     noisy = jitter(copies, [KEY, "copy_no"], NOISE, CATEGORIES, REDRAW_CHANCE, loans, seed)
     enlarged = materialize(noisy)
-    n_distinct = enlarged.select(KEY, "copy_no").distinct().count()
-    if n_distinct != size:
-        raise ValueError(f"Made {n_distinct} distinct rows instead of {size}")
-    write_csv(enlarged, f"{output_folder(spark, output_dir)}/enlarged_loans")
+    content = F.struct(STATUS, *NUMBERS, *CATEGORIES)
+    counts = enlarged.agg(
+        F.count_distinct(KEY, "copy_no").alias("n_rows"),
+        F.count_distinct(content).alias("n_contents"),
+    ).first()
+    if counts.n_rows != size:
+        raise ValueError(f"Made {counts.n_rows} distinct rows instead of {size}")
+    write_document(spark, f"{output}/distinct_rows.json", counts.asDict())
+    write_csv(enlarged, f"{output}/enlarged_loans")
     return enlarged

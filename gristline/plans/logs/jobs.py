@@ -19,10 +19,12 @@ from gristline.functions.logs import (
 )
 from gristline.functions.times import start_of_hour
 from gristline.operators.cleaning import tagged_union
+from gristline.operators.ordering import with_running_totals
 from gristline.plans import job
-from gristline.sources.storage import materialize, output_folder
+from gristline.sources.delimited import line_place, numbered_lines, read_numbered_lines
+from gristline.sources.storage import materialize, output_folder, store
 from gristline.sources.tables import load_table, read_or_empty, spread
-from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_files, follow_folder
+from gristline.streaming.arrivals import FILES_PER_BATCH, drain, follow_folder
 from gristline.streaming.sinks import (
     KeyedTable,
     SeenIds,
@@ -34,6 +36,9 @@ from gristline.streaming.sinks import (
 ROUTED_TYPES = ("training", "drift")
 SHIPPED_SCHEMA = "line_id bigint, line string"
 
+# The message with which training code announces a run.
+RUN_START = r"\AFit begins on ([0-9]{1,18}) rows\z"
+
 _EVENT_SCHEMA = (
     "line_id bigint, log_type string, parsed boolean, log_timestamp timestamp_ntz, "
     "log_level string, logger string, log_message string"
@@ -54,21 +59,27 @@ def follow_logs(
 ) -> DataFrame:
     """One stream of the lines that come to ``<log_dir>/<type>``, tagged with their ``log_type``.
 
-    They come as Parquet files of numbered lines, or with ``plain_text`` as rotated log files.
+    They come as Parquet files of numbered lines, or with ``plain_text`` as rotated log files of
+    any size, whose lines ``with_line_ids`` numbers in each micro-batch.
     """
 
     def follow(folder: str) -> DataFrame:
         if not plain_text:
             return follow_folder(spark, folder, SHIPPED_SCHEMA, files_per_batch)
-        content = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
-        lines = F.posexplode(F.split(content, r"\r?\n")).alias("at", "line")
-        files = follow_files(spark, folder, files_per_batch).where("length > 0")
-        first_id = F.shiftright(F.xxhash64("path"), 1).alias("first_id")
-        return files.select(first_id, lines).selectExpr("first_id + at AS line_id", "line")
+        lines = follow_folder(spark, folder, "value string", files_per_batch, "text")
+        return lines.select(F.col("value").alias("line"), *line_place())
 
     return tagged_union({name: follow(f"{log_dir}/{name}") for name in log_types}, "log_type")
 
 
+def with_line_ids(shipped: DataFrame) -> DataFrame:
+    """A micro-batch of ``follow_logs``, in which plain lines get ids by their file and position."""
+    if "line_id" in shipped.columns:
+        return shipped
+    line_id = F.shiftright(F.xxhash64("part_path"), 1) + F.col("line_no")
+    return numbered_lines(shipped, "part_path").select("log_type", line_id.alias("line_id"), "line")
+
+
 def _is_drift_event() -> Column:
     return (F.col("log_type") == "drift") & reports_drift(F.col("line"))
 
@@ -86,7 +97,7 @@ def log_stream_route(
     seen = SeenIds(f"{output}/events_seen", "line_id")
 
     def route(shipped: DataFrame, batch_id: int) -> None:
-        lines = seen.first_deliveries(shipped, batch_id)
+        lines = seen.first_deliveries(with_line_ids(shipped), batch_id)
         events = lines.withColumns({**log_fields(F.col("line")), "delivery": F.lit(batch_id)})
         overwrite_partitions(events.drop("line"), f"{output}/events", ["log_type", "delivery"])
 
@@ -107,6 +118,45 @@ def log_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("line_id", "metric", "class_index", "log_type", "value").distinct()
 
 
+@job
+def log_training_runs(
+    spark: SparkSession, log_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild each training run's size, times, outcome and score from plain-text log files.
+
+    A run holds the lines from its start message up to its file's next one, in file order whatever
+    their times. The history is written to ``training_runs``.
+    """
+    lines = read_numbered_lines(spark, log_dir).withColumns(log_fields(F.col("line")))
+    announced = F.regexp_extract("log_message", RUN_START, 1).try_cast("bigint")
+    f1_scores = logged_metric(F.col("line"), "f1_score")["value"]
+    events = lines.select(
+        "file_name",
+        "line_no",
+        "log_timestamp",
+        F.when(F.col("parsed"), announced).alias("n_samples"),
+        F.col("log_level").isin(*ERROR_LEVELS).alias("is_error"),
+        F.try_element_at(f1_scores, F.lit(-1)).alias("f1_score"),
+    )
+    starts = F.col("n_samples").isNotNull().cast("int")
+    events = with_running_totals(materialize(events), ["line_no"], {"run": starts}, ["file_name"])
+
+    def place_of(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.col("line_no"))
+
+    in_runs = events.withColumn("run", F.col("run") + starts).where("run > 0")
+    runs = in_runs.groupBy("file_name", "run").agg(
+        F.min("line_no").alias("start_line"),
+        F.max("n_samples").alias("n_samples"),
+        F.count("*").alias("n_lines"),
+        F.min_by("log_timestamp", place_of("log_timestamp")).alias("started_at"),
+        F.max_by("log_timestamp", place_of("log_timestamp")).alias("ended_at"),
+        F.bool_or("is_error").alias("failed"),
+        F.max_by("f1_score", place_of("f1_score")).alias("f1_score"),
+    )
+    return store(runs.drop("run"), f"{output_folder(spark, output_dir)}/training_runs")
+
+
 @job
 def log_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the findings in drift logs as typed events."""
@@ -142,7 +192,7 @@ def log_hourly_health(
     seen = SeenIds(f"{health.folder}/seen", "line_id")
 
     def update(shipped: DataFrame, batch_id: int) -> None:
-        lines = seen.first_deliveries(shipped, batch_id)
+        lines = seen.first_deliveries(with_line_ids(shipped), batch_id)
         events = lines.withColumns({**log_fields(F.col("line")), "f1_scores": f1_scores})
         hour = start_of_hour(F.col("log_timestamp"))
         counted = events.where("parsed").withColumns({"hour_start": hour, **counts})

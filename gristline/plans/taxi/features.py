@@ -79,6 +79,12 @@ def _check_examples(examples: DataFrame, source: str, output: str) -> None:
     store(contracts.anomalies(faults, by=["dataset"]), f"{output}/anomalies")
 
 
+def _store_by_dataset(rows: DataFrame, path: str) -> DataFrame:
+    """One folder per data set. Its name also stays in the rows, as no folder's can be empty."""
+    filed = rows.withColumn("folder", F.url_encode("dataset"))
+    return store(filed, path, partition_by=["folder"]).drop("folder")
+
+
 def _transform_examples(examples: DataFrame, output: str) -> DataFrame:
     spark = examples.sparkSession
     steps = [
@@ -96,7 +102,7 @@ def _transform_examples(examples: DataFrame, output: str) -> DataFrame:
         *[name for step in steps for name in step.outputs],
         F.col("trip_start_hour").alias("trip_start_hour_xf"),
     )
-    return store(transformed, f"{output}/transformed", partition_by=["dataset"])
+    return _store_by_dataset(transformed, f"{output}/transformed")
 
 
 @job
@@ -110,7 +116,7 @@ def validated_feature_build(
     output = output_folder(spark, output_dir)
     rows = read_csv(spark, csv_dir, EXAMPLE_SCHEMA)
     tagged = rows.withColumn("dataset", source_folder_name("dataset"))
-    examples = store(tagged, f"{output}/examples", partition_by=["dataset"])
+    examples = _store_by_dataset(tagged, f"{output}/examples")
     _, transformed = run_concurrently(
         spark,
         lambda: _check_examples(examples, csv_dir, output),

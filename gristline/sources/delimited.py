@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gristline.functions.columns import normalized_names
-from gristline.sources.storage import replacing_writer
-from gristline.sources.tables import as_schema
+from gristline.operators.joins import balanced_join
+from gristline.session import map_concurrently
+from gristline.sources.storage import literal_path, materialize, read_first_line, replacing_writer
+from gristline.sources.tables import as_schema, estimated_bytes
 
 BAD_LINE = "bad_line"
 FILE_NAME_KEY = "file_name"
+SEPARATORS = ",;\t|"
 
 # A file with line breaks inside quotes can't be split among tasks, so written files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -41,35 +48,54 @@ def _read_options(multi_line: bool = True, **overrides: str) -> dict[str, str]:
     }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sep: str = ",") -> None:
     """Write CSV files with a header, from which ``read_csv`` recovers every value exactly."""
     writer = replacing_writer(rows, path).partitionBy(*partition_by)
     writer.options(
         **_DIALECT,
+        sep=sep,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
     ).csv(path)
 
 
+def _text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
+def _is_worth_splitting(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a file is too large for one task, and no line of any ends inside quotes."""
+    lines = _text_files(spark, path)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return (
+        estimated_bytes(lines) > task_bytes
+        and not lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty()
+        and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | str,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     **options: str,
 ) -> DataFrame:
     """Read CSV files under a declared schema, failing on a line that doesn't fit it.
 
-    Pass ``multi_line=False`` if no field holds a line break; large files are then read in
-    parallel. Other options are Spark's own, such as ``sep``, ``nullValue`` or ``mode``.
+    A file can only be shared among tasks if no field holds a line break. Unless ``multi_line``
+    says whether one does, large files are scanned for that first. Other options are Spark's own,
+    such as ``sep``, ``nullValue`` or ``mode``.
     """
+    if multi_line is None:
+        multi_line = not _is_worth_splitting(spark, path)
     options = _read_options(multi_line, **{"mode": "FAILFAST", **options})
     return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_csv_with_bad_lines(
-    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV files, keeping the text of a line that doesn't fit the schema in ``bad_line``."""
     schema = StructType([*as_schema(schema).fields, StructField(BAD_LINE, StringType())])
@@ -78,27 +104,107 @@ def read_csv_with_bad_lines(
     )
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """A file's separator, and the normalised names of its columns."""
+
+    separator: str
+    names: tuple[str, ...]
+
+
+def csv_layouts(
+    spark: SparkSession, path: str, renames: Mapping[str, str] | None = None
+) -> dict[CsvLayout, list[str]]:
+    """The files under a path, grouped by what their first lines say. Empty files are left out."""
+    files = sorted(map(unquote, _text_files(spark, path).inputFiles()))
+    headers, layouts = map_concurrently(spark, partial(read_first_line, spark), files), {}
+    for file, header in zip(files, headers):
+        if header is not None:
+            line = [header.removeprefix("\ufeff")]
+            fields = {each: next(csv.reader(line, delimiter=each)) for each in SEPARATORS}
+            separator = max(SEPARATORS, key=lambda each: len(fields[each]))
+            try:
+                names = tuple(normalized_names(fields[separator], renames))
+            except ValueError as collision:
+                raise ValueError(f"In {file}: {collision}") from None
+            layouts.setdefault(CsvLayout(separator, names), []).append(file)
+    return layouts
+
+
+def read_csv_layouts(
+    spark: SparkSession,
+    layouts: Mapping[CsvLayout, Sequence[str]],
+    schema: StructType | str,
+    multi_line: bool | None = None,
+    file_column: str | None = None,
+) -> DataFrame:
+    """Read ``csv_layouts`` as one table. An absent column is null, and an undeclared one dropped.
+
+    ``file_column`` names one more column, with each row's ``source_file_name``.
+    """
+    declared = {field.name: field for field in as_schema(schema)}
+    source = [source_file_name().alias(file_column)] if file_column else []
+
+    def read(layout: CsvLayout, files: Sequence[str]) -> DataFrame:
+        fields = [declared.get(name, StructField(name, StringType())) for name in layout.names]
+        paths = list(map(literal_path, files))
+        rows = read_csv(spark, paths, StructType(fields), multi_line, sep=layout.separator)
+        values = [
+            F.col(name) if name in layout.names else F.lit(None).cast(field.dataType).alias(name)
+            for name, field in declared.items()
+        ]
+        return rows.select(*values, *source)
+
+    layouts = layouts or {CsvLayout(SEPARATORS[0], tuple(declared)): []}
+    return reduce(DataFrame.union, map(read, layouts, layouts.values()))
+
+
 def read_csv_by_header(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     renames: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Read the declared columns of CSV files, finding them by their normalised header names.
+    """Read the declared columns, which each file must have, by that file's own header."""
+    layouts = csv_layouts(spark, path, renames)
+    for layout, files in layouts.items():
+        if absent := [name for name in as_schema(schema).names if name not in layout.names]:
+            raise ValueError(f"CSV files such as {files[0]} lack the columns {absent}")
+    return read_csv_layouts(spark, layouts, schema, multi_line, file_column)
+
+
+def line_place() -> list[Column]:
+    """Where a scanned line of text comes from: its file's name, its part, and its block in that."""
+    return [
+        source_file_name().alias(FILE_NAME_KEY),
+        F.col("_metadata.file_path").alias("part_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ]
+
 
-    The first file's header gives the column order of all files.
+def numbered_lines(lines: DataFrame, file: str = FILE_NAME_KEY) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to a scan of lines with their ``line_place``.
+
+    Every block of a large file is read by a task of its own. The lines are stored in the order
+    read, and the sizes of a file's earlier blocks then tell where each block's numbers start.
     """
-    schema = as_schema(schema)
-    header = spark.read.options(**_read_options(multi_line)).csv(path).columns
-    names = normalized_names(header, renames)
-    absent = [name for name in schema.names if name not in names]
-    if absent:
-        raise ValueError(f"The CSV files at {path} lack the columns {absent}")
-    layout = [
-        schema[name] if name in schema.names else StructField(name, StringType()) for name in names
-    ]
-    return read_csv(spark, path, StructType(layout), multi_line).select(*schema.names)
+    stored = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()))
+    block = ["part_path", "block_start"]
+    sizes = stored.groupBy(F.col(file).alias("file"), *block).agg(
+        F.count("*").alias("size"), F.max("line_no").alias("last")
+    )
+    so_far = Window.partitionBy("file").orderBy(F.length("part_path"), *block)
+    shifts = sizes.select(*block, (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))
+    shifted = balanced_join(stored, materialize(shifts), block)
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).drop("_shift")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the text files under a path, with its ``file_name`` and ``line_no``."""
+    lines = _text_files(spark, path).select(F.col("value").alias("line"), *line_place())
+    return numbered_lines(lines).select(FILE_NAME_KEY, "line_no", "line")
 
 
 def read_spaced_text(
@@ -134,7 +240,8 @@ def _partition_value(key: str) -> Column:
 
 def source_folder_name(key: str) -> Column:
     """The name of the folder that a row was read from, which may also be ``<key>=<name>``."""
-    return F.coalesce(_partition_value(key), _path_part(2))
+    name = F.coalesce(_partition_value(key), _path_part(2))
+    return F.nullif(name, F.lit("__HIVE_DEFAULT_PARTITION__"))
 
 
 def source_file_name() -> Column:
@@ -144,3 +251,10 @@ def source_file_name() -> Column:
     partitioned writer makes it. All its parts then go by that name.
     """
     return F.coalesce(_partition_value(FILE_NAME_KEY), _path_part(1))
+
+
+def whole_file_name(path: str) -> str:
+    """What ``source_file_name`` gives for the rows at this path."""
+    *_, folder, name = path.split("/")
+    is_part = folder.startswith(f"{FILE_NAME_KEY}=")
+    return unquote(folder.partition("=")[2]) if is_part else name

@@ -7,14 +7,20 @@ stops. Its checkpoint remembers which files it has seen, so running it again car
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
-from urllib.parse import unquote
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gristline.sources.delimited import FILE_NAME_KEY
-from gristline.sources.storage import data_file_names, literal_path, scratch_scope
+from gristline.sources.delimited import FILE_NAME_KEY, whole_file_name
+from gristline.sources.storage import (
+    data_file_names,
+    exists,
+    literal_path,
+    read_document,
+    scratch_scope,
+    write_document,
+)
 
 FILES_PER_BATCH = 1_000
 
@@ -45,25 +51,34 @@ def follow_files(
     return follow_folder(spark, folder, _LISTING_SCHEMA, files_per_batch, "binaryFile")
 
 
-def whole_files(paths: DataFrame) -> list[tuple[str, str]]:
-    """The name and the path of each file in a micro-batch of paths, in name order.
+def whole_files(paths: DataFrame, batch_id: int, ledger: str) -> list[tuple[str, list[str]]]:
+    """The name and the paths of each file that a micro-batch of paths announces, in name order.
 
-    A large file may land as a complete folder ``file_name=<name>`` of parts. Only its first part
-    announces it, so it comes up once even if its parts fall into several micro-batches.
+    A large file may land as a folder ``file_name=<name>`` of parts. It comes up once, with all its
+    parts, in the first micro-batch that sees one. The folder ``ledger`` notes these parts, and one
+    that lands later is an error, since the file has then been handled without it.
     """
-
-    @cache
-    def first_part(folder: str) -> str:
-        return min(data_file_names(paths.sparkSession, folder))
-
-    files = []
+    spark, files, in_parts = paths.sparkSession, [], {}
     for (path,) in paths.collect():
         folder, _, name = path.rpartition("/")
-        key, _, whole_name = folder.rpartition("/")[2].partition("=")
-        if key != FILE_NAME_KEY:
-            files.append((name, literal_path(path)))
-        elif name == first_part(folder):
-            files.append((unquote(whole_name), literal_path(folder)))
+        if folder.rpartition("/")[2].startswith(f"{FILE_NAME_KEY}="):
+            in_parts.setdefault(folder, set()).add(name)
+        else:
+            files.append((name, [literal_path(path)]))
+
+    for folder, arrived in in_parts.items():
+        entry = f"{ledger}/{sha256(folder.encode()).hexdigest()}.json"
+        noted = read_document(spark, entry) if exists(spark, entry) else {"batch_id": batch_id}
+        if noted["batch_id"] == batch_id:
+            parts = sorted(data_file_names(spark, folder))
+            write_document(spark, entry, {"batch_id": batch_id, "folder": folder, "parts": parts})
+            name = whole_file_name(f"{folder}/{parts[0]}")
+            files.append((name, [literal_path(f"{folder}/{part}") for part in parts]))
+        elif late := sorted(arrived - set(noted["parts"])):
+            raise ValueError(
+                f"{late} landed after {folder} was read. Deliver the whole file under a new name, "
+                f"and add these parts to {entry} to go on"
+            )
     return sorted(files)
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gristline.operators.joins import balanced_join
 from gristline.sources.storage import exists, is_complete, locate, materialize, store
 from gristline.sources.tables import as_schema, local_table, read_or_empty
 
 MAX_PARTS = 4_096
 IDS_PER_PART = 10_000_000
+BATCHES_PER_COMPACTION = 16
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
@@ -59,28 +61,6 @@ def _touched_rows(
     return stored.drop("part")
 
 
-@dataclass(frozen=True)
-class SeenIds:
-    """Lets each integer id through once, however late and however often its row is sent again.
-
-    No watermark may end an id's life, so Spark's own stream state would grow without bound on the
-    executors. The ids are kept in a table instead, and a batch looks only at its own id blocks.
-    """
-
-    folder: str
-    key: str
-
-    def first_deliveries(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows that no earlier batch had. Rows with one id must be exact copies."""
-        part = _part(id_block(self.key))
-        seen = _touched_rows(self.folder, f"{self.key} bigint, delivery bigint", rows, part)
-        earlier = seen.where(F.col("delivery") < batch_id)
-        fresh = materialize(rows.distinct().join(earlier, self.key, "left_anti"))
-        ids = fresh.select(self.key, part.alias("part"), F.lit(batch_id).alias("delivery"))
-        overwrite_partitions(ids.hint("rebalance", "part"), self.folder, ["part", "delivery"])
-        return fresh
-
-
 @dataclass
 class KeyedTable:
     """A table with one row per key in ``<folder>/current``, into which changes are merged.
@@ -129,3 +109,38 @@ class KeyedTable:
         if self._last_staged:
             file_system, location = locate(spark, self._last_staged)
             file_system.delete(location, True)
+
+
+class SeenIds:
+    """Lets each integer id through once, however late and however often its row is sent again.
+
+    No watermark may end an id's life, so Spark's own stream state would grow without bound on the
+    executors. The ids are kept in tables instead. Each batch writes its own into one of a ring of
+    slots. Before the ring comes round they are merged into a table by id block, of which a batch
+    reads only its own blocks. So the number of files doesn't grow with that of the batches.
+    """
+
+    def __init__(self, folder: str, key: str, n_slots: int = BATCHES_PER_COMPACTION) -> None:
+        self._key, self._n_slots, self._ring = key, n_slots, f"{folder}/recent"
+        schema = f"{key} bigint, delivery bigint"
+        self._older = KeyedTable(folder, schema, lambda ids: ids, id_block(key))
+
+    def first_deliveries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows that no earlier batch had. Rows with one id must be exact copies."""
+        spark, older, slot = rows.sparkSession, self._older, batch_id % self._n_slots
+        delivered = materialize(rows.dropDuplicates([self._key]))
+        if batch_id and not slot:
+            older.upsert(self._recent(spark, self._n_slots), batch_id)
+
+        stored = _touched_rows(f"{older.folder}/current", older.schema, delivered, older.part)
+        seen = stored.unionByName(self._recent(spark, slot)).select(self._key)
+        fresh = balanced_join(delivered, seen, [self._key], "left_anti")
+        ids = fresh.select(self._key, F.lit(batch_id).cast("bigint").alias("delivery"))
+        store(ids.hint("rebalance"), f"{self._ring}/{slot}")
+        return fresh
+
+    def _recent(self, spark: SparkSession, n_slots: int) -> DataFrame:
+        slots = [f"{self._ring}/{slot}" for slot in range(n_slots)]
+        if not slots:
+            return local_table(spark, [], self._older.schema)
+        return spark.read.schema(self._older.schema).parquet(*slots)

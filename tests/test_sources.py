@@ -1,5 +1,6 @@
 """Files and tables survive a round trip. The broken lines are made up for the tests."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,12 +8,23 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from gristline.plans.loans.deliveries import loan_files_merge
+from gristline.plans.logs.jobs import log_training_runs
 from gristline.plans.trips import tables
 from gristline.session import run_concurrently
 from gristline.sources import delimited, storage
 from gristline.sources.tables import collect_bounded
 from gristline.sources.warehouse import Warehouse
-from tests.support import INF, NAN, assert_same_rows, physical_plan, records, values, write_table
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    physical_plan,
+    records,
+    settings,
+    values,
+    write_table,
+)
 
 AWKWARD_TEXTS = [None, "", " a ", "a\nb", "a\r\nb", "\r", '"', '""', ",", "\\", "\\N", "#é", "﻿"]
 
@@ -46,13 +58,79 @@ def test_staged_files_are_reused_and_bad_lines_counted(spark, tmp_path, out):
 
 def test_columns_are_found_by_header_and_rows_know_their_file(spark, tmp_path):
     (tmp_path / "a b+é%41.csv").write_text("Extra,Size (m),ID\nx,1.5,7\n")
-    rows = delimited.read_csv_by_header(spark, str(tmp_path), "id int, size double")
-    tagged = rows.withColumn("file", delimited.source_file_name())
+    schema = "id int, size double"
+    tagged = delimited.read_csv_by_header(spark, str(tmp_path), schema, file_column="file")
     assert records(tagged) == [{"id": 7, "size": 1.5, "file": "a b+é%41.csv"}]
     with pytest.raises(ValueError, match="weight"):
         delimited.read_csv_by_header(spark, str(tmp_path), "id int, weight double")
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffAUTHOR,CONTENT\nann,first\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'CONTENT;"AUTHOR"\n"second; too";bo\n'))
+    (tmp_path / "c.csv").touch()
+    rows = delimited.read_csv_by_header(spark, str(tmp_path), "author string, content string")
+    assert values(rows, "content", "author") == ["first", "second; too"]
+
+
+def test_deliveries_are_merged_and_their_differences_reported(spark, tmp_path, out):
+    folder, schema = tmp_path / "in", "id int, int_rate double"
+    folder.mkdir()
+    assert loan_files_merge(spark, str(folder), out, schema).collect() == []
+    files = {"a": "id,int_rate\n1,2.5\n", "B": "INT RATE;ID;REMARK\n;2;\n3.5;3;x\n", "c": "id\n"}
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    merged = loan_files_merge(spark, str(folder), out, schema)
+    assert sorted(merged.collect()) == [(1, "a", 2, 2.5), (2, "B", 1, None), (3, "B", 1, 3.5)]
+    assert sorted(spark.read.parquet(f"{out}/files").collect()) == [
+        ("B", 1, ";", [], ["remark"], 2),
+        ("a", 2, ",", [], [], 1),
+        ("c", 3, ",", ["int_rate"], [], 0),
+    ]
+    (folder / "d").write_text("id,Int Rate,int_rate\n")
+    with pytest.raises(ValueError, match="in/d: Several .* are normalised to"):
+        loan_files_merge(spark, str(folder), out, schema)
+
+
+@pytest.mark.parametrize("text, is_split", [("on one line", True), ("on two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_it_breaks_lines(spark, tmp_path, text, is_split):
+    (tmp_path / "a.csv").write_text("id,v\n" + "".join(f'{at},"{text}"\n' for at in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = delimited.read_csv_by_header(spark, str(tmp_path), "id int, v string")
+        assert (rows.rdd.getNumPartitions() > 5) == is_split
+        assert values(rows, "v", "id") == [text] * 500
+
+
+def test_runs_are_rebuilt_from_a_log_that_many_tasks_read(spark, tmp_path):
+    def line(second, level, message):
+        return f"2024-12-01 10:00:{second:02},000 - {level} - {message}"
+
+    lines = ["no run yet", line(5, "INFO", "Fit begins on 70 rows"), *["  more"] * 300, ""]
+    lines += ["F1 Score: [0.1 0.2]", line(1, "ERROR", "Fit begins on 5 rows!"), "F1 Score: nan"]
+    lines += [line(9, "INFO", "Fit begins on 8 rows"), "Fit begins on 9 rows"]
+    (tmp_path / "worker.log").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        runs = sorted(log_training_runs(spark, str(tmp_path)).collect())
+    moment = datetime(2024, 12, 1, 10).replace
+    assert runs == [
+        ("worker.log", 2, 70, 305, moment(second=5), moment(second=1), True, 0.2),
+        ("worker.log", 307, 8, 2, moment(second=9), moment(second=9), False, None),
+    ]
+
+
+def test_only_the_steps_that_a_result_reads_outlast_its_job(spark):
+    files = []
+
+    def build():
+        first = storage.materialize(spark.range(3))
+        second = storage.releasing_steps(lambda: storage.materialize(first))
+        files.extend([*first.inputFiles(), *second.inputFiles()])
+        return run_concurrently(spark, lambda: storage.materialize(second))[0]
+
+    assert storage.releasing_steps(build).count() == 3
+    assert not any(storage.exists(spark, path) for path in files)
+
+
 def test_a_file_in_parts_goes_by_its_folder(spark, table, out):
     rows = table("id int, file_name string", [(1, "x/y z+%2F=.csv"), (2, "é.csv")])
     delimited.write_csv(rows, out, ["file_name"])

@@ -169,6 +169,27 @@ def test_a_file_in_parts_is_profiled_whole_and_odd_names_are_read(spark, landing
     assert sorted(counts.collect()) == [("a b+é%41{*}.csv", 1), ("grid/big [1].csv", 2)]
 
 
+def test_a_part_that_lands_after_its_file_was_read_is_an_error(spark, landing, out):
+    parts = landing / "file_name=big.csv"
+    parts.mkdir(parents=True)
+    (parts / "part-0.csv").write_text("header\n1,,1,,,,\n")
+    energy.profile_on_arrival(spark, str(landing), out)
+    (parts / "part-1.csv").write_text("header\n2,,1,,,,\n")
+    with pytest.raises(StreamingQueryException, match="part-1.csv.* landed after"):
+        energy.profile_on_arrival(spark, str(landing), out)
+
+
+def test_seen_ids_stay_in_few_files_over_many_batches_and_retries(spark, out):
+    seen, n_files = sinks.SeenIds(out, "id", n_slots=7), []
+    for batch in range(50):
+        delivered = spark.range(0, 3 * batch + 3, 1, 1)
+        for _ in range(2 if batch in (3, 14) else 1):
+            fresh = seen.first_deliveries(delivered.union(delivered), batch)
+            assert values(fresh, "id", "id") == [3 * batch, 3 * batch + 1, 3 * batch + 2]
+        n_files.append(len(list(Path(out).rglob("*.parquet"))))
+    assert max(n_files) == n_files[7] <= 9
+
+
 def test_late_requests_update_their_own_batch(spark, tmp_path, landing, out):
     loans = [{"loan_id": 0, "loan_status": 0}, {"loan_id": 1, "loan_status": 1}]
     write_table(tmp_path / "loan_applications.parquet", loans, "loan_id bigint, loan_status int")
