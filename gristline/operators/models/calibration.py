@@ -1,73 +1,123 @@
-"""Calibrating scores into probabilities, by isotonic regression and by Platt scaling."""
+"""Calibrating scores into probabilities, by isotonic regression and by Platt scaling.
+
+Each pass serves all groups, such as model versions, at once.
+"""
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GeneralizedLinearRegression,
-    IsotonicRegression,
-    IsotonicRegressionModel,
-)
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.columns import sigmoid
+from gristline.operators.cleaning import stack
+from gristline.operators.ordering import RANGE, fill_gaps, with_range
 from gristline.session import run_concurrently
-from gristline.sources.storage import read_document, write_document
+from gristline.sources.storage import materialize, store
+from gristline.sources.tables import collect_bounded, local_table
+
+# The task code below travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_CALIBRATIONS = 100_000
+
+_MAX_NEWTON_STEPS = 100
+_STEPS_SCHEMA = "name string, score double, positives bigint, negatives bigint"
+_PLATT_SCHEMA = "name string, slope double, intercept double"
+
+
+def _pool_violators(counts: pa.Table) -> pa.Table:
+    """Join neighbouring scores until their rates rise. A pool goes by its least score."""
+    pools = []
+    for row in counts.sort_by("score").select(["score", "positives", "negatives"]).to_pylist():
+        score, positives, negatives = row.values()
+        while pools and pools[-1][1] * negatives >= positives * pools[-1][2]:
+            score, more_positives, more_negatives = pools.pop()
+            positives, negatives = positives + more_positives, negatives + more_negatives
+        pools.append((score, positives, negatives))
+    columns = [counts["name"][: len(pools)], *zip(*pools)]
+    return pa.table(columns, ["name", "score", "positives", "negatives"])
+
+
+def _fit_isotonic(counts: DataFrame) -> DataFrame:
+    """Pooling may go in any order: first inside ranges of scores, then their few pools together."""
+    ranged, _ = with_range(counts, ["name", "score"])
+    pools = ranged.groupBy("name", RANGE).applyInArrow(_pool_violators, _STEPS_SCHEMA)
+    return materialize(pools.groupBy("name").applyInArrow(_pool_violators, _STEPS_SCHEMA))
+
+
+def _platt_chance() -> Column:
+    return sigmoid(F.col("slope") * F.col("score") + F.col("intercept"))
+
+
+def _fit_platt(counts: DataFrame) -> DataFrame:
+    """Newton's method, on the sums of one aggregate per step."""
+    spark, score = counts.sparkSession, F.col("score")
+    positive, negative = (F.when(F.col(name) > 0, score) for name in ("positives", "negatives"))
+    # The likelihood has a finite peak only if no threshold separates the classes.
+    overlap = (F.min(positive) < F.max(negative)) & (F.min(negative) < F.max(positive))
+    names = counts.groupBy("name").agg(overlap.alias("overlap")).where("overlap")
+    fits = {row.name: np.zeros(2) for row in collect_bounded(names, MAX_CALIBRATIONS, "names")}
+
+    def as_table(names: list[str]) -> DataFrame:
+        return local_table(spark, [(name, *fits[name]) for name in names], _PLATT_SCHEMA)
+
+    n, chance = F.col("positives") + F.col("negatives"), _platt_chance()
+    residual, weight = F.col("positives") - n * chance, n * chance * (1 - chance)
+    terms = [residual * score, residual, weight * score * score, weight * score, weight]
+    moving = list(fits)
+    for _ in range(_MAX_NEWTON_STEPS):
+        if not moving:
+            break
+        current = counts.join(F.broadcast(as_table(moving)), "name")
+        sums, moving = current.groupBy("name").agg(*map(F.sum, terms)).collect(), []
+        for name, *gradient, xx, x, one in sums:
+            step = np.linalg.lstsq([[xx, x], [x, one]], gradient)[0]
+            fits[name] += step
+            if step @ gradient > 1e-14 * one:
+                moving.append(name)
+    return as_table(list(fits))
 
 
 @dataclass(frozen=True)
-class Calibration:
-    """Both calibrations of one model's scores. ``platt`` is a slope and an intercept, or None."""
+class Calibrations:
+    """Both calibrations for each ``name``: the steps of a rising function, and a logistic curve."""
 
-    isotonic: IsotonicRegressionModel
-    platt: list[float] | None
+    steps: DataFrame
+    platt: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> Calibration:
-        """Fit on ``metrics.score_counts``, in which equal scores are one weighted row."""
-        rates = counts.selectExpr(
-            "score",
-            "positives / (positives + negatives) AS label",
-            "double(positives + negatives) AS weight",
-        )
-        isotonic = IsotonicRegression(
-            featuresCol="score", weightCol="weight", predictionCol="isotonic"
-        )
-        fits = [lambda: isotonic.fit(rates), lambda: _fit_platt(rates)]
+    def fit(cls, counts: DataFrame) -> Calibrations:
+        """Fit on ``metrics.score_counts`` by a string ``name`` that is never null."""
+        counts = counts.select("name", "score", "positives", "negatives")
+        fits = [lambda: _fit_isotonic(counts), lambda: _fit_platt(counts)]
         return cls(*run_concurrently(counts.sparkSession, *fits))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``isotonic`` and ``platt`` to rows that have a ``score``."""
-        platt = F.lit(None).cast("double")
-        if self.platt:
-            slope, intercept = self.platt
-            platt = sigmoid(slope * F.col("score") + intercept)
-        return self.isotonic.transform(rows).withColumn("platt", platt)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write both calibrations."""
-        self.isotonic.write().overwrite().save(f"{folder}/isotonic")
-        write_document(spark, f"{folder}/platt.json", self.platt)
+        """Add ``isotonic`` and ``platt`` to rows that have a ``name`` and a ``score``.
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Calibration:
-        """Read saved calibrations."""
-        isotonic = IsotonicRegressionModel.load(f"{folder}/isotonic")
-        return cls(isotonic, read_document(spark, f"{folder}/platt.json"))
+        A score takes the last step that starts at or below it, or else the first. ``platt`` is null
+        where a threshold separated the classes.
+        """
+        steps = self.steps.selectExpr(
+            "name", "score", "positives / (positives + negatives) AS isotonic", "false AS _is_row"
+        )
+        both = stack([rows.withColumn("_is_row", F.lit(True)), steps])
+        stepped = fill_gaps(both, ["score", "_is_row"], ["isotonic"], by=["name"]).where("_is_row")
+        curved = stepped.join(F.broadcast(self.platt), "name", "left")
+        return curved.select(*rows.columns, "isotonic", _platt_chance().alias("platt"))
 
+    def save(self, folder: str) -> None:
+        """Write both tables."""
+        store(self.steps, f"{folder}/isotonic")
+        store(self.platt, f"{folder}/platt")
 
-def _fit_platt(rates: DataFrame) -> list[float] | None:
-    positive = F.when(F.col("label") > 0, F.col("score"))
-    negative = F.when(F.col("label") < 1, F.col("score"))
-    # The likelihood has a finite peak only if no threshold separates the classes.
-    overlap = (F.min(positive) < F.max(negative)) & (F.min(negative) < F.max(positive))
-    if not rates.agg(overlap).first()[0]:
-        return None
-    estimator = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", maxIter=100, tol=1e-9
-    )
-    model = estimator.fit(rates.withColumn("features", array_to_vector(F.array("score"))))
-    return [float(model.coefficients[0]), model.intercept]
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Calibrations:
+        """Read saved calibrations."""
+        return cls(spark.read.parquet(f"{folder}/isotonic"), spark.read.parquet(f"{folder}/platt"))

@@ -1,8 +1,9 @@
 """K-means for many k at once: each pass over the points serves every k that still improves.
 
 One MLlib fit per k would read the points thousands of times for an error curve of 49 values. Here
-each k first finds starting centres on a sample, in a task of its own. Lloyd's algorithm then runs
-on all points, from centres that are nearly right already, so a few dozen passes do for all k.
+a few passes draw candidate centres from all points, by their distance from those drawn before
+(k-means||, Bahmani et al., 2012). Each k finds its start among these, in a task of its own, and
+Lloyd's algorithm then runs on all points, so that a few dozen passes do for all k.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gristline.functions.randomness import DEFAULT_SEED
 from gristline.operators.models.training import FEATURES, TrainingSet
@@ -26,10 +28,11 @@ from gristline.operators.models.training import FEATURES, TrainingSet
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITERATIONS = 300
-# A start is the best of a few trials on a small sample, refined on a larger one.
-STARTING_POINTS = 50_000
-_TRIAL_POINTS = 5_000
-_TRIALS_PER_K = 3
+# Each seeding pass draws so many candidates for each of the most clusters that are asked for.
+CANDIDATES_PER_CLUSTER = 20
+SEEDING_PASSES = 4
+_TRIALS_PER_K = 5
+_POINTS_PER_STEP = 1_024
 # A fit ends once an iteration takes less than this share off its error.
 _MIN_GAIN = 1e-4
 
@@ -47,14 +50,20 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halves = (centres**2).sum(axis=1) / 2
+    steps = np.split(points, range(_POINTS_PER_STEP, len(points), _POINTS_PER_STEP))
+    return np.concatenate([(some @ centres.T - halves).argmax(axis=1) for some in steps])
+
+
+def _cluster_sums(
+    points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Per centre, over the points nearest to it: their number, squared distances and offsets."""
-    closeness = points @ centres.T
-    closeness -= (centres**2).sum(axis=1) / 2
-    nearest = closeness.argmax(axis=1)
+    nearest = _nearest(points, centres)
     offsets = [own - centre[nearest] for own, centre in zip(points.T, centres.T)]
-    terms = [None, sum(offset**2 for offset in offsets), *offsets]
-    return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
+    terms = [np.ones(len(points)), sum(offset**2 for offset in offsets), *offsets]
+    return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
 
 
 def _advance(fit: Clustering, sums: np.ndarray) -> tuple[Clustering, Clustering | None]:
@@ -66,20 +75,21 @@ def _advance(fit: Clustering, sums: np.ndarray) -> tuple[Clustering, Clustering
     return measured, Clustering(means, measured.sse)
 
 
-def _spread_centres(points: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+def _spread_centres(
+    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
+) -> np.ndarray:
     """Points that lie far apart, drawn by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen, distances = [generator.choice(points)], math.inf
+    chosen, costs = [generator.choice(points, p=weights / weights.sum())], math.inf
     while len(chosen) < k:
-        distances = np.minimum(distances, ((points - chosen[-1]) ** 2).sum(axis=1))
-        chances = distances / distances.sum() if distances.any() else None
-        chosen.append(generator.choice(points, p=chances))
+        costs = np.minimum(costs, weights * ((points - chosen[-1]) ** 2).sum(axis=1))
+        chosen.append(generator.choice(points, p=costs / costs.sum() if costs.any() else None))
     return np.array(chosen)
 
 
-def _fit_sample(points: np.ndarray, centres: np.ndarray) -> Clustering:
+def _fit_candidates(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Clustering:
     tried = Clustering(centres, math.inf)
     for _ in range(MAX_ITERATIONS):
-        measured, tried = _advance(tried, _cluster_sums(points, tried.centres))
+        measured, tried = _advance(tried, _cluster_sums(points, tried.centres, weights))
         if tried is None:
             break
     return measured
@@ -94,14 +104,34 @@ def _as_batch(matrices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     )
 
 
-def _starting_centres(sample: np.ndarray, seed: int, batches: Batches) -> Batches:
+def _with_distances(centres: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        points = _matrix(batch[0])
+        distances = ((points - centres[_nearest(points, centres)]) ** 2).sum(axis=1)
+        yield batch.append_column("distance", pa.array(distances))
+
+
+def _candidates(points: DataFrame, per_pass: int, seed: int) -> np.ndarray:
+    """Points drawn from all, first evenly and then in proportion to their squared distance."""
+    drawn, measured = [], points.withColumn("distance", F.lit(1.0))
+    for turn in range(SEEDING_PASSES):
+        # Spark adds the partition's number to the seed, so seeds must lie far apart.
+        wait = -F.log1p(-F.rand(seed + (turn << 32))) / F.col("distance")
+        timed = measured.where("distance > 0").select("point", wait.alias("wait"))
+        drawn += [row.point for row in timed.orderBy("wait").take(per_pass)]
+        measured = points.mapInArrow(partial(_with_distances, np.array(drawn)), measured.schema)
+    return np.array(drawn)
+
+
+def _starting_centres(
+    points: np.ndarray, weights: np.ndarray, seed: int, batches: Batches
+) -> Batches:
     for batch in batches:
         for k in batch[0].to_pylist():
             generator = np.random.default_rng([abs(seed), k])
-            few = generator.permutation(sample)[:_TRIAL_POINTS]
-            starts = [_spread_centres(few, k, generator) for _ in range(_TRIALS_PER_K)]
-            best = min((_fit_sample(few, start) for start in starts), key=lambda fit: fit.sse)
-            yield _as_batch({k: _fit_sample(sample, best.centres).centres})
+            starts = [_spread_centres(points, weights, k, generator) for _ in range(_TRIALS_PER_K)]
+            fits = [_fit_candidates(points, weights, start) for start in starts]
+            yield _as_batch({k: min(fits, key=lambda fit: fit.sse).centres})
 
 
 def _task_sums(fits: Mapping[int, Clustering], batches: Batches) -> Batches:
@@ -126,9 +156,12 @@ def k_means_up_to(
     train: TrainingSet, max_k: int, seed: int = DEFAULT_SEED
 ) -> dict[int, Clustering]:
     """A clustering of all training vectors for every k from 1 to ``max_k``."""
-    spark, points = train.rows.sparkSession, train.rows.select(vector_to_array(FEATURES))
-    drawn = points.sample(min(1.0, STARTING_POINTS / train.n_rows), seed)
-    start = partial(_starting_centres, _matrix(drawn.toArrow()[0].combine_chunks()), seed)
+    spark = train.rows.sparkSession
+    points = train.rows.select(vector_to_array(FEATURES).alias("point"))
+    drawn = Clustering(_candidates(points, CANDIDATES_PER_CLUSTER * max_k, seed), math.inf)
+    (sums,) = _summed_matrices(points, partial(_task_sums, {len(drawn.centres): drawn})).values()
+    # Each candidate moves to the mean of the points that it stands for, and weighs as many.
+    start = partial(_starting_centres, _advance(drawn, sums)[1].centres, sums[:, 0], seed)
     cores = spark.sparkContext.defaultParallelism
     centres = _summed_matrices(spark.range(1, max_k + 1, 1, 1).repartition(cores), start)
 

@@ -1,4 +1,4 @@
-"""MLlib's random forests, which here wrap their trees for Python only when these are asked for.
+"""MLlib's forest classifier, which here wraps its trees for Python only when they are asked for.
 
 PySpark 4.1 finds a model's parameters by reading every attribute that isn't a plain property. That
 wraps each tree, at some 80 calls to the JVM apiece, whenever a forest is fitted or loaded.
@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from typing import Any, Self
 
-from pyspark.ml import classification, regression
+from pyspark.ml import classification
 
 
-class _TreesOnDemand:
-    mllib_class: type
+class RandomForestClassificationModel(classification.RandomForestClassificationModel):
+    """A fitted forest of classification trees."""
 
     @property
     def trees(self) -> list:
@@ -22,35 +22,14 @@ class _TreesOnDemand:
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a forest that MLlib has saved."""
-        saved = cls.mllib_class.read()._jread.load(path)
+        saved = classification.RandomForestClassificationModel.read()._jread.load(path)
         forest = cls(saved)
         forest._transfer_params_from_java()
         return forest
 
 
-class RandomForestClassificationModel(
-    _TreesOnDemand, classification.RandomForestClassificationModel
-):
-    """A fitted forest of classification trees."""
-
-    mllib_class = classification.RandomForestClassificationModel
-
-
-class RandomForestRegressionModel(_TreesOnDemand, regression.RandomForestRegressionModel):
-    """A fitted forest of regression trees."""
-
-    mllib_class = regression.RandomForestRegressionModel
-
-
 class RandomForestClassifier(classification.RandomForestClassifier):
     """MLlib's estimator, with the same parameters and results."""
 
     def _create_model(self, java_model: Any) -> RandomForestClassificationModel:
         return RandomForestClassificationModel(java_model)
-
-
-class RandomForestRegressor(regression.RandomForestRegressor):
-    """MLlib's estimator, with the same parameters and results."""
-
-    def _create_model(self, java_model: Any) -> RandomForestRegressionModel:
-        return RandomForestRegressionModel(java_model)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -15,19 +16,23 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.functions.arrays import rescale
 from gristline.functions.randomness import DEFAULT_SEED
-from gristline.operators.models.forests import RandomForestClassifier, RandomForestRegressor
+from gristline.operators.models.bagging import fit_forest
+from gristline.operators.models.forests import RandomForestClassifier
 from gristline.operators.models.predictors import (
     MARGIN,
     PREDICTION,
     PROBABILITY,
     Classifier,
     LinearLogOdds,
+    LinearSoftmax,
     OneAgainstRest,
     PositiveShare,
     Predictor,
@@ -37,13 +42,11 @@ from gristline.operators.models.predictors import (
     newton_weight,
 )
 from gristline.operators.models.training import FEATURES, LABEL, TrainingSet
+from gristline.operators.models.trees import MIN_LEAF_SHARE, TreeShape
 from gristline.session import map_concurrently
 
 Learner = Callable[[TrainingSet], Predictor]
 
-# MLlib grows a tree by one level per pass over the data, and a model's size doubles with each.
-FOREST_DEPTH = 8
-FOREST_LEAF_ROWS = 5
 _FINE_BINS = 128
 _MAX_NEWTON_STEPS = 25
 
@@ -59,11 +62,13 @@ def _with_classes(train: TrainingSet, n_classes: int, label: Column | None = Non
 
 
 def _classifier(model: JavaModel) -> Classifier:
-    if getattr(model, "hasSummary", False):
-        # The training summary holds the session and would travel with every scoring task. Spark
-        # 4.1 can't serialise a session in which anyone has used an ``Observation``.
-        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return Classifier([model])
+    if not getattr(model, "hasSummary", False):
+        return Classifier([model])
+    iterations = (model.summary() if callable(model.summary) else model.summary).totalIterations
+    # The training summary holds the session and would travel with every scoring task. Spark 4.1
+    # can't serialise a session in which anyone has used an ``Observation``.
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return Classifier([model], iterations)
 
 
 def _ridge_logistic(c: float, n_rows: int, tolerance: float) -> LogisticRegression:
@@ -83,23 +88,37 @@ def logistic_regression(c: float = 1.0, n_classes: int = 2, tolerance: float = 1
 
 
 def distilled_logistic_regression(
-    teacher: str, n_classes: int, label_share: float, c: float = 1.0, tolerance: float = 1e-4
+    teacher: str,
+    n_classes: int,
+    temperature: float,
+    label_share: float,
+    c: float = 1.0,
+    tolerance: float = 1e-6,
 ) -> Learner:
     """``logistic_regression`` towards a teacher's class probabilities (Hinton et al., 2015).
 
-    ``teacher`` names an array column of the training set. A row's target is its label with the
-    ``label_share``, and that array with the rest. It enters once per class, with that weight.
+    ``teacher`` names an array column of the training set, softened at the temperature. The
+    student's logits are divided by the same temperature to be compared with it, and that loss is
+    scaled by its square. The labels have ``label_share`` of the loss and meet the logits as they
+    are, as do the rows that the student later scores.
     """
 
     def learn(train: TrainingSet) -> Predictor:
-        is_label = (F.col("_class") == F.col(LABEL)).cast("double")
-        per_class = train.for_cheap_passes().rows.select(
-            FEATURES, LABEL, F.posexplode(teacher).alias("_class", "_taught")
+        # The intercept is a constant feature, so that dividing the features divides the logits.
+        point = F.concat(vector_to_array(FEATURES), F.array(F.lit(1.0)))
+        rows = train.for_cheap_passes().rows
+        hard = rows.select(array_to_vector(point), LABEL, F.lit(label_share))
+        soft = rows.select(array_to_vector(rescale(point, temperature)), F.posexplode(teacher))
+        soft = soft.withColumn("col", (1 - label_share) * temperature**2 * F.col("col"))
+        both = replace(train, rows=hard.union(soft).toDF(FEATURES, LABEL, "weight"))
+        estimator = _ridge_logistic(c, train.n_rows, tolerance).setParams(
+            regParam=1 / (c * train.n_rows * (label_share + (1 - label_share) * temperature**2)),
+            weightCol="weight",
+            family="multinomial",
+            fitIntercept=False,
         )
-        weight = label_share * is_label + (1 - label_share) * F.col("_taught")
-        weighted = replace(train, rows=per_class.withColumn("weight", weight))
-        estimator = _ridge_logistic(c, train.n_rows, tolerance).setWeightCol("weight")
-        return _classifier(estimator.fit(_with_classes(weighted, n_classes, F.col("_class"))))
+        fitted = estimator.fit(_with_classes(both, n_classes)).coefficientMatrix.toArray()
+        return LinearSoftmax(intercepts=fitted[:, -1].tolist(), weights=fitted[:, :-1].tolist())
 
     return learn
 
@@ -150,10 +169,10 @@ def decision_tree(max_depth: int, n_classes: int = 2, seed: int = DEFAULT_SEED)
 
 
 def forest_classifier(
+    shape: TreeShape,
     n_trees: int = 100,
     impurity: str = "gini",
     n_classes: int = 2,
-    max_depth: int = FOREST_DEPTH,
     seed: int = DEFAULT_SEED,
 ) -> Learner:
     """A random forest of classification trees."""
@@ -163,8 +182,12 @@ def forest_classifier(
             **_CLASS_COLUMNS,
             numTrees=n_trees,
             impurity=impurity,
-            maxDepth=max_depth,
-            minInstancesPerNode=FOREST_LEAF_ROWS,
+            maxDepth=shape.max_depth,
+            minInstancesPerNode=shape.leaf_rows,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
+            maxBins=shape.n_bins,
+            # Rows remember their nodes, so that deep trees needn't travel to the tasks.
+            cacheNodeIds=True,
             seed=seed,
         )
         return _classifier(estimator.fit(_with_classes(train, n_classes)))
@@ -172,19 +195,9 @@ def forest_classifier(
     return learn
 
 
-def forest_regressor(
-    n_trees: int = 100, max_depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
-) -> Learner:
+def forest_regressor(shape: TreeShape, n_trees: int = 100, seed: int = DEFAULT_SEED) -> Learner:
     """A random forest of regression trees, each of which may split on every feature."""
-    estimator = RandomForestRegressor(
-        **REGRESSION_COLUMNS,
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=FOREST_LEAF_ROWS,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    return lambda train: ValuePredictor([estimator.fit(train.rows)])
+    return partial(fit_forest, shape, n_trees, seed)
 
 
 def boosted_classes(
@@ -222,9 +235,12 @@ def boosted_regressor(
 
 
 def dense_network(layers: list[int], passes: int, seed: int = DEFAULT_SEED) -> Learner:
-    """A feed-forward classifier; ``layers`` runs from the number of features to that of classes."""
+    """A feed-forward classifier; ``layers`` runs from the number of features to that of classes.
+
+    Each pass is one L-BFGS step on the gradient of all rows, and no tolerance ends the fit early.
+    """
     estimator = MultilayerPerceptronClassifier(
-        **_CLASS_COLUMNS, layers=layers, maxIter=passes, seed=seed
+        **_CLASS_COLUMNS, layers=layers, maxIter=passes, tol=0.0, seed=seed
     )
     return lambda train: _classifier(estimator.fit(_with_classes(train, layers[-1])))
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 from typing import Any, ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +18,9 @@ from gristline.functions.arrays import argmax, dot, softmax, total
 from gristline.functions.columns import constant, sigmoid
 from gristline.operators.models import forests
 from gristline.operators.models.training import FEATURES, LABEL
+from gristline.operators.models.trees import leaves_of
 from gristline.session import map_concurrently
+from gristline.sources.storage import read_bytes, write_bytes
 
 # Where the MLlib models put their results.
 PREDICTION = "_prediction"
@@ -60,7 +66,13 @@ class Predictor:
             home = next(module for module in modules if hasattr(module, names[at]))
             return getattr(home, names[at]).load(f"{folder}/member-{at}")
 
-        return kind(map_concurrently(spark, load_member, range(len(names))), **settings)
+        members = map_concurrently(spark, load_member, range(len(names)))
+        return kind(members, **{**settings, **kind.read_fields(spark, folder)})
+
+    @classmethod
+    def read_fields(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Any fields that ``save`` wrote as files of their own."""
+        return {}
 
 
 def positive_probability() -> Column:
@@ -99,6 +111,8 @@ def _from_log_odds(rows: DataFrame, log_odds: Column) -> DataFrame:
 class Classifier(Predictor):
     """One model of class probabilities. It predicts the likeliest class, the first on ties."""
 
+    iterations: int | None = None
+
     def predict(self, rows: DataFrame) -> DataFrame:
         scored = self.members[0].transform(rows)
         scored = scored.withColumn("probabilities", vector_to_array(PROBABILITY))
@@ -155,18 +169,86 @@ class OneAgainstRest(Predictor):
 
 
 @dataclass
-class AdditiveLogOdds(Predictor):
-    """Regression models whose estimates, each times its step, add up to the log odds of class 1."""
+class _Trees(Predictor):
+    """Trees as the module ``trees`` grows them."""
+
+    _: KW_ONLY
+    trees: list[np.ndarray] = field(default_factory=list)
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        content = io.BytesIO()
+        np.savez_compressed(content, *self.trees)
+        write_bytes(spark, f"{folder}/trees.npz", content.getvalue())
+        return Predictor.save(replace(self, trees=[]), spark, folder)
+
+    @classmethod
+    def read_fields(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        with np.load(io.BytesIO(read_bytes(spark, f"{folder}/trees.npz"))) as arrays:
+            return {"trees": list(arrays.values())}
+
+    def leaf_sums(self, sizes: Sequence[int]) -> Column:
+        """For each size, the sum of a row's leaves in that many first trees."""
+        trees = self.trees[: max(sizes)]
+
+        @F.arrow_udf("array<double>")
+        def sums(vectors: pa.Array) -> pa.Array:
+            features = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+            found, running = np.zeros((len(features), len(sizes))), np.zeros((len(features), 1))
+            for size, tree in enumerate(trees, start=1):
+                running[:, 0] += tree["value"][leaves_of(tree, features)]
+                found[:, np.equal(sizes, size)] = running
+            return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(sizes), found.ravel())
+
+        return sums(vector_to_array(FEATURES))
+
+
+@dataclass
+class ForestMean(_Trees):
+    """The mean of regression trees, which stays within the range of the training labels."""
+
+    _: KW_ONLY
+    low: float
+    high: float
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        mean = self.leaf_sums([len(self.trees)])[0] / len(self.trees)
+        within = F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high))
+        return rows.withColumn("prediction", within)
+
+
+@dataclass
+class BoostedLogOdds(_Trees):
+    """Trees whose leaves add up to the log odds of class 1, and the mean loss after each round."""
 
     _: KW_ONLY
     intercept: float
-    steps: list[float]
+    train_loss: list[float] = field(default_factory=list)
+    validation_loss: list[float] = field(default_factory=list)
+
+    @property
+    def best_round(self) -> int:
+        """The first round, from 1, with the least validation loss; without one, the last."""
+        losses = self.validation_loss
+        return 1 + losses.index(min(losses)) if losses else len(self.train_loss)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return _from_log_odds(rows, self.intercept + self.leaf_sums([len(self.trees)])[0])
+
+
+@dataclass
+class LinearSoftmax(Predictor):
+    """A multinomial logistic model, given by each class's coefficients."""
+
+    _: KW_ONLY
+    intercepts: list[float]
+    weights: list[list[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        terms = [f"{MARGIN}_{at}" for at in range(len(self.members))]
-        for name, member in zip(terms, self.members):
-            rows = member.transform(rows).withColumnRenamed(PREDICTION, name)
-        return _from_log_odds(rows, self.intercept + dot(F.array(*terms), self.steps)).drop(*terms)
+        point, classes = F.col("_point"), zip(self.intercepts, self.weights)
+        logits = F.array(*[intercept + dot(point, weights) for intercept, weights in classes])
+        scored = rows.withColumn("_point", vector_to_array(FEATURES)).withColumn(MARGIN, logits)
+        results = {"probabilities": softmax(F.col(MARGIN)), "prediction": argmax(F.col(MARGIN))}
+        return scored.withColumns(results).drop("_point", MARGIN)
 
 
 @dataclass

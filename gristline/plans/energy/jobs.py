@@ -13,6 +13,7 @@ from gristline.operators.features import CapAbove, FillMean, NullMissing, Recipe
 from gristline.operators.metrics import regression_metrics
 from gristline.operators.models.learners import forest_regressor
 from gristline.operators.models.model import Model
+from gristline.operators.models.trees import MAX_TREE_DEPTH, TreeShape
 from gristline.operators.ordering import fill_gaps
 from gristline.operators.splits import holdout, in_split, random_split
 from gristline.operators.statistics import describe, group_means
@@ -78,7 +79,8 @@ def profile_on_arrival(
     output = output_folder(spark, output_dir)
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
-        paths = [path for _, path in whole_files(arrived)]
+        announced = whole_files(arrived, batch_id, f"{output}/file_profiles_parts")
+        paths = [path for _, parts in announced for path in parts]
         if not paths:
             return
         files = read_csv(spark, paths, READING_SCHEMA, multi_line=False)
@@ -101,6 +103,8 @@ def energy_forest_train(
     cleaned_path: str,
     output_dir: str | None = None,
     target: str = "household_1",
+    max_depth: int = MAX_TREE_DEPTH,
+    leaf_rows: int = 25,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and save a forest that estimates one household's use from the other measures."""
@@ -117,7 +121,8 @@ def energy_forest_train(
     rows = random_split(readings, "reading_id", holdout(Fraction(1, 5)), seed)
     recipe = Recipe(NullMissing(features), FillMean(features))
     train = rows.where(in_split("train"))
-    model = Model.fit(train, "reading_id", target, recipe, features, forest_regressor(seed=seed))
+    learner = forest_regressor(TreeShape(max_depth, leaf_rows), seed=seed)
+    model = Model.fit(train, "reading_id", target, recipe, features, learner)
 
     scored = model.saved_and_reloaded(spark, f"{output}/model").score(spread(rows, "reading_id"))
     scored = store(scored.select("reading_id", target, "split", "prediction"), f"{output}/scored")

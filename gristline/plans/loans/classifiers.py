@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,10 @@ from gristline.operators.features import (
     YeoJohnson,
 )
 from gristline.operators.models import learners
-from gristline.operators.models.boosting import BoostedTrees
+from gristline.operators.models.boosting import Boosting
 from gristline.operators.models.model import Model
 from gristline.operators.models.predictors import positive_probability
+from gristline.operators.models.trees import Growth
 from gristline.operators.splits import holdout, in_split, ordered_split, random_split
 from gristline.plans import job
 from gristline.plans.loans.applications import (
@@ -40,18 +42,14 @@ from gristline.plans.loans.applications import (
     with_known_outcome,
 )
 from gristline.session import run_concurrently
-from gristline.sources.storage import (
-    exists,
-    materialize,
-    output_folder,
-    store,
-    store_once,
-    write_report,
-)
+from gristline.sources.storage import materialize, output_folder, store, write_once, write_report
 from gristline.sources.tables import spread
 
 ALL_FEATURES = [*NUMBERS, *CATEGORIES]
 
+# Forests of the outcome grow until their leaves are this small, which did best on held-out loans.
+OUTCOME_LEAF_ROWS = 10
+
 
 def encoding_recipe(fill: type[Step], *later_steps: Step) -> Recipe:
     """Fill the missing numbers and one-hot encode the categories."""
@@ -90,27 +88,16 @@ def credit_risk_train(
     csv_path: str,
     output_dir: str | None = None,
     rounds: int = 500,
-    max_shared_step: float = BoostedTrees.max_shared_step,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Predict defaults from CSV loans: split, prepare, boost trees, score and report.
-
-    Boosting rounds share a gradient until their steps add up to ``max_shared_step``. At 0 each has
-    its own, which takes 25 times as many passes over the loans.
-    """
+    """Predict defaults from CSV loans: split, prepare, boost trees, score and report."""
     output = output_folder(spark, output_dir)
     loans = split_outcomes(materialize(read_loan_csv(spark, csv_path)), Fraction(1, 4), seed)
     rows = store(loans, f"{output}/raw", partition_by=["split"])
 
     recipe = encoding_recipe(FillMedian, YeoJohnson(SKEWED_NUMBERS))
-    learner = BoostedTrees(
-        rounds,
-        learning_rate=0.02,
-        max_depth=10,
-        min_leaf_weight=6,
-        max_shared_step=max_shared_step,
-        seed=seed,
-    )
+    growth = Growth(learning_rate=0.02, max_depth=10, min_leaf_weight=6)
+    learner = partial(Boosting(rounds).fit, growth)
     model = Model.fit(rows.where(in_split("train")), KEY, STATUS, recipe, ALL_FEATURES, learner)
     model = model.saved_and_reloaded(spark, f"{output}/model")
 
@@ -135,16 +122,17 @@ def logistic_train_score(
 ) -> DataFrame:
     """Split, train a logistic model on twice-scaled numbers, and score, in resumable stages.
 
-    Each stage stores its output, and a rerun into the same folder skips the finished ones.
+    Each stage stores its output. A rerun into the same folder skips those that were finished with
+    the same arguments.
     """
     output = output_folder(spark, output_dir)
+    arguments = {"data_dir": data_dir, "seed": seed}
 
-    def split_loans() -> DataFrame:
+    def split_loans(path: str) -> None:
         loans = load_loans(spark, data_dir).select(KEY, STATUS, *NUMBERS)
-        return split_outcomes(loans, Fraction(3, 10), seed)
+        store(split_outcomes(loans, Fraction(3, 10), seed), path)
 
-    rows = store_once(spark, f"{output}/split_loans", split_loans)
-    if not exists(spark, f"{output}/model/model.json"):
+    def train_model(path: str) -> None:
         scalers = [
             MinMaxScale(NUMBERS, if_constant="zero", suffix="_scaled"),
             Standardize(NUMBERS, suffix="_z"),
@@ -152,8 +140,12 @@ def logistic_train_score(
         recipe = Recipe(NullMissing(NUMBERS), FillMean(NUMBERS), scalers)
         features = [name for scaler in scalers for name in scaler.outputs]
         train = rows.where(in_split("train"))
-        model = Model.fit(train, KEY, STATUS, recipe, features, learners.logistic_regression())
-        model.save(spark, f"{output}/model")
+        model = Model.fit(train, None, STATUS, recipe, features, learners.logistic_regression())
+        model.save(spark, path)
+
+    write_once(spark, f"{output}/split_loans", arguments, split_loans)
+    rows = spark.read.parquet(f"{output}/split_loans")
+    write_once(spark, f"{output}/model", arguments, train_model)
     return score_outcomes(Model.load(spark, f"{output}/model"), rows, output)
 
 
@@ -216,7 +208,7 @@ def grade_error_rates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     rows = split_grades(load_loans(spark, data_dir), seed)
     learner = learners.logistic_regression(n_classes=len(GRADES))
     train = rows.where(in_split("train"))
-    model = Model.fit(train, KEY, "label", scaling_recipe(), NUMBERS, learner)
+    model = Model.fit(train, None, "label", scaling_recipe(), NUMBERS, learner)
     test = model.score(rows.where(in_split("test")))
     rates = metrics.confusion_rates(test, "label", "prediction", len(GRADES))
     return rates.withColumn("f1", metrics.precision_recall_f1()["f1"])

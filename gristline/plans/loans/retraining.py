@@ -13,6 +13,7 @@ from gristline.operators.features import FillMedian
 from gristline.operators.metrics import accuracy
 from gristline.operators.models.learners import forest_classifier
 from gristline.operators.models.model import Model
+from gristline.operators.models.trees import MAX_TREE_DEPTH, TreeShape
 from gristline.operators.models.versions import ModelVersions
 from gristline.operators.splits import in_split
 from gristline.plans import job
@@ -25,6 +26,7 @@ from gristline.plans.loans.applications import (
 )
 from gristline.plans.loans.classifiers import (
     ALL_FEATURES,
+    OUTCOME_LEAF_ROWS,
     encoding_recipe,
     score_outcomes,
     split_outcomes,
@@ -40,25 +42,32 @@ MIN_LOANS_PER_FILE = 2
 _REPORT_SCHEMA = "file_name string, n_train bigint, n_test bigint, accuracy double"
 
 
-def _train_forest(rows: DataFrame, seed: int) -> Model:
-    train, learner = rows.where(in_split("train")), forest_classifier(seed=seed)
+def _train_forest(rows: DataFrame, shape: TreeShape, seed: int) -> Model:
+    train, learner = rows.where(in_split("train")), forest_classifier(shape, seed=seed)
     return Model.fit(train, KEY, STATUS, encoding_recipe(FillMedian), ALL_FEATURES, learner)
 
 
 @job
 def forest_retrain_versioned(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = MAX_TREE_DEPTH,
+    leaf_rows: int = OUTCOME_LEAF_ROWS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Retrain a random forest and publish it as the next version in ``<output_dir>/models``."""
     output = output_folder(spark, output_dir)
     rows = split_outcomes(load_loans(spark, data_dir), TEST_SHARE, seed)
     versions = ModelVersions(spark, f"{output}/models")
-    version = versions.publish(_train_forest(rows, seed))
+    version = versions.publish(_train_forest(rows, TreeShape(max_depth, leaf_rows), seed))
     scored = score_outcomes(versions.load(version), rows, f"{output}/results/v{version}")
     return scored.withColumn("model_version", F.lit(version))
 
 
-def _retrain_on_file(loans: DataFrame, file_name: str, output: str, seed: int) -> None:
+def _retrain_on_file(
+    loans: DataFrame, file_name: str, output: str, shape: TreeShape, seed: int
+) -> None:
     spark, slug = loans.sparkSession, f"file-{quote(file_name, safe='')}"
     if exists(spark, f"{output}/reports/{slug}.json"):
         return
@@ -67,7 +76,7 @@ def _retrain_on_file(loans: DataFrame, file_name: str, output: str, seed: int) -
         return
 
     rows = split_outcomes(loans, TEST_SHARE, seed)
-    model = _train_forest(rows, seed)
+    model = _train_forest(rows, shape, seed)
     test = model.score(rows.where(in_split("test")))
     (n_test, share_right), _ = run_concurrently(
         spark,
@@ -97,6 +106,8 @@ def retrain_on_arrival(
     landing_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    max_depth: int = MAX_TREE_DEPTH,
+    leaf_rows: int = OUTCOME_LEAF_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a fresh forest on each new Parquet file of loans, and make it the serving model.
@@ -106,9 +117,10 @@ def retrain_on_arrival(
     """
     output = output_folder(spark, output_dir)
 
-    def retrain_each(arrived: DataFrame, _: int) -> None:
-        for file_name, path in whole_files(arrived):
-            _retrain_on_file(spark.read.schema(LOAN_SCHEMA).parquet(path), file_name, output, seed)
+    def retrain_each(arrived: DataFrame, batch_id: int) -> None:
+        for file_name, paths in whole_files(arrived, batch_id, f"{output}/retraining_parts"):
+            loans = spark.read.schema(LOAN_SCHEMA).parquet(*paths)
+            _retrain_on_file(loans, file_name, output, TreeShape(max_depth, leaf_rows), seed)
 
     arriving = follow_files(spark, landing_dir, files_per_batch).select("path")
     drain(arriving, f"{output}/retraining_checkpoint", retrain_each)

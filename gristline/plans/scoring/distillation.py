@@ -80,10 +80,10 @@ def distill_student(
     students = {
         "student_alone": learners.logistic_regression(n_classes=len(GRADES)),
         "student_distilled": learners.distilled_logistic_regression(
-            "soft_targets", len(GRADES), label_share
+            "soft_targets", len(GRADES), temperature, label_share
         ),
     }
-    with training_set(preparation.vectors(train), KEY, "label", ["soft_targets"]) as prepared:
+    with training_set(preparation.vectors(train), None, "label", ["soft_targets"]) as prepared:
 
         def evaluate(name: str) -> tuple[str, DataFrame]:
             model = Model(preparation, students[name](prepared))

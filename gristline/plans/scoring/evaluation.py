@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import argmax, is_finite_vector
 from gristline.functions.columns import constant
 from gristline.operators import metrics
-from gristline.operators.cleaning import drop_incomplete, stack
-from gristline.operators.models.calibration import Calibration
+from gristline.operators.cleaning import drop_incomplete
+from gristline.operators.models.calibration import Calibrations
 from gristline.plans import job
 from gristline.plans.loans.applications import (
     GRADES,
@@ -23,16 +21,9 @@ from gristline.plans.loans.applications import (
     with_known_outcome,
 )
 from gristline.plans.scoring.requests import load_requests, with_loan
-from gristline.session import map_concurrently
 from gristline.sources.storage import output_folder
-from gristline.sources.tables import collect_bounded, local_table
 
 BY_VERSION = ["model_version"]
-MAX_MODEL_VERSIONS = 10_000
-
-_CALIBRATED_SCHEMA = (
-    "model_version string, score double, n bigint, n_default bigint, isotonic double, platt double"
-)
 
 
 def _scores_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +82,15 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Calibrate each version's scores against observed defaults, and save the calibrations."""
-    output = output_folder(spark, output_dir)
-    counts = _score_counts(spark, data_dir)
-
-    def calibrate(version: str) -> DataFrame:
-        own = counts.where(F.col("model_version") == version)
-        calibration = Calibration.fit(own)
-        calibration.save(spark, f"{output}/calibrated-{quote(version, safe='')}")
-        return calibration.apply(
-            own.selectExpr(
-                "model_version", "score", "positives + negatives AS n", "positives AS n_default"
-            )
-        )
-
-    found = collect_bounded(counts.select(*BY_VERSION).distinct(), MAX_MODEL_VERSIONS, "versions")
-    calibrated = map_concurrently(spark, calibrate, [row.model_version for row in found])
-    return stack([local_table(spark, [], _CALIBRATED_SCHEMA), *calibrated])
+    """Calibrate each version's scores against observed defaults, and save the calibrations.
+
+    They are saved in ``calibrations``, each under the name ``calibrated-<version>``.
+    """
+    name = F.concat(F.lit("calibrated-"), "model_version")
+    counts = _score_counts(spark, data_dir).withColumn("name", name)
+    calibrations = Calibrations.fit(counts)
+    calibrations.save(f"{output_folder(spark, output_dir)}/calibrations")
+    scores = counts.selectExpr(
+        "name", "model_version", "score", "positives + negatives AS n", "positives AS n_default"
+    )
+    return calibrations.apply(scores).drop("name")

@@ -15,6 +15,7 @@ from gristline.plans.loans.applications import LOAN_SCHEMA, load_loans
 from gristline.plans.scoring.distillation import distill_student
 from gristline.plans.scoring.serving import batch_score
 from gristline.plans.taxi.regression import elastic_net_fit, fare_model_comparison
+from gristline.plans.trips.durations import COORDINATES, ride_duration_forest
 from gristline.sources.delimited import write_csv
 from gristline.sources.storage import read_document
 from gristline.sources.tables import load_table
@@ -49,11 +50,15 @@ def test_credit_risk_model_and_its_reports(spark, loan_csv, out):
         assert not spark.read.parquet(f"{out}/{name}").isEmpty()
 
 
-def test_logistic_stages_are_not_repeated(spark, data_dir, out):
+def test_logistic_stages_are_repeated_only_for_other_arguments(spark, data_dir, out):
     first = classifiers.logistic_train_score(spark, data_dir, out)
     assert held_out_auc(first, 0.3) >= 0.7
-    scores = records(first)
-    assert_same_rows(classifiers.logistic_train_score(spark, "no such folder", out), scores)
+    scores, markers = records(first), [Path(out, "split_loans/_SUCCESS"), Path(out, "model")]
+    written = [marker.stat().st_mtime_ns for marker in markers]
+    assert_same_rows(classifiers.logistic_train_score(spark, data_dir, out), scores)
+    assert [marker.stat().st_mtime_ns for marker in markers] == written
+    classifiers.logistic_train_score(spark, data_dir, out, seed=7)
+    assert not {marker.stat().st_mtime_ns for marker in markers} & set(written)
 
 
 def test_decision_tree_scores_are_leaf_shares(spark, loan_csv):
@@ -158,6 +163,30 @@ def test_the_best_trial_replaces_the_baseline(spark, data_dir, out):
     assert spark.read.parquet(f"{out}/scored").count() == load_loans(spark, data_dir).count()
 
 
+def test_learning_curves_end_when_the_patience_is_used_up(spark, data_dir, out):
+    trials = tuning.boosted_learning_curves(spark, data_dir, out).collect()
+    penalties = [(math.log(trial.l1), math.log(trial.l2)) for trial in trials]
+    np.testing.assert_allclose(penalties, [(-5, -6), (-1, -6), (-5, -1), (-1, -1)])
+    assert len({tuple(trial.train_loss) for trial in trials}) == 4
+    for trial in trials:
+        assert trial.best_round == 1 + np.argmin(trial.validation_loss)
+        assert trial.n_rounds == len(trial.validation_loss) == trial.best_round + 50
+        assert min(trial.validation_loss) <= 0.48 and (np.diff(trial.train_loss) < 0).all()
+        folder = f"{out}/trials/{trial.trial}"
+        assert len(Model.load(spark, folder).predictor.trees) == trial.best_round
+        assert read_document(spark, f"{folder}/trial.json")["train_loss"] == trial.train_loss
+
+
+def test_a_deep_forest_explains_ride_durations(spark, data_dir, out):
+    result, trips = ride_duration_forest(spark, data_dir, out), read_table(data_dir, "bike_trips")
+    seconds = (trips.end_time - trips.start_time).dt.total_seconds()
+    is_used = np.isfinite(trips[COORDINATES]).all(axis=1) & (seconds > 0) & (seconds <= 10_800)
+    np.testing.assert_allclose(sorted(result.toPandas().duration_seconds), sorted(seconds[is_used]))
+    test, report = held_out(result, 0.2), read_document(spark, f"{out}/metrics.json")
+    assert report["mse"] == pytest.approx(((test.duration_seconds - test.prediction) ** 2).mean())
+    assert report["r2"] >= 0.56 and min(report["train_seconds"], report["predict_seconds"]) > 0
+
+
 def test_importances_rank_the_debt_burden_high(spark, data_dir):
     ranked = selection.select_by_importance(spark, data_dir).toPandas().sort_values("place")
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
@@ -218,7 +247,7 @@ def test_augmentation_enlarges_only_the_training_set(spark, data_dir):
     assert min(original.accuracy, augmented.accuracy) >= 0.85
 
 
-def test_slice_weights_learn_a_word_that_means_the_opposite_in_one_slice(spark, tmp_path):
+def test_slice_weights_learn_a_word_that_means_the_opposite_in_one_slice(spark, tmp_path, out):
     # The comments are made up for the test.
     labels = {"free": 1, "nice": 0, "plz free": 0, "plz nice": 1}
     comments = [
@@ -229,8 +258,19 @@ def test_slice_weights_learn_a_word_that_means_the_opposite_in_one_slice(spark,
     write_table(tmp_path / "video_comments.parquet", comments, schema)
     lexicon_schema = "word string, pos string, polarity double, subjectivity double"
     write_table(tmp_path / "word_lexicon.parquet", [], lexicon_schema)
-    scores = experiments.slice_aware_scores(spark, str(tmp_path))
+    scores = experiments.slice_aware_scores(spark, str(tmp_path), out)
     assert values(scores.where("slice_name = 'keyword_please'"), "f1", "model") == [0, 1]
+    plain, aware = (
+        set(Model.load(spark, f"{out}/{name}").preparation.recipe.steps[0].fitted[name].vocabulary)
+        for name in ("plain", "slice_aware")
+    )
+    assert plain == {"free", "nice", "plz"} and plain < aware
+
+
+def test_only_the_training_rows_of_a_text_model_are_bounded(spark, small_dir):
+    result = spam.weak_label_train(spark, small_dir, max_train_rows=20).toPandas()
+    assert result.used_for_training.sum() == 20 and result.score.notna().all()
+    assert len(result) == len(read_table(small_dir, "video_comments"))
 
 
 def test_students_and_teacher_are_measured_on_the_same_loans(spark, data_dir, out):
@@ -238,4 +278,5 @@ def test_students_and_teacher_are_measured_on_the_same_loans(spark, data_dir, ou
     assert len(result) == 3 and result.n_test.nunique() == 1
     assert result.agreement["teacher"] == 1 and result.accuracy.min() >= 0.6
     student = Model.load(spark, f"{out}/student_distilled")
-    assert len(student.score(load_loans(spark, data_dir)).first().probabilities) == 7
+    probabilities = np.stack(student.score(load_loans(spark, data_dir)).toPandas().probabilities)
+    assert probabilities.shape[1] == 7 and probabilities.max(axis=1).mean() > 0.5

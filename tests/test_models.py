@@ -1,5 +1,7 @@
 """Learners reach their stated optimum, metrics are exact, and saved models behave as trained."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 
 from gristline.operators import metrics
 from gristline.operators.features import Recipe, Standardize
-from gristline.operators.models import clustering, learners, search
-from gristline.operators.models.boosting import BoostedTrees
-from gristline.operators.models.calibration import Calibration
-from gristline.operators.models.model import Model
+from gristline.operators.models import learners, passes, search
+from gristline.operators.models.boosting import Boosting
+from gristline.operators.models.calibration import Calibrations
+from gristline.operators.models.model import Model, Preparation
 from gristline.operators.models.predictors import positive_probability
 from gristline.operators.models.training import training_set, with_feature_vector
+from gristline.operators.models.trees import Growth, TreeShape
 from gristline.operators.models.versions import ModelVersions
 from gristline.plans.scoring.evaluation import calibrate_scores
 from gristline.plans.scoring.requests import frozen_model
@@ -55,15 +58,30 @@ def test_l1_penalty_is_scaled_as_c_says_and_zeroes_noise(planted):
     assert (pull.a, pull.b) == pytest.approx((1, -1), abs=1e-3) and abs(pull.noise) < 1
 
 
+def distilled(planted, temperature, label_share, c):
+    softened = f"1 / (1 + pow((1 - chance) / chance, 1 / {temperature}))"
+    taught = with_feature_vector(planted[0], NAMES).selectExpr(
+        "*", f"array(1 - {softened}, {softened}) AS soft"
+    )
+    learner = learners.distilled_logistic_regression("soft", 2, temperature, label_share, c, 1e-9)
+    with training_set(taught, None, "y", ["soft"]) as train:
+        return Model(Preparation.fit(planted[0], Recipe(), NAMES), learner(train))
+
+
 def test_a_distilled_model_is_pulled_towards_the_blend_of_label_and_teacher(planted):
     rows, frame = planted
-    taught = with_feature_vector(rows, NAMES).selectExpr("*", "array(1 - chance, chance) AS soft")
-    learner = learners.distilled_logistic_regression("soft", 2, 0.25, c=0.05, tolerance=1e-9)
-    with training_set(taught, "id", "y", ["soft"]) as train:
-        student = learner(train)
-    estimates = np.array(values(student.predict(taught), "probabilities", "id"))[:, 1]
-    pull = 0.05 * frame[NAMES].T @ (0.25 * frame.y + 0.75 * frame.chance - estimates)
-    np.testing.assert_allclose(pull, student.members[0].coefficients.toArray(), atol=1e-4)
+    student = distilled(planted, temperature=1, label_share=0.25, c=0.05)
+    pull = 0.05 * frame[NAMES].T @ (0.25 * frame.y + 0.75 * frame.chance - scores(student, rows))
+    np.testing.assert_allclose(pull, student.predictor.weights[1], atol=1e-4)
+
+
+def test_a_saved_student_gives_back_a_linear_teacher_unsoftened(spark, planted, out):
+    student = distilled(planted, temperature=5, label_share=0, c=1e4).saved_and_reloaded(spark, out)
+    np.testing.assert_allclose(scores(student, planted[0]), planted[1].chance, atol=1e-4)
+
+
+def test_a_network_takes_all_its_passes(planted):
+    assert fit(planted[0], "y", learners.dense_network([3, 8, 2], 50)).predictor.iterations == 50
 
 
 def test_elastic_net_reaches_its_stated_optimum(planted):
@@ -76,21 +94,51 @@ def test_elastic_net_reaches_its_stated_optimum(planted):
     assert weights[2] == 0
 
 
-def test_rounds_that_share_a_gradient_stay_close_to_sequential_boosting(planted):
+def test_each_boosting_round_takes_a_penalised_step_on_what_the_others_leave(table):
+    labels = [[0, 0, 0, 0, 1], [1, 1, 1, 0]]
+    loans = [(10 * x + at, x, y) for x, own in enumerate(labels) for at, y in enumerate(own)]
+    rows, growth = table("id int, x int, y int", loans), Growth(0.5, 3, 0.1, l1=0.2, l2=0.7)
+    model = Model.fit(rows, "id", "y", Recipe(), ["x"], partial(Boosting(7).fit, growth))
+
+    margins, losses = np.full(2, np.log(4.5 / 5.5)), []
+    for _ in range(7):
+        chance = 1 / (1 + np.exp(-margins))
+        pull, curvature = [1, 3] - [5, 4] * chance, [5, 4] * chance * (1 - chance)
+        margins += 0.5 * np.sign(pull) * (np.abs(pull) - 0.2) / (curvature + 0.7)
+        losses.append((np.logaddexp(0, -margins) @ [1, 3] + np.logaddexp(0, margins) @ [4, 1]) / 9)
+    expected = np.repeat(1 / (1 + np.exp(-margins)), [5, 4])
+    np.testing.assert_allclose(scores(model, rows), expected, atol=1e-4)
+    np.testing.assert_allclose(model.predictor.train_loss, losses, atol=1e-4)
+
+
+def test_boosted_trees_are_the_same_wherever_their_nodes_grow(spark, planted, out, monkeypatch):
     rows, frame = planted
-    options = {"rounds": 20, "learning_rate": 0.1, "max_depth": 2, "min_leaf_weight": 6}
-    shared = fit(rows, "y", BoostedTrees(**options))
-    sequential = fit(rows, "y", BoostedTrees(**options, max_shared_step=0))
-    assert [forest.getNumTrees for forest in shared.predictor.members] == [5] * 4
-    assert len(sequential.predictor.members) == 20
-    errors = [np.abs(scores(model, rows) - frame.chance).mean() for model in (shared, sequential)]
-    assert errors[0] < errors[1] + 0.01
-    assert max(errors) < 0.1
+    learner = partial(Boosting(8).fit, Growth(learning_rate=0.3, max_depth=4, min_leaf_weight=6))
+    in_subtrees = fit(rows, "y", learner).saved_and_reloaded(spark, out)
+    monkeypatch.setattr(passes, "SUBTREE_ROWS", 0)
+    monkeypatch.setattr(passes, "NODES_PER_PASS", 3)
+    by_histograms = Model.fit(rows.repartition(3), None, "y", Recipe(), NAMES, learner)
+    assert scores(in_subtrees, rows).tolist() == scores(by_histograms, rows).tolist()
+    assert np.abs(scores(in_subtrees, rows) - frame.chance).mean() < 0.1
+
+
+def test_a_forest_gains_by_depth_wherever_it_grows(spark, planted, out, monkeypatch):
+    rows, frame = planted
+
+    def estimates(max_depth):
+        model = fit(rows, "amount", learners.forest_regressor(TreeShape(max_depth, 5), n_trees=6))
+        scored = model.saved_and_reloaded(spark, out).score(rows)
+        return np.array(values(scored, "prediction", "id"))
+
+    shallow, deep = estimates(2), estimates(30)
+    assert (deep - frame.amount).var() < 0.04 * frame.amount.var() < (shallow - frame.amount).var()
+    monkeypatch.setattr(passes, "SUBTREE_ROWS", 0)
+    assert estimates(30).tolist() == deep.tolist()
 
 
 def test_a_saved_model_scores_raw_rows_and_checks_them(spark, planted, out):
     rows = planted[0]
-    learner = learners.forest_classifier(n_trees=3, max_depth=3)
+    learner = learners.forest_classifier(TreeShape(max_depth=3), n_trees=3)
     model = Model.fit(rows, "id", "y", Recipe(Standardize(NAMES)), NAMES, learner)
     refitted = Model.fit(rows.repartition(3), "id", "y", Recipe(Standardize(NAMES)), NAMES, learner)
     reloaded = refitted.saved_and_reloaded(spark, out)
@@ -134,11 +182,10 @@ def cluster(table, points, max_k):
         return vectors, search.cluster_trials(train, max_k)
 
 
-def test_k_means_fits_and_measures_all_points_not_only_its_sample(table, monkeypatch):
+def test_k_means_fits_and_measures_all_points(table):
     generator = np.random.default_rng(2)
     blobs = generator.integers(3, size=900)
     points = np.array([[0, 0], [9, 0], [0, 9]])[blobs] + generator.normal(size=(900, 2))
-    monkeypatch.setattr(clustering, "STARTING_POINTS", 40)
     vectors, trials = cluster(table, points, max_k=8)
     for k, trial in enumerate(trials, start=1):
         distances = ((points[:, None] - trial.predictor.centres) ** 2).sum(axis=2)
@@ -151,6 +198,14 @@ def test_k_means_fits_and_measures_all_points_not_only_its_sample(table, monkeyp
     np.testing.assert_allclose(np.array(chosen.centres)[assigned], means)
 
 
+def test_k_means_finds_a_tiny_far_cluster(spark):
+    point = "if(id < 3, array(5e3, 5e3), array(randn(1) + id % 2 * 9, randn(2))) AS point"
+    vectors = with_feature_vector(spark.range(300_000).selectExpr("id", point), ["point"])
+    with training_set(vectors, "id", None) as train:
+        centres = sorted(search.cluster_trials(train, 3)[-1].predictor.centres)
+    np.testing.assert_allclose(centres, [[0, 0], [9, 0], [5e3, 5e3]], atol=0.05)
+
+
 def test_k_means_takes_more_clusters_than_distinct_points(table):
     _, trials = cluster(table, np.array([[0.0], [0.0], [3.0]]), max_k=4)
     assert [trial.metric for trial in trials] == [6, 0, 0, 0]
@@ -180,12 +235,14 @@ def test_calibrations_are_the_best_of_their_kind(spark, data_dir, out):
         np.testing.assert_allclose(rows.isotonic, expected, atol=1e-12)
         residuals = rows.n_default - rows.n * rows.platt
         assert (residuals.sum(), residuals @ rows.score) == pytest.approx((0, 0), abs=1e-8)
-        assert Calibration.load(spark, f"{out}/calibrated-{version}").platt[0] > 0
+        saved = Calibrations.load(spark, f"{out}/calibrations").platt
+        assert saved.where(F.col("name") == f"calibrated-{version}").first().slope > 0
 
 
 def test_separable_scores_have_no_platt_fit(table):
     rows = table("y int, s double", [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)])
-    counts = metrics.score_counts(rows, "y", "s")
-    calibrated = Calibration.fit(counts).apply(counts)
-    assert values(calibrated, "platt", "score") == [None] * 3
-    assert values(calibrated, "isotonic", "score") == [0, 0.5, 1]
+    counts = metrics.score_counts(rows, "y", "s").withColumn("name", F.lit("only"))
+    asked = table("name string, score double", [("only", s) for s in (0.0, 0.1, 0.5, 0.7, 0.9)])
+    calibrated = Calibrations.fit(counts).apply(asked)
+    assert values(calibrated, "platt", "score") == [None] * 5
+    assert values(calibrated, "isotonic", "score") == [0, 0, 0.5, 0.5, 1]
