@@ -52,6 +52,8 @@ HEAPS_FACTOR, HEAPS_POWER = 2.0, 0.8
 # Log10 values are stored in 12 bits, as steps of 1/100 from -28. Each is off by 0.005 at most.
 VALUE_BITS, VALUE_STEP, LEAST_VALUE = 12, 0.01, -28
 
+_SHARDS_PER_FOLDER = 4_096
+
 
 def _strength(counts: np.ndarray) -> np.ndarray:
     return HEAPS_FACTOR * np.maximum(counts, 1) ** HEAPS_POWER
@@ -113,7 +115,7 @@ def _added_up(parts: list[np.ndarray]) -> np.ndarray:
     """Sort counted trigrams, and add up the counts of equal ones."""
     counted = np.concatenate(parts, axis=1)
     # Ranks are small enough to share a sort key with the next id, which ids may not be.
-    rank, span = counted[0], int(counted[:3].max()) + 1
+    rank, span = counted[0], int(counted[:3].max(initial=0)) + 1
     for ids in counted[1:3]:
         rank = np.unique(rank, return_inverse=True)[1] * span + ids
     order = np.argsort(rank)
@@ -126,17 +128,31 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def _open_shard(uri: str) -> Trie:
-    """Map a shard into memory if its store is mounted, and else read it."""
-    file_system, path = FileSystem.from_uri(uri)
+def _shard_path(folder_uri: str, shard: int) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{folder_uri}/{shard // _SHARDS_PER_FOLDER}/{shard}.trie")
+
+
+def _write_shard(folder_uri: str, shard: int, content: bytes) -> None:
+    """All attempts of a task make the same content, so it doesn't matter whose is moved last."""
+    file_system, path = _shard_path(folder_uri, shard)
+    file_system.create_dir(path.rpartition("/")[0])
+    with file_system.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as file:
+        file.write(content)
+    file_system.move(draft, path)
+
+
+def _open_shard(folder_uri: str, shard: int) -> Trie | None:
+    """Map a shard into memory if its store is mounted, and else read it. It may be empty."""
+    file_system, path = _shard_path(folder_uri, shard)
     is_mounted = isinstance(file_system, LocalFileSystem)
     with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as file:
-        return Trie(np.frombuffer(file.read_buffer(), "<u8"))
+        return Trie(np.frombuffer(file.read_buffer(), "<u8")) if file.size() else None
 
 
-def _write_shards(encoded: DataFrame, lexicon: Lexicon, folder: str, n_shards: int) -> list[str]:
-    """Build the shards, and return the name of each one's file; an empty shard has none."""
-    frequencies, folder_uri = lexicon.frequencies(), _uri(encoded.sparkSession, folder)
+def _write_shards(encoded: DataFrame, lexicon: Lexicon, folder: str, n_shards: int) -> int:
+    """Build the shards, and return their size in bytes."""
+    spark, schema = encoded.sparkSession, "bucket int, grams binary"
+    frequencies, folder_uri = lexicon.frequencies(), _uri(spark, folder)
 
     def deal(batches: Batches) -> Batches:
         for batch in in_steps(batches, "ids"):
@@ -155,17 +171,16 @@ def _write_shards(encoded: DataFrame, lexicon: Lexicon, folder: str, n_shards: i
             sizes = [part.shape[1] for part in parts]
             if sum(sizes[1:]) > sizes[0] + TOKENS_PER_SHARD:
                 parts = [_added_up(parts)]
-        # Each attempt writes a file of its own, and only the one that Spark accepts is listed.
-        name = f"shard-{batch['bucket'][0]}-{uuid.uuid4().hex[:12]}.trie"
-        file_system, path = FileSystem.from_uri(f"{folder_uri}/{name}")
-        with file_system.open_output_stream(path) as file:
-            file.write(_encode_shard(_added_up(parts), frequencies.get()).tobytes())
-        yield batch_of({"bucket": batch["bucket"][:1], "name": [name]})
+        counted = _added_up(parts)
+        content = _encode_shard(counted, frequencies.get()).tobytes() if counted.size else b""
+        _write_shard(folder_uri, batch["bucket"][0].as_py(), content)
+        yield batch_of({"size": [len(content)]})
 
-    parcels = encoded.select("ids").mapInArrow(deal, "bucket int, grams binary")
-    built = by_bucket(parcels, n_shards).applyInArrow(build, "bucket int, name string")
-    names = dict(built.collect())
-    return [names.get(shard, "") for shard in range(n_shards)]
+    # Every shard gets a file, so that one that is lost can't pass for one that is empty.
+    blanks = spark.range(n_shards).select(F.col("id").cast("int"), F.lit(b""))
+    parcels = encoded.select("ids").mapInArrow(deal, schema).union(blanks)
+    built = by_bucket(parcels, n_shards).applyInArrow(build, "size long")
+    return built.agg(F.sum("size")).first()[0]
 
 
 def _by_shard(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -184,9 +199,9 @@ def _labelled_texts(documents: DataFrame, **more: Column) -> DataFrame:
 class TrigramModel:
     """A model that lies in a folder on shared storage."""
 
-    folder: str
     lexicon: Lexicon
-    shard_files: list[str]
+    shards_folder: str
+    n_shards: int
 
     @classmethod
     def fit(
@@ -216,8 +231,8 @@ class TrigramModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrigramModel:
         """The model that an earlier fit left in the folder."""
-        shard_files = read_document(spark, f"{folder}/shards.json")
-        return cls(folder, Lexicon.load(spark, folder), shard_files)
+        shards = read_document(spark, f"{folder}/shards.json")
+        return cls(Lexicon.load(spark, folder), f"{folder}/{shards['folder']}", shards["count"])
 
     @property
     def n_tokens(self) -> int:
@@ -246,9 +261,12 @@ class TrigramModel:
             encoded = lexicon.encode(_labelled_texts(documents, learned=learned))
             n_tokens = Frequencies(*lexicon.summary).n_tokens
             n_shards = enough_buckets(spark, n_tokens, tokens_per_shard)
-            shard_files = _write_shards(encoded.where("label.learned"), lexicon, folder, n_shards)
-        write_document(spark, f"{folder}/shards.json", shard_files)
-        return cls(folder, lexicon, shard_files), encoded
+            name = f"shards-{uuid.uuid4().hex}"
+            training = encoded.where("label.learned")
+            size = _write_shards(training, lexicon, f"{folder}/{name}", n_shards)
+        shards = {"folder": name, "count": n_shards, "bytes": size}
+        write_document(spark, f"{folder}/shards.json", shards)
+        return cls(lexicon, f"{folder}/{name}", n_shards), encoded
 
     def _score(self, encoded: DataFrame) -> DataFrame:
         turn = F.pmod("row", F.lit(SCORING_TURNS))
@@ -262,9 +280,8 @@ class TrigramModel:
 
     def _total_values(self, encoded: DataFrame) -> DataFrame:
         """Each ``row``'s ``total`` of quantised values. Integers add up alike in any order."""
-        spark, n_shards = encoded.sparkSession, len(self.shard_files)
-        frequencies, folder_uri = self.lexicon.frequencies(), _uri(spark, self.folder)
-        shard_files = spark.sparkContext.broadcast(self.shard_files)
+        folder_uri, n_shards = _uri(encoded.sparkSession, self.shards_folder), self.n_shards
+        frequencies = self.lexicon.frequencies()
 
         def ask(batches: Batches) -> Batches:
             for batch in in_steps(batches, "ids"):
@@ -278,8 +295,7 @@ class TrigramModel:
             opened, trie = None, None
             for shard, parcels in _by_shard(batches):
                 if shard != opened:
-                    opened, name = shard, shard_files.value[shard]
-                    trie = _open_shard(f"{folder_uri}/{name}") if name else None
+                    opened, trie = shard, _open_shard(folder_uri, shard)
                 asked, offsets = flat_varints(parcels["grams"])
                 *grams, row = asked.reshape(-1, 4).T
                 values = trie.deepest(grams) if trie else np.full(len(row), -1)

@@ -62,7 +62,7 @@ def test_scores_follow_the_formula_and_the_saved_model_repeats_them(spark, corpu
     documents = corpus(ROWS)
     model, scores = TrigramModel.fit_and_score(documents, F.col("doc_id") % 4 != 1, out, 2_000)
     plain = PlainModel(text for i, text in ROWS if i is not None and i % 4 != 1)
-    assert model.n_tokens == plain.contexts[()] and len(model.shard_files) > 15
+    assert model.n_tokens == plain.contexts[()] and model.n_shards > 15
 
     found = records(scores)
     assert Counter(row["doc_id"] for row in found) == Counter(i for i, _ in ROWS)
@@ -80,10 +80,11 @@ def test_scores_follow_the_formula_and_the_saved_model_repeats_them(spark, corpu
     assert_same_rows(TrigramModel.load(spark, out).score(documents), scores.drop("learned"))
 
 
-def test_scores_do_not_depend_on_the_shards(corpus):
-    documents = corpus(ROWS[19:60])
-    few, many = (TrigramModel.fit(documents, tokens_per_shard=n) for n in (10**6, 5))
-    assert "" in many.shard_files
+def test_scores_do_not_depend_on_the_shards(corpus, tmp_path):
+    documents, folder = corpus(ROWS[19:60]), tmp_path / "a model"
+    few, many = TrigramModel.fit(documents), TrigramModel.fit(documents, str(folder), 5)
+    sizes = [path.stat().st_size for path in folder.rglob("*.trie")]
+    assert len(sizes) == many.n_shards and 0 in sizes
     assert_same_rows(few.score(corpus(ROWS[50:])), many.score(corpus(ROWS[50:])))
 
 
