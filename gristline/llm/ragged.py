@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 
 
@@ -65,6 +66,16 @@ def binary_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, data])
 
 
+def compressed(cells: pa.Array) -> pa.Array:
+    """Each binary cell on its own in Zstandard, which shrinks text far more than a shuffle does."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, cells.to_pylist()), pa.binary())
+
+
+def decompressed(cells: pa.Array) -> pa.Array:
+    """The inverse of ``compressed``."""
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()), pa.binary())
+
+
 def varint_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Like ``binary_cells`` for integers from 0, at seven bits a byte: small ones take one."""
     widths = np.ones(len(values), np.uint8)

@@ -34,6 +34,8 @@ from gristline.functions.columns import column
 from gristline.llm.hashing import GOLDEN, bucket_of, eight_bytes, hash_ranges
 from gristline.llm.ragged import (
     binary_cells,
+    compressed,
+    decompressed,
     flat,
     least_of_group,
     offsets_of,
@@ -168,10 +170,11 @@ def _shared_anchors(blocks: DataFrame, windows: Windows, n_buckets: int) -> Data
         group = pc.dictionary_encode(anchors).indices.to_numpy()
         totals = np.bincount(group, flat(parcels["counts"], np.uint32)[0])[group]
 
-        def above(limit: int) -> pa.Array:
-            return binary_cells(anchors[totals > limit], offsets_of(totals > limit)[offsets])
+        def above(limit: int, names: np.ndarray) -> pa.Array:
+            return binary_cells(names[totals > limit], offsets_of(totals > limit)[offsets])
 
-        shared, hot = above(1), above(windows.hot_stretches)
+        # Half a fingerprint may let a needless stretch through. All blocks must agree on the hot.
+        shared, hot = above(1, anchors.astype(np.uint32)), above(windows.hot_stretches, anchors)
         replies = pa.table({"block": parcels["block"], "shared": shared, "hot": hot})
         return replies.filter(pc.binary_length(shared).to_numpy() > 0)
 
@@ -181,7 +184,8 @@ def _shared_anchors(blocks: DataFrame, windows: Windows, n_buckets: int) -> Data
 
 
 def _is_among(anchors: np.ndarray, parcels: pa.ChunkedArray) -> np.ndarray:
-    return pc.is_in(anchors, pa.array(flat(parcels, np.uint64)[0])).to_numpy(zero_copy_only=False)
+    named, _ = flat(parcels, anchors.dtype)
+    return pc.is_in(anchors, pa.array(named)).to_numpy(zero_copy_only=False)
 
 
 def _candidates(
@@ -189,7 +193,7 @@ def _candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Step by step, the stretches with a shared anchor, and the hashes by which they are dealt."""
     start, n_windows, anchors = map(np.concatenate, zip(*block.stretches(windows)))
-    is_shared = _is_among(anchors, replies["shared"])
+    is_shared = _is_among(anchors.astype(np.uint32), replies["shared"])
     start, n_windows, anchors = start[is_shared], n_windows[is_shared], anchors[is_shared]
     is_hot = _is_among(anchors, replies["hot"])
     n_parts, n_windows = np.where(is_hot, n_windows, 1), np.where(is_hot, 1, n_windows)
@@ -250,7 +254,7 @@ def _send_candidates(block: _Block, replies: pa.Table, windows: Windows, n_bucke
             {
                 "bucket": buckets[parcels[:-1]],
                 "block": block.number,
-                "stretches": binary_cells(stretches.take(sent), parcels),
+                "stretches": compressed(binary_cells(stretches.take(sent), parcels)),
                 "findings": binary_cells(folded, (np.arange(len(parcels)) > carrier) * len(folded)),
             }
         )
@@ -298,7 +302,7 @@ def _search_bucket(parcels: Batches, windows: Windows) -> Batches:
     for batch in parcels:
         carried = pa.record_batch({name: batch[name] for name in ("block", "findings")})
         yield carried.filter(pc.binary_length(batch["findings"]).to_numpy() > 0)
-        stretches, offsets = flat(batch["stretches"], windows.stretch)
+        stretches, offsets = flat(decompressed(batch["stretches"]), windows.stretch)
         held.append((stretches.view(np.uint8), np.repeat(batch["block"], np.diff(offsets))))
         if sum(len(data) for data, _ in held) > 2 * (n_distinct + _STRETCH_BYTES_PER_STEP):
             yield fold()
