@@ -25,6 +25,16 @@ def count_where(values: Column, condition: Callable[[Column], Column]) -> Column
     return F.array_size(F.filter(values, condition))
 
 
+def count_leading(values: Column, longest: int, condition: Callable[[Column], Column]) -> Column:
+    """By binary search, how many elements meet a condition that holds only for some first ones."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(condition(F.get(values, count + step - 1)), count + step).otherwise(count)
+
+    steps = F.lit([2**bit for bit in range(longest.bit_length(), -1, -1)])
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def tally(values: Column) -> Column:
     """Each distinct ``value`` of a list without nulls, with its ``count``: its run once sorted."""
 

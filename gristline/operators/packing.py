@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import attention_mask, pad_or_cut
+from gristline.functions.arrays import attention_mask, count_leading, pad_or_cut
+from gristline.functions.columns import constant
 from gristline.operators.ordering import MAX_RANGES, with_position, with_running_totals
-from gristline.operators.tokenizing import PAD_ID
+from gristline.operators.tokenizing import PAD_ID, with_rare_ids
+from gristline.sources.storage import materialize
 
 TOKENS_PER_PARTITION = 2**25
 
@@ -70,34 +72,65 @@ def collate(
     return batches.select(*batch, *lists)
 
 
+def _keys_at_cuts(offsets: DataFrame, key: str, part_tokens: int) -> list:
+    """The key of the document in which each part of the stream starts, but for the first."""
+    first = F.expr(f"greatest((offset + {part_tokens - 1}) DIV {part_tokens}, 1)")
+    last = F.expr(f"(offset + n_tokens - 1) DIV {part_tokens}")
+    starting = offsets.where(first <= last).select(F.explode(F.sequence(first, last)), key)
+    return [key for _, key in sorted(starting.collect())]
+
+
+def _in_parts(rows: DataFrame, key: str, cuts: list, n_parts: int) -> DataFrame:
+    """Each document's row in the partition of its ``_part``, or of several if a cut falls in it."""
+    keys = constant(cuts, f"array<{rows.schema[key].dataType.simpleString()}>")
+    first = count_leading(keys, len(cuts), lambda cut: cut < F.col(key))
+    last = count_leading(keys, len(cuts), lambda cut: cut <= F.col(key))
+    dealt = rows.withColumn("_part", F.explode(F.sequence(first, last)))
+    return dealt.repartitionById(n_parts, "_part")
+
+
 def pack_batches(
-    documents: DataFrame, key: str, block_size: int, batch_size: int, pad_tail: bool = False
+    documents: DataFrame,
+    key: str,
+    block_size: int,
+    batch_size: int,
+    pad_tail: bool = False,
+    rare_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Join all documents in key order into one token stream, and cut it into batches of blocks.
 
     A row is one ``batch_no``, with lists of its blocks' ``block_no``, ``first_key``, ``input_ids``
     and ``attention_mask``. The stream's last, short block is dropped unless ``pad_tail`` is set.
     Each partition holds one stretch of the stream, so written files are in order by name.
+
+    The documents are shuffled once, by key, straight to their stretch. Their offsets in the stream,
+    and the ``rare_ids`` of ``WordEncoder.encode_apart``, meet them there.
     """
     lengths = documents.select(key, "n_tokens")
     n_documents, n_tokens = lengths.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     amounts = {"offset": F.col("n_tokens")}
-    offsets = with_running_totals(lengths, [key], amounts, n_rows=n_documents).drop("n_tokens")
+    offsets = materialize(with_running_totals(lengths, [key], amounts, n_rows=n_documents))
 
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_parts = min(max(cores, math.ceil(n_tokens / TOKENS_PER_PARTITION)), MAX_RANGES)
     batches_per_part = n_tokens // (block_size * batch_size * n_parts) + 1
+    cuts = _keys_at_cuts(offsets, key, batches_per_part * batch_size * block_size)
+    placed = _in_parts(documents, key, cuts, n_parts)
+    placed = placed.join(_in_parts(offsets.drop("n_tokens"), key, cuts, n_parts), ["_part", key])
+    if rare_ids is not None:
+        rare = _in_parts(rare_ids, key, cuts, n_parts)
+        placed = with_rare_ids(placed.join(rare, ["_part", key], "left"))
     pieces = (
-        cut_pieces(documents.join(offsets, key), [key], block_size)
+        cut_pieces(placed, ["_part", key], block_size)
         .withColumn("batch_no", F.expr(f"block_no DIV {batch_size}"))
-        .withColumn("_part", F.expr(f"int(batch_no DIV {batches_per_part})"))
+        .where(f"batch_no DIV {batches_per_part} = _part")
     )
     if not pad_tail:
         pieces = pieces.where(F.col("block_no") < n_tokens // block_size)
 
-    # Both aggregates below group by the partition's number, so this one shuffle serves them too.
+    # Both aggregates below group by the partition's number, so the one shuffle serves them too.
     batch = ["_part", "batch_no"]
-    blocks = padded(join_pieces(pieces.repartitionById(n_parts, "_part"), key, batch), block_size)
+    blocks = padded(join_pieces(pieces, key, batch), block_size)
     batches = collate(blocks, batch, "block_no", ["first_key", "input_ids", "attention_mask"])
     return batches.sortWithinPartitions("batch_no").drop("_part")
 

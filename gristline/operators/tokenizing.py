@@ -108,6 +108,16 @@ def token_vocabulary(documents: DataFrame) -> DataFrame:
     return number_by_frequency(counts, "token", first_id=PAD_ID + 1).toDF("token", "token_id")
 
 
+def with_rare_ids(marked: DataFrame) -> DataFrame:
+    """Fill each row's ``rare_ids``, if it has any, into the marked places of its ``input_ids``."""
+
+    def resolved(mark: Column) -> Column:
+        return F.when(mark < 0, F.element_at("rare_ids", -mark)).otherwise(mark)
+
+    ids = F.when(F.col("rare_ids").isNotNull(), F.transform("input_ids", resolved))
+    return marked.withColumn("input_ids", ids.otherwise(F.col("input_ids"))).drop("rare_ids")
+
+
 class WordEncoder:
     """Encodes texts by a stored ``token_vocabulary``.
 
@@ -130,17 +140,17 @@ class WordEncoder:
 
         The texts are read once. Selecting only the key and ``n_tokens`` afterwards is cheap.
         """
+        marked, rare_ids = self.encode_apart(documents, key, length)
+        return with_rare_ids(marked.join(rare_ids, key, "left"))
+
+    def encode_apart(
+        self, documents: DataFrame, key: str, length: int | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The two tables that ``encode`` joins, for a caller that shuffles the documents anyway."""
         look_up = partial(_look_up_common, self._common, length)
         schema = f"{_encoded_schema(documents, key)}, rare_tokens array<string>"
         marked = materialize(_texts(documents, key).mapInArrow(look_up, schema))
-
-        def resolved(mark: Column) -> Column:
-            return F.when(mark < 0, F.element_at("rare_ids", -mark)).otherwise(mark)
-
-        ids = F.when(F.col("rare_ids").isNotNull(), F.transform("input_ids", resolved))
-        return marked.join(self._rare_ids(marked, key), key, "left").select(
-            key, "n_tokens", ids.otherwise(F.col("input_ids")).alias("input_ids")
-        )
+        return marked.drop("rare_tokens"), self._rare_ids(marked, key)
 
     def _rare_ids(self, marked: DataFrame, key: str) -> DataFrame:
         unknown = F.lit(self._unknown_id)

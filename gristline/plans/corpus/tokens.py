@@ -86,8 +86,12 @@ def pack_token_batches(
     short block is padded instead of dropped.
     """
     output = output_folder(spark, output_dir)
-    encoded = _encoded(spark, data_dir, output, tokenizer_file)
-    batches = packing.pack_batches(encoded, KEY, block_size, batch_size, pad_tail)
+    if tokenizer_file:
+        encoded, rare_ids = _encoded(spark, data_dir, output, tokenizer_file), None
+    else:
+        encoder = tokenizing.WordEncoder(token_vocabulary(spark, data_dir, output))
+        encoded, rare_ids = encoder.encode_apart(_documents(spark, data_dir), KEY)
+    batches = packing.pack_batches(encoded, KEY, block_size, batch_size, pad_tail, rare_ids)
     # Causal language models shift their labels by themselves.
     labels = F.col("input_ids").alias("labels")
     named = batches.withColumnRenamed("first_key", "first_doc_id").select("*", labels)

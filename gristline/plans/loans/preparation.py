@@ -26,7 +26,13 @@ from gristline.plans.loans.applications import (
 )
 from gristline.session import map_concurrently
 from gristline.sources.delimited import read_csv, read_csv_by_header, write_csv
-from gristline.sources.storage import materialize, output_folder, replacing_writer, store, write_document
+from gristline.sources.storage import (
+    materialize,
+    output_folder,
+    replacing_writer,
+    store,
+    write_document,
+)
 from gristline.sources.tables import spread
 
 EXPORT_FILLER = 1.0

@@ -144,8 +144,9 @@ def test_served_features_are_compared_as_numbers(run):
 
 def test_soft_labels_of_shifted_and_huge_logits(spark, run, out):
     even, certain = [0.0] * 7, [1e30, *[0.0] * 6]
-    requests = ["request_id teacher_logits student_logits", (1, even, [9.0] * 7), (2, certain, even)]
-    targets = run("soft_labels", out, scoring_log=[*requests, (3, even, [NAN] * 7)])
+    requests = ["request_id teacher_logits student_logits", (1, even, [9.0] * 7)]
+    requests += [(2, certain, even), (3, even, [NAN] * 7)]
+    targets = run("soft_labels", out, scoring_log=requests)
     divergence = math.log(7) + 6e-7 * math.log(7e-7)
     expect(targets, (1, [1 / 7] * 7, 0), (2, [1, 0, 0, 0, 0, 0, 0], divergence))
     reported = read_document(spark, f"{out}/metrics.json")
@@ -192,8 +193,9 @@ def test_drift_findings_come_from_drift_logs_only(run):
 
 
 def test_a_feature_is_redundant_with_an_earlier_one(run):
-    readings = [(1.0, 3.0, 2.0, 1.0), (2.0, 2.0, 4.0, -9999.0), (3.0, 1.0, 6.0, 1.0)]
-    chosen = run("select_by_correlation", weather_readings=["t_degc p_mbar tpot_k wv_ms", *readings])
+    readings = ["t_degc p_mbar tpot_k wv_ms"]
+    readings += [(1.0, 3.0, 2.0, 1.0), (2.0, 2.0, 4.0, -9999.0), (3.0, 1.0, 6.0, 1.0)]
+    chosen = run("select_by_correlation", weather_readings=readings)
     expect(
         chosen.where("target_correlation IS NOT NULL OR is_relevant"),
         ("p_mbar", -1, True, None, True),

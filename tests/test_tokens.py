@@ -1,5 +1,6 @@
 """Tokenising and packing lose no token and keep the order."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -7,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.errors import PySparkException
-from tokenizers import ByteLevelBPETokenizer, Tokenizer
+from tokenizers import Tokenizer
 
-from gristline.operators import tokenizing
+from gristline.operators import packing, tokenizing
 from gristline.plans.corpus.tokens import pack_token_batches, subword_tokenize, tokenize_pad_shards
 from tests.support import NO_BROADCASTS, physical_plan, settings, values, write_table
 
@@ -32,10 +33,10 @@ def in_file_order(folder, name):
 
 @pytest.fixture
 def tokenizer_file(tmp_path):
-    trained = ByteLevelBPETokenizer()
-    trained.train_from_iterator(["long song"] * 3, special_tokens=["<|end|>"], show_progress=False)
-    trained.enable_truncation(8)
-    trained.save(f"{tmp_path}/tokenizer.json")
+    public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    public.add_special_tokens(["<|end|>"])
+    public.enable_truncation(8)
+    public.save(f"{tmp_path}/tokenizer.json")
     return f"{tmp_path}/tokenizer.json"
 
 
@@ -74,13 +75,24 @@ def test_blocks_give_back_the_stream_without_its_tail(spark, corpus, out):
     assert sum(sum(batches, []), []) == stream[:305]
 
 
+def test_packing_shuffles_each_of_its_tables_once(spark, table):
+    rows = [(key, 3, [key, -1, key]) for key in range(1, 200)]
+    documents = table("id int, n_tokens int, input_ids array<int>", rows)
+    rare_ids = table("id int, rare_ids array<int>", [(key, [1_000 + key]) for key, *_ in rows])
+    with settings(spark, NO_BROADCASTS):
+        batches = packing.pack_batches(documents, "id", 4, 2, rare_ids=rare_ids)
+        assert physical_plan(batches).count("Exchange") == 3
+        stream = sum(sum(values(batches, "input_ids", "batch_no"), []), [])
+    assert stream == [each for key, *_ in rows for each in (key, 1_000 + key, key)][:596]
+
+
 def test_packed_subwords_and_their_tail_decode_to_the_corpus(spark, corpus, tokenizer_file, out):
-    pack_token_batches(spark, corpus, out, 7, 3, tokenizer_file, pad_tail=True)
+    pack_token_batches(spark, corpus, out, 8, 3, tokenizer_file, pad_tail=True)
     ids, mask = (
         sum(sum(in_file_order(f"{out}/batches", name), []), [])
         for name in ("input_ids", "attention_mask")
     )
-    assert len(ids) % 7 == 0 and 0 < mask.count(0) < 7 and mask == sorted(mask, reverse=True)
+    assert len(ids) % 8 == 0 and 0 < mask.count(0) < 8 and mask == sorted(mask, reverse=True)
     whole = "".join(TEXTS[doc_id] or "" for doc_id in sorted(TEXTS))
     assert Tokenizer.from_file(tokenizer_file).decode(ids[: sum(mask)]) == whole
 
