@@ -1,8 +1,9 @@
 """A self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles are counted up, and one stands for them all.
-2. Sets that agree in a band of their MinHash signatures are candidates. A band's bucket is cut
-   into parts of bounded size, and each two parts form a tile, which is one task's unit of work.
+2. Sets that agree in a band of their MinHash signatures are candidates. A band's bucket is a tile,
+   which is one task's unit of work. A crowded bucket is first thinned out (see ``crowds``) and cut
+   into parts of bounded size, and each two parts whose pairs are still open form a tile.
 3. A tile compares its candidates' MinHash values band by band, and drops a pair as soon as the
    posterior probability of its reaching the threshold falls below the tolerance (BayesLSH-Lite,
    Satuluri and Parthasarathy, 2012). This needs only the signatures.
@@ -21,24 +22,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.llm.components import component_roots, local_roots
+from gristline.llm.crowds import triage
 from gristline.llm.hashing import mix, shingles, split_words
 from gristline.llm.minhash import band_keys, bands_needed, equal_values
-from gristline.llm.ragged import (
-    binary_cells,
-    flat,
-    offsets_of,
-    owners,
-    portions,
-    ranges,
-    run_offsets,
-)
+from gristline.llm.ragged import binary_cells, offsets_of, owners, portions, ranges, run_offsets
 from gristline.llm.tasks import LAST_RANK, Batches, for_tasks, rank_of, releasing_shuffles
 from gristline.operators.joins import balanced_join
 from gristline.sources.storage import checkpoint, materialize, scratch_scope
+from gristline.sources.tables import local_table
 
 _NODE = "struct<rank: long, text_hash: long>"
 _TILE = ["band", "key", "first_part", "second_part"]
@@ -131,27 +127,59 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return for_tasks(texts).mapInArrow(sketch, schema)
 
 
-def _tile_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each set in each tile, with the ``part`` of the bucket that it belongs to."""
+def _n_parts(size: Column, similarity: Similarity) -> Column:
+    """The aggregate of how many parts the sets of these sizes need. Null stands for no set."""
+    load = F.greatest(F.count(size) / similarity.part_sets, F.sum(size) / similarity.part_shingles)
+    return F.ceil(load).cast("int")
+
+
+def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each set in each bucket that it shares. A crowded one is named by a ``crowd``."""
     entries = sets.select("node", "size", F.posexplode("signature").alias("band", "key"))
-    load = F.greatest(F.count("*") / similarity.part_sets, F.sum("size") / similarity.part_shingles)
-    buckets = entries.groupBy("band", "key").agg(
-        F.count("*").alias("n_sets"), F.ceil(load).cast("int").alias("n_parts")
-    )
-    shared = materialize(buckets.where("n_sets > 1").drop("n_sets"))
-    members = balanced_join(entries.drop("size"), shared, ["band", "key"]).select(
-        "*",
-        F.pmod(F.xxhash64("node"), F.col("n_parts")).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("other_part"),
-    )
-    return members.select(
-        "band",
-        "key",
-        F.least("part", "other_part").alias("first_part"),
-        F.greatest("part", "other_part").alias("second_part"),
-        "part",
-        "node",
-    )
+    crowd = F.when(_n_parts(F.col("size"), similarity) > 1, F.min(F.xxhash64("node")))
+    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), crowd.alias("crowd"))
+    shared = materialize(buckets.where("n > 1").drop("n"))
+    return materialize(balanced_join(entries, shared, ["band", "key"]))
+
+
+def _in_tiles(members: DataFrame, part: Column, other_part: Column) -> DataFrame:
+    paired = members.select("band", "key", "node", part.alias("part"), other_part.alias("other"))
+    first, second = F.least("part", "other"), F.greatest("part", "other")
+    return paired.select("band", "key", first, second, "part", "node").toDF(*_TILE, "part", "node")
+
+
+def _crowded_tiles(crowded: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles of crowded buckets, without the lonely sets and the pairs of the largest core."""
+    left = crowded.join(settled.where("core IS NULL"), "node", "left_anti")
+    left = materialize(left.join(settled, "node", "left").drop("crowd"))
+    cores = left.groupBy("band", "key", "core").agg(_n_parts(F.col("size"), similarity).alias("n"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "core"))).alias("largest")
+    layouts = cores.groupBy("band", "key").agg(largest, F.sum("n").cast("int").alias("n_parts"))
+    members = balanced_join(left, materialize(layouts), ["band", "key"])
+
+    # The core takes the last parts, which are paired only with those ahead of them.
+    n_core, n_parts, spot = F.zeroifnull("largest.n"), F.col("n_parts"), F.xxhash64("node")
+    is_core, n_ahead = F.col("core") == F.col("largest.core"), n_parts - n_core
+    part = F.when(is_core, n_ahead + F.pmod(spot, n_core)).otherwise(F.pmod(spot, n_ahead))
+    n_others = F.when(is_core, n_ahead).otherwise(n_parts)
+    others = F.when(n_others > 0, F.sequence(F.lit(0), n_others - 1))
+    return _in_tiles(members, part.cast("int"), F.explode(others))
+
+
+def _tiles(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """A row for each set in each tile, and the ``core`` of the sets that are in one."""
+    members = _bucket_members(sets, similarity)
+    tiles = _in_tiles(members.where("crowd IS NULL"), F.lit(0), F.lit(0))
+    crowded = members.where("crowd IS NOT NULL")
+    if crowded.isEmpty():
+        return tiles, local_table(sets.sparkSession, [], f"node {_NODE}, core long")
+    # Near copies nearly all share some bucket with the least of them, and so get the same crowd.
+    crowds = materialize(crowded.groupBy("node").agg(F.min("crowd").alias("crowd")))
+    filled = crowds.join(_shingles_of(texts, crowds, similarity.shingle_words), "node")
+    settled = triage(filled, similarity.threshold)
+    return tiles.union(_crowded_tiles(crowded, settled, similarity)), settled.dropna()
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
@@ -193,11 +221,14 @@ class _Pruner:
         n_partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partner
         keys = members["signature"].flatten().to_numpy().view(np.uint64)
         keys, bands = keys.reshape(len(rows), -1).T.copy(), members["band"].to_numpy()
+        cores = pc.coalesce(members["core"].dictionary_encode().indices, -1 - rows).to_numpy()
 
         for first, last in portions(np.add.reduceat(n_partners, tiles[:-1]), _PAIRS_PER_STEP):
             some = slice(tiles[first], tiles[last])
             left = np.repeat(rows[some], n_partners[some])
-            yield self._prune(keys, bands, left, ranges(first_partner[some], n_partners[some]))
+            right = ranges(first_partner[some], n_partners[some])
+            is_open = cores[left] != cores[right]
+            yield self._prune(keys, bands, left[is_open], right[is_open])
 
     def _prune(
         self, keys: np.ndarray, own_band: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -255,8 +286,8 @@ def _verified(members: DataFrame, pruner: _Pruner, threshold: float) -> DataFram
     """Per tile, each linked ``node`` with its ``n_links`` and the ``root`` of its component."""
 
     def links(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        values, offsets = flat(batch["shingles"], np.uint64)
-        size, tiles = np.diff(offsets), _offsets(batch, *_TILE)
+        values, size = batch["shingles"].flatten(), batch["shingles"].value_lengths().to_numpy()
+        values, offsets, tiles = values.to_numpy(), offsets_of(size), _offsets(batch, *_TILE)
         for left, right in pruner.survivors(batch):
             shared, bounds = np.empty(len(left), np.int64), np.searchsorted(left, tiles)
             for tile in np.flatnonzero(np.diff(bounds)):
@@ -285,11 +316,19 @@ def _verified(members: DataFrame, pruner: _Pruner, threshold: float) -> DataFram
 def _shingles_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
         for batch in batches:
-            sets = binary_cells(*_shingle_sets(batch["text"], width))
+            members, offsets = _shingle_sets(batch["text"], width)
+            sets = pa.ListArray.from_arrays(offsets, members.view(np.int64))
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
     chosen = texts.join(wanted.select("node").distinct(), "node", "left_semi")
-    return chosen.distinct().mapInArrow(shingle, f"node {_NODE}, shingles binary")
+    return chosen.distinct().mapInArrow(shingle, f"node {_NODE}, shingles array<long>")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What ``_verified`` would find for the pairs inside the cores."""
+    totals = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n"))
+    linked = balanced_join(members, materialize(totals), ["core"])
+    return linked.selectExpr("node", "root", "n - n_copies AS n_links")
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -302,11 +341,12 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sets = rows.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
         sets = materialize(sets.select("digest", "n_copies", "first.*"))
 
-        signatures = sets.select("node", "n_copies", "signature")
-        members = _tile_members(sets, similarity).join(signatures, "node")
-        hopeful = materialize(_hopeful(members, pruner))
+        tiles, cores = _tiles(sets, texts, similarity)
+        described = sets.select("node", "n_copies", "signature").join(cores, "node", "left")
+        hopeful = materialize(_hopeful(tiles.join(described, "node"), pruner))
         filled = hopeful.join(_shingles_of(texts, hopeful, similarity.shingle_words), "node")
-        found = materialize(_verified(filled, pruner, similarity.threshold))
+        in_cores = _core_links(cores.join(sets.select("node", "n_copies"), "node"))
+        found = materialize(_verified(filled, pruner, similarity.threshold).union(in_cores))
 
         roots = component_roots(found.select("node", "root"))
         n_links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))

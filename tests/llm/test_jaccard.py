@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from gristline.llm.components import component_roots
+from gristline.llm.crowds import triage
 from gristline.llm.jaccard import Similarity, drop_near_copies, similarity_classes
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose
 from tests.support import NO_BROADCASTS, records, settings
@@ -26,7 +27,8 @@ def planted_rows():
         *ODD_TEXTS,
         *(prose(100 + n, 60) for n in range(20)),
         *(edited(prose(1, 200), n, n % 5) for n in range(120)),
-        *[prose(2, 80)] * 40,
+        *[prose(2, 80), edited(prose(1, 200), 1, 1)] * 20,
+        *(prose(9, 300) + " " + edited(prose(n % 2, 90), n, 1) for n in range(70)),
         *(" ".join(chain[at : at + 100]) for at in range(290, 0, -8)),
         *(prose(5, 70) + " " + prose(200 + n, 15) for n in range(30)),
         *(long, edited(long, 0, 100)),
@@ -72,6 +74,15 @@ def test_one_row_of_each_class_stays(corpus):
     assert keeps_extra_columns(kept)
 
 
+def test_a_crowd_is_settled_by_its_core_and_its_lonely_sets(table):
+    def changed(node, n):
+        return node, 7, [*range(n, 100), *range(-100 * node - n, -100 * node)]
+
+    sets = [changed(node, n) for node, n in enumerate([5] * 8 + [8, 9, 20, 21])]
+    settled = triage(table("node int, crowd long, shingles array<long>", sets), threshold=0.8)
+    assert dict(settled.collect()) == {**dict.fromkeys(range(9), 7), 11: None}
+
+
 @pytest.mark.parametrize("n_compared", [5, 40, 205])
 def test_pairs_are_dropped_where_the_posterior_falls_below_the_tolerance(n_compared):
     def posterior(n_equal):
