@@ -274,9 +274,10 @@ class TrigramModel:
             shares = [encoded.where(turn == at) for at in range(SCORING_TURNS)]
             totals = [checkpoint(self._total_values(share)) for share in shares]
         steps = F.col("total") + round(LEAST_VALUE / VALUE_STEP) * F.col("n_tokens")
-        return encoded.join(reduce(DataFrame.union, totals), "row").select(
-            "label.*", "n_tokens", "n_known", "unigram_score", (steps * VALUE_STEP).alias("score")
-        )
+        # Rounding mustn't make a text more than certain.
+        score = F.least(steps * VALUE_STEP, F.lit(0.0)).alias("score")
+        scored = encoded.join(reduce(DataFrame.union, totals), "row")
+        return scored.select("label.*", "n_tokens", "n_known", "unigram_score", score)
 
     def _total_values(self, encoded: DataFrame) -> DataFrame:
         """Each ``row``'s ``total`` of quantised values. Integers add up alike in any order."""

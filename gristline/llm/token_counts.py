@@ -17,7 +17,7 @@ from gristline.llm.hashing import FingerprintTable
 from gristline.llm.ragged import binary_cells, offsets_of
 from gristline.llm.tasks import Batches, PerWorker, for_tasks, use_small_batches
 
-# Each surveyed batch of texts adds at most so many entries to the broadcast table.
+# Each sampled batch of texts adds at most so many entries to the broadcast table.
 ENTRIES_PER_BATCH = 50_000
 
 _ENTRY = np.dtype([("hash", "u8"), ("n_tokens", "u1")])
@@ -27,7 +27,7 @@ _MIN_OCCURRENCES = 3
 def _frequent_lengths(documents: DataFrame, cache: PerWorker, n_batches: int) -> FingerprintTable:
     """A table of one more than the length of each pre-token that is frequent in a first batch."""
 
-    def survey(batches: Batches) -> Batches:
+    def list_frequent(batches: Batches) -> Batches:
         for _, batch in zip(range(n_batches), batches):
             chunks, _ = cut_chunks(batch["text"])
             _, example, count = np.unique(chunks.hashes, return_index=True, return_counts=True)
@@ -37,25 +37,25 @@ def _frequent_lengths(documents: DataFrame, cache: PerWorker, n_batches: int) ->
             entries = np.rec.fromarrays([frequent.hashes, n_tokens], _ENTRY)[n_tokens < 255]
             yield pa.record_batch({"entries": binary_cells(entries, [0, len(entries)])})
 
-    surveys = documents.select("text").mapInArrow(survey, "entries binary").take(n_batches)
-    entries = np.frombuffer(b"".join(row.entries for row in surveys), _ENTRY)
+    lists = documents.select("text").mapInArrow(list_frequent, "entries binary").take(n_batches)
+    entries = np.frombuffer(b"".join(row.entries for row in lists), _ENTRY)
     hashes, example = np.unique(entries["hash"], return_index=True)
     table = FingerprintTable.with_room(len(hashes), np.uint8)
     table.put(hashes, entries["n_tokens"][example] + 1)
     return table
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str, surveyed_batches: int = 2) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer_file: str, sampled_batches: int = 2) -> DataFrame:
     """Add ``n_tokens``, the length of each text under a file of the ``tokenizers`` library.
 
     No special tokens are added, and a null or empty text has none. Every row, repeated or without
     an id, keeps its other columns. The broadcast table is filled from the first
-    ``surveyed_batches`` of 4 MB each; that number only affects speed.
+    ``sampled_batches`` of 4 MB each; that number only affects speed.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
     cache = PerWorker(spark, library_cache, read_vocabulary(spark, tokenizer_file))
-    table = _frequent_lengths(documents, cache, surveyed_batches)
+    table = _frequent_lengths(documents, cache, sampled_batches)
     frequent = PerWorker(spark, FingerprintTable, table.keys, table.values)
 
     @F.arrow_udf("long")

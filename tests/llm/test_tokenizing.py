@@ -91,12 +91,12 @@ def test_a_tokenizer_that_looks_across_chunks_is_refused():
         library_cache(json.dumps(definition).encode())
 
 
-@pytest.mark.parametrize("surveyed_batches", [0, 2])
-def test_counts_are_the_librarys_with_either_tier(corpus, surveyed_batches):
+@pytest.mark.parametrize("sampled_batches", [0, 2])
+def test_counts_are_the_librarys_with_either_tier(corpus, sampled_batches):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     long_and_frequent = (99, (" " + "中" * 200) * 4)
     documents = corpus([*ROWS, long_and_frequent]).coalesce(1)
-    rows = records(count_tokens(documents, "byte_bpe_50k.json", surveyed_batches))
+    rows = records(count_tokens(documents, "byte_bpe_50k.json", sampled_batches))
     assert len(rows) == len(ROWS) + 1 and keeps_extra_columns(rows)
     for row in rows:
         assert row["n_tokens"] == len(tokenizer.encode(row["text"] or "", add_special_tokens=False))
