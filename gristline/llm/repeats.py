@@ -8,9 +8,9 @@ be many times its size, so the windows are first dealt to buckets that can be so
    windows have equal anchors. Neighbouring windows mostly pick the same, and form a stretch.
 2. The anchors' fingerprints are counted. One that occurs once can't be in a repeat, which is true
    of most text.
-3. The other stretches go to their anchor's bucket, with exact copies folded on the way. There a
-   suffix array finds the equal windows. The windows of a very frequent anchor are dealt by all
-   their bytes instead, so that no bucket outgrows the rest.
+3. The other stretches go to their anchor's bucket, where a suffix array finds the equal windows.
+   So that no bucket outgrows the rest, a block sends only one of equal stretches, and the windows
+   of a very frequent anchor are dealt by all their bytes instead.
 4. The findings return to their documents.
 
 The rows travel in compressed blocks of a few megabytes, and a shuffled row is a parcel with all
@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gristline.functions.columns import column
@@ -63,6 +64,8 @@ _FINDING = np.dtype([("start", "u4"), ("twin", "u4"), ("skip", "u2"), ("n_bytes"
 _MAX_LENGTH = 10_000
 _STRETCH_BYTES_PER_STEP = 8 * 2**20
 _SUFFIXES_PER_STEP = 2**18
+# Stretches overlap, so those of a text take up to about so many times its size.
+_MAX_GROWTH = 7
 _ADDED = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -261,15 +264,17 @@ def _send_candidates(block: _Block, replies: pa.Table, windows: Windows, n_bucke
 
 
 def _sort_suffixes(stretches: np.ndarray, windows: Windows) -> np.ndarray:
-    """A finding for each stretch, by a suffix array of them all."""
-    texts, n_windows = stretches["content"]["bytes"], stretches["content"]["n_windows"]
+    """A finding for each stretch, by a suffix array in which equal stretches share their text."""
+    group, _ = _copies(stretches)
+    distinct = stretches.take(np.unique(group, return_index=True)[1])
+    texts, n_windows = distinct["content"]["bytes"], stretches["content"]["n_windows"]
     starts = texts.shape[1] * np.arange(len(texts))
-    index = SuffixArray(texts.ravel(), ranges(starts, _n_bytes(stretches, windows)), windows.length)
-    window, rank = ranges(starts, n_windows), np.repeat(stretches["rank"], n_windows)
-    repeated = window[rank > least_of_group(index.pointers[window], rank)]
+    index = SuffixArray(texts.ravel(), ranges(starts, _n_bytes(distinct, windows)), windows.length)
+    window, rank = ranges(starts[group], n_windows), np.repeat(stretches["rank"], n_windows)
+    is_repeat = rank > least_of_group(index.pointers[window], rank)
 
     # The windows of a stretch all overlap, so its first and last repeat cover those between.
-    stretch, at = np.divmod(repeated, texts.shape[1])
+    stretch, at = owners(n_windows)[is_repeat], ranges(0, n_windows)[is_repeat]
     runs = run_offsets(stretch)
     first, last = runs[:-1], runs[1:] - 1
     findings = _findings(stretches)
@@ -288,12 +293,15 @@ def _to_blocks(findings: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
 
 
 def _search_bucket(parcels: Batches, windows: Windows) -> Batches:
-    """The findings of one bucket. Copies are folded as they come, so they don't pile up."""
+    """The findings of one bucket. If copies pile up, they are folded as a block folds its own."""
     held, n_distinct = [], 0
 
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        data, blocks = map(np.concatenate, zip(*held))
+        return data.view(windows.stretch), blocks
+
     def fold() -> pa.RecordBatch:
-        stretches, blocks = map(np.concatenate, zip(*held))
-        stretches = stretches.view(windows.stretch)
+        stretches, blocks = joined()
         _, is_later = _copies(stretches)
         held[:] = [(stretches.compress(~is_later).view(np.uint8), blocks[~is_later])]
         n_bytes = np.where(is_later, _n_bytes(stretches, windows), 0)
@@ -304,12 +312,11 @@ def _search_bucket(parcels: Batches, windows: Windows) -> Batches:
         yield carried.filter(pc.binary_length(batch["findings"]).to_numpy() > 0)
         stretches, offsets = flat(decompressed(batch["stretches"]), windows.stretch)
         held.append((stretches.view(np.uint8), np.repeat(batch["block"], np.diff(offsets))))
-        if sum(len(data) for data, _ in held) > 2 * (n_distinct + _STRETCH_BYTES_PER_STEP):
+        if sum(len(data) for data, _ in held) > 2 * n_distinct + _MAX_GROWTH * windows.bucket_bytes:
             yield fold()
             n_distinct = len(held[0][0])
-    yield fold()
 
-    stretches, blocks = held[0][0].view(windows.stretch), held[0][1]
+    stretches, blocks = joined()
     order = np.argsort(stretches["anchor"])
     sizes = np.diff(run_offsets(stretches["anchor"][order]))
     order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
@@ -387,11 +394,14 @@ def _cut(documents: DataFrame, windows: Windows, whole_characters: bool) -> Data
         blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
         found = checkpoint(_find(blocks, windows))
 
+    schema = StructType(rows.schema.fields + StructType.fromDDL(_ADDED).fields).toNullable()
+    # Spark hands times over in the session's zone, but takes them back only in UTC.
+    in_utc = to_arrow_schema(schema)
+
     def apply(stored: pa.Table, parcels: pa.Table) -> pa.Table:
         findings, _ = flat(parcels["findings"], _FINDING)
-        return _remainders(_Block(stored), findings, whole_characters)
+        return _remainders(_Block(stored), findings, whole_characters).cast(in_utc)
 
-    schema = StructType(rows.schema.fields + StructType.fromDDL(_ADDED).fields)
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(apply, schema)
 
 

@@ -131,3 +131,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, tmp_path, out):
 def test_the_pipeline_takes_a_table_without_rows(spark, corpus, tmp_path):
     corpus([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_stages_carry_columns_of_any_type(spark, corpus):
+    extras = """named_struct('x', array(1.5D, NULL)) nested; map('a', 1) pairs; 1.25 price;
+        timestamp'2024-03-10 02:30:00' seen; timestamp_ntz'2024-03-10 02:30:00' noted;
+        date'2024-01-01' day; X'FF00' raw; string(NULL) absent""".split(";")
+    documents = corpus([prose(1, 60), prose(2, 60)]).selectExpr("doc_id", "text", *extras)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert_same_rows(stage(spark, documents, ""), documents)

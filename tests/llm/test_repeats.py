@@ -56,7 +56,7 @@ def by_dictionary(rows, length):
 
 @pytest.mark.parametrize(
     "windows",
-    [Windows(), Windows(bucket_bytes=20_000, hot_stretches=3), Windows(8), Windows(77)],
+    [Windows(), Windows(bucket_bytes=8_000, hot_stretches=3), Windows(8), Windows(77)],
     ids=["plain", "hot", "short", "long"],
 )
 def test_repeats_are_those_of_a_dictionary(spark, corpus, windows):
