@@ -31,7 +31,7 @@ from gristline.sources.storage import (
 
 UNKNOWN, END, FIRST_WORD = 0, 1, 2
 
-# So many of the commonest words are broadcast, at eight bytes each. Only the others are shuffled.
+# At most so many of the commonest words are broadcast, at eight bytes each. The others are joined.
 COMMON_WORDS = 1_000_000
 # Encoded texts are unpacked so many bytes at a time.
 _BYTES_PER_STEP = 2**20
@@ -149,7 +149,9 @@ class Lexicon:
                     }
                 )
 
-        is_common = F.col("id") < FIRST_WORD + n_common
+        # A word that occurs once is cheaper to join once than to send to every worker.
+        n_recurring = sum(n for count, n in zip(*self.summary[1:]) if count > 1)
+        is_common = F.col("id") < FIRST_WORD + min(n_common, n_recurring)
         with scratch_scope():
             marked = materialize(_with_common_ids(texts, self.words.where(is_common)))
             rare = marked.select("row", F.inline("rare"))
