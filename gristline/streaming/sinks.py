@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gristline.operators.joins import balanced_join
+from gristline.operators.joins import balanced_join, fits_broadcast
 from gristline.sources.storage import exists, is_complete, locate, materialize, store
 from gristline.sources.tables import as_schema, local_table, read_or_empty
 
@@ -134,6 +134,10 @@ class SeenIds:
 
         stored = _touched_rows(f"{older.folder}/current", older.schema, delivered, older.part)
         seen = stored.unionByName(self._recent(spark, slot)).select(self._key)
+        if not fits_broadcast(seen):
+            # Few ids come again, so finding them first spares the rows a second shuffle.
+            seen = balanced_join(delivered.select(self._key), seen, [self._key], "left_semi")
+            seen = materialize(seen)
         fresh = balanced_join(delivered, seen, [self._key], "left_anti")
         ids = fresh.select(self._key, F.lit(batch_id).cast("bigint").alias("delivery"))
         store(ids.hint("rebalance"), f"{self._ring}/{slot}")

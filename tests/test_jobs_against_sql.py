@@ -31,7 +31,7 @@ REDELIVERED = ["bike_trips", "scoring_log", "log_lines", "run_records"]
 
 def sql_of(job):
     package = job.__module__.rpartition(".")[0]
-    if importlib.util.find_spec(f"{package}.sql") is None:
+    if not package.startswith("gristline.plans.") or not importlib.util.find_spec(f"{package}.sql"):
         return None
     return getattr(importlib.import_module(f"{package}.sql"), job.__name__.upper(), None)
 
