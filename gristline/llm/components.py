@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gristline.operators.joins import balanced_join
 from gristline.sources.storage import materialize
 
 
@@ -35,7 +36,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.nvl("least", "root").alias("root"))
+    moved = balanced_join(links, least, ["root"], "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The root is the least node of the component. Large-star and small-star steps alternate (Kiveris
     et al., 2014), which takes a logarithmic number of passes even on a chain, and never adds
-    links. A node's neighbours are only aggregated or joined, so Spark can split a huge component.
+    links. The many links to the root of a huge component are aggregated in parts, or salted.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

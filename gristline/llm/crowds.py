@@ -24,38 +24,36 @@ from gristline.sources.storage import materialize
 _MARGIN = 1e-6
 
 
-def _lonely(holdings: DataFrame, threshold: float) -> DataFrame:
-    # Of a shingle with one holder, the least of each column is that holder's.
-    holder = [F.min(name).alias(name) for name in ("member", "size")]
-    private = holdings.groupBy("shingle").agg(F.count("*").alias("n"), *holder).where("n = 1")
-    n_shared = F.col("size") - F.col("count")
-    counted = private.groupBy("member", "size").count()
-    return counted.where(n_shared < threshold * F.col("size") - _MARGIN).select("member")
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """For each ``member`` that has any, the number of shingles that no other holds."""
+    holdings = sets.select("member", F.explode("shingles").alias("shingle"))
+    holders = holdings.groupBy("shingle").agg(F.expr("count(*) n"), F.expr("min(member) member"))
+    return holders.where("n = 1").groupBy("member").agg(F.count("*").alias("n_private"))
 
 
-def _in_core(members: DataFrame, holdings: DataFrame, threshold: float) -> DataFrame:
-    crowds = materialize(members.groupBy("crowd").agg(F.count("*").alias("n_members")))
-    held = holdings.groupBy("crowd", "shingle").count().where("count > 1")
-    common = balanced_join(held, crowds, ["crowd"]).where("2 * count > n_members")
-    consensus = materialize(common.select("crowd", "shingle"))
-    sizes = materialize(consensus.groupBy("crowd").agg(F.count("*").alias("n_consensus")))
-
-    agreeing = balanced_join(holdings, consensus, ["crowd", "shingle"])
-    counted = balanced_join(agreeing.groupBy("crowd", "member", "size").count(), sizes, ["crowd"])
-    n_consensus, n_agreed = F.col("n_consensus"), F.col("count")
-    distance = n_consensus - n_agreed + threshold * (F.col("size") - n_agreed)
-    return counted.where(2 * distance < (1 - threshold) * n_consensus - _MARGIN).select("member")
+def _consensus(sets: DataFrame) -> DataFrame:
+    """Each ``crowd``'s ``consensus``, which is less than twice as large as its average set."""
+    crowds = materialize(sets.groupBy("crowd").agg(F.count("*").alias("n_members")))
+    held = sets.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle")
+    common = balanced_join(held.count().where("count > 1"), crowds, ["crowd"])
+    by_crowd = common.where("2 * count > n_members").groupBy("crowd")
+    return materialize(by_crowd.agg(F.collect_list("shingle").alias("consensus")))
 
 
 def triage(sets: DataFrame, threshold: float) -> DataFrame:
     """Of each ``node`` with its ``crowd`` and distinct ``shingles``, those that a bound settles.
 
-    A node in a core has the crowd as its ``core``, and a lonely one has null there.
+    Such a node either ``is_lonely``, or has its crowd as its ``core``.
     """
-    members = materialize(sets.withColumn("member", F.monotonically_increasing_id()))
-    sized = members.withColumn("size", F.size("shingles"))
-    holdings = sized.select("crowd", "member", "size", F.explode("shingles").alias("shingle"))
-    lonely = _lonely(holdings, threshold).withColumn("in_core", F.lit(False))
-    close = _in_core(members, holdings, threshold).withColumn("in_core", F.lit(True))
-    settled = members.join(lonely.union(close), "member")
-    return materialize(settled.select("node", F.expr("if(in_core, crowd, NULL) AS core")))
+    sets = materialize(sets.withColumn("member", F.monotonically_increasing_id()))
+    size, n_consensus = F.size("shingles"), F.array_size("consensus")
+    n_agreed = F.array_size(F.array_intersect("shingles", "consensus"))
+    distance = n_consensus - n_agreed + threshold * (size - n_agreed)
+    core = F.when(2 * distance < (1 - threshold) * n_consensus - _MARGIN, F.col("crowd"))
+    measured = balanced_join(sets, _consensus(sets), ["crowd"], "left").select(
+        "member", "node", size.alias("size"), core.alias("core")
+    )
+    is_lonely = F.zeroifnull("n_private") > (1 - threshold) * F.col("size") + _MARGIN
+    judged = measured.join(_private_shingles(sets), "member", "left")
+    judged = judged.select("node", "core", is_lonely.alias("is_lonely"))
+    return materialize(judged.where("is_lonely OR core IS NOT NULL"))

@@ -127,16 +127,16 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return for_tasks(texts).mapInArrow(sketch, schema)
 
 
-def _n_parts(size: Column, similarity: Similarity) -> Column:
-    """The aggregate of how many parts the sets of these sizes need. Null stands for no set."""
-    load = F.greatest(F.count(size) / similarity.part_sets, F.sum(size) / similarity.part_shingles)
+def _n_parts(similarity: Similarity) -> Column:
+    """The aggregate of how many parts some sets need, by their number and their ``size``."""
+    load = F.greatest(F.count("*") / similarity.part_sets, F.sum("size") / similarity.part_shingles)
     return F.ceil(load).cast("int")
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each set in each bucket that it shares. A crowded one is named by a ``crowd``."""
     entries = sets.select("node", "size", F.posexplode("signature").alias("band", "key"))
-    crowd = F.when(_n_parts(F.col("size"), similarity) > 1, F.min(F.xxhash64("node")))
+    crowd = F.when(_n_parts(similarity) > 1, F.min(F.xxhash64("node")))
     buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), crowd.alias("crowd"))
     shared = materialize(buckets.where("n > 1").drop("n"))
     return materialize(balanced_join(entries, shared, ["band", "key"]))
@@ -150,9 +150,8 @@ def _in_tiles(members: DataFrame, part: Column, other_part: Column) -> DataFrame
 
 def _crowded_tiles(crowded: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles of crowded buckets, without the lonely sets and the pairs of the largest core."""
-    left = crowded.join(settled.where("core IS NULL"), "node", "left_anti")
-    left = materialize(left.join(settled, "node", "left").drop("crowd"))
-    cores = left.groupBy("band", "key", "core").agg(_n_parts(F.col("size"), similarity).alias("n"))
+    left = crowded.join(settled, "node", "left").where("is_lonely IS NOT TRUE")
+    cores = left.groupBy("band", "key", "core").agg(_n_parts(similarity).alias("n"))
     largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "core"))).alias("largest")
     layouts = cores.groupBy("band", "key").agg(largest, F.sum("n").cast("int").alias("n_parts"))
     members = balanced_join(left, materialize(layouts), ["band", "key"])
@@ -177,9 +176,9 @@ def _tiles(
         return tiles, local_table(sets.sparkSession, [], f"node {_NODE}, core long")
     # Near copies nearly all share some bucket with the least of them, and so get the same crowd.
     crowds = materialize(crowded.groupBy("node").agg(F.min("crowd").alias("crowd")))
-    filled = crowds.join(_shingles_of(texts, crowds, similarity.shingle_words), "node")
-    settled = triage(filled, similarity.threshold)
-    return tiles.union(_crowded_tiles(crowded, settled, similarity)), settled.dropna()
+    settled = triage(_with_shingles(crowds, texts, similarity.shingle_words), similarity.threshold)
+    cores = settled.where("core IS NOT NULL").drop("is_lonely")
+    return tiles.union(_crowded_tiles(crowded, settled, similarity)), cores
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
@@ -313,15 +312,17 @@ def _verified(members: DataFrame, pruner: _Pruner, threshold: float) -> DataFram
     return _in_tile_order(members).mapInArrow(verify, f"node {_NODE}, root {_NODE}, n_links long")
 
 
-def _shingles_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def _with_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the ``shingles`` to a table of distinct nodes."""
+
     def shingle(batches: Batches) -> Batches:
         for batch in batches:
             members, offsets = _shingle_sets(batch["text"], width)
             sets = pa.ListArray.from_arrays(offsets, members.view(np.int64))
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+            yield batch.drop_columns("text").append_column("shingles", sets)
 
-    chosen = texts.join(wanted.select("node").distinct(), "node", "left_semi")
-    return chosen.distinct().mapInArrow(shingle, f"node {_NODE}, shingles array<long>")
+    chosen = nodes.join(texts, "node").distinct()
+    return chosen.mapInArrow(shingle, f"{nodes.schema.toDDL()}, shingles array<long>")
 
 
 def _core_links(members: DataFrame) -> DataFrame:
@@ -344,7 +345,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         tiles, cores = _tiles(sets, texts, similarity)
         described = sets.select("node", "n_copies", "signature").join(cores, "node", "left")
         hopeful = materialize(_hopeful(tiles.join(described, "node"), pruner))
-        filled = hopeful.join(_shingles_of(texts, hopeful, similarity.shingle_words), "node")
+        wanted = hopeful.select("node").distinct()
+        filled = hopeful.join(_with_shingles(wanted, texts, similarity.shingle_words), "node")
         in_cores = _core_links(cores.join(sets.select("node", "n_copies"), "node"))
         found = materialize(_verified(filled, pruner, similarity.threshold).union(in_cores))
 

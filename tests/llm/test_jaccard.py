@@ -80,7 +80,7 @@ def test_a_crowd_is_settled_by_its_core_and_its_lonely_sets(table):
 
     sets = [changed(node, n) for node, n in enumerate([5] * 8 + [8, 9, 20, 21])]
     settled = triage(table("node int, crowd long, shingles array<long>", sets), threshold=0.8)
-    assert dict(settled.collect()) == {**dict.fromkeys(range(9), 7), 11: None}
+    assert sorted(settled.collect()) == [*((node, 7, False) for node in range(9)), (11, None, True)]
 
 
 @pytest.mark.parametrize("n_compared", [5, 40, 205])
