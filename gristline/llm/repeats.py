@@ -148,6 +148,38 @@ class _Block:
             yield first + start, bounds[real + 1] - start, hashes
 
 
+def _replies(anchors: np.ndarray, blocks: np.ndarray, is_hot: np.ndarray) -> pa.RecordBatch:
+    parcels = run_offsets(blocks)
+    # Half a fingerprint may let a needless stretch through, but all blocks must agree on the hot.
+    shared = binary_cells(anchors.astype(np.uint32), parcels)
+    hot = binary_cells(anchors[is_hot], offsets_of(is_hot)[parcels])
+    return pa.record_batch({"block": blocks[parcels[:-1]], "shared": shared, "hot": hot})
+
+
+def _count_anchors(parcels: Batches, windows: Windows) -> Batches:
+    """One bucket's replies. An anchor is answered as soon as it is hot, so it doesn't pile up."""
+    held, hot, n_waiting = [], np.zeros(0, np.uint64), 0
+
+    def answer(above: int) -> pa.RecordBatch:
+        nonlocal hot, n_waiting
+        anchors, counts, blocks = map(np.concatenate, zip(*held))
+        group = pc.dictionary_encode(anchors).indices.to_numpy()
+        totals = np.bincount(group, counts)[group]
+        is_hot = (totals > windows.hot_stretches) | (positions_in(hot, anchors) >= 0)
+        is_due = is_hot | (totals > above)
+        held[:] = [(anchors[~is_due], counts[~is_due], blocks[~is_due])]
+        hot, n_waiting = np.union1d(hot, anchors[is_hot]), len(held[0][0])
+        return _replies(anchors[is_due], blocks[is_due], is_hot[is_due])
+
+    for batch in parcels:
+        anchors, offsets = flat(batch["anchors"], np.uint64)
+        counts, _ = flat(batch["counts"], np.uint32)
+        held.append((anchors, counts, np.repeat(batch["block"], np.diff(offsets))))
+        if sum(len(each[0]) for each in held) > 2 * n_waiting + windows.bucket_bytes // 8:
+            yield answer(above=windows.hot_stretches)
+    yield answer(above=1)
+
+
 def _shared_anchors(blocks: DataFrame, windows: Windows, n_buckets: int) -> DataFrame:
     """Parcels of a ``block``'s anchors that are ``shared``, and of those that are even ``hot``."""
 
@@ -168,18 +200,8 @@ def _shared_anchors(blocks: DataFrame, windows: Windows, n_buckets: int) -> Data
                 }
             )
 
-    def count_in_bucket(parcels: pa.Table) -> pa.Table:
-        anchors, offsets = flat(parcels["anchors"], np.uint64)
-        group = pc.dictionary_encode(anchors).indices.to_numpy()
-        totals = np.bincount(group, flat(parcels["counts"], np.uint32)[0])[group]
-
-        def above(limit: int, names: np.ndarray) -> pa.Array:
-            return binary_cells(names[totals > limit], offsets_of(totals > limit)[offsets])
-
-        # Half a fingerprint may let a needless stretch through. All blocks must agree on the hot.
-        shared, hot = above(1, anchors.astype(np.uint32)), above(windows.hot_stretches, anchors)
-        replies = pa.table({"block": parcels["block"], "shared": shared, "hot": hot})
-        return replies.filter(pc.binary_length(shared).to_numpy() > 0)
+    def count_in_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_anchors(parcels, windows)
 
     schema = "bucket int, block long, anchors binary, counts binary"
     counted = by_bucket(blocks.mapInArrow(count_in_blocks, schema), n_buckets)

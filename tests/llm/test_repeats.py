@@ -9,7 +9,7 @@ import pytest
 
 from gristline.llm.repeats import Windows, find_repeats, remove_repeats
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose
-from tests.support import records, settings
+from tests.support import records, settings, values
 
 
 def planted_rows():
@@ -73,6 +73,15 @@ def test_repeats_are_those_of_a_dictionary(spark, corpus, windows):
     assert keeps_extra_columns(found)
 
 
+def test_a_passage_of_nearly_all_documents_goes_from_all_but_the_first(spark, corpus):
+    texts = [f"{prose(1, 12)}{chr(33 + at % 90)}{at}" for at in range(90)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        cleaned = remove_repeats(corpus(texts), Windows(bucket_bytes=100, hot_stretches=5))
+        assert values(cleaned, "text", "doc_id") == [
+            text.removeprefix(prose(1, 12)) if at else text for at, text in enumerate(texts)
+        ]
+
+
 def test_a_character_that_is_cut_in_two_goes_whole(corpus):
     rows, expected = planted_rows(), Counter()
     for doc_id, text, data, removed in by_dictionary(rows, 50):
