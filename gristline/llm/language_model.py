@@ -1,18 +1,9 @@
 """A smoothed trigram model of a whole corpus, stored as Elias-Fano tries, and scores under it.
 
-**Smoothing.** A context h is interpolated with its shorter form h', down to add-one unigrams:
-``P(w | h) = (c(hw) + s(h) P(w | h')) / (c(h) + s(h))``. As in Witten-Bell smoothing, s(h) stands
-for the number of different words that may follow h. It is taken by Heaps' law from the count of the
-rarest word in h, so any task knows it. No n-gram is pruned.
-
-**One value per n-gram.** A context's backoff weight ``s(h) / (c(h) + s(h))`` is charged to the
-token that completes the context, and not to the next (Heafield, Koehn and Lavie, 2012). A text's
-total is the same, but a token then needs only the value of its longest known n-gram. That value
-depends only on word counts and on n-grams that end in the same two words.
-
-**Shards.** So n-grams are dealt to shards by their last two words, which spreads even the commonest
-word evenly, and one shuffle builds the model. A shard is a file with a trie of reversed n-grams and
-their quantised values. Scoring sends each token to its shard, which is mapped into memory.
+One shuffle deals the trigrams to shards (see ``smoothing``). A shard is a file with a trie of
+reversed n-grams and their quantised values. Scoring sends each token to its shard, which the task
+maps into memory, and adds up the answers by text. A shuffled row is a parcel of varints, with all
+that a batch of texts has for one shard.
 """
 
 from __future__ import annotations
@@ -25,20 +16,31 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.llm.elias_fano import Trie
-from gristline.llm.hashing import GOLDEN, bucket_of, mix
+from gristline.llm.hashing import bucket_of
 from gristline.llm.lexicon import END, Frequencies, Lexicon, in_steps
 from gristline.llm.ragged import flat_varints, owners, run_offsets, varint_cells
-from gristline.llm.tasks import Batches, batch_of, by_bucket, enough_buckets, releasing_shuffles
+from gristline.llm.smoothing import LEAST_VALUE, VALUE_STEP, Smoothing, pair_hashes
+from gristline.llm.tasks import (
+    Batches,
+    PerWorker,
+    batch_of,
+    by_bucket,
+    enough_buckets,
+    releasing_shuffles,
+)
 from gristline.sources.storage import (
     checkpoint,
     locate,
     output_folder,
     read_document,
+    store,
     write_document,
 )
 
@@ -46,62 +48,46 @@ TOKENS_PER_SHARD = 600_000
 # Scoring takes so many turns, each with its share of the texts, which divides its shuffle space.
 SCORING_TURNS = 2
 
-# Heaps' law: n tokens hold about ``factor * n ** power`` different words.
-HEAPS_FACTOR, HEAPS_POWER = 2.0, 0.8
-
-# Log10 values are stored in 12 bits, as steps of 1/100 from -28. Each is off by 0.005 at most.
-VALUE_BITS, VALUE_STEP, LEAST_VALUE = 12, 0.01, -28
+# At most so many hot pairs are broadcast, at 16 bytes each.
+MAX_HOT_PAIRS = 2_000_000
 
+_SAMPLES_PER_SHARD = 100
 _SHARDS_PER_FOLDER = 4_096
 
 
-def _strength(counts: np.ndarray) -> np.ndarray:
-    return HEAPS_FACTOR * np.maximum(counts, 1) ** HEAPS_POWER
-
-
-def _backoff(count: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    return strength / (count + strength)
-
-
-def _quantised(values: np.ndarray) -> np.ndarray:
-    steps = np.rint((np.log10(values) - LEAST_VALUE) / VALUE_STEP)
-    return np.clip(steps, 0, 2**VALUE_BITS - 1).astype(np.int64)
-
+def _trigrams(cells: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each token with the two before it, and the texts' lengths."""
+    word, offsets = flat_varints(cells)
+    # Each text closes with the end token, which thereby also marks the start of the next.
+    last = np.roll(word, 1)
+    earlier = np.where(last == END, END, np.roll(word, 2))
+    return [word, last, earlier], np.diff(offsets)
 
-def _unigram_values(words: np.ndarray, frequencies: Frequencies) -> np.ndarray:
-    # The end token has the count of the start of a text, so it pays that context's backoff.
-    counts = frequencies.count(words)
-    return _quantised(frequencies.chance(counts) * _backoff(counts, _strength(counts)))
 
+def _pair_counts(encoded: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    def count(batches: Batches) -> Batches:
+        for batch in in_steps(batches, "ids"):
+            (word, last, _), _ = _trigrams(batch["ids"])
+            pairs = pa.array(pair_hashes(word, last).view(np.int64))
+            pairs = pairs.filter(pc.is_in(pairs, wanted.value)) if wanted else pairs
+            yield pa.record_batch(pc.value_counts(pairs).flatten(), ["pair", "count"])
 
-def _encode_shard(counted: np.ndarray, frequencies: Frequencies) -> np.ndarray:
-    """The trie of sorted, distinct, reversed trigrams with their counts."""
-    word, last, earlier, n_trigram = counted
-    bigrams = run_offsets(word, last)
-    bigram_of, firsts = owners(np.diff(bigrams)), bigrams[:-1]
-    n_bigram = np.add.reduceat(n_trigram, firsts)
-    n_word, n_last = frequencies.count(word[firsts]), frequencies.count(last[firsts])
-    word_strength, last_strength = _strength(n_word), _strength(n_last)
+    partial = encoded.select("ids").mapInArrow(count, "pair long, count long")
+    return partial.groupBy("pair").agg(F.sum("count").alias("count"))
 
-    as_context = _backoff(n_bigram, np.minimum(word_strength, last_strength))
-    charged = _backoff(n_word, word_strength) * np.where(word[firsts] == END, 1, as_context)
-    bigram = (n_bigram / last_strength + frequencies.chance(n_word)) * charged
-    # The first word of a text has only the start as its context.
-    weight = np.where(last[firsts] == END, 0, charged / _backoff(n_last, last_strength))
-    strength = np.minimum(_strength(frequencies.count(earlier)), last_strength[bigram_of])
-    trigram = bigram[bigram_of] + weight[bigram_of] * n_trigram / strength
-    values = [_quantised(bigram)[bigram_of], _quantised(trigram)]
-    return Trie.encode([word, last, earlier], values, VALUE_BITS)
 
+def _hot_pairs(encoded: DataFrame, tokens_per_shard: int) -> DataFrame:
+    """The exact ``count`` of each ``pair`` that, by a sample, would fill a shard on its own.
 
-def _trigrams(cells: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each token with the two before it, the hash that picks its shard, and the texts' lengths."""
-    word, offsets = flat_varints(cells)
-    # Each text closes with the end token, which thereby also marks the start of the next.
-    last = np.roll(word, 1)
-    earlier = np.where(last == END, END, np.roll(word, 2))
-    hashes = mix(word.view(np.uint64) * GOLDEN + last.view(np.uint64))
-    return [word, last, earlier], hashes, np.diff(offsets)
+    The sample only decides where trigrams lie, and no score.
+    """
+    share = min(1.0, _SAMPLES_PER_SHARD / tokens_per_shard)
+    sampled = _pair_counts(encoded.sample(share, seed=0))
+    hot = sampled.where(F.col("count") >= share * tokens_per_shard).orderBy(F.desc("count"))
+    pairs = hot.limit(MAX_HOT_PAIRS).toArrow()["pair"].combine_chunks()
+    if not len(pairs):
+        return sampled.limit(0)
+    return _pair_counts(encoded, encoded.sparkSession.sparkContext.broadcast(pairs))
 
 
 def _parcels(columns: list[np.ndarray], shards: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
@@ -149,14 +135,15 @@ def _open_shard(folder_uri: str, shard: int) -> Trie | None:
         return Trie(np.frombuffer(file.read_buffer(), "<u8")) if file.size() else None
 
 
-def _write_shards(encoded: DataFrame, lexicon: Lexicon, folder: str, n_shards: int) -> int:
+def _write_shards(encoded: DataFrame, smoothing: PerWorker, folder: str, n_shards: int) -> int:
     """Build the shards, and return their size in bytes."""
     spark, schema = encoded.sparkSession, "bucket int, grams binary"
-    frequencies, folder_uri = lexicon.frequencies(), _uri(spark, folder)
+    folder_uri = _uri(spark, folder)
 
     def deal(batches: Batches) -> Batches:
         for batch in in_steps(batches, "ids"):
-            grams, hashes, _ = _trigrams(batch["ids"])
+            grams, _ = _trigrams(batch["ids"])
+            hashes = smoothing.get().shard_hashes(grams)
             # The first word stirs only low bits, so this sorts by shard and joins up copies.
             order = np.argsort(hashes ^ grams[2].astype(np.uint32))
             grams = [ids[order] for ids in grams]
@@ -172,7 +159,7 @@ def _write_shards(encoded: DataFrame, lexicon: Lexicon, folder: str, n_shards: i
             if sum(sizes[1:]) > sizes[0] + TOKENS_PER_SHARD:
                 parts = [_added_up(parts)]
         counted = _added_up(parts)
-        content = _encode_shard(counted, frequencies.get()).tobytes() if counted.size else b""
+        content = smoothing.get().encode_shard(counted).tobytes() if counted.size else b""
         _write_shard(folder_uri, batch["bucket"][0].as_py(), content)
         yield batch_of({"size": [len(content)]})
 
@@ -262,32 +249,38 @@ class TrigramModel:
             n_tokens = Frequencies(*lexicon.summary).n_tokens
             n_shards = enough_buckets(spark, n_tokens, tokens_per_shard)
             name = f"shards-{uuid.uuid4().hex}"
+            model = cls(lexicon, f"{folder}/{name}", n_shards)
             training = encoded.where("label.learned")
-            size = _write_shards(training, lexicon, f"{folder}/{name}", n_shards)
+            store(_hot_pairs(training, tokens_per_shard), f"{model.shards_folder}/hot_pairs")
+            size = _write_shards(training, model._smoothing(), model.shards_folder, n_shards)
         shards = {"folder": name, "count": n_shards, "bytes": size}
         write_document(spark, f"{folder}/shards.json", shards)
-        return cls(lexicon, f"{folder}/{name}", n_shards), encoded
+        return model, encoded
+
+    def _smoothing(self) -> PerWorker:
+        spark = self.lexicon.words.sparkSession
+        hot = spark.read.parquet(f"{self.shards_folder}/hot_pairs").toArrow()
+        return PerWorker(spark, Smoothing, self.lexicon.summary, *map(np.asarray, hot.columns))
 
     def _score(self, encoded: DataFrame) -> DataFrame:
-        turn = F.pmod("row", F.lit(SCORING_TURNS))
+        turn, smoothing = F.pmod("row", F.lit(SCORING_TURNS)), self._smoothing()
         with releasing_shuffles(encoded.sparkSession):
             shares = [encoded.where(turn == at) for at in range(SCORING_TURNS)]
-            totals = [checkpoint(self._total_values(share)) for share in shares]
+            totals = [checkpoint(self._total_values(share, smoothing)) for share in shares]
         steps = F.col("total") + round(LEAST_VALUE / VALUE_STEP) * F.col("n_tokens")
         # Rounding mustn't make a text more than certain.
         score = F.least(steps * VALUE_STEP, F.lit(0.0)).alias("score")
         scored = encoded.join(reduce(DataFrame.union, totals), "row")
         return scored.select("label.*", "n_tokens", "n_known", "unigram_score", score)
 
-    def _total_values(self, encoded: DataFrame) -> DataFrame:
+    def _total_values(self, encoded: DataFrame, smoothing: PerWorker) -> DataFrame:
         """Each ``row``'s ``total`` of quantised values. Integers add up alike in any order."""
         folder_uri, n_shards = _uri(encoded.sparkSession, self.shards_folder), self.n_shards
-        frequencies = self.lexicon.frequencies()
 
         def ask(batches: Batches) -> Batches:
             for batch in in_steps(batches, "ids"):
-                grams, hashes, lengths = _trigrams(batch["ids"])
-                rows, shards = batch["row"].to_numpy(), bucket_of(hashes, n_shards)
+                (grams, lengths), rows = _trigrams(batch["ids"]), batch["row"].to_numpy()
+                shards = bucket_of(smoothing.get().shard_hashes(grams), n_shards)
                 order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), stable=True)
                 asked = [each[order] for each in (*grams, np.repeat(rows - rows.min(), lengths))]
                 yield batch_of({**_parcels(asked, shards[order]), "first_row": int(rows.min())})
@@ -299,8 +292,7 @@ class TrigramModel:
                     opened, trie = shard, _open_shard(folder_uri, shard)
                 asked, offsets = flat_varints(parcels["grams"])
                 *grams, row = asked.reshape(-1, 4).T
-                values = trie.deepest(grams) if trie else np.full(len(row), -1)
-                values[values < 0] = _unigram_values(grams[0][values < 0], frequencies.get())
+                values = smoothing.get().values(trie, grams)
                 runs = run_offsets(row, owners(np.diff(offsets) // 4))
                 sums = np.column_stack([row[runs[:-1]], np.add.reduceat(values, runs[:-1])])
                 cells = varint_cells(sums.ravel(), 2 * np.searchsorted(runs, offsets // 4))

@@ -118,17 +118,13 @@ class Lexicon:
         summary = tuple(read_document(spark, f"{folder}/counts.json"))
         return cls(spark.read.parquet(f"{folder}/words"), summary)
 
-    def frequencies(self) -> PerWorker:
-        """The ``Frequencies``, for use in tasks."""
-        return PerWorker(self.words.sparkSession, Frequencies, *self.summary)
-
     def encode(self, texts: DataFrame, n_common: int = COMMON_WORDS) -> DataFrame:
         """Store each ``text`` as varints in ``ids``, beside its ``label``, which may be anything.
 
         A row also has a number ``row``, its ``n_tokens``, the ``n_known`` of them that training
         saw, and ``unigram_score``, their summed log10 probability without context.
         """
-        frequencies = self.frequencies()
+        frequencies = PerWorker(texts.sparkSession, Frequencies, *self.summary)
 
         def complete(batches: Batches) -> Batches:
             for batch in in_steps(batches, "ids"):

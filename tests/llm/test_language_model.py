@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gristline.llm.language_model import HEAPS_FACTOR, HEAPS_POWER, VALUE_STEP, TrigramModel
+from gristline.llm.language_model import TrigramModel
 from gristline.llm.lexicon import Lexicon
+from gristline.llm.smoothing import HEAPS_FACTOR, HEAPS_POWER, VALUE_STEP
 from tests.llm.conftest import ODD_TEXTS, prose
 from tests.support import NO_BROADCASTS, assert_same_rows, records, settings
 
@@ -88,6 +89,13 @@ def test_scores_do_not_depend_on_the_shards(corpus, tmp_path):
     assert_same_rows(few.score(corpus(ROWS[50:])), many.score(corpus(ROWS[50:])))
 
 
+def test_the_trigrams_of_a_hot_pair_are_spread_over_the_shards(corpus, tmp_path):
+    texts = [" ".join(f"w{text}_{at} of the" for at in range(50)) for text in range(400)]
+    TrigramModel.fit(corpus(texts), str(tmp_path), 3_000)
+    sizes = sorted(path.stat().st_size for path in tmp_path.rglob("*.trie"))
+    assert len(sizes) > 15 and sizes[-1] < 1.5 * sizes[0]
+
+
 def test_rare_words_get_their_ids_by_a_join(spark, corpus, out):
     texts = corpus(ROWS).select(F.col("doc_id").alias("label"), "text")
     lexicon = Lexicon.count(texts.where("label % 2 = 0"), out)
