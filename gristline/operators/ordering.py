@@ -43,7 +43,11 @@ def sort_key(order: Order) -> Column:
 
 
 def with_range(
-    rows: DataFrame, order: Order, n_rows: int | None = None, per_core: int = 1
+    rows: DataFrame,
+    order: Order,
+    n_rows: int | None = None,
+    per_core: int = 1,
+    min_ranges: int = 0,
 ) -> tuple[DataFrame, int]:
     """Add ``_range``, a number that never falls along the order and is equal for equal keys.
 
@@ -52,7 +56,7 @@ def with_range(
     keyed = rows.withColumns({"_key": sort_key(order), RANGE: F.lit(0)})
     n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = max(per_core * cores, _MIN_RANGES, n_rows / ROWS_PER_RANGE)
+    enough = max(per_core * cores, _MIN_RANGES, min_ranges, n_rows / ROWS_PER_RANGE)
     wanted = min(enough, n_rows / _SAMPLES_PER_RANGE, MAX_RANGES)
     if wanted <= 1:
         return keyed.drop("_key"), 1
@@ -88,12 +92,14 @@ def with_running_totals(
     amounts: Mapping[str, Column],
     by: Sequence[str] = (),
     n_rows: int | None = None,
+    min_ranges: int = 0,
 ) -> DataFrame:
     """Add, under each name, the amount's sum over all earlier rows of the row's group.
 
     The order must tell the rows of a group apart. ``n_rows``, if known, saves counting them.
+    ``min_ranges`` asks for more tasks than the number of rows calls for, as wide rows need.
     """
-    ranged, n_ranges = with_range(rows, [*by, *order], n_rows)
+    ranged, n_ranges = with_range(rows, [*by, *order], n_rows, min_ranges=min_ranges)
     totals = ranged.groupBy(*by, RANGE).agg(
         *[F.sum(amount).alias(f"_total_{name}") for name, amount in amounts.items()]
     )
@@ -121,9 +127,10 @@ def with_position(
     name: str = "position",
     by: Sequence[str] = (),
     n_rows: int | None = None,
+    min_ranges: int = 0,
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps. The order must tell them apart."""
-    return with_running_totals(rows, order, {name: F.lit(1)}, by, n_rows)
+    return with_running_totals(rows, order, {name: F.lit(1)}, by, n_rows, min_ranges)
 
 
 def fill_gaps(

@@ -112,6 +112,7 @@ def test_validated_build_reports_anomalies_and_records_its_lineage(spark, tmp_pa
     datasets = {
         "train": [(1, 5.0, 1.0, 60, "Cash", 0.0), (2, 9.0, 3.0, 180, "Card", 2.0)],
         "serving": [(3, 7.0, 4.0, 240, "Coupon", None)],
+        "dataset=": [(4, 5.0, 1.0, 60, "Cash", 0.0)],
     }
     for name, rows in datasets.items():
         (tmp_path / "csv" / name).mkdir(parents=True)
@@ -123,6 +124,7 @@ def test_validated_build_reports_anomalies_and_records_its_lineage(spark, tmp_pa
         (1, "train", -1, 0, 2, 0, 0, None),
         (2, "train", 1, 1, 3, 1, 1, None),
         (3, "serving", 2, 1.5, 2, -1, None, None),
+        (4, "", -1, 0, 2, 0, 0, None),
     ]
     anomalies = spark.read.parquet(f"{out}/anomalies")
     assert values(anomalies, "kind", "feature") == ["unexpected_value", "missing_column"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gristline.functions import arrays, columns, logs, text, times
-from gristline.functions.geometry import register_distance_function
+from gristline.functions.geometry import polar_to_xy, register_distance_function
 from gristline.operators.cleaning import normalize_names
 from gristline.plans.sensors.jobs import parse_lines
 from tests.support import NAN, values
@@ -152,3 +152,11 @@ def test_sensor_lines_are_judged_by_shape_then_value(table):
     parsed = parse_lines(table("line_id bigint, line string", list(enumerate(cases))))
     assert values(parsed, "status", "line_id") == list(cases.values())
     assert values(parsed, "z_acc", "line_id") == [-10, 5, *[None] * 6]
+
+
+def test_times_of_day_and_wind_directions_become_points_on_a_circle(evaluate):
+    moments = [datetime(2024, 3, 10, hour) for hour in (0, 6, 12)]
+    phases = evaluate(lambda x: F.array(*times.cycle_position(x, 86_400)), moments, "timestamp_ntz")
+    assert sum(phases, []) == pytest.approx([0, 1, 1, 0, 0, -1], abs=1e-9)
+    winds = evaluate(lambda x: F.array(*polar_to_xy(F.lit(2), x)), [0, 90, 180, 360], "int")
+    assert sum(winds, []) == pytest.approx([2, 0, 0, 2, -2, 0, 2, 0], abs=1e-9)

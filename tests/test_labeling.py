@@ -14,6 +14,7 @@ from gristline.plans.comments.augmentation import EDIT_CHANCES, augment_comments
 from gristline.plans.comments.labeling import label_model
 from gristline.plans.loans.applications import CATEGORIES
 from gristline.plans.loans.preparation import upsample_jitter
+from gristline.sources.storage import read_document
 from tests.support import assert_same_rows, read_table, records, values
 
 VOTES = [[1, 1], [1, 0], [1, -1], [-1, -1]]
@@ -142,10 +143,11 @@ def test_only_edited_copies_enter_the_training_set(spark, small_dir, out):
     assert spark.read.parquet(f"{out}/training_set").count() == result.kept.sum() > len(comments)
 
 
-def test_noisy_copies_have_the_stated_noise(spark, data_dir):
+def test_noisy_copies_have_the_stated_noise(spark, data_dir, out):
     loans = read_table(data_dir, "loan_applications")
-    copies = upsample_jitter(spark, data_dir).toPandas().merge(loans, on="loan_id")
+    copies = upsample_jitter(spark, data_dir, out).toPandas().merge(loans, on="loan_id")
     assert len(copies) == 3 * len(loans)
+    assert set(read_document(spark, f"{out}/distinct_rows.json").values()) == {len(copies)}
     noise = {
         "person_age": (-0.5, 0.5),
         "person_emp_length": (-0.5, 0.5),
