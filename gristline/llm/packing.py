@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from gristline.llm.chunks import TOKEN_ID, library_cache, read_vocabulary
 from gristline.llm.ragged import binary_cells, offsets_of, owners, ranges
-from gristline.llm.tasks import Batches, PerWorker, for_tasks
+from gristline.llm.tasks import Batches, PerWorker, enough_buckets, for_tasks
 from gristline.operators.ordering import with_position
 from gristline.sources.storage import materialize
-from gristline.sources.tables import local_table
+from gristline.sources.tables import estimated_bytes, local_table
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_STORED_BYTES_PER_TASK = 32 * 2**20
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -160,8 +161,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = local_table(spark, map(astuple, plan_sequences(histogram, capacity)), schema)
 
     order, n_rows = ["doc_id", "piece", "tie"], sum(histogram.values())
+    n_tasks = enough_buckets(spark, estimated_bytes(rows), _STORED_BYTES_PER_TASK)
     placed = (
-        with_position(rows, order, "rank", by=["length"], n_rows=n_rows)
+        with_position(rows, order, "rank", by=["length"], n_rows=n_rows, min_ranges=n_tasks)
         .join(F.broadcast(plan), "length")
         .withColumn("nth", F.col("rank") - F.col("first_rank"))
         .where("nth >= 0 AND nth < n_pieces")
