@@ -1,25 +1,35 @@
 """Settling most pairs of a crowded bucket without looking at them.
 
 A bucket gets crowded when a text has very many near copies, or when very many texts share a
-passage. Two exact bounds, which take one count of the shingles, then decide whole sets at once.
+passage. Exact bounds, which take one count of the shingles, then decide whole sets at once.
 
 A set is *lonely* if too few of its shingles occur in any other crowded set for it to reach the
-threshold. That is the usual text with a shared passage.
+threshold. That is the usual text with a shared passage. Most others join a *camp*, whose members
+need not be compared with each other.
 
 A crowd's *consensus* P is the shingles that most of its sets hold. If a set lacks m of them and has
 e others, its distance is ``m + t * e`` at the threshold t. Two sets share at least ``|P| - m - m'``
 of at most ``|P| + e + e'`` shingles, so they are linked if their distances add up to no more than
-``(1 - t) * |P|``. The sets within half of that form the crowd's *core*, in which all are linked.
+``(1 - t) * |P|``. The sets within half of that form the crowd's *core*, a camp in which all are
+linked. If links need not be counted, it is enough that all are connected. The core is then every
+set that is linked to the crowd's *hub*, its set of the least distance, and reaches twice as far.
+
+Two sets with p and p' shingles of their own, and c and c' others, share at most ``min(c, c')`` of
+at least ``min(c, c') + p + p'``. So the sets with ``c < t * (c + 2 * p)`` form the camp ``APART``,
+in which none are linked. That is the usual page made by filling in a template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.operators.joins import balanced_join
 from gristline.sources.storage import materialize
 
+# A core is named like its crowd, which is never negative.
+APART = -1
+
 # Keeps rounding from deciding a set that lies exactly on a bound; its pairs are then compared.
 _MARGIN = 1e-6
 
@@ -40,20 +50,38 @@ def _consensus(sets: DataFrame) -> DataFrame:
     return materialize(by_crowd.agg(F.collect_list("shingle").alias("consensus")))
 
 
-def triage(sets: DataFrame, threshold: float) -> DataFrame:
+def _n_shared(other: str) -> Column:
+    return F.array_size(F.array_intersect("shingles", other))
+
+
+def _with_cores(sets: DataFrame, threshold: float, count_links: bool) -> DataFrame:
+    """Add whether each set ``is_core``."""
+    size, n_consensus = F.size("shingles"), F.array_size("consensus")
+    distance = n_consensus + threshold * size - (1 + threshold) * _n_shared("consensus")
+    compared = balanced_join(sets, _consensus(sets), ["crowd"], "left")
+    if count_links:
+        is_close = 2 * distance < (1 - threshold) * n_consensus - _MARGIN
+        return compared.withColumn("is_core", is_close)
+
+    ranked = compared.select("crowd", "shingles", F.struct(distance, "node").alias("place"))
+    hubs = materialize(ranked.groupBy("crowd").agg(F.min_by("shingles", "place").alias("hub")))
+    is_linked = (1 + threshold) * _n_shared("hub") > threshold * (size + F.size("hub")) + _MARGIN
+    return balanced_join(sets, hubs, ["crowd"]).withColumn("is_core", is_linked)
+
+
+def triage(sets: DataFrame, threshold: float, count_links: bool = True) -> DataFrame:
     """Of each ``node`` with its ``crowd`` and distinct ``shingles``, those that a bound settles.
 
-    Such a node either ``is_lonely``, or has its crowd as its ``core``.
+    Such a node either ``is_lonely``, or has a ``camp``: its crowd if it is in the core, or
+    ``APART``.
     """
     sets = materialize(sets.withColumn("member", F.monotonically_increasing_id()))
-    size, n_consensus = F.size("shingles"), F.array_size("consensus")
-    n_agreed = F.array_size(F.array_intersect("shingles", "consensus"))
-    distance = n_consensus - n_agreed + threshold * (size - n_agreed)
-    core = F.when(2 * distance < (1 - threshold) * n_consensus - _MARGIN, F.col("crowd"))
-    measured = balanced_join(sets, _consensus(sets), ["crowd"], "left").select(
-        "member", "node", size.alias("size"), core.alias("core")
+    measured = _with_cores(sets, threshold, count_links).select(
+        "member", "node", "crowd", "is_core", F.size("shingles").alias("size")
     )
-    is_lonely = F.zeroifnull("n_private") > (1 - threshold) * F.col("size") + _MARGIN
+    n_private, allowed = F.zeroifnull("n_private"), (1 - threshold) * F.col("size") + _MARGIN
+    is_lonely, is_apart = n_private > allowed, (1 + threshold) * n_private > allowed
+    camp = F.when(is_lonely, None).when(F.col("is_core"), F.col("crowd")).when(is_apart, APART)
     judged = measured.join(_private_shingles(sets), "member", "left")
-    judged = judged.select("node", "core", is_lonely.alias("is_lonely"))
-    return materialize(judged.where("is_lonely OR core IS NOT NULL"))
+    judged = judged.select("node", camp.alias("camp"), is_lonely.alias("is_lonely"))
+    return materialize(judged.where("is_lonely OR camp IS NOT NULL"))

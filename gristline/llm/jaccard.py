@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.llm.components import component_roots, local_roots
-from gristline.llm.crowds import triage
+from gristline.llm.crowds import APART, triage
 from gristline.llm.hashing import mix, shingles, split_words
 from gristline.llm.minhash import band_keys, bands_needed, equal_values
 from gristline.llm.ragged import binary_cells, offsets_of, owners, portions, ranges, run_offsets
@@ -136,7 +136,7 @@ def _n_parts(similarity: Similarity) -> Column:
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each set in each bucket that it shares. A crowded one is named by a ``crowd``."""
     entries = sets.select("node", "size", F.posexplode("signature").alias("band", "key"))
-    crowd = F.when(_n_parts(similarity) > 1, F.min(F.xxhash64("node")))
+    crowd = F.when(_n_parts(similarity) > 1, F.min(F.shiftrightunsigned(F.xxhash64("node"), 1)))
     buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), crowd.alias("crowd"))
     shared = materialize(buckets.where("n > 1").drop("n"))
     return materialize(balanced_join(entries, shared, ["band", "key"]))
@@ -149,36 +149,37 @@ def _in_tiles(members: DataFrame, part: Column, other_part: Column) -> DataFrame
 
 
 def _crowded_tiles(crowded: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles of crowded buckets, without the lonely sets and the pairs of the largest core."""
+    """The tiles of crowded buckets, without the lonely sets and the pairs of the largest camp."""
     left = crowded.join(settled, "node", "left").where("is_lonely IS NOT TRUE")
-    cores = left.groupBy("band", "key", "core").agg(_n_parts(similarity).alias("n"))
-    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "core"))).alias("largest")
-    layouts = cores.groupBy("band", "key").agg(largest, F.sum("n").cast("int").alias("n_parts"))
+    camps = left.groupBy("band", "key", "camp").agg(_n_parts(similarity).alias("n"))
+    largest = F.max(F.when(F.col("camp").isNotNull(), F.struct("n", "camp"))).alias("largest")
+    layouts = camps.groupBy("band", "key").agg(largest, F.sum("n").cast("int").alias("n_parts"))
     members = balanced_join(left, materialize(layouts), ["band", "key"])
 
-    # The core takes the last parts, which are paired only with those ahead of them.
-    n_core, n_parts, spot = F.zeroifnull("largest.n"), F.col("n_parts"), F.xxhash64("node")
-    is_core, n_ahead = F.col("core") == F.col("largest.core"), n_parts - n_core
-    part = F.when(is_core, n_ahead + F.pmod(spot, n_core)).otherwise(F.pmod(spot, n_ahead))
-    n_others = F.when(is_core, n_ahead).otherwise(n_parts)
+    # The camp takes the last parts, which are paired only with those ahead of them.
+    n_camp, n_parts, spot = F.zeroifnull("largest.n"), F.col("n_parts"), F.xxhash64("node")
+    in_camp, n_ahead = F.col("camp") == F.col("largest.camp"), n_parts - n_camp
+    part = F.when(in_camp, n_ahead + F.pmod(spot, n_camp)).otherwise(F.pmod(spot, n_ahead))
+    n_others = F.when(in_camp, n_ahead).otherwise(n_parts)
     others = F.when(n_others > 0, F.sequence(F.lit(0), n_others - 1))
     return _in_tiles(members, part.cast("int"), F.explode(others))
 
 
 def _tiles(
-    sets: DataFrame, texts: DataFrame, similarity: Similarity
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """A row for each set in each tile, and the ``core`` of the sets that are in one."""
+    """A row for each set in each tile, and the ``camp`` of the sets that are in one."""
     members = _bucket_members(sets, similarity)
     tiles = _in_tiles(members.where("crowd IS NULL"), F.lit(0), F.lit(0))
     crowded = members.where("crowd IS NOT NULL")
     if crowded.isEmpty():
-        return tiles, local_table(sets.sparkSession, [], f"node {_NODE}, core long")
+        return tiles, local_table(sets.sparkSession, [], f"node {_NODE}, camp long")
     # Near copies nearly all share some bucket with the least of them, and so get the same crowd.
     crowds = materialize(crowded.groupBy("node").agg(F.min("crowd").alias("crowd")))
-    settled = triage(_with_shingles(crowds, texts, similarity.shingle_words), similarity.threshold)
-    cores = settled.where("core IS NOT NULL").drop("is_lonely")
-    return tiles.union(_crowded_tiles(crowded, settled, similarity)), cores
+    filled = _with_shingles(crowds, texts, similarity.shingle_words)
+    settled = triage(filled, similarity.threshold, count_links)
+    camps = settled.where("camp IS NOT NULL").drop("is_lonely")
+    return tiles.union(_crowded_tiles(crowded, settled, similarity)), camps
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
@@ -220,13 +221,13 @@ class _Pruner:
         n_partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partner
         keys = members["signature"].flatten().to_numpy().view(np.uint64)
         keys, bands = keys.reshape(len(rows), -1).T.copy(), members["band"].to_numpy()
-        cores = pc.coalesce(members["core"].dictionary_encode().indices, -1 - rows).to_numpy()
+        camps = pc.coalesce(members["camp"].dictionary_encode().indices, -1 - rows).to_numpy()
 
         for first, last in portions(np.add.reduceat(n_partners, tiles[:-1]), _PAIRS_PER_STEP):
             some = slice(tiles[first], tiles[last])
             left = np.repeat(rows[some], n_partners[some])
             right = ranges(first_partner[some], n_partners[some])
-            is_open = cores[left] != cores[right]
+            is_open = camps[left] != camps[right]
             yield self._prune(keys, bands, left[is_open], right[is_open])
 
     def _prune(
@@ -327,13 +328,16 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 def _core_links(members: DataFrame) -> DataFrame:
     """What ``_verified`` would find for the pairs inside the cores."""
-    totals = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n"))
-    linked = balanced_join(members, materialize(totals), ["core"])
+    totals = members.groupBy("camp").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n"))
+    linked = balanced_join(members, materialize(totals), ["camp"])
     return linked.selectExpr("node", "root", "n - n_copies AS n_links")
 
 
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``node``, the least node of its class as ``root``, and its ``n_links``."""
+def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``node``, the least node of its class as ``root``, and its ``n_links``.
+
+    Without ``count_links`` that number only tells whether there is any.
+    """
     texts = documents.select(_node_of(documents).alias("node"), "text")
     pruner = _Pruner(similarity)
     with scratch_scope(), releasing_shuffles(documents.sparkSession):
@@ -342,11 +346,12 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sets = rows.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
         sets = materialize(sets.select("digest", "n_copies", "first.*"))
 
-        tiles, cores = _tiles(sets, texts, similarity)
-        described = sets.select("node", "n_copies", "signature").join(cores, "node", "left")
+        tiles, camps = _tiles(sets, texts, similarity, count_links)
+        described = sets.select("node", "n_copies", "signature").join(camps, "node", "left")
         hopeful = materialize(_hopeful(tiles.join(described, "node"), pruner))
         wanted = hopeful.select("node").distinct()
         filled = hopeful.join(_with_shingles(wanted, texts, similarity.shingle_words), "node")
+        cores = camps.where(F.col("camp") != APART)
         in_cores = _core_links(cores.join(sets.select("node", "n_copies"), "node"))
         found = materialize(_verified(filled, pruner, similarity.threshold).union(in_cores))
 
@@ -372,7 +377,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     lower case. A text with too few words for a shingle is linked to texts of exactly its words,
     so null, empty and blank texts form one class.
     """
-    return _classes(documents, similarity).select(
+    return _classes(documents, similarity, count_links=True).select(
         F.nullif("node.rank", F.lit(LAST_RANK)).alias("doc_id"),
         F.nullif("root.rank", F.lit(LAST_RANK)).alias("class_id"),
         "n_links",
@@ -381,7 +386,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each of the ``similarity_classes``: one with the least ``doc_id``."""
-    linked = _classes(documents, similarity).where("n_links > 0")
+    linked = _classes(documents, similarity, count_links=False).where("n_links > 0")
     surplus = linked.groupBy("node", "root").count().where("node != root OR count > 1")
     surplus = materialize(surplus.select("node", (F.col("node") == F.col("root")).alias("stays")))
 

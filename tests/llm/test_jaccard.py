@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gristline.llm.components import component_roots
-from gristline.llm.crowds import triage
+from gristline.llm.crowds import APART, triage
 from gristline.llm.jaccard import Similarity, drop_near_copies, similarity_classes
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose
 from tests.support import NO_BROADCASTS, records, settings
@@ -31,6 +31,9 @@ def planted_rows():
         *(prose(9, 300) + " " + edited(prose(n % 2, 90), n, 1) for n in range(70)),
         *(" ".join(chain[at : at + 100]) for at in range(290, 0, -8)),
         *(prose(5, 70) + " " + prose(200 + n, 15) for n in range(30)),
+        # A template, and pages that are linked to it but not to each other.
+        prose(10, 104),
+        *(prose(10, 104) + " " + prose(300 + n, 16) for n in range(90)),
         *(long, edited(long, 0, 100)),
         # Eight, and then seven, of the ten shingles of the first.
         *(" ".join(prose(6, 14).split()[:n]) for n in (14, 12, 11)),
@@ -64,23 +67,29 @@ def test_classes_and_links_are_those_of_all_pairs(spark, corpus, part_sets):
     assert Counter(map(tuple, found)) == Counter(all_pairs(rows)[0])
 
 
-def test_one_row_of_each_class_stays(corpus):
+@pytest.mark.parametrize("part_sets", [1_024, 20])
+def test_one_row_of_each_class_stays(corpus, part_sets):
     rows = planted_rows()
     expected, classes = all_pairs(rows)
-    kept = records(drop_near_copies(corpus(rows)))
+    kept = records(drop_near_copies(corpus(rows), Similarity(part_sets=part_sets)))
     firsts = Counter(expected[first][1] for first in set(map(min, classes)))
     assert Counter(row["doc_id"] for row in kept) == firsts
     assert {(row["doc_id"], row["text"]) for row in kept} <= set(rows)
     assert keeps_extra_columns(kept)
 
 
-def test_a_crowd_is_settled_by_its_core_and_its_lonely_sets(table):
+@pytest.mark.parametrize("count_links, n_core", [(True, 9), (False, 11)])
+def test_a_crowd_is_settled_by_its_camps_and_its_lonely_sets(table, count_links, n_core):
     def changed(node, n):
         return node, 7, [*range(n, 100), *range(-100 * node - n, -100 * node)]
 
-    sets = [changed(node, n) for node, n in enumerate([5] * 8 + [8, 9, 20, 21])]
-    settled = triage(table("node int, crowd long, shingles array<long>", sets), threshold=0.8)
-    assert sorted(settled.collect()) == [*((node, 7, False) for node in range(9)), (11, None, True)]
+    sets = [changed(node, n) for node, n in enumerate([0] + [5] * 7 + [8, 9, 11, 12, 20, 21])]
+    settled = triage(table("node int, crowd long, shingles array<long>", sets), 0.8, count_links)
+    assert sorted(settled.collect()) == [
+        *((node, 7, False) for node in range(n_core)),
+        *((node, APART, False) for node in (11, 12)),
+        (13, None, True),
+    ]
 
 
 @pytest.mark.parametrize("n_compared", [5, 40, 205])
