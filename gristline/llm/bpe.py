@@ -20,6 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from gristline.llm.chunks import TOKEN_ID, ChunkCache, read_vocabulary
 from gristline.llm.ragged import binary_cells, flat
@@ -51,7 +53,8 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._merges_into)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._ascii_pattern = regex.compile(SPLIT_PATTERN)
+        self._unicode_pattern = Split(Regex(SPLIT_PATTERN), "isolated")
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
         return [
@@ -63,6 +66,12 @@ class BacktrackingEncoder:
             for text in texts
         ]
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii():
+            return self._ascii_pattern.findall(text)
+        # ``regex`` is faster, but takes its letters from a newer Unicode than tokenizers do.
+        return [match for match, _ in self._unicode_pattern.pre_tokenize_str(text)]
+
     def _longest_proper_prefix(self, token: str) -> str:
         prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
