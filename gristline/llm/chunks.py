@@ -15,10 +15,12 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from gristline.llm.hashing import FingerprintTable, eight_bytes, hash_ranges
 from gristline.llm.ragged import flat, offsets_of, ranges
+from gristline.llm.tasks import PerWorker
 from gristline.sources.storage import read_bytes
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -31,6 +33,7 @@ CACHED_CHUNKS = 1_500_000
 _IDS_PER_CHUNK = 8
 _CHUNKS_PER_STEP = 2**16
 _PUNCTUATION = b".,;:!?"
+_SPACE_MARK = "\u2581"
 # A text with the places at which a tokenizer of an unusual kind would look across chunks.
 _PROBE = "Don't stop.\n\n  Café,  no:42 1234567 \u3000 x?!\r\n\t$5 (of the) a.b  e\u0301 中 \n"
 
@@ -64,6 +67,13 @@ class Chunks:
         return [self.data[start:end].decode(errors="replace") for start, end in bounds]
 
 
+def _cut_at(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[Chunks, np.ndarray]:
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    hashes = hash_ranges(eight_bytes(data), cuts[:-1], cuts[1:])
+    return Chunks(data.tobytes(), cuts[:-1], cuts[1:], hashes), np.searchsorted(cuts, offsets)
+
+
 def cut_chunks(texts: pa.Array) -> tuple[Chunks, np.ndarray]:
     """The chunks that the texts consist of, and the offsets of each text's chunks."""
     data, offsets = flat(texts)
@@ -74,23 +84,34 @@ def cut_chunks(texts: pa.Array) -> tuple[Chunks, np.ndarray]:
     is_space = (byte == 32) | ((byte >= 9) & (byte <= 13))
     after_letter = (last | 32 >= ord("a")) & (last | 32 <= ord("z"))
     is_punctuation = np.logical_or.reduce([byte == mark for mark in _PUNCTUATION])
-    is_cut = (after_visible & is_space) | (after_letter & is_punctuation)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    hashes = hash_ranges(eight_bytes(data), cuts[:-1], cuts[1:])
-    return Chunks(data.tobytes(), cuts[:-1], cuts[1:], hashes), np.searchsorted(cuts, offsets)
+    return _cut_at(data, offsets, (after_visible & is_space) | (after_letter & is_punctuation))
+
+
+def cut_spaced_words(texts: pa.Array) -> tuple[Chunks, np.ndarray]:
+    """Chunks for SentencePiece, which starts a text with a space and splits ahead of spaces."""
+    spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+    data, offsets = flat(pc.if_else(pc.equal(texts, ""), texts, spaced))
+    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    third, last, byte = padded[:-3], padded[2:-1], padded[3:]
+    # A text may itself hold the mark that stands for a space, which starts with E2.
+    return _cut_at(data, offsets, (byte == 32) & (last != 32) & (third != 0xE2))
 
 
 class ChunkCache:
     """One worker's memory of the ids of the chunks it has met. When full, it starts afresh."""
 
-    def __init__(self, encode: Encode, capacity: int = CACHED_CHUNKS) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(
+        self,
+        encode: Encode,
+        capacity: int = CACHED_CHUNKS,
+        cut: Callable[[pa.Array], tuple[Chunks, np.ndarray]] = cut_chunks,
+    ) -> None:
+        self._encode, self._capacity, self.cut = encode, capacity, cut
         self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text's ids."""
-        chunks, offsets = cut_chunks(texts)
+        chunks, offsets = self.cut(texts)
         ids, lengths = [], []
         for start, length in self._look_up(chunks):
             ids.append(self._ids[ranges(start, length)])
@@ -135,6 +156,12 @@ class ChunkCache:
         return entries
 
 
+def _checked(cache: ChunkCache, encode: Encode, probe: str) -> ChunkCache:
+    if cache.encode(pa.array([probe]))[0].tolist() != encode([probe])[0]:
+        raise ValueError("This tokenizer doesn't split texts into words that it encodes apart")
+    return cache
+
+
 def library_cache(definition: bytes, capacity: int = CACHED_CHUNKS) -> ChunkCache:
     """A cache over a file of the ``tokenizers`` library, which adds, cuts and pads nothing.
 
@@ -158,7 +185,27 @@ def library_cache(definition: bytes, capacity: int = CACHED_CHUNKS) -> ChunkCach
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = _PROBE + "".join(f"a  {token}  b{token}." for token in added)
-    cache = ChunkCache(encode, capacity)
-    if cache.encode(pa.array([probe]))[0].tolist() != encode([probe])[0]:
-        raise ValueError("This tokenizer doesn't split texts at white space and punctuation")
-    return cache
+    return _checked(ChunkCache(encode, capacity), encode, probe)
+
+
+def sentencepiece_cache(model: bytes, capacity: int = CACHED_CHUNKS) -> ChunkCache:
+    """A cache over a SentencePiece model, which adds no begin or end token.
+
+    A model that collapses white space, or puts no space ahead of a text, is refused.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_proto=model, num_threads=1)
+    lone_space = [processor.piece_to_id(_SPACE_MARK)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # The library puts the first space back, unless nothing follows it.
+        return [ids or lone_space for ids in processor.encode([word[1:] for word in words])]
+
+    return _checked(ChunkCache(encode, capacity, cut_spaced_words), processor.encode, _PROBE)
+
+
+def worker_caches(spark: SparkSession, tokenizer_file: str) -> PerWorker:
+    """A cache in each worker, over a SentencePiece ``.model`` or else a ``tokenizers`` file."""
+    build = sentencepiece_cache if tokenizer_file.endswith(".model") else library_cache
+    return PerWorker(spark, build, read_vocabulary(spark, tokenizer_file))

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristline.llm.chunks import TOKEN_ID, library_cache, read_vocabulary
+from gristline.llm.chunks import TOKEN_ID, worker_caches
 from gristline.llm.ragged import binary_cells, offsets_of, owners, ranges
-from gristline.llm.tasks import Batches, PerWorker, enough_buckets, for_tasks
+from gristline.llm.tasks import Batches, enough_buckets, for_tasks
 from gristline.operators.ordering import with_position
 from gristline.sources.storage import materialize
 from gristline.sources.tables import estimated_bytes, local_table
@@ -38,8 +38,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
     ids, and its ``token_ids`` as little-endian unsigned 32-bit integers. A null or empty text is
     the end id alone. A repeated row, or one without an id, has pieces like any other.
     """
-    spark = documents.sparkSession
-    cache = PerWorker(spark, library_cache, read_vocabulary(spark, tokenizer_file))
+    cache = worker_caches(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristline.llm.chunks import cut_chunks, library_cache, read_vocabulary
+from gristline.llm.chunks import worker_caches
 from gristline.llm.hashing import FingerprintTable
 from gristline.llm.ragged import binary_cells, offsets_of
 from gristline.llm.tasks import Batches, PerWorker, for_tasks, use_small_batches
@@ -29,7 +29,7 @@ def _frequent_lengths(documents: DataFrame, cache: PerWorker, n_batches: int) ->
 
     def list_frequent(batches: Batches) -> Batches:
         for _, batch in zip(range(n_batches), batches):
-            chunks, _ = cut_chunks(batch["text"])
+            chunks, _ = cache.get().cut(batch["text"])
             _, example, count = np.unique(chunks.hashes, return_index=True, return_counts=True)
             commonest = np.argsort(-count)[:ENTRIES_PER_BATCH]
             frequent = chunks[example[commonest[count[commonest] >= _MIN_OCCURRENCES]]]
@@ -46,7 +46,7 @@ def _frequent_lengths(documents: DataFrame, cache: PerWorker, n_batches: int) ->
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, sampled_batches: int = 2) -> DataFrame:
-    """Add ``n_tokens``, the length of each text under a file of the ``tokenizers`` library.
+    """Add ``n_tokens``, the length of each text under a ``tokenizers`` or SentencePiece file.
 
     No special tokens are added, and a null or empty text has none. Every row, repeated or without
     an id, keeps its other columns. The broadcast table is filled from the first
@@ -54,13 +54,13 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, sampled_batches: int
     """
     spark = documents.sparkSession
     use_small_batches(spark)
-    cache = PerWorker(spark, library_cache, read_vocabulary(spark, tokenizer_file))
+    cache = worker_caches(spark, tokenizer_file)
     table = _frequent_lengths(documents, cache, sampled_batches)
     frequent = PerWorker(spark, FingerprintTable, table.keys, table.values)
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        chunks, offsets = cut_chunks(texts)
+        chunks, offsets = cache.get().cut(texts)
         lengths = frequent.get().get(chunks.hashes).astype(np.int64) - 1
         missed = np.flatnonzero(lengths < 0)
         lengths[missed] = cache.get().lengths(chunks[missed])

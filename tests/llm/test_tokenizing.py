@@ -9,15 +9,17 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gristline.llm import bpe
-from gristline.llm.chunks import ChunkCache, library_cache
+from gristline.llm.chunks import ChunkCache, library_cache, sentencepiece_cache
 from gristline.llm.token_counts import count_tokens
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose, tokenizer_path
 from tests.support import physical_plan, records
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 TEXTS = [*ODD_TEXTS, prose(1, 120_000), "a" * 20_001, " " * 3_000 + "x", "ab" * 5_000]
 ROWS = [*enumerate(TEXTS), (None, "no id"), (3, "a"), (3, "another text")]
 
@@ -60,6 +62,12 @@ def test_backtracking_follows_any_order_of_ranks(seed):
     assert bpe.BacktrackingEncoder(ranks)(texts) == tiktoken_encoding(ranks).encode_batch(texts)
 
 
+def test_characters_of_any_unicode_version_are_split_alike(ranks):
+    codes = [*range(0x80, 0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 16)]
+    texts, expected = [f"{chr(code)}'s" for code in codes], tiktoken_encoding(ranks)
+    assert bpe.BacktrackingEncoder(ranks)(texts) == list(map(expected.encode_ordinary, texts))
+
+
 def test_documents_encode_and_decode(corpus, ranks):
     expected = tiktoken_encoding(ranks)
     rows = records(bpe.decode(bpe.encode(corpus(ROWS), RANKS), tokenizer_path(RANKS)))
@@ -84,6 +92,21 @@ def test_chunks_give_the_ids_of_whole_texts(name):
     assert as_lists(*cache.encode(pa.array(texts))) == [each.ids for each in expected]
 
 
+def test_spaced_words_give_the_pieces_of_whole_texts():
+    texts = [*TEXTS, " ", "a ", "x;\r\n", *(text.replace("z", "\u2581") for text in jumbles(3_000))]
+    processor = SentencePieceProcessor(model_file=tokenizer_path(PIECES))
+    cache = sentencepiece_cache(Path(tokenizer_path(PIECES)).read_bytes(), capacity=500)
+    expected = processor.encode([text or "" for text in texts])
+    assert as_lists(*cache.encode(pa.array(texts))) == expected
+
+
+def test_counts_by_a_sentencepiece_model(corpus):
+    processor = SentencePieceProcessor(model_file=tokenizer_path(PIECES))
+    rows = records(count_tokens(corpus(ROWS), PIECES))
+    assert len(rows) == len(ROWS)
+    assert all(row["n_tokens"] == len(processor.encode(row["text"] or "")) for row in rows)
+
+
 def test_a_tokenizer_that_looks_across_chunks_is_refused():
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_bytes())
     definition["pre_tokenizer"]["add_prefix_space"] = True
