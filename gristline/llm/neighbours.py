@@ -5,6 +5,9 @@ scale of its own. A tile is the integer product of two blocks. The norms of what
 bound each product's error, so a candidate whose upper bound is below the k-th best lower bound
 can't be among the nearest. The few others are recomputed in double precision and merged into one
 heap per query. So the quantisation only saves work: the result is that of the exact search.
+
+A task takes a team of several query blocks and a lane of several candidate blocks, so that every
+block it is sent serves several tiles.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ _COMPONENTS_PER_STEP = 2**20
 _EXACT_IN_SINGLE = 2**24 // 127**2
 # Covers the rounding of the double-precision arithmetic itself, relative to a vector's norm.
 _SLACK = 1e-9
+_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
 
 @dataclass(frozen=True)
@@ -128,7 +132,7 @@ def _best_exact(
     return zip(query[best].tolist(), scores[best].tolist(), ids[best].tolist())
 
 
-def _search(queries: _Block, blocks: Iterator[_Block], k: int) -> list[dict]:
+def _search(queries: _Block, blocks: Iterator[_Block], k: int) -> pa.RecordBatch:
     """Each query's k nearest in these blocks."""
     heaps = [[] for _ in queries.ids]
     # The integers are multiplied as floats, for which the processor has faster routines.
@@ -143,11 +147,19 @@ def _search(queries: _Block, blocks: Iterator[_Block], k: int) -> list[dict]:
             for query, score, vec_id in _best_exact(asking, candidates, *pairs, k):
                 heap = own_heaps[query]
                 (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -vec_id))
-    return [
+    found = [
         {"query_id": query_id, "vec_id": -negated_id, "score": score}
         for query_id, heap in zip(queries.ids.tolist(), heaps)
         for score, negated_id in heap
     ]
+    return pa.RecordBatch.from_pylist(found, _FOUND)
+
+
+def task_grid(n_query_blocks: int, n_candidate_blocks: int, n_cores: int) -> tuple[int, int]:
+    """The numbers of teams and of lanes: as few as fit a task, and more only for idle cores."""
+    n_teams, n_lanes = (-(-n // BLOCKS_PER_TASK) for n in (n_query_blocks, n_candidate_blocks))
+    n_teams = max(n_teams, min(n_query_blocks, n_cores // n_lanes))
+    return n_teams, max(n_lanes, min(n_candidate_blocks, n_cores // n_teams))
 
 
 def nearest(
@@ -167,26 +179,24 @@ def nearest(
     use_small_batches(spark)
     asked, n_query_blocks = _blocks(queries, block_components)
     offered, n_blocks = _blocks(candidates, block_components)
-    idle_cores = spark.sparkContext.defaultParallelism // n_query_blocks
-    n_lanes = max(math.ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, idle_cores))
+    n_teams, n_lanes = task_grid(n_query_blocks, n_blocks, spark.sparkContext.defaultParallelism)
 
-    def per_task(blocks: DataFrame, asking: Column, lane: Column) -> GroupedData:
-        keyed = blocks.select("dimension", asking.alias("asking"), lane.alias("lane"), "content")
-        return keyed.groupBy("dimension", "asking", "lane")
+    def per_task(blocks: DataFrame, team: Column, lane: Column) -> GroupedData:
+        keyed = blocks.select("dimension", team.alias("team"), lane.alias("lane"), "content")
+        return keyed.groupBy("dimension", "team", "lane")
 
     def each_of(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    def search(asking: pa.Table, lane: pa.Table) -> pa.Table:
+    def search(team: pa.Table, lane: pa.Table) -> pa.Table:
         found = []
-        for content in asking["content"]:
+        for content in team["content"]:
             blocks = (_Block.from_bytes(each.as_buffer()) for each in lane["content"])
-            found += _search(_Block.from_bytes(content.as_buffer()), blocks, k)
-        schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
-        return pa.Table.from_pylist(found, schema)
+            found.append(_search(_Block.from_bytes(content.as_buffer()), blocks, k))
+        return pa.Table.from_batches(found, _FOUND)
 
-    tasks = per_task(asked, F.col("block"), each_of(n_lanes)).cogroup(
-        per_task(offered, each_of(n_query_blocks), F.col("block") % n_lanes)
+    tasks = per_task(asked, F.col("block") % n_teams, each_of(n_lanes)).cogroup(
+        per_task(offered, each_of(n_teams), F.col("block") % n_lanes)
     )
     found = tasks.applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

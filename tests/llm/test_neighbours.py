@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gristline.llm.neighbours import nearest
+from gristline.llm.neighbours import nearest, task_grid
 from tests.support import INF, NAN, physical_plan
 
 SCHEMA = "vec_id long, embedding array<float>, block string, dimension string"
@@ -16,7 +16,7 @@ def by_scoring_all(vectors, query_ids, k):
         yield from ((query, rank, at, scores[at]) for rank, at in enumerate(ranked[:k], 1))
 
 
-@pytest.mark.parametrize("block_components", [2**19, 600])
+@pytest.mark.parametrize("block_components", [2**19, 600, 100])
 def test_the_search_is_exact(table, block_components):
     generator = np.random.default_rng(0)
     vectors = generator.normal(size=(900, 24)) * np.exp(generator.normal(size=(900, 1)))
@@ -32,6 +32,12 @@ def test_the_search_is_exact(table, block_components):
     assert "Cartesian" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
 
 
+def test_blocks_are_sent_as_seldom_as_tasks_and_cores_allow():
+    assert task_grid(800, 16_000, n_cores=4_000) == (100, 2_000)
+    assert task_grid(2, 6, n_cores=8) == (2, 4)
+    assert task_grid(1, 1, n_cores=8) == (1, 1)
+
+
 def test_odd_vectors_take_no_part(table):
     vectors = [[1.0, 2.0], [-1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [1.0, 1.0, 1.0], None, []]
     vectors += [[0.0, -0.0], [NAN, 1.0], [INF, 1.0], [None, 1.0]]
