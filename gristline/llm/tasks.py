@@ -17,6 +17,7 @@ from gristline.sources.tables import spread
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 * 2**20
+BUCKETS_PER_TASK = 32
 LAST_RANK = 2**63 - 1
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -57,10 +58,14 @@ def enough_buckets(spark: SparkSession, size: int, size_of_bucket: int) -> int:
 
 
 def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
-    """Group by ``bucket``. The buckets go to the partitions in turn, more evenly than by hash."""
+    """Group by ``bucket``. The buckets go to the partitions in turn, more evenly than by hash.
+
+    The partitions grow in number with the buckets, so a lost task is quickly redone at any size.
+    """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = min(n_buckets, max(configured, spark.sparkContext.defaultParallelism))
+    needed = enough_buckets(spark, n_buckets, BUCKETS_PER_TASK)
+    n_partitions = min(n_buckets, max(configured, needed))
     return rows.repartitionById(n_partitions, "bucket").groupBy("bucket")
 
 
