@@ -22,17 +22,14 @@ def term_usage(rows: DataFrame, text: str, longest: int = 1) -> DataFrame:
     """Per ``term``, its ``total`` occurrences and the number ``df`` of texts that hold it.
 
     A text lists its distinct terms after all its terms. So both are plain counts by term, which
-    each task adds up before the shuffle.
+    each task adds up before the shuffle. Every text holds the null term, whose ``df`` counts them.
     """
     split = rows.select(ngrams(terms(F.col(text)), longest).alias("terms"))
-    listed = split.select(
-        F.size("terms").alias("n_terms"), F.concat("terms", F.array_distinct("terms")).alias("both")
-    )
+    both = F.concat("terms", F.array_distinct("terms"), F.array(F.lit(None).cast("string")))
+    listed = split.select(F.size("terms").alias("n_terms"), both.alias("both"))
     entries = listed.select("n_terms", F.posexplode_outer("both").alias("at", "term"))
-    usage = entries.groupBy("term").agg(
-        F.expr("count_if(at < n_terms) AS total"), F.expr("count_if(at >= n_terms) AS df")
-    )
-    return usage.where("total > 0")
+    total = F.expr("count_if(at < n_terms)")
+    return entries.groupBy("term").agg(total.alias("total"), (F.count("*") - total).alias("df"))
 
 
 def ngram_counts(rows: DataFrame, text: str, longest: int, is_train: Column) -> DataFrame:
