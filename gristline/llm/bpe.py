@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import Split
 
 from gristline.llm.chunks import TOKEN_ID, ChunkCache, read_vocabulary
 from gristline.llm.ragged import binary_cells, flat
-from gristline.llm.tasks import PerWorker, for_tasks, use_small_batches
+from gristline.llm.tasks import PerWorker, for_tasks, use_small_batches, with_fields
 
 # The pre-tokens of the public byte-level vocabularies: no merge reaches across two matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,6 +120,15 @@ def _tokens_by_id(content: bytes) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
 
+def _decoded(vocabulary: pa.Array, cells: pa.Array) -> pa.Array:
+    ids, offsets = flat(cells, TOKEN_ID)
+    tokens = vocabulary.take(np.minimum(ids, len(vocabulary) - 1))
+    if tokens.null_count:
+        raise ValueError(f"The vocabulary lacks {tokens.null_count} of the ids")
+    data, starts = flat(tokens)
+    return binary_cells(data, starts[offsets])
+
+
 def encode(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Add each text's ``token_ids``, as little-endian unsigned 32-bit integers in a binary cell.
 
@@ -150,11 +159,22 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(cells: pa.Array) -> pa.Array:
-        ids, offsets = flat(cells, TOKEN_ID)
-        tokens = vocabulary.get().take(np.minimum(ids, len(vocabulary.get()) - 1))
-        if tokens.null_count:
-            raise ValueError(f"The vocabulary lacks {tokens.null_count} of the ids")
-        data, starts = flat(tokens)
-        return binary_cells(data, starts[offsets])
+        return _decoded(vocabulary.get(), cells)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def round_trip(documents: DataFrame, ranks_file: str) -> DataFrame:
+    """Add what ``encode`` and then ``decode`` would, with one Python worker a task and not two."""
+    spark = documents.sparkSession
+    content = read_vocabulary(spark, ranks_file)
+    cache = PerWorker(spark, _cached_encoder, content)
+    vocabulary = PerWorker(spark, _tokens_by_id, content)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        cells = binary_cells(*cache.get().encode(texts))
+        decoded = _decoded(vocabulary.get(), cells)
+        return pa.StructArray.from_arrays([cells, decoded], ["token_ids", "decoded"])
+
+    return with_fields(for_tasks(documents), both_ways.asNondeterministic()("text"))

@@ -72,8 +72,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, ranks_file: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
     """Encode each document and decode it again, and give the digests of the ids and the bytes."""
-    encoded = bpe.encode(_documents(spark, data_dir), ranks_file)
-    return bpe.decode(encoded, ranks_file).select(
+    return bpe.round_trip(_documents(spark, data_dir), ranks_file).select(
         "doc_id",
         (_n_bytes("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -68,9 +68,14 @@ def test_characters_of_any_unicode_version_are_split_alike(ranks):
     assert bpe.BacktrackingEncoder(ranks)(texts) == list(map(expected.encode_ordinary, texts))
 
 
-def test_documents_encode_and_decode(corpus, ranks):
+def in_two_steps(documents, ranks_file):
+    return bpe.decode(bpe.encode(documents, ranks_file), tokenizer_path(ranks_file))
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, bpe.round_trip])
+def test_documents_encode_and_decode(corpus, ranks, round_trip):
     expected = tiktoken_encoding(ranks)
-    rows = records(bpe.decode(bpe.encode(corpus(ROWS), RANKS), tokenizer_path(RANKS)))
+    rows = records(round_trip(corpus(ROWS), RANKS))
     assert len(rows) == len(ROWS) and keeps_extra_columns(rows)
     for row in rows:
         text = row["text"] or ""
@@ -135,3 +140,4 @@ def test_counting_a_table_of_many_files_shuffles_nothing(spark, out):
 def test_no_documents_give_no_rows(corpus):
     assert count_tokens(corpus([]), "byte_bpe_50k.json").collect() == []
     assert bpe.decode(bpe.encode(corpus([]), RANKS), RANKS).collect() == []
+    assert bpe.round_trip(corpus([]), RANKS).collect() == []
