@@ -7,7 +7,16 @@ import numpy as np
 from gristline.llm.hashing import eight_bytes
 from gristline.llm.ragged import run_offsets
 
-_Q = 8
+
+def _sort(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' order, and the keys in it. Keys with room for their own place sort much faster."""
+    place_bits = 64 - key_bits
+    if len(keys) > 1 << place_bits:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys << place_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & (1 << place_bits) - 1).view(np.int64), packed >> place_bits
 
 
 class SuffixArray:
@@ -15,8 +24,9 @@ class SuffixArray:
 
     A bucket is a run of suffixes that are equal so far, and ``pointers`` holds for each offset
     where its bucket starts. The first buckets are those of the suffixes' q-grams. A bucket that is
-    sorted to d bytes is refined by the pointers d bytes further on. These are already sorted to d
-    bytes themselves, so each refinement reuses the last one's work and doubles the depth.
+    sorted to d bytes is refined by the pointers d, 2d, ... bytes further on, as many as fit into a
+    key. These are already sorted to d bytes themselves, so each refinement reuses the last one's
+    work and at least doubles the depth.
 
     In the end, two suffixes have the same pointer exactly if they share ``depth`` bytes, provided
     that the offsets of all those bytes were given too.
@@ -25,21 +35,26 @@ class SuffixArray:
     def __init__(self, data: np.ndarray, starts: np.ndarray, depth: int) -> None:
         self.suffixes = starts.copy()
         self.pointers = np.full(len(data) + depth, len(starts), np.int64)
-        self._depth = depth
-        q = min(_Q, depth)
+        self._depth, self._bits = depth, max(len(starts), 1).bit_length()
+        q = min((64 - self._bits) // 8, depth)
         q_grams = eight_bytes(data)[starts].byteswap() >> 8 * (8 - q)
-        self._refine(np.arange(len(starts)), q_grams, q)
-
-    def _refine(self, slots: np.ndarray, keys: np.ndarray, reached: int) -> None:
-        """Sort the suffixes in these slots by keys that stand for ``reached`` bytes, and go on."""
-        order = np.argsort(keys)
-        members = self.suffixes[slots] = self.suffixes[slots][order]
-        buckets = run_offsets(keys[order])
-        sizes = np.diff(buckets)
-        self.pointers[members] = np.repeat(slots[buckets[:-1]], sizes)
-
-        is_tied = np.repeat(sizes > 1, sizes)
-        if reached < self._depth and is_tied.any():
-            tied, offset = members[is_tied], min(reached, self._depth - reached)
-            keys = self.pointers[tied] << 32 | self.pointers[tied + offset]
-            self._refine(slots[is_tied], keys, reached + offset)
+        self._refine(np.arange(len(starts)), starts, q_grams, 8 * q, q)
+
+    def _refine(
+        self, slots: np.ndarray, members: np.ndarray, keys: np.ndarray, key_bits: int, reached: int
+    ) -> None:
+        """Sort the members of these slots by keys that stand for ``reached`` bytes, and go on."""
+        order, keys = _sort(keys, key_bits)
+        members = self.suffixes[slots] = members.take(order)
+        is_first = np.ones(len(keys) + 1, bool)
+        is_first[1:-1] = keys[1:] != keys[:-1]
+        self.pointers[members] = np.maximum.accumulate(slots * is_first[:-1])
+
+        tied = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
+        if reached < self._depth and len(tied):
+            further = min(self._depth, reached * max(2, 64 // self._bits - 1))
+            offsets = [*range(0, further - reached, reached), further - reached]
+            members, keys = members.take(tied), np.zeros(len(tied), np.uint64)
+            for offset in offsets:
+                keys = keys << self._bits | self.pointers[offset:].take(members).view(np.uint64)
+            self._refine(slots.take(tied), members, keys, len(offsets) * self._bits, further)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from gristline.llm import repeats
 from gristline.llm.repeats import Windows, find_repeats, remove_repeats
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose
 from tests.support import records, settings, values
@@ -82,6 +83,20 @@ def test_a_passage_of_nearly_all_documents_goes_from_all_but_the_first(spark, co
         ]
 
 
+@pytest.mark.parametrize("varies", [False, True])
+def test_an_anchor_is_hot_by_its_different_stretches_and_not_by_copies(corpus, monkeypatch, varies):
+    find, replies = repeats._shared_anchors, []
+    monkeypatch.setattr(
+        repeats, "_shared_anchors", lambda *given: replies.append(find(*given)) or replies[0]
+    )
+    rows = [(at, prose(1, 30) + prose(2 + at * varies, 12)) for at in range(400)]
+    cleaned = remove_repeats(corpus(rows), Windows(hot_stretches=20))
+    assert any(reply.hot for reply in replies[0].collect()) == varies
+    assert [len(text.encode()) for text in values(cleaned, "text", "doc_id")] == [
+        removed.count(0) for *_, removed in by_dictionary(rows, 50)
+    ]
+
+
 def test_a_character_that_is_cut_in_two_goes_whole(corpus):
     rows, expected = planted_rows(), Counter()
     for doc_id, text, data, removed in by_dictionary(rows, 50):
