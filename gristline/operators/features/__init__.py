@@ -14,7 +14,7 @@ from gristline.operators.features.numbers import (
 )
 from gristline.operators.features.power import YeoJohnson
 from gristline.operators.features.recipe import Recipe, Step
-from gristline.operators.features.text import TermCounts, TfIdf
+from gristline.operators.features.text import TermCounts, TfIdf, Words
 
 __all__ = [
     "AboveMean",
@@ -33,5 +33,6 @@ __all__ = [
     "TermCounts",
     "TfIdf",
     "Vocabulary",
+    "Words",
     "YeoJohnson",
 ]
