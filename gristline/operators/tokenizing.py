@@ -33,12 +33,28 @@ PAD_ID = 0
 COMMON_TOKENS = 300_000
 _MAX_COMMON_TOKEN_BYTES = 32
 
+# A task works on so many bytes of text at a time, however large Spark's batches are. Words take
+# some ten times their text's size, and the records of a subword tokenizer far more.
+_WORD_STEP_BYTES = 4 * 2**20
+_SUBWORD_STEP_BYTES = 2**18
+
 # Unicode's white space characters outside ASCII.
 _WIDE_SPACE = r"[\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _in_steps(batches: Batches, n_bytes: int) -> Batches:
+    """The same rows, in batches of at most so many bytes of ``text``. A longer text goes alone."""
+    for batch in batches:
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch["text"]).to_numpy())])
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, np.searchsorted(offsets, offsets[first] + n_bytes, "right") - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _filter_elements(lists: pa.ListArray, kept: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(kept)])[lists.offsets.to_numpy()]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), lists.values.filter(kept))
@@ -85,7 +101,7 @@ def _apply_tokenizer(definition: Broadcast, batches: Batches) -> Batches:
     tokenizer.no_padding()
     # A text that spells a special token mustn't be able to act as one.
     tokenizer.encode_special_tokens = True
-    for batch in batches:
+    for batch in _in_steps(batches, _SUBWORD_STEP_BYTES):
         encoded = tokenizer.encode_batch_fast(batch["text"].to_pylist())
         ids = pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
         yield pa.record_batch(
