@@ -67,7 +67,7 @@ def _split(texts: pa.Array) -> pa.ListArray:
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in _in_steps(batches, _WORD_STEP_BYTES):
         counts = pc.value_counts(_split(batch["text"]).values)
         yield pa.record_batch(counts.flatten(), ["token", "count"])
 

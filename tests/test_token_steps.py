@@ -1,6 +1,7 @@
 """However large a batch of texts is, a task works on a bounded part of it at a time."""
 
 import os
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,3 +23,12 @@ def test_subwords_are_encoded_in_steps_and_no_text_is_cut():
     found, tokenizer = pa.Table.from_batches(steps).to_pydict(), Tokenizer.from_buffer(definition)
     assert found["doc_id"] == list(range(len(texts)))
     assert found["input_ids"] == [tokenizer.encode(text).ids for text in texts]
+
+
+def test_words_are_counted_in_steps():
+    texts = [f"common only{at} " * 50_000 for at in range(20)]
+    steps, totals = list(tokenizing._count_tokens(one_batch(texts))), Counter()
+    for step in steps:
+        totals.update(dict(zip(*step.to_pydict().values())))
+    assert len(steps) >= 3
+    assert totals == {"common": 1_000_000, **{f"only{at}": 50_000 for at in range(20)}}
