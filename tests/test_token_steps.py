@@ -32,3 +32,13 @@ def test_words_are_counted_in_steps():
         totals.update(dict(zip(*step.to_pydict().values())))
     assert len(steps) >= 3
     assert totals == {"common": 1_000_000, **{f"only{at}": 50_000 for at in range(20)}}
+
+
+def test_words_are_looked_up_in_steps():
+    common = SimpleNamespace(value=[pa.array(["common"]), pa.array([1], pa.int32())])
+    texts = ["common " * 100_000 + f"only{at}" for at in range(20)]
+    steps = list(tokenizing._look_up_common(common, None, one_batch(texts)))
+    assert max(map(len, steps)) <= 6
+    found = pa.Table.from_batches(steps).to_pydict()
+    assert found["input_ids"] == [[1] * 100_000 + [-1]] * 20
+    assert found["rare_tokens"] == [[f"only{at}"] for at in range(20)]
