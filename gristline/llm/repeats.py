@@ -369,9 +369,12 @@ def _search_bucket(parcels: Batches, windows: Windows) -> Batches:
     sizes = np.diff(run_offsets(stretches["anchor"][order]))
     order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     bounds, width = offsets_of(sizes), windows.length + windows.per_stretch - 1
+    # A step has only a few findings for each block, so all steps share their parcels.
+    findings = np.zeros(len(stretches), _FINDING)
     for first, last in portions(sizes, _SUFFIXES_PER_STEP // width):
         some = order[bounds[first] : bounds[last]]
-        yield _to_blocks(_sort_suffixes(stretches.take(some), windows), blocks[some])
+        findings[some] = _sort_suffixes(stretches.take(some), windows)
+    yield _to_blocks(findings, blocks)
 
 
 def _removed_spans(

@@ -5,9 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gristline.llm import repeats
+from gristline.llm.ragged import binary_cells, compressed, flat
 from gristline.llm.repeats import Windows, find_repeats, remove_repeats
 from tests.llm.conftest import ODD_TEXTS, keeps_extra_columns, prose
 from tests.support import records, settings, values
@@ -97,6 +100,23 @@ def test_an_anchor_is_hot_by_its_different_stretches_and_not_by_copies(corpus, m
     ]
 
 
+def test_a_bucket_of_many_steps_answers_each_block_with_one_parcel():
+    windows, n_blocks, n_passages = Windows(), 6, 2_000
+    passages = np.random.default_rng(0).integers(256, size=(n_passages, windows.length))
+    stretches = np.zeros((n_blocks, n_passages), windows.stretch)
+    stretches["content"]["bytes"][..., : windows.length] = passages
+    stretches["content"]["n_windows"], stretches["rank"] = 1, np.arange(n_blocks)[:, None]
+    stretches["anchor"] = stretches["start"] = np.arange(n_passages)
+    sent = compressed(binary_cells(stretches.ravel(), n_passages * np.arange(n_blocks + 1)))
+    parcels = {"block": np.arange(n_blocks), "stretches": sent, "findings": [b""] * n_blocks}
+
+    answers = pa.Table.from_batches(repeats._search_bucket([pa.record_batch(parcels)], windows))
+    assert answers["block"].to_pylist() == [1, 2, 3, 4, 5]
+    findings, offsets = flat(answers["findings"], repeats._FINDING)
+    for own in np.split(findings, offsets[1:-1]):
+        assert sorted(own.tolist()) == [(at, 0, 0, windows.length) for at in range(n_passages)]
+
+
 def test_a_character_that_is_cut_in_two_goes_whole(corpus):
     rows, expected = planted_rows(), Counter()
     for doc_id, text, data, removed in by_dictionary(rows, 50):
