@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from gristline.llm.ragged import offsets_of, run_offsets
+from gristline.llm.ragged import cache_steps, offsets_of, owners, ranges, run_offsets, sort_order
 
 Levels = Sequence[np.ndarray]
 
@@ -38,21 +38,25 @@ class PackedIntegers:
     @staticmethod
     def encode(values: np.ndarray, width: int) -> np.ndarray:
         """The words that hold these values."""
-        values, bit = values.astype(np.uint64), width * np.arange(len(values))
-        word, shift = bit >> 6, (bit & 63).view(np.uint64)
-        starts = run_offsets(word)[:-1]
-        words = np.zeros(len(values) * width // 64 + 2, np.uint64)
-        words[word[starts]] = np.bitwise_or.reduceat(values << shift, starts)
-        words[word[starts] + 1] |= np.bitwise_or.reduceat(values >> 1 >> 63 - shift, starts)
+        # Any 64 values fill ``width`` words, so all such blocks are laid out alike.
+        blocks = np.zeros((len(values) // 64 + 1, 64), np.uint64)
+        blocks.ravel()[: len(values)] = values
+        packed = np.zeros((width + 2, len(blocks)), np.uint64)
+        for at, column in enumerate(blocks.T):
+            (word, shift), column = divmod(at * width, 64), column.copy()
+            packed[word] |= column << shift
+            packed[word + 1] |= column >> 64 - shift
+        words = np.pad(packed[:width].T.ravel(), (0, 2))[: len(values) * width // 64 + 2]
         return np.concatenate([_section([width]), _section(words)])
 
     def __init__(self, reader: Reader) -> None:
-        self.width, data = int(reader.section()[0]), reader.section().view(np.uint8)
-        self._from_byte = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+        self.width, self._words = int(reader.section()[0]), reader.section()
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.width
-        return self._from_byte[bit >> 3] >> (bit & 7) & 2**self.width - 1
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        values = self._words.take(word) >> shift | self._words[1:].take(word) << 64 - shift
+        return values.view(np.int64) & 2**self.width - 1
 
 
 class EliasFano:
@@ -75,33 +79,37 @@ class EliasFano:
 
     def __init__(self, reader: Reader) -> None:
         bits = np.unpackbits(reader.section().view(np.uint8), bitorder="little").view(bool)
-        ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        self._high = ones - np.arange(len(ones))
-        self._first_with_high = np.concatenate([[0], zeros - np.arange(len(zeros))])
+        ones, zeros = np.flatnonzero(bits), np.flatnonzero(np.append(True, ~bits))
+        ones -= np.arange(len(ones))
+        zeros -= np.arange(len(zeros))
+        self._high, self._first_with_high = ones, zeros
         self._low = PackedIntegers(reader)
 
     def __len__(self) -> int:
         return len(self._high)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return self._high[at] << self._low.width | self._low[at]
+        high = self._high.take(at)
+        return high << self._low.width | self._low[at] if self._low.width else high
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The place of the first value that reaches each target, or else the length."""
+        return self.search(targets)[0]
+
+    def search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's ``successor``, and whether the value there is the target.
+
+        Only values with the high part of a target are unpacked, once for all targets that have it.
+        """
         high = np.minimum(targets >> self._low.width, len(self._first_with_high) - 2)
-        places, end = self._first_with_high[high], self._first_with_high[high + 1]
-        searching = np.flatnonzero(places < end)
-        start, end = places[searching], end[searching]
-        low = targets[searching] & 2**self._low.width - 1
-        while len(searching):
-            middle = start + end >> 1
-            is_short = self._low[middle] < low
-            start += is_short * (middle + 1 - start)
-            end = middle + is_short * (end - middle)
-            places[searching] = start
-            rest = np.flatnonzero(start < end)
-            searching, start, end, low = searching[rest], start[rest], end[rest], low[rest]
-        return places
+        wanted = np.sort(high, stable=True)
+        wanted = wanted[run_offsets(wanted)[:-1]]
+        starts = self._first_with_high[wanted]
+        places = ranges(starts, self._first_with_high[1:][wanted] - starts)
+        values = self[places]
+        at = np.searchsorted(values, targets)
+        place = np.minimum(np.append(places, len(self))[at], self._first_with_high[1:][high])
+        return place, np.append(values, -1)[at] == targets
 
 
 class Trie:
@@ -137,17 +145,40 @@ class Trie:
         ]
 
     def deepest(self, paths: Levels) -> np.ndarray:
-        """The value at the last node that each path reaches; -1 if it reaches none with a value."""
-        found = np.full(len(paths[0]), -1)
-        walking, parent = np.arange(len(found)), np.zeros(len(found), np.int64)
+        """The value at the last node that each path reaches; -1 if it reaches none with a value.
+
+        The paths are walked in order, so each level is read from front to back, and a beginning
+        that many paths share is searched once for all of them.
+        """
+        found, order = np.empty(len(paths[0]), np.int64), sort_order(*paths)
+        for step in cache_steps(len(order)):
+            found[order[step]] = self._walk([ids[order[step]] for ids in paths])
+        return found
+
+    def _walk(self, paths: Levels) -> np.ndarray:
+        """``deepest`` for sorted paths, with one node and value for each run that begins alike."""
+        is_new = np.arange(len(paths[0])) == 0
+        node, found = np.array([0]), np.array([-1])
         for ids, (pointers, raised, payloads) in zip(paths, self._levels):
-            target, end = ids[walking], len(raised)
+            was_new, is_new = is_new, is_new | np.append(True, ids[1:] != ids[:-1])
+            firsts = np.flatnonzero(is_new)
+            above = np.cumsum(was_new[firsts]) - 1
+            node, found = node[above], found[above]
+            walking = np.flatnonzero(node >= 0)
+            node[walking] = _children(pointers, raised, node[walking], ids[firsts[walking]])
             if payloads is not None:
-                start, end = pointers[parent], pointers[parent + 1]
-                target = target + (start > 0) * (raised[np.maximum(start - 1, 0)] + 1)
-            node = raised.successor(target)
-            is_child = (node < end) & (raised[np.minimum(node, len(raised) - 1)] == target)
-            walking, parent = walking[is_child], node[is_child]
-            if payloads is not None:
-                found[walking] = payloads[parent]
-        return found
+                reached = np.flatnonzero(node >= 0)
+                found[reached] = payloads[node[reached]]
+        return found[np.cumsum(is_new) - 1]
+
+
+def _children(
+    pointers: EliasFano, raised: EliasFano, parents: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
+    """The place in its level of each parent's child with this id; -1 if there is none."""
+    runs = run_offsets(parents)
+    distinct, of_id = parents[runs[:-1]], owners(np.diff(runs))
+    start, end = pointers[distinct], pointers[distinct + 1]
+    base = (start > 0) * (raised[np.maximum(start - 1, 0)] + 1)
+    node, is_there = raised.search(ids + base[of_id])
+    return (is_there & (node < end[of_id])) * (node + 1) - 1

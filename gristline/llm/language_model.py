@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gristline.llm.elias_fano import Trie
 from gristline.llm.hashing import bucket_of
 from gristline.llm.lexicon import END, Frequencies, Lexicon, in_steps
-from gristline.llm.ragged import flat_varints, owners, run_offsets, varint_cells
+from gristline.llm.ragged import flat_varints, owners, run_offsets, sort_order, varint_cells
 from gristline.llm.smoothing import LEAST_VALUE, VALUE_STEP, Smoothing, pair_hashes
 from gristline.llm.tasks import (
     Batches,
@@ -55,9 +55,15 @@ _SAMPLES_PER_SHARD = 100
 _SHARDS_PER_FOLDER = 4_096
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same integers from 0, in 32 bits if all fit, which halves the memory to be moved."""
+    return values.astype(np.int32, order="C") if values.max(initial=0) < 2**31 else values
+
+
 def _trigrams(cells: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Each token with the two before it, and the texts' lengths."""
     word, offsets = flat_varints(cells)
+    word = _narrowed(word)
     # Each text closes with the end token, which thereby also marks the start of the next.
     last = np.roll(word, 1)
     earlier = np.where(last == END, END, np.roll(word, 2))
@@ -97,16 +103,20 @@ def _parcels(columns: list[np.ndarray], shards: np.ndarray) -> dict[str, np.ndar
     return {"bucket": shards[bounds[:-1]], "grams": cells}
 
 
+def _unpacked(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The four columns of the rows in some parcels, and the offsets of the parcels."""
+    values, offsets = flat_varints(parcels["grams"])
+    return _narrowed(values.reshape(-1, 4).T), offsets // 4
+
+
 def _added_up(parts: list[np.ndarray]) -> np.ndarray:
     """Sort counted trigrams, and add up the counts of equal ones."""
-    counted = np.concatenate(parts, axis=1)
-    # Ranks are small enough to share a sort key with the next id, which ids may not be.
-    rank, span = counted[0], int(counted[:3].max(initial=0)) + 1
-    for ids in counted[1:3]:
-        rank = np.unique(rank, return_inverse=True)[1] * span + ids
-    order = np.argsort(rank)
-    firsts = run_offsets(rank[order])[:-1]
-    return np.vstack([counted[:3, order[firsts]], np.add.reduceat(counted[3, order], firsts)])
+    *grams, counts = map(np.concatenate, zip(*parts))
+    order = sort_order(*grams)
+    grams = [ids[order] for ids in grams]
+    firsts = run_offsets(*grams)[:-1]
+    sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    return np.vstack([*(ids[firsts] for ids in grams), sums])
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -144,17 +154,17 @@ def _write_shards(encoded: DataFrame, smoothing: PerWorker, folder: str, n_shard
         for batch in in_steps(batches, "ids"):
             grams, _ = _trigrams(batch["ids"])
             hashes = smoothing.get().shard_hashes(grams)
-            # The first word stirs only low bits, so this sorts by shard and joins up copies.
-            order = np.argsort(hashes ^ grams[2].astype(np.uint32))
+            # This sorts by shard and joins up nearly all copies. Their shard adds up the others.
+            order = sort_order(hashes >> 32, grams[2] & 2**10 - 1)
             grams = [ids[order] for ids in grams]
             runs = run_offsets(*grams)
-            counted = [*(ids[runs[:-1]] for ids in grams), np.diff(runs)]
+            counted = [*(ids[runs[:-1]] for ids in grams), _narrowed(np.diff(runs))]
             yield batch_of(_parcels(counted, bucket_of(hashes[order[runs[:-1]]], n_shards)))
 
     def build(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in in_steps(parcels, "grams"):
-            parts.append(flat_varints(batch["grams"])[0].reshape(-1, 4).T)
+            parts.append(_unpacked(batch)[0])
             sizes = [part.shape[1] for part in parts]
             if sum(sizes[1:]) > sizes[0] + TOKENS_PER_SHARD:
                 parts = [_added_up(parts)]
@@ -282,7 +292,8 @@ class TrigramModel:
                 (grams, lengths), rows = _trigrams(batch["ids"]), batch["row"].to_numpy()
                 shards = bucket_of(smoothing.get().shard_hashes(grams), n_shards)
                 order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), stable=True)
-                asked = [each[order] for each in (*grams, np.repeat(rows - rows.min(), lengths))]
+                row = np.repeat(_narrowed(rows - rows.min()), lengths)
+                asked = [each[order] for each in (*grams, row)]
                 yield batch_of({**_parcels(asked, shards[order]), "first_row": int(rows.min())})
 
         def answer(batches: Batches) -> Batches:
@@ -290,12 +301,11 @@ class TrigramModel:
             for shard, parcels in _by_shard(batches):
                 if shard != opened:
                     opened, trie = shard, _open_shard(folder_uri, shard)
-                asked, offsets = flat_varints(parcels["grams"])
-                *grams, row = asked.reshape(-1, 4).T
+                (*grams, row), offsets = _unpacked(parcels)
                 values = smoothing.get().values(trie, grams)
-                runs = run_offsets(row, owners(np.diff(offsets) // 4))
+                runs = run_offsets(row, owners(np.diff(offsets)))
                 sums = np.column_stack([row[runs[:-1]], np.add.reduceat(values, runs[:-1])])
-                cells = varint_cells(sums.ravel(), 2 * np.searchsorted(runs, offsets // 4))
+                cells = varint_cells(sums.ravel(), 2 * np.searchsorted(runs, offsets))
                 yield batch_of({"first_row": parcels["first_row"], "sums": cells})
 
         def add_up(parcels: pa.Table) -> pa.Table:

@@ -35,13 +35,15 @@ UNKNOWN, END, FIRST_WORD = 0, 1, 2
 COMMON_WORDS = 1_000_000
 # Encoded texts are unpacked so many bytes at a time.
 _BYTES_PER_STEP = 2**20
+# Work on single texts takes smaller steps, which stay in the processor's cache.
+_CACHED_BYTES = 2**18
 
 
-def in_steps(batches: Batches, name: str) -> Batches:
-    """The same rows, in batches whose cells of varints in this column are few enough to unpack."""
+def in_steps(batches: Batches, name: str, n_bytes: int = _BYTES_PER_STEP) -> Batches:
+    """The same rows, in batches whose cells in this column are few enough to unpack."""
     for batch in batches:
-        sizes = pc.binary_length(batch[name]).to_numpy()
-        for first, last in portions(sizes, _BYTES_PER_STEP):
+        sizes = pc.binary_length(batch[name]).fill_null(0).to_numpy()
+        for first, last in portions(sizes, n_bytes):
             yield batch.slice(first, last - first)
 
 
@@ -78,8 +80,10 @@ class Frequencies:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        words = np.sort(split_words(batch["text"]).hashes).view(np.int64)
+    for batch in filter(len, batches):
+        steps = in_steps(iter([batch]), "text", _CACHED_BYTES)
+        words = np.concatenate([split_words(step["text"]).hashes for step in steps]).view(np.int64)
+        words.sort()
         runs = run_offsets(words)
         yield pa.record_batch({"word": words[runs[:-1]], "count": np.diff(runs)})
 
@@ -127,7 +131,7 @@ class Lexicon:
         frequencies = PerWorker(texts.sparkSession, Frequencies, *self.summary)
 
         def complete(batches: Batches) -> Batches:
-            for batch in in_steps(batches, "ids"):
+            for batch in in_steps(batches, "ids", _CACHED_BYTES):
                 ids, offsets = flat_varints(batch["ids"])
                 found = batch["found"].flatten()
                 n_found = batch["found"].value_lengths().fill_null(0).to_numpy()
@@ -169,7 +173,7 @@ def _with_common_ids(texts: DataFrame, common: DataFrame) -> DataFrame:
     table = PerWorker(texts.sparkSession, _table_of, in_order)
 
     def look_up(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_steps(batches, "text", _CACHED_BYTES):
             words = split_words(batch["text"])
             ids = table.get().get(words.hashes)
             missed = np.flatnonzero(ids == UNKNOWN)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
 
+_VALUES_PER_STEP = 2**15
+_MOST_VARINT_BYTES = 9
+
+
+def cache_steps(length: int) -> Iterator[slice]:
+    """Slices that cover an array, so short that work on one stays in the processor's cache."""
+    for first in range(0, length, _VALUES_PER_STEP):
+        yield slice(first, min(first + _VALUES_PER_STEP, length))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
@@ -37,6 +46,36 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """Each row read as one long number, in digits of so many bits, the lowest first."""
+    digit, filled = 0, 0
+    for values in reversed(columns):
+        values, left = values.astype(np.int64, copy=False), int(values.max(initial=0)).bit_length()
+        while left > (room := width - filled):
+            yield (values & 2**room - 1) << filled | digit
+            values, left, digit, filled = values >> room, left - room, 0, 0
+        digit, filled = values << filled | digit, filled + left
+    yield digit
+
+
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of integers from 0: by the first column, then by the next.
+
+    Numpy sorts values several times faster than it finds their order, so this radix sort has each
+    digit carry its place in its low bits.
+    """
+    places, order = np.arange(len(columns[0])), None
+    place_bits = len(places).bit_length()
+    for digit in _digits(columns, 63 - place_bits):
+        keys = digit if order is None else digit[order]
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= 2**place_bits - 1
+        order = keys if order is None else order[keys]
+    return order
+
+
 def portions(lengths: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive lists that together fit the budget. A longer list goes alone."""
     offsets, first = offsets_of(lengths), 0
@@ -76,34 +115,65 @@ def decompressed(cells: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()), pa.binary())
 
 
+def _varint_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The varints of some values, and their offsets."""
+    largest = int(values.max())
+    values = values.astype(np.min_scalar_type(largest))
+    widths, planes = np.ones(len(values), np.uint8), []
+    for _ in range(0, max(largest.bit_length(), 1), 7):
+        goes_on = (values > 127).view(np.uint8)
+        planes.append(values.astype(np.uint8) | goes_on * np.uint8(128))
+        widths += goes_on
+        values >>= 7
+    starts = offsets_of(widths)
+    data = np.empty(starts[-1] + len(planes), np.uint8)
+    # What a short value writes past its end is overwritten by an earlier byte of a later value.
+    for at in reversed(range(len(planes))):
+        data[at:][starts[:-1]] = planes[at]
+    return data[: starts[-1]], starts
+
+
 def varint_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Like ``binary_cells`` for integers from 0, at seven bits a byte: small ones take one."""
-    widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << bits
-    starts = offsets_of(widths)
-    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(at):
-        goes_on = values > 127
-        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        values, at = values[longer] >> 7, at[longer] + 1
-    return binary_cells(data, starts[offsets])
+    parts, bounds, n_bytes = [np.zeros(0, np.uint8)], np.zeros(len(offsets), np.int64), 0
+    for step in cache_steps(len(values)):
+        data, starts = _varint_bytes(values[step])
+        ending = slice(*np.searchsorted(offsets, [step.start, step.stop], "right"))
+        bounds[ending] = n_bytes + starts[offsets[ending] - step.start]
+        parts.append(data)
+        n_bytes += len(data)
+    return binary_cells(np.concatenate(parts), bounds)
+
+
+def _varint_values(data: np.ndarray) -> np.ndarray:
+    """At each byte, the value of a varint that would start there."""
+    goes_on, reaches = data > 127, []
+    reach = goes_on[:-1]
+    while reach.any():
+        reaches.append(reach)
+        reach = reach[:-1] & goes_on[len(reaches) : -1]
+    digits = data & 127
+    values = digits.astype(np.min_scalar_type(128 ** (len(reaches) + 1) - 1))
+    for at, reach in enumerate(reaches, 1):
+        values[:-at] |= (digits[at:] * reach.view(np.uint8)).astype(values.dtype) << 7 * at
+    return values
 
 
 def flat_varints(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``varint_cells``."""
     data, offsets = flat(cells)
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    # Looking back from the first value wraps round to the last byte, which ends a value too.
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    at = ends[longer] - 1
-    while len(at):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        goes_on = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[goes_on], at[goes_on] - 1
-    return values, np.searchsorted(ends, offsets)
+    # Looking back from the first byte wraps round to the last, which ends a value too.
+    is_start = np.roll(data < 128, 1)
+    values = np.empty(np.count_nonzero(is_start), np.int64)
+    bounds, n_values = np.zeros(len(offsets), np.int64), 0
+    for step in cache_steps(len(data)):
+        starts = np.flatnonzero(is_start[step])
+        anywhere = _varint_values(data[step.start : step.stop + _MOST_VARINT_BYTES])
+        values[n_values : n_values + len(starts)] = anywhere.take(starts)
+        ending = slice(*np.searchsorted(offsets, [step.start, step.stop], "right"))
+        bounds[ending] = n_values + np.searchsorted(starts, offsets[ending] - step.start)
+        n_values += len(starts)
+    return values, bounds
 
 
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:

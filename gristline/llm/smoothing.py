@@ -25,7 +25,7 @@ import numpy as np
 from gristline.llm.elias_fano import Trie
 from gristline.llm.hashing import GOLDEN, FingerprintTable, mix
 from gristline.llm.lexicon import END, Frequencies
-from gristline.llm.ragged import owners, run_offsets
+from gristline.llm.ragged import cache_steps, owners, run_offsets
 
 # Heaps' law: n tokens hold about ``factor * n ** power`` different words.
 HEAPS_FACTOR, HEAPS_POWER = 2.0, 0.8
@@ -36,7 +36,7 @@ VALUE_BITS, VALUE_STEP, LEAST_VALUE = 12, 0.01, -28
 
 def pair_hashes(word: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A fingerprint of each pair of ids."""
-    return mix(word.view(np.uint64) * GOLDEN + last.view(np.uint64))
+    return mix(word.astype(np.uint64) * GOLDEN + last.astype(np.uint64))
 
 
 def _strength(counts: np.ndarray) -> np.ndarray:
@@ -63,11 +63,14 @@ class Smoothing:
 
     def shard_hashes(self, trigrams: Sequence[np.ndarray]) -> np.ndarray:
         """The hash by which each trigram is dealt."""
-        word, last, earlier = trigrams
-        hashes = pair_hashes(word, last)
-        hot = np.flatnonzero(self._hot.get(hashes))
-        hashes[hot] = pair_hashes(hashes[hot], earlier[hot])
-        return hashes
+        result = np.empty(len(trigrams[0]), np.uint64)
+        for step in cache_steps(len(result)):
+            word, last, earlier = (ids[step] for ids in trigrams)
+            hashes = pair_hashes(word, last)
+            hot = np.flatnonzero(self._hot.get(hashes) > 0)
+            hashes[hot] = pair_hashes(hashes[hot], earlier[hot])
+            result[step] = hashes
+        return result
 
     def encode_shard(self, counted: np.ndarray) -> np.ndarray:
         """The trie of sorted, distinct trigrams with their counts."""

@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gristline.llm.components import local_roots
-from gristline.llm.elias_fano import EliasFano, Reader, Trie
+from gristline.llm.elias_fano import EliasFano, PackedIntegers, Reader, Trie
 from gristline.llm.hashing import FingerprintTable, mix, split_words
 from gristline.llm.minhash import band_keys, bands_needed, equal_values
-from gristline.llm.ragged import flat_varints, offsets_of, portions, varint_cells
+from gristline.llm.ragged import flat_varints, offsets_of, portions, sort_order, varint_cells
 from gristline.llm.suffix_array import SuffixArray
 
 examples = settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -26,6 +26,26 @@ def test_varints_come_back(lists):
     assert (back.tolist(), back_offsets.tolist()) == (values.tolist(), offsets.tolist())
 
 
+def test_varints_come_back_across_many_steps():
+    generator = np.random.default_rng(0)
+    values = generator.integers(0, 2**63, 100_000) >> generator.integers(0, 64, 100_000)
+    offsets = np.array([0, 0, 5, 2**15 - 1, 2**15, 2**15, 2**15 + 1, 100_000, 100_000])
+    cells = varint_cells(values, offsets)
+    widths = [max(1, -(-value.bit_length() // 7)) for value in values.tolist()]
+    assert list(map(len, cells.to_pylist())) == np.diff(offsets_of(widths)[offsets]).tolist()
+    back, back_offsets = flat_varints(cells)
+    assert (back.tolist(), back_offsets.tolist()) == (values.tolist(), offsets.tolist())
+
+
+@examples
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3)))
+def test_rows_of_any_width_are_put_in_stable_order(rows):
+    rows = rows * 2
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    assert sort_order(*columns).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    assert list(zip(*columns)) == rows
+
+
 def test_portions_fit_the_budget_or_hold_one_list():
     assert list(portions(np.array([2, 3, 9, 1, 0, 4, 1]), 5)) == [(0, 2), (2, 3), (3, 6), (6, 7)]
 
@@ -69,6 +89,16 @@ def test_suffixes_are_sorted_and_share_a_pointer_exactly_if_equal(parts, depth):
     assert len(set(zip(windows, pointers))) == len(set(windows)) == len(set(pointers))
 
 
+def test_packed_integers_lie_end_to_end_at_every_width():
+    for width in range(57):
+        for length in (0, 1, 63, 64, 200):
+            values = np.random.default_rng(length).integers(0, 2**width, length)
+            words = PackedIntegers.encode(values, width)
+            joined = sum(value << at * width for at, value in enumerate(values.tolist()))
+            assert words[3:].tobytes() == joined.to_bytes(8 * (length * width // 64 + 2), "little")
+            assert PackedIntegers(Reader(words))[np.arange(length)].tolist() == values.tolist()
+
+
 @examples
 @given(st.lists(st.integers(0, 2**40) | st.integers(0, 300), min_size=1))
 def test_elias_fano_gives_values_and_successors(values):
@@ -93,6 +123,18 @@ def test_trie_gives_the_value_of_the_longest_known_prefix(paths):
     assert trie.deepest(np.array(asked).T).tolist() == expected
 
 
+def test_trie_answers_many_unordered_paths_with_wide_ids():
+    asked = np.random.default_rng(0).zipf(1.15, (100_000, 3)) % 2**40
+    paths = np.unique(asked[:30_000], axis=0)
+    values = [paths[:, :depth].sum(axis=1) % 4_096 for depth in (2, 3)]
+    trie = Trie(Trie.encode(paths.T, values, 12))
+    known = {(*path[:n],): sum(path[:n]) % 4_096 for path in paths.tolist() for n in (2, 3)}
+    expected = [known.get((a, b, c), known.get((a, b), -1)) for a, b, c in asked.tolist()]
+    assert trie.deepest(asked.T).tolist() == expected
+    assert trie.deepest(np.zeros((3, 2), np.int64)).tolist() == [-1, -1]
+    assert trie.deepest(np.zeros((3, 0), np.int64)).tolist() == []
+
+
 def test_trie_takes_a_few_bytes_per_node():
     paths = np.unique(np.random.default_rng(0).zipf(1.2, (50_000, 3)) % 100_000, axis=0).T
     assert Trie.encode(paths, paths[1:] % 4_096, 12).nbytes < 8 * paths.shape[1]

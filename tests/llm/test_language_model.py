@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gristline.llm.language_model import TrigramModel
+from gristline.llm.language_model import TrigramModel, _added_up, _parcels, _unpacked
 from gristline.llm.lexicon import Lexicon
 from gristline.llm.smoothing import HEAPS_FACTOR, HEAPS_POWER, VALUE_STEP
+from gristline.llm.tasks import batch_of
 from tests.llm.conftest import ODD_TEXTS, prose
 from tests.support import NO_BROADCASTS, assert_same_rows, records, settings
 
@@ -96,6 +98,13 @@ def test_the_trigrams_of_a_hot_pair_are_spread_over_the_shards(corpus, tmp_path)
     assert len(sizes) > 15 and sizes[-1] < 1.5 * sizes[0]
 
 
+@pytest.mark.parametrize("large", [2**31 - 1, 2**31, 2**40])
+def test_large_ids_and_counts_add_up_exactly(large):
+    rows = np.array([[large, 2, 3, large], [1, large, large, 4], [large, 2, 3, large]])
+    part, _ = _unpacked(batch_of(_parcels(list(rows.T), np.zeros(3, np.int32))))
+    assert _added_up([part, part]).T.tolist() == [[1, large, large, 8], [large, 2, 3, 4 * large]]
+
+
 def test_rare_words_get_their_ids_by_a_join(spark, corpus, out):
     texts = corpus(ROWS).select(F.col("doc_id").alias("label"), "text")
     lexicon = Lexicon.count(texts.where("label % 2 = 0"), out)
